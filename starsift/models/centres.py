@@ -1,0 +1,106 @@
+"""Cluster centres over named features, and the arithmetic that tasks do with them."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_STARTS = 3
+_CANDIDATES_PER_SEED = 4
+_SAMPLE_ITERATIONS = 20
+
+
+class _Batch:
+    """Non-empty sparse vectors, each a list of (feature, value), indexed by a feature list."""
+
+    def __init__(self, vectors: pa.ListArray, features: pa.Array):
+        names, values = vectors.flatten().flatten()
+        sizes = vectors.value_lengths().to_numpy()
+        self.n_features = len(features)
+        self.starts = np.cumsum(sizes) - sizes
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)
+        self.columns = pc.index_in(names, value_set=features).fill_null(len(features)).to_numpy()
+        self.values = values.to_numpy()
+        self.lengths = np.add.reduceat(self.values**2, self.starts)
+
+    def sq_distances(self, matrix: np.ndarray) -> np.ndarray:
+        """From each centre (rows) to each vector (columns)."""
+        dots = [np.add.reduceat(row[self.columns] * self.values, self.starts) for row in matrix]
+        return np.maximum(self.lengths - 2 * np.array(dots) + (matrix**2).sum(axis=1)[:, None], 0)
+
+    def sums(self, labels: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        width = self.n_features + 1
+        cells = labels[self.owners] * width + self.columns
+        return np.bincount(cells, self.values * weights[self.owners], k * width).reshape(k, width)
+
+    def dense(self, chosen: np.ndarray) -> np.ndarray:
+        rows = np.zeros((len(chosen), self.n_features + 1))
+        for row, index in zip(rows, chosen):
+            cells = self.owners == index
+            row[self.columns[cells]] = self.values[cells]
+        return rows
+
+
+@dataclass(frozen=True)
+class Centres:
+    """One matrix row per cluster. The last column is zero and stands for any unlisted feature."""
+
+    features: pa.Array
+    matrix: np.ndarray
+
+    @classmethod
+    def from_sample(cls, vectors: pa.ListArray, weights: np.ndarray, k: int, seed: int):
+        """Starting centres: the best of a few k-means++ fits to at least k distinct vectors."""
+        features = pc.unique(vectors.flatten().flatten()[0])
+        batch, random = _Batch(vectors, features), np.random.default_rng(seed)
+        fits = [_refine(batch, weights, _seed(batch, weights, k, random)) for _ in range(_STARTS)]
+        return cls(features, min(fits, key=lambda fit: batch.sq_distances(fit).min(0) @ weights))
+
+    @classmethod
+    def from_cells(cls, clusters: np.ndarray, names: pa.Array, values: np.ndarray, k: int):
+        features = pc.unique(names).sort()
+        matrix = np.zeros((k, len(features) + 1))
+        matrix[clusters, pc.index_in(names, value_set=features).to_numpy()] = values
+        return cls(features, matrix)
+
+    def sq_distances(self, vectors: pa.ListArray) -> np.ndarray:
+        return _Batch(vectors, self.features).sq_distances(self.matrix)
+
+    def reseeded(self, empty: np.ndarray, vectors: pa.ListArray) -> "Centres":
+        """Move the centres of the `empty` clusters onto the vectors farthest from any centre."""
+        batch, matrix = _Batch(vectors, self.features), self.matrix.copy()
+        for cluster in np.flatnonzero(empty):
+            matrix[cluster] = batch.dense([batch.sq_distances(matrix).min(axis=0).argmax()])[0]
+        return Centres(self.features, matrix)
+
+    def heaviest_features(self) -> list[list[str]]:
+        """For each centre, its features of positive weight, heaviest first and ties by name."""
+        rankings = (sorted(zip(-centre, self.features.to_pylist())) for centre in self.matrix)
+        return [[name for negated, name in ranking if negated < 0] for ranking in rankings]
+
+
+def _seed(batch: _Batch, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few far-away candidates, take the one that lowers the spread most."""
+    centres, nearest, chances = [], np.inf, weights
+    for _ in range(k):
+        drawn = random.choice(len(weights), _CANDIDATES_PER_SEED, p=chances / chances.sum())
+        candidates = batch.dense(drawn)
+        outcomes = np.minimum(nearest, batch.sq_distances(candidates))
+        best = (outcomes @ weights).argmin()
+        centres.append(candidates[best])
+        nearest = outcomes[best]
+        chances = weights * nearest + np.finfo(float).tiny
+    return np.array(centres)
+
+
+def _refine(batch: _Batch, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    for _ in range(_SAMPLE_ITERATIONS):
+        labels = batch.sq_distances(matrix).argmin(axis=0)
+        sizes = np.bincount(labels, weights, len(matrix))[:, None]
+        sums = batch.sums(labels, weights, len(matrix))
+        moved = np.divide(sums, sizes, out=matrix.copy(), where=sizes > 0)
+        if np.array_equal(moved, matrix):
+            break
+        matrix = moved
+    return matrix
