@@ -49,9 +49,14 @@ def normalize_text(text: Column) -> Column:
     return F.array_join(words(text), " ")
 
 
+def split_tokens(letters: Column) -> Column:
+    """The words of text that is already letters-only, with contractions like 'cannot' split."""
+    return _matches(letters, _TOKEN)
+
+
 def tokenize(text: Column) -> Column:
-    """The words of the letters-only text, with contractions such as 'cannot' split in two."""
-    return _matches(letters_only(text), _TOKEN)
+    """The tokens of any text. See `letters_only` and `split_tokens`."""
+    return split_tokens(letters_only(text))
 
 
 def letter_runs(text: Column) -> Column:

@@ -1,10 +1,12 @@
 """Stop words and lemmas, applied to review text."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import text
-from starsift.operators.dictionary import Dictionary, Lookup
+from starsift.operators.dictionary import Dictionary
 
 MIN_TOKEN_LENGTH = 3
 MIN_KEYWORD_LENGTH = 2
@@ -12,65 +14,77 @@ MIN_KEYWORD_LENGTH = 2
 _DROPPED = "\0"
 
 
-def _itself(token: Column) -> Column:
-    return token
+class _Rewrite:
+    """One pass over words. A listed word becomes its replacement, or is dropped if that is null.
 
+    Words under `min_length` letters are dropped too, and all others stay.
+    """
 
-def _unless_short(token: Column) -> Column:
-    return F.when(F.length(token) >= MIN_TOKEN_LENGTH, token).otherwise(_DROPPED)
+    def __init__(self, listed: DataFrame, replacement: Column, min_length: int = 0):
+        value = F.coalesce(replacement, F.lit(_DROPPED))
+        changes = listed.filter((F.length("word") >= min_length) & (value != F.col("word")))
+        self._changes = Dictionary(changes.select("word", value))
+        self._min_length = min_length
 
+    def __call__(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
+        marked = self._changes.translate(rows, words, output, self._unlisted)
+        return marked.withColumn(output, F.array_remove(output, _DROPPED))
 
-def _drop_listed(
-    rows: DataFrame, column: str, stop_list: Dictionary, unlisted: Lookup = _itself
-) -> DataFrame:
-    marked = stop_list.translate(rows, F.col(column), column, unlisted)
-    return marked.withColumn(column, F.array_remove(column, _DROPPED))
+    def _unlisted(self, word: Column) -> Column:
+        if not self._min_length:
+            return word
+        return F.when(F.length(word) >= self._min_length, word).otherwise(_DROPPED)
 
 
 class Lexicon:
     """Two stop lists and a lemma table, from rows of (word, basic_stop, keyword_stop, lemma).
 
     The basic stop list cleans tokens; the keyword stop list applies just before terms are formed.
+    Steps that follow one another are combined in the small table, so the text is walked once.
     """
 
     def __init__(self, table: DataFrame, use_lemmas: bool = True):
-        self._use_lemmas = use_lemmas
-        self._basic_stop = Dictionary(table.filter("basic_stop").select("word", F.lit(_DROPPED)))
-        self._term_stop = Dictionary(table.filter("keyword_stop").select("word", F.lit(_DROPPED)))
-        self._lemmas = Dictionary(table.select("word", "lemma").dropna())
-
-    def remove_stopwords(self, rows: DataFrame, column: str = "tokens") -> DataFrame:
-        """Drop basic stop words and words under three letters, keeping order and repeats."""
-        return _drop_listed(rows, column, self._basic_stop, _unless_short)
-
-    def lemmatize(self, rows: DataFrame, column: str = "tokens") -> DataFrame:
-        """Replace each word that has a lemma by it, once, unless lemmas are switched off."""
-        if not self._use_lemmas:
-            return rows
-        return self._lemmas.translate(rows, F.col(column), column, _itself)
-
-    def with_tokens(self, reviews: DataFrame, column: str = "tokens") -> DataFrame:
-        """Add each review's tokens, without stop words and lemmatised."""
-        split = reviews.withColumn(column, text.tokenize(F.col("review")))
-        return self.lemmatize(self.remove_stopwords(split, column), column)
+        base = F.coalesce("lemma", "word") if use_lemmas else F.col("word")
+        self._table = table.withColumns({"base": base, "token": F.when(~F.col("basic_stop"), base)})
+
+    def remove_stopwords(self, rows: DataFrame) -> DataFrame:
+        """Drop basic stop words and short words from `tokens`, keeping order and repeats."""
+        kept = F.when(~F.col("basic_stop"), F.col("word"))
+        return _Rewrite(self._table, kept, MIN_TOKEN_LENGTH)(rows, F.col("tokens"), "tokens")
+
+    def lemmatize(self, rows: DataFrame) -> DataFrame:
+        """Replace each word of `tokens` that has a lemma by it, once."""
+        return _Rewrite(self._table, F.col("base"))(rows, F.col("tokens"), "tokens")
 
     def preprocess(self, reviews: DataFrame) -> DataFrame:
-        """Add the text at each step: letters_only, normalized, tokens and clean_review."""
+        """Add letters_only and normalized text, then tokens without stop words and lemmatised."""
         review = F.col("review")
         simplified = reviews.withColumns(
             {"letters_only": text.letters_only(review), "normalized": text.normalize_text(review)}
         )
-        return self.with_tokens(simplified).withColumn("clean_review", F.array_join("tokens", " "))
+        to_tokens = _Rewrite(self._table, F.col("token"), MIN_TOKEN_LENGTH)
+        prepared = to_tokens(simplified, text.split_tokens(F.col("letters_only")), "tokens")
+        return prepared.withColumn("clean_review", F.array_join("tokens", " "))
 
     def with_surface_terms(self, reviews: DataFrame) -> DataFrame:
-        """Add `terms` made of the words as customers wrote them."""
+        """Add `terms`, the words and word pairs, from the words as customers wrote them."""
         words = text.words(F.col("review"), MIN_KEYWORD_LENGTH)
-        return self._form_terms(reviews.withColumn("terms", words))
+        return _with_pairs(self._surface_words(reviews, words, "terms"))
 
     def with_base_terms(self, reviews: DataFrame) -> DataFrame:
-        """Add `terms` made of the fully preprocessed tokens."""
-        return self._form_terms(self.with_tokens(reviews, "terms"))
+        """Add `terms`, the words and word pairs, from the fully preprocessed tokens."""
+        return _with_pairs(self._base_words(reviews, text.tokenize(F.col("review")), "terms"))
+
+    @cached_property
+    def _surface_words(self) -> _Rewrite:
+        return _Rewrite(self._table, F.when(~F.col("keyword_stop"), F.col("word")))
+
+    @cached_property
+    def _base_words(self) -> _Rewrite:
+        stops = self._table.filter("keyword_stop").select(F.col("word").alias("stop"))
+        joined = self._table.join(stops, F.col("token") == F.col("stop"), "left")
+        return _Rewrite(joined, F.when(F.isnull("stop"), F.col("token")), MIN_TOKEN_LENGTH)
+
 
-    def _form_terms(self, rows: DataFrame) -> DataFrame:
-        kept = _drop_listed(rows, "terms", self._term_stop)
-        return kept.withColumn("terms", text.word_ngrams(F.col("terms")))
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("terms", text.word_ngrams(F.col("terms")))

@@ -54,8 +54,9 @@ def frequent_terms(corpus: DataFrame, support: float = 0.001) -> DataFrame:
         .filter(F.isnotnull("term"))
         .groupBy("lane")
         .agg(summary.alias("sketch"), F.count("*").alias("n"))
+        # Spark cannot merge zero sketches; with a constant key, empty input forms no group.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n").alias("total_occurrences"))
-        .filter("total_occurrences > 0")
         .select(F.inline(top).alias("term", "approx_occurrences"), "total_occurrences")
         .filter(F.col("approx_occurrences") >= 0.75 * support * F.col("total_occurrences"))
     )

@@ -11,7 +11,7 @@ from starsift.sources.snapshot import read_table
 _BANK_TERMS = f"FROM {SURFACE_TERMS} WHERE bank IS NOT NULL"
 
 
-def _tfidf(corpus: str, *groups: str) -> str:
+def _tfidf(corpus: str, *groups: str, size: int = 50) -> str:
     """A WITH clause that defines `vocabulary` and `weights` for each corpus."""
     group = ", ".join(["whole", *groups])
     return f"""
@@ -24,16 +24,17 @@ def _tfidf(corpus: str, *groups: str) -> str:
             SELECT {group}, size, term, sum(n)::BIGINT AS n_occurrences, count(*) AS n_reviews,
                    ln((1 + size) / (1 + count(*))) + 1 AS idf,
                    row_number() OVER (PARTITION BY {group} ORDER BY sum(n) DESC, term)::INT AS place
-            FROM cells JOIN sizes USING ({group}) GROUP BY {group}, size, term QUALIFY place <= 50),
+            FROM cells JOIN sizes USING ({group}) GROUP BY {group}, size, term
+            QUALIFY place <= {size}),
         weights AS (
             SELECT {group}, size, ingest_seq, term, n,
                    n * idf / sqrt(sum(pow(n * idf, 2)) OVER (PARTITION BY ingest_seq)) AS weight
             FROM cells JOIN vocabulary USING ({group}, term))"""
 
 
-def _keywords(corpus: str, *groups: str, keep: int, min_reviews: int = 0) -> str:
+def _keywords(corpus: str, *groups: str, keep: int, size: int = 50, min_reviews: int = 0) -> str:
     group = ", ".join(["whole", *groups])
-    return f"""{_tfidf(corpus, *groups)}
+    return f"""{_tfidf(corpus, *groups, size=size)}
         SELECT {", ".join([*groups, "term"])}, row_number() OVER (
                    PARTITION BY {group} ORDER BY round(score, 12) DESC, term)::INT AS term_rank, score
         FROM (SELECT {group}, term, sum(weight) / max(size) AS score
@@ -98,6 +99,17 @@ def bank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 BANK_KEYWORDS_SQL = _keywords(_BANK_TERMS, "bank", keep=30)
 
 
+def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 lemmatised keywords on which each large enough bank's own themes are built."""
+    space = Workspace(spark, data_dir)
+    return keywords.bank_theme_keywords(space.corpus(), space.lexicon())
+
+
+TOP_KEYWORDS_SQL = _keywords(
+    f"FROM {BASE_TERMS} WHERE bank IS NOT NULL", "bank", keep=25, size=30, min_reviews=20
+)
+
+
 def likes_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 keywords of each bank's positive and of its negative reviews."""
     space = Workspace(spark, data_dir)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from starsift.sources import files
 
+# Text work is heavy per byte, so row groups are kept small enough to share a file between tasks.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 # Naming the line separator keeps Spark from rewriting line breaks inside quoted text.
 _CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -52,7 +55,7 @@ def write_stage(rows: DataFrame, path: str, schema: StructType, mode: str = "ove
     """Replace a stage with the schema's columns of the rows, or append them to it."""
     writer = rows.select(*schema.names).write.mode(mode)
     if _is_parquet(path):
-        writer.parquet(path)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     else:
         writer.options(**_CSV_WRITE).csv(path)
     files.mark_finished(rows.sparkSession, path)
