@@ -61,7 +61,7 @@ _OPTIONS = {
     "neutral-below": {"help": "confidence for a verdict", "type": float, "default": NEUTRAL_BELOW},
     "themes": {"help": "number of themes", "type": int, "default": N_THEMES},
     "lemmas": {"help": "lemmatise", "action": argparse.BooleanOptionalAction, "default": True},
-    "strict": {"help": "load nothing if a row is invalid", "action": "store_true", "default": False},
+    "strict": {"help": "stop at an invalid row", "action": "store_true", "default": False},
     "interval": {"help": "such as '1 minute'; without it, catch up and stop", "default": None},
     "max-files": {"help": "most files in one batch", "type": int, "default": None},
     "reports": {"help": "also write the reports to this folder, in full", "default": None},
@@ -149,6 +149,12 @@ def _train(spark, args):
     return training.train_sentiment_model(scored, args.sentiment_model, args.held_out_from)
 
 
+@_command("lexicon", "scored lexicon")
+def _draft_lexicon(spark, args):
+    """Draft a lexicon from English stop words and the reviews' own plurals."""
+    return themes.draft_lexicon(spark, args.scored, args.lexicon)
+
+
 @_command("themes", "scored themed theme-model lexicon themes lemmas reports")
 def _themes(spark, args):
     """Discover themes, save them as a model and tag every review."""
@@ -351,8 +357,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         outcome = args.run(session_builder().getOrCreate(), args)
-    except FileNotFoundError as missing:
-        parser.error(str(missing))
+    except (FileNotFoundError, FileExistsError) as wrong_path:
+        parser.error(str(wrong_path))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
         return

@@ -1,6 +1,5 @@
 """Two-class sentiment models. Anything that turns texts into two logits can score reviews."""
 
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,14 +13,14 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.text import letter_runs
 from starsift.operators.dictionary import Dictionary
-from starsift.sources import files
+from starsift.sources.table import load_latest, save_version
 
 # A transformer's input of 128 tokens, of which two mark the start and the end.
 MAX_SEQUENCE_LENGTH = 128
 MAX_TEXT_TOKENS = MAX_SEQUENCE_LENGTH - 2
 BATCH_SIZE = 32
 
-_SETTINGS_FILE = "_settings.json"
+_SAVED_MODEL = schemas.record(*schemas.TOKEN_WEIGHTS, max_tokens=schemas.INT, bias=schemas.DOUBLE)
 
 Predict = Callable[[list[str]], np.ndarray]
 
@@ -57,17 +56,21 @@ class TokenWeightModel:
         return weighed.withColumn("logits", F.array(F.lit(0.0), margin))
 
     def save(self, folder: str) -> None:
-        self.weights.write.mode("overwrite").parquet(folder)
-        settings = json.dumps({"max_tokens": self.max_tokens, "bias": self.bias})
-        files.write_text(self.weights.sparkSession, f"{folder}/{_SETTINGS_FILE}", settings)
+        """Save the weights together with one row without a token, which holds the settings."""
+        spark = self.weights.sparkSession
+        settings = spark.range(1, numPartitions=1).select(
+            F.lit(self.max_tokens).cast("int").alias("max_tokens"),
+            F.lit(float(self.bias)).alias("bias"),
+        )
+        save_version(self.weights.unionByName(settings, allowMissingColumns=True), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenWeightModel":
         """Load a saved model, or a bare Parquet table of weights with the default settings."""
-        weights = spark.read.schema(schemas.TOKEN_WEIGHTS).parquet(files.require(spark, path))
-        if _SETTINGS_FILE not in files.children(spark, path):
-            return cls(weights)
-        return cls(weights, **json.loads(files.read_bytes(spark, f"{path}/{_SETTINGS_FILE}")))
+        rows = load_latest(spark, path, _SAVED_MODEL)
+        settings = rows.filter(F.isnull("token")).select("max_tokens", "bias").first() or ()
+        weights = rows.filter(F.isnotnull("token")).select(*schemas.TOKEN_WEIGHTS.names)
+        return cls(weights, *settings)
 
 
 @dataclass(frozen=True)

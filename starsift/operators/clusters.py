@@ -30,7 +30,9 @@ def review_clusters(reviews: DataFrame, lexicon: Lexicon, k: int = N_THEMES) ->
     weighted = tfidf.with_weights(corpus, tfidf.fit(corpus, []), [])
     n_terms = F.size("weights")
     vectors = materialize(weighted.select("ingest_seq", "weights")).select(
-        "ingest_seq", n_terms.alias("n_terms"), F.when(n_terms > 0, F.col("weights")).alias("vector")
+        "ingest_seq",
+        n_terms.alias("n_terms"),
+        F.when(n_terms > 0, F.col("weights")).alias("vector"),
     )
     clustering = fit_kmeans(vectors, "vector", k)
     means = clustering.means.heaviest_features() if clustering else []

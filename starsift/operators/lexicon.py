@@ -2,15 +2,29 @@
 
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.operators.dictionary import Dictionary
+from starsift.scratch import materialize
 
 MIN_TOKEN_LENGTH = 3
 MIN_KEYWORD_LENGTH = 2
 
+# Regular English plural endings and the singular ending that each stands for.
+PLURAL_ENDINGS = {
+    "s": "",
+    "ies": "y",
+    "ses": "s",
+    "xes": "x",
+    "ches": "ch",
+    "shes": "sh",
+    "ves": "f",
+    "men": "man",
+}
+
 _DROPPED = "\0"
 
 
@@ -88,3 +102,41 @@ class Lexicon:
 
 def _with_pairs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", text.word_ngrams(F.col("terms")))
+
+
+def plural_lemmas(reviews: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Rows of (word, lemma) for the regular plurals in the reviews, as far as spelling can tell.
+
+    A singular must occur too, at least `min_share` times as often as its plural, which keeps typos
+    out. Of several possible singulars the commonest wins.
+    """
+    word = F.col("word")
+    counts = materialize(
+        reviews.select(F.explode(text.words(F.col("review"), MIN_TOKEN_LENGTH)).alias("word"))
+        .groupBy("word")
+        .count()
+    )
+    guesses = (
+        F.when(word.endswith(plural), F.regexp_replace(word, f"{plural}$", singular))
+        for plural, singular in PLURAL_ENDINGS.items()
+    )
+    commonest = F.min_by("lemma", F.struct(-F.col("lemma_count"), "lemma")).alias("lemma")
+    return (
+        counts.filter(~word.endswith("ss"))
+        .withColumn("lemma", F.explode(F.array_compact(F.array(*guesses))))
+        .join(counts.toDF("lemma", "lemma_count"), "lemma")
+        .filter(F.col("lemma_count") / F.col("count") >= min_share)
+        .groupBy("word")
+        .agg(commonest)
+    )
+
+
+def starter_lexicon(reviews: DataFrame) -> DataFrame:
+    """A lexicon for teams that have none: Spark's English stop words and the reviews' plurals."""
+    english = F.lit(sorted(set(StopWordsRemover.loadDefaultStopWords("english"))))
+    stops = reviews.sparkSession.range(1, numPartitions=1).select(
+        F.explode(english).alias("word"),
+        F.lit(True).alias("basic_stop"),
+        F.lit(True).alias("keyword_stop"),
+    )
+    return stops.join(plural_lemmas(reviews), "word", "full").fillna(False)

@@ -1,8 +1,8 @@
-"""Estimates from fixed-size summaries, for when exact answers would need a shuffle of everything."""
+"""Estimates from fixed-size summaries, where exact answers would shuffle everything."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.values import is_finite
@@ -11,11 +11,16 @@ from starsift.functions.values import is_finite
 ID_SKETCH_LOG_SIZE = 14
 
 _MERGE_LANES = 64
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
+
+
+def _lane() -> Column:
+    """Divides the tasks' sketches among several merging tasks, so that none receives them all."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
 def id_summaries(reviews: DataFrame) -> DataFrame:
-    """Per bank, its row count and a mergeable sketch of its review ids.
+    """For each bank, a few rows with a row count and a mergeable sketch of review ids.
 
     A theta sketch holds the lowest hashes, so unlike HyperLogLog's running estimate it does not
     depend on the order or the repetition of rows.
@@ -23,7 +28,8 @@ def id_summaries(reviews: DataFrame) -> DataFrame:
     # The sketch skips empty text, so every id gets a prefix.
     ids = F.concat(F.lit("#"), "review_id")
     sketch = F.theta_sketch_agg(ids, ID_SKETCH_LOG_SIZE).alias("id_sketch")
-    return reviews.groupBy("bank").agg(F.count("*").alias("n_rows"), sketch)
+    lanes = reviews.select("bank", "review_id", _lane()).groupBy("bank", "lane")
+    return lanes.agg(F.count("*").alias("n_rows"), sketch).drop("lane")
 
 
 def distinct_id_estimates(summaries: DataFrame) -> DataFrame:
@@ -42,15 +48,14 @@ def frequent_terms(corpus: DataFrame, support: float = 0.001) -> DataFrame:
     """Every term that makes up `support` of all occurrences in `terms`, and none below half that.
 
     Each task keeps one frequent-items sketch, large enough to be off by under a quarter of the
-    support. The sketches merge in two levels, so no task receives them all.
+    support.
     """
     tracked, most_reported = math.ceil(12 / support), math.ceil(2 / support)
-    lane = (F.spark_partition_id() % _MERGE_LANES).alias("lane")
     summary = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
     return (
-        corpus.select(lane, F.explode_outer("terms").alias("term"))
+        corpus.select(_lane(), F.explode_outer("terms").alias("term"))
         .filter(F.isnotnull("term"))
         .groupBy("lane")
         .agg(summary.alias("sketch"), F.count("*").alias("n"))

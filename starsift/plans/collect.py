@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.operators import feeds, quality
@@ -13,6 +12,7 @@ from starsift.plans.result import JobResult
 from starsift.sources import review_files
 from starsift.sources.pages import read_pages
 from starsift.sources.stages import read_stage, write_stage
+from starsift.sources.table import save_version
 
 log = logging.getLogger(__name__)
 
@@ -69,9 +69,7 @@ def flatten_pages(spark: SparkSession, pages_dir: str, registry: DataFrame) -> J
 
 
 def _set_aside(pieces: DataFrame, quarantine_dir: str) -> DataFrame:
-    rejected = review_files.rejected_files(pieces)
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
-    return pieces.sparkSession.read.schema(rejected.schema).parquet(quarantine_dir)
+    return save_version(review_files.rejected_files(pieces), quarantine_dir)
 
 
 def read_files(pieces: DataFrame, quarantine_dir: str) -> JobResult:

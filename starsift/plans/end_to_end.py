@@ -16,6 +16,7 @@ from starsift.plans.result import JobResult
 from starsift.plans.warehouse import refresh, verify
 from starsift.sources import files
 from starsift.sources.stages import read_stage, spread, write_stage
+from starsift.sources.table import load_latest, save_version
 from starsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,7 @@ def run_all_stages(
         return read_stage(spark, scored, schemas.SCORED)
 
     def load() -> None:
-        loaded = refresh(warehouse, themed, registry)
-        loaded.reports["load_counts"].write.mode("overwrite").parquet(load_reports)
+        save_version(refresh(warehouse, themed, registry).reports["load_counts"], load_reports)
 
     steps = {
         cleaned: lambda: write_stage(cleaning.clean(raw), cleaned, schemas.CLEANED),
@@ -76,7 +76,7 @@ def run_all_stages(
     reports = {
         "stage_rows": _rows_in_and_out(stages),
         "themes": themes.load_theme_model(spark, theme_model),
-        "load_counts": spark.read.parquet(load_reports),
+        "load_counts": load_latest(spark, load_reports),
         "checks": verify(warehouse),
     }
     return JobResult(facts, reports)

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from starsift.sources.table import save_version
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -16,17 +18,11 @@ class JobResult:
 
     def save_reports(self, folder: str) -> "JobResult":
         """Write all reports side by side, as `<folder>/<name>`, and return them as written."""
-        spark = self.rows.sparkSession
-
-        def save(name: str) -> DataFrame:
-            report, path = self.reports[name], f"{folder}/{name}"
-            report.write.mode("overwrite").parquet(path)
-            return spark.read.schema(report.schema).parquet(path)
-
+        inheriting = inheritable_thread_target(self.rows.sparkSession)
         with ThreadPoolExecutor() as pool:
             # Each thread needs its own copy of the caller's job group and other local properties.
             saving = {
-                name: pool.submit(inheritable_thread_target(spark)(save), name)
-                for name in self.reports
+                name: pool.submit(inheriting(save_version), report, f"{folder}/{name}")
+                for name, report in self.reports.items()
             }
         return JobResult(self.rows, {name: task.result() for name, task in saving.items()})

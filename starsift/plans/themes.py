@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.operators import insights, keywords, quality, tagging, themes
-from starsift.operators.lexicon import Lexicon
+from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
 from starsift.plans.result import JobResult
 from starsift.scratch import materialize
-from starsift.sources import files
-from starsift.sources.stages import hand_over, read_stage, spread
+from starsift.sources.stages import hand_over, read_stage, spread, write_stage
+from starsift.sources.table import load_latest, save_version
+
+
+def draft_lexicon(spark: SparkSession, scored_dir: str, lexicon_dir: str) -> JobResult:
+    """Write a first lexicon from the scored stage, for people to edit and the other jobs to use."""
+    scored = spread(read_stage(spark, scored_dir, schemas.SCORED))
+    write_stage(starter_lexicon(scored), lexicon_dir, schemas.LEXICON, "errorifexists")
+    return JobResult(read_stage(spark, lexicon_dir, schemas.LEXICON))
 
 
 def load_theme_model(spark: SparkSession, model_dir: str) -> DataFrame:
     """A saved or hand-edited theme model: Parquet rows of (theme_rank, theme, keywords)."""
-    return spark.read.schema(schemas.THEME_MODEL).parquet(files.require(spark, model_dir))
+    return load_latest(spark, model_dir, schemas.THEME_MODEL)
 
 
 def fit_theme_model(
@@ -23,8 +30,7 @@ def fit_theme_model(
     """Learn the corpus-wide themes and save them. The rows are the keywords with their themes."""
     ranked = keywords.global_keywords(scored, lexicon)
     members = materialize(themes.discover_themes(ranked, n_themes=n_themes))
-    themes.as_model(members).write.mode("overwrite").parquet(model_dir)
-    return JobResult(members, {"themes": load_theme_model(scored.sparkSession, model_dir)})
+    return JobResult(members, {"themes": save_version(themes.as_model(members), model_dir)})
 
 
 def bank_themes(scored: DataFrame, lexicon: Lexicon, n_themes: int = themes.N_THEMES) -> JobResult:
@@ -73,6 +79,4 @@ def bank_insight_report(
 ) -> JobResult:
     """Write one Parquet record per bank with its totals, keywords, likes, complaints and themes."""
     scored = spread(read_stage(spark, scored_dir, schemas.SCORED))
-    report = insights.bank_insights(scored, Lexicon(lexicon))
-    report.write.mode("overwrite").parquet(report_dir)
-    return JobResult(spark.read.schema(report.schema).parquet(report_dir))
+    return JobResult(save_version(insights.bank_insights(scored, Lexicon(lexicon)), report_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import sentiment
-from starsift.functions.sentiment import NEGATIVE, POLAR_LABELS, POSITIVE
+from starsift.functions.sentiment import NEGATIVE, NEUTRAL, NEUTRAL_BELOW, POLAR_LABELS, POSITIVE
 from starsift.functions.values import valid_rating
 from starsift.models.bayes import RatingModel, train_sentiment
 from starsift.models.sentiment import TokenWeightModel
@@ -23,16 +23,14 @@ def train_sentiment_model(scored: DataFrame, model_dir: str, held_out_from: date
     held_out = _dated_from(held_out_from)
     train_sentiment(scored.filter(~held_out)).save(model_dir)
     model = TokenWeightModel.load(scored.sparkSession, model_dir)
-    margin = sentiment.logit_margin(F.col("logits"))
+    margin, p = sentiment.logit_margin(F.col("logits")), F.col("p_positive")
+    leaning = F.when(p > 0.5, POSITIVE).otherwise(NEGATIVE)
+    verdict = F.when(F.greatest(p, 1 - p) < NEUTRAL_BELOW, NEUTRAL).otherwise(leaning)
     predictions = materialize(
-        model.with_logits(scored.filter(held_out), "review").select(
-            "ingest_seq",
-            "sentiment_label",
-            sentiment.positive_probability(margin).alias("p_positive"),
-            sentiment.label(margin).alias("predicted_label"),
-        )
+        model.with_logits(scored.filter(held_out), "review")
+        .withColumn("p_positive", sentiment.positive_probability(margin))
+        .select("ingest_seq", "sentiment_label", p, verdict.alias("predicted_label"))
     )
-    leaning = F.when(F.col("p_positive") > 0.5, POSITIVE).otherwise(NEGATIVE)
     accuracy = predictions.filter(F.col("sentiment_label").isin(*POLAR_LABELS)).agg(
         F.count("*").alias("n_held_out"),
         F.avg((leaning == F.col("sentiment_label")).cast("int")).alias("accuracy"),

@@ -5,7 +5,7 @@ stops loses nothing and a job that runs twice changes nothing the second time. U
 otherwise, a job returns the rows that it wrote.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import schemas
@@ -18,7 +18,7 @@ from starsift.plans.result import JobResult
 from starsift.scratch import materialize
 from starsift.sources import review_files
 from starsift.sources.stages import read_stage
-from starsift.sources.table import Table
+from starsift.sources.table import Table, save_version
 from starsift.sources.warehouse import Warehouse
 
 
@@ -36,6 +36,10 @@ def load_banks(warehouse: Warehouse, registry: DataFrame) -> JobResult:
     return JobResult(warehouse.banks.append(loading.new_banks(registry, warehouse.banks.read())))
 
 
+def _has_unknown_bank() -> Column:
+    return F.array_contains("violations", loading.UNKNOWN_BANK)
+
+
 def _set_aside(screened: DataFrame, quarantine: Table) -> DataFrame:
     """Put the refused rows in the quarantine, unless an earlier run did, and return them all."""
     refused = materialize(screened.filter(~loading.is_sound()).select(*schemas.QUARANTINE.names))
@@ -44,16 +48,16 @@ def _set_aside(screened: DataFrame, quarantine: Table) -> DataFrame:
 
 
 def _load_counts(batch: DataFrame, refused: DataFrame, inserted: DataFrame) -> DataFrame:
-    unknown = F.array_contains("violations", loading.UNKNOWN_BANK)
-    outcomes = (
-        batch.select(F.lit("rows").alias("outcome"))
+    """One row of counts. The duplicates are the rows that are neither refused nor inserted."""
+    tallies = (
+        batch.select(F.lit("rows").alias("tally"))
         .union(inserted.select(F.lit("inserted")))
-        .union(refused.select(F.when(unknown, "unknown_bank").otherwise("invalid")))
+        .union(refused.select(F.when(_has_unknown_bank(), "unknown_bank").otherwise("invalid")))
     )
     names = ("rows", "inserted", "unknown_bank", "invalid")
-    counts = outcomes.agg(*(F.count_if(F.col("outcome") == n).alias(f"n_{n}") for n in names))
-    repeats = F.expr("n_rows - n_inserted - n_unknown_bank - n_invalid")
-    return counts.withColumn("n_duplicate", repeats)
+    counts = tallies.agg(*(F.count_if(F.col("tally") == n).alias(f"n_{n}") for n in names))
+    duplicates = F.expr("n_rows - n_inserted - n_unknown_bank - n_invalid")
+    return counts.withColumn("n_duplicate", duplicates)
 
 
 def load_facts(warehouse: Warehouse, batch: DataFrame, strict: bool = False) -> JobResult:
@@ -64,7 +68,7 @@ def load_facts(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
     """
     screened = loading.screen(batch, warehouse.banks.read())
     refused = _set_aside(screened, warehouse.quarantine)
-    invalid = refused.filter(~F.array_contains("violations", loading.UNKNOWN_BANK))
+    invalid = refused.filter(~_has_unknown_bank())
     if strict and (n_invalid := invalid.count()):
         raise ValueError(f"{n_invalid} rows break the fact table's constraints; see the quarantine")
     inserted = warehouse.reviews.append(loading.new_facts(screened, warehouse.reviews.read()))
@@ -139,7 +143,5 @@ def retheme(warehouse: Warehouse, theme_model: DataFrame) -> JobResult:
 
 
 def summarize(facts: DataFrame, banks: DataFrame, summary_dir: str) -> JobResult:
-    """Replace the dashboards' Parquet table of totals by bank, sentiment and theme."""
-    cube = warehouse_reports.summary_cube(facts, banks)
-    cube.write.mode("overwrite").parquet(summary_dir)
-    return JobResult(facts.sparkSession.read.schema(cube.schema).parquet(summary_dir))
+    """Replace the dashboards' table of totals by bank, sentiment and theme."""
+    return JobResult(save_version(warehouse_reports.summary_cube(facts, banks), summary_dir))

@@ -161,7 +161,8 @@ BANK_FEED_PROFILE_SQL = f"""
            count(*) AS n_rows, count(DISTINCT review_id) AS n_ids,
            count(*) - count(review_id) AS null_ids, count(*) - count(review) AS null_reviews,
            count(*) - count(rating) AS null_ratings, count(*) - count(source) AS null_sources,
-           count(*) - count(posted) AS n_undated, min(posted) AS first_date, max(posted) AS last_date
+           count(*) - count(posted) AS n_undated,
+           min(posted) AS first_date, max(posted) AS last_date
     FROM (SELECT *, {sql.day("review_date")} AS posted FROM raw_reviews) GROUP BY bank"""
 
 
@@ -186,7 +187,8 @@ REVIEW_EDITS_SQL = f"""
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review ids grouped by the stages that hold them, which shows losses and repeats."""
     stages = ("raw", "scored", "themed", "stored")
-    return quality.reconcile_stages({n: read_table(spark, data_dir, f"{n}_reviews") for n in stages})
+    tables = {stage: read_table(spark, data_dir, f"{stage}_reviews") for stage in stages}
+    return quality.reconcile_stages(tables)
 
 
 STAGE_RECONCILIATION_SQL = """

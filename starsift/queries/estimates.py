@@ -9,7 +9,7 @@ from starsift.sources.table import Table
 
 
 def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different review ids per bank and overall, from written sketches that later batches join."""
+    """The different review ids per bank and overall, from a written table of mergeable sketches."""
     space = Workspace(spark, data_dir)
     batch = sketches.id_summaries(space.table("raw_reviews"))
     summaries = Table(spark, space.output("id_summaries"), batch.schema)

@@ -27,7 +27,7 @@ _FILE_RECORDS = r"""(
 
 def _field(*headers: str, default: str = "NULL") -> str:
     cases = (
-        f"""WHEN '{name}' IN header THEN {sql.present(f"fields[list_position(header, '{name}')]")}"""
+        f"WHEN '{name}' IN header THEN " + sql.present(f"fields[list_position(header, '{name}')]")
         for name in headers
     )
     return f"(CASE {' '.join(cases)} ELSE {default} END)"

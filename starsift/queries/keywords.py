@@ -36,7 +36,8 @@ def _keywords(corpus: str, *groups: str, keep: int, size: int = 50, min_reviews:
     group = ", ".join(["whole", *groups])
     return f"""{_tfidf(corpus, *groups, size=size)}
         SELECT {", ".join([*groups, "term"])}, row_number() OVER (
-                   PARTITION BY {group} ORDER BY round(score, 12) DESC, term)::INT AS term_rank, score
+                   PARTITION BY {group} ORDER BY round(score, 12) DESC, term
+               )::INT AS term_rank, score
         FROM (SELECT {group}, term, sum(weight) / max(size) AS score
               FROM weights WHERE size >= {min_reviews} GROUP BY ALL)
         QUALIFY term_rank <= {keep}"""

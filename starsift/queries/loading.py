@@ -96,7 +96,8 @@ def generate_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GENERATE_REVIEW_IDS_SQL = f"""
-    SELECT ingest_seq, 'review_' || (row_number() OVER (ORDER BY ingest_seq) - 1) AS review_id, bank_id
+    SELECT ingest_seq, 'review_' || (row_number() OVER (ORDER BY ingest_seq) - 1) AS review_id,
+           bank_id
     FROM {_SCREENED} QUALIFY bank_id IS NOT NULL"""
 
 
@@ -224,7 +225,8 @@ def retheme_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETHEME_FACTS_SQL = f"""
-    SELECT *, {sql.percent("n_reviews", "sum(n_reviews) OVER (PARTITION BY old_theme)")} AS pct_of_old
+    SELECT *, {sql.percent("n_reviews", "sum(n_reviews) OVER (PARTITION BY old_theme)")}
+               AS pct_of_old
     FROM (SELECT identified_theme AS old_theme, theme AS new_theme, count(*) AS n_reviews
           FROM {sql.with_theme("stored_reviews", "review_id", "review_text")} GROUP BY ALL)"""
 

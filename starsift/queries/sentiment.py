@@ -115,7 +115,7 @@ _CHANCE = " + ".join(
 )
 SENTIMENT_RATING_AGREEMENT_SQL = f"""
     SELECT bank, count(*) AS n_reviews, {sql.count_where("given = implied")} AS n_agreeing,
-           {sql.count_where("given <> implied AND 'NEUTRAL' NOT IN (given, implied)")} AS n_opposite,
+           count(*) FILTER (given <> implied AND 'NEUTRAL' NOT IN (given, implied)) AS n_opposite,
            (n_reviews * n_agreeing - ({_CHANCE}))
                / nullif(n_reviews * n_reviews - ({_CHANCE}), 0) AS kappa
     FROM (SELECT bank, sentiment_label AS given, {sql.STAR_LABEL} AS implied
@@ -133,7 +133,8 @@ NEUTRAL_THRESHOLD_SWEEP_SQL = f"""
     WITH latest AS (
         SELECT DISTINCT ON (review_id) review_id, {sql.LOGIT_MARGIN} AS margin FROM review_logits
         WHERE margin IS NOT NULL ORDER BY scored_at DESC, request_id DESC),
-    firsts AS (SELECT DISTINCT ON (review_id) review_id, rating FROM raw_reviews ORDER BY ingest_seq),
+    firsts AS (
+        SELECT DISTINCT ON (review_id) review_id, rating FROM raw_reviews ORDER BY ingest_seq),
     pairs AS (FROM latest JOIN firsts USING (review_id) WHERE rating BETWEEN 1 AND 5)
     SELECT threshold, {sql.labelled("POSITIVE", "NEUTRAL", "NEGATIVE")},
            {sql.count_where(f"sentiment_label = {sql.STAR_LABEL}")} AS n_agreeing

@@ -1,10 +1,13 @@
 """DuckDB SQL phrases that several queries' SQL statements share."""
 
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE_SPACE = (
+    r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+MISSING = "('', 'N/A', 'n/a', 'NA', 'NaN', 'nan', 'None', 'NULL', 'null')"
 
 
 def present(text: str) -> str:
-    return f"if({text} IN ('', 'N/A', 'n/a', 'NA', 'NaN', 'nan', 'None', 'NULL', 'null'), NULL, {text})"
+    return f"if({text} IN {MISSING}, NULL, {text})"
 
 
 def day(text: str) -> str:
@@ -56,7 +59,7 @@ def label(margin: str, threshold: str = "0.6") -> str:
 
 LOGIT_MARGIN = """if(len(logits) = 2 AND isfinite(logits[1]) AND isfinite(logits[2]),
                      logits[2] - logits[1], NULL)"""
-STAR_LABEL = "CASE WHEN rating <= 2 THEN 'NEGATIVE' WHEN rating = 3 THEN 'NEUTRAL' ELSE 'POSITIVE' END"
+STAR_LABEL = "if(rating <= 2, 'NEGATIVE', if(rating = 3, 'NEUTRAL', 'POSITIVE'))"
 VALID_STARS = "if(rating BETWEEN 1 AND 5, rating, NULL)"
 
 

@@ -11,31 +11,40 @@ from starsift.queries.collection import CURRENT_RECORDS
 from starsift.queries.keywords import TERM_VOCABULARY_SQL
 from starsift.queries.loading import LOAD_REVIEW_FACTS_SQL
 from starsift.queries.workspace import Workspace
+from starsift.sources import files
 from starsift.sources.pages import land_pages
 from starsift.sources.stages import write_stage
 from starsift.streaming import ingest, monitors
 from starsift.streaming.replay import Landing, in_waves, replay
 from starsift.streaming.runtime import StreamRun
 
+_INPUT_BYTES_PER_PARTITION = 256 * 2**20
+
 
 class _Replay(Workspace):
-    """A workspace with one stream's checkpoint, landing folder and output folder."""
+    """A workspace in which one table is replayed, with the stream's folders and settings."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, source: str):
         super().__init__(spark, data_dir)
-        self.run = StreamRun(spark, self.output("checkpoint"))
         self.landing, self.tables = self.output("landing.parquet"), self.output("tables")
+        self.history = self.table(source)
+        by_size = files.size(spark, self.table_path(source)) // _INPUT_BYTES_PER_PARTITION
+        partitions = max(by_size, spark.sparkContext.defaultParallelism)
+        self.run = StreamRun(spark, self.output("checkpoint"), partitions=partitions)
+
+    def waves(self) -> list[Landing]:
+        return _stage_waves(self.history, "ingest_seq", self.landing)
+
 
-    def waves(self, name: str, order: str = "ingest_seq", folder: str = "") -> list[Landing]:
-        rows = self.table(name)
-        return in_waves(rows, order, lambda w: write_stage(w, folder or self.landing, w.schema, "append"))
+def _stage_waves(history: DataFrame, order: str, folder: str) -> list[Landing]:
+    return in_waves(history, order, lambda wave: write_stage(wave, folder, wave.schema, "append"))
 
 
 def stream_collect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every registered app's reviews, kept up as pages land."""
-    space = _Replay(spark, data_dir)
+    space = _Replay(spark, data_dir, "review_pages")
     pages_dir, registry = space.output("pages"), space.table("bank_apps")
-    waves = in_waves(space.table("review_pages"), "page_id", lambda w: land_pages(w, pages_dir))
+    waves = in_waves(space.history, "page_id", lambda wave: land_pages(wave, pages_dir))
     replay(lambda: ingest.collect_pages(space.run, pages_dir, space.tables, registry), waves)
     return ingest.current_reviews_table(spark, space.tables).read()
 
@@ -47,8 +56,8 @@ STREAM_COLLECT_PAGES_SQL = f"""
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reviews, built up as raw files land."""
-    space = _Replay(spark, data_dir)
-    waves = space.waves("raw_reviews")
+    space = _Replay(spark, data_dir, "raw_reviews")
+    waves = space.waves()
     replay(lambda: ingest.clean_reviews(space.run, space.landing, space.tables), waves)
     return ingest.cleaned_table(spark, space.tables).read()
 
@@ -58,9 +67,9 @@ STREAM_CLEAN_REVIEWS_SQL = CLEAN_REVIEWS_SQL
 
 def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw review's label, confidence and theme, given as it lands."""
-    space = _Replay(spark, data_dir)
+    space = _Replay(spark, data_dir, "raw_reviews")
     models = space.sentiment_model(), space.table("saved_themes")
-    waves = space.waves("raw_reviews")
+    waves = space.waves()
     replay(lambda: ingest.enrich_reviews(space.run, space.landing, space.tables, *models), waves)
     enriched = ingest.enriched_table(spark, space.tables).read()
     return enriched.drop("review", "rating", "review_date", "source")
@@ -75,12 +84,12 @@ STREAM_ENRICH_REVIEWS_SQL = f"""
 
 def stream_attach_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model service's outputs, labelled and matched with their reviews as both land."""
-    space = _Replay(spark, data_dir)
+    space = _Replay(spark, data_dir, "raw_reviews")
     logits_dir = space.output("logits.parquet")
     replay(
         lambda: ingest.attach_logits(space.run, space.landing, logits_dir, space.tables),
-        space.waves("raw_reviews"),
-        space.waves("review_logits", "request_id", logits_dir),
+        space.waves(),
+        _stage_waves(space.table("review_logits"), "request_id", logits_dir),
     )
     return ingest.attached_table(spark, space.tables).read()
 
@@ -95,8 +104,8 @@ STREAM_ATTACH_LOGITS_SQL = f"""
 
 def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the themed reviews have been fed into it as they land."""
-    space = _Replay(spark, data_dir)
-    warehouse, waves = space.stored_warehouse(), space.waves("themed_reviews")
+    space = _Replay(spark, data_dir, "themed_reviews")
+    warehouse, waves = space.stored_warehouse(), space.waves()
     replay(lambda: ingest.load_reviews(space.run, space.landing, warehouse), waves)
     return warehouse.reviews.read().drop("created_at")
 
@@ -106,8 +115,8 @@ STREAM_LOAD_FACTS_SQL = f"SELECT * EXCLUDE (is_new) FROM ({LOAD_REVIEW_FACTS_SQL
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's daily label counts and mean stars, corrected as late reviews land."""
-    space = _Replay(spark, data_dir)
-    waves = space.waves("scored_reviews")
+    space = _Replay(spark, data_dir, "scored_reviews")
+    waves = space.waves()
     replay(lambda: monitors.daily_sentiment(space.run, space.landing, space.tables), waves)
     return monitors.daily_sentiment_table(spark, space.tables).read()
 
@@ -122,8 +131,8 @@ STREAM_DAILY_SENTIMENT_SQL = f"""
 
 def stream_negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's days with complaints: whether they spiked, and the theme behind them."""
-    space = _Replay(spark, data_dir)
-    model, waves = space.table("saved_themes"), space.waves("scored_reviews")
+    space = _Replay(spark, data_dir, "scored_reviews")
+    model, waves = space.table("saved_themes"), space.waves()
     replay(lambda: monitors.negative_spikes(space.run, space.landing, space.tables, model), waves)
     return monitors.alerts_table(spark, space.tables).read()
 
@@ -139,14 +148,15 @@ STREAM_NEGATIVE_SPIKES_SQL = f"""
         GROUP BY ALL)
     SELECT d.bank, d.review_date, d.n_negative, coalesce(sum(p.n_negative), 0)::BIGINT AS n_prior,
            d.n_negative >= 5 AND 7 * d.n_negative >= 3 * n_prior AS is_spike, d.top_theme
-    FROM days d LEFT JOIN days p ON p.bank = d.bank AND d.review_date - p.review_date BETWEEN 1 AND 7
+    FROM days d LEFT JOIN days p
+      ON p.bank = d.bank AND d.review_date - p.review_date BETWEEN 1 AND 7
     GROUP BY d.bank, d.review_date, d.n_negative, d.top_theme"""
 
 
 def stream_bank_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's 50 most frequent terms and their IDF, kept up as scored reviews land."""
-    space = _Replay(spark, data_dir)
-    words, waves = space.lexicon(), space.waves("scored_reviews")
+    space = _Replay(spark, data_dir, "scored_reviews")
+    words, waves = space.lexicon(), space.waves()
     replay(lambda: monitors.bank_vocabulary(space.run, space.landing, space.tables, words), waves)
     return monitors.vocabulary_table(spark, space.tables).read()
 

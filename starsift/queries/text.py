@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.operators.lexicon import PLURAL_ENDINGS, plural_lemmas
 from starsift.queries import sql
 from starsift.queries.workspace import Workspace
 
@@ -103,3 +104,19 @@ def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_NGRAMS_SQL = f"SELECT ingest_seq, terms FROM {SURFACE_TERMS}"
+
+
+def derive_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lemma table learnt from the reviews themselves: each regular plural with its singular."""
+    return plural_lemmas(Workspace(spark, data_dir).corpus())
+
+
+DERIVE_LEMMAS_SQL = f"""
+    WITH counts AS (
+        SELECT word, count(*) AS n FROM (SELECT unnest({_WORDS}) AS word FROM scored_reviews)
+        WHERE length(word) >= 3 GROUP BY word),
+    endings(plural, singular) AS (VALUES {", ".join(map(str, PLURAL_ENDINGS.items()))})
+    SELECT many.word, first(one.word ORDER BY one.n DESC, one.word) AS lemma
+    FROM counts many JOIN endings ON ends_with(many.word, plural) AND many.word NOT LIKE '%ss'
+    JOIN counts one ON one.word = left(many.word, -length(plural)) || singular
+    WHERE 10 * one.n >= many.n GROUP BY many.word"""

@@ -121,7 +121,8 @@ def theme_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 THEME_KEYWORD_AUDIT_SQL = f"""
     WITH hits AS (
         SELECT theme_rank, keyword, true AS hit,
-               regexp_matches(body, '(^|[^a-z])' || regexp_escape(keyword) || '($|[^a-z])') AS whole,
+               regexp_matches(
+                   body, '(^|[^a-z])' || regexp_escape(keyword) || '($|[^a-z])') AS whole,
                rank() OVER (PARTITION BY ingest_seq ORDER BY theme_rank) > 1 AS shadowed,
                rank() OVER (PARTITION BY ingest_seq ORDER BY theme_rank, place) = 1 AS decided
         FROM (SELECT ingest_seq, {sql.lowered("review")} AS body FROM scored_reviews)

@@ -1,4 +1,4 @@
-"""Declared schemas of every stage, table and model. Nothing is ever inferred from files."""
+"""The declared schemas of the stages, tables and models that jobs read."""
 
 from pyspark.sql import types as T
 

@@ -25,7 +25,7 @@ def require(spark: SparkSession, path: str) -> str:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder, a file's own name, or none if nothing is there."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
@@ -50,10 +50,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    write_bytes(spark, path, content.encode())
-
-
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder is complete. Clusters may switch Spark's own success marker off."""
     system, location = _locate(spark, f"{folder}/{_FINISHED}")

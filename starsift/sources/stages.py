@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from starsift.sources import files
 
+_STAGE_FILE_PREFIXES = ("part-", ".part-", "_", "._")
+
 # Text work is heavy per byte, so row groups are kept small enough to share a file between tasks.
 _ROW_GROUP_BYTES = 8 * 2**20
 
@@ -52,7 +54,14 @@ def read_stage(
 
 
 def write_stage(rows: DataFrame, path: str, schema: StructType, mode: str = "overwrite") -> None:
-    """Replace a stage with the schema's columns of the rows, or append them to it."""
+    """Replace a stage with the schema's columns of the rows, or append them to it.
+
+    Only an earlier stage is ever replaced: a path that holds anything else is refused.
+    """
+    if mode == "overwrite":
+        for name in files.children(rows.sparkSession, path):
+            if not name.startswith(_STAGE_FILE_PREFIXES):
+                raise FileExistsError(f"Refusing to replace {path}, as {name} is no stage file")
     writer = rows.select(*schema.names).write.mode(mode)
     if _is_parquet(path):
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)

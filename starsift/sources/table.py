@@ -5,6 +5,7 @@ Spark write to a new numbered subfolder, and counts only once that folder is mar
 change costs what it changes, not what the table holds. One writer at a time is assumed.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from starsift.operators.ordering import last_per_key
 from starsift.sources import files
 
 _REPLACE, _APPEND, _UPSERT, _DROP = "replace", "append", "upsert", "drop"
+_CHANGE = re.compile(rf"\d{{8}}-({_REPLACE}|{_APPEND}|{_UPSERT}|{_DROP})")
 _UPSERTS_BETWEEN_CHECKS = 8
 
 
@@ -28,6 +30,24 @@ class _Change(NamedTuple):
     tag: str | None = None
 
 
+def _changes(spark: SparkSession, path: str) -> list[_Change]:
+    """Every change that was ever begun, oldest first."""
+    names = filter(_CHANGE.match, files.children(spark, path))
+    return [_Change(f"{path}/{name}", *name.split("-", 2)) for name in names]
+
+
+def _current(spark: SparkSession, path: str) -> list[_Change]:
+    """The finished changes since the table was last replaced or dropped, oldest first."""
+    current = []
+    for change in reversed(_changes(spark, path)):
+        if files.is_finished(spark, change.folder):
+            if change.kind != _DROP:
+                current.append(change)
+            if change.kind in (_REPLACE, _DROP):
+                break
+    return current[::-1]
+
+
 class Table:
     """Rows of a declared schema under one folder. `key` names the non-null columns of upserts.
 
@@ -39,11 +59,11 @@ class Table:
         self._spark, self._path, self._schema, self._key = spark, path, schema, list(key)
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return bool(_current(self._spark, self._path))
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes do not affect the returned frame."""
-        current = self._current()
+        current = _current(self._spark, self._path)
         rows = self._scan([change.folder for change in current if change.kind != _UPSERT])
         upserts = [change.folder for change in current if change.kind == _UPSERT]
         if not upserts:
@@ -62,7 +82,8 @@ class Table:
     def drop(self) -> None:
         """Make the table cease to exist, if it does."""
         if self.exists():
-            files.mark_finished(self._spark, self._next_folder(self._changes(), _DROP, None))
+            changes = _changes(self._spark, self._path)
+            files.mark_finished(self._spark, self._next_folder(changes, _DROP, None))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self._write(rows, _REPLACE, tag)
@@ -74,7 +95,7 @@ class Table:
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add or replace rows, one per key. Compacts once upserts outweigh the other rows."""
         written = self._write(rows, _UPSERT, tag)
-        current = self._current()
+        current = _current(self._spark, self._path)
         upserts = [change for change in current if change.kind == _UPSERT]
         if upserts and len(upserts) % _UPSERTS_BETWEEN_CHECKS == 0:
             if 2 * self._bytes(upserts) >= self._bytes(current):
@@ -87,12 +108,12 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. Removing them is left to the table's owner."""
-        current = self._current()
+        current = _current(self._spark, self._path)
         oldest = current[0].number if current else ""
-        return [change.folder for change in self._changes() if change.number < oldest]
+        return [change.folder for change in _changes(self._spark, self._path) if change.number < oldest]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        changes = self._changes()
+        changes = _changes(self._spark, self._path)
         for change in changes:
             if tag and change.tag == tag and files.is_finished(self._spark, change.folder):
                 return self._scan([change.folder])
@@ -105,21 +126,6 @@ class Table:
         number = int(changes[-1].number) + 1 if changes else 1
         return f"{self._path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
 
-    def _changes(self) -> list[_Change]:
-        names = (name for name in files.children(self._spark, self._path) if name[:8].isdigit())
-        return [_Change(f"{self._path}/{name}", *name.split("-", 2)) for name in names]
-
-    def _current(self) -> list[_Change]:
-        """The finished changes since the table was last replaced or dropped, oldest first."""
-        current = []
-        for change in reversed(self._changes()):
-            if files.is_finished(self._spark, change.folder):
-                if change.kind != _DROP:
-                    current.append(change)
-                if change.kind in (_REPLACE, _DROP):
-                    break
-        return current[::-1]
-
     def _bytes(self, changes: list[_Change]) -> int:
         return sum(files.size(self._spark, change.folder) for change in changes)
 
@@ -127,3 +133,15 @@ class Table:
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*folders)
+
+
+def save_version(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a model or a report as the folder's newest version, keeping the earlier ones."""
+    return Table(rows.sparkSession, folder, rows.schema).replace(rows)
+
+
+def load_latest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest version saved in a folder, or else the plain Parquet found at the path."""
+    versions = [change.folder for change in _current(spark, files.require(spark, path))]
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*(versions or [path]))

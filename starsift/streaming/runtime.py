@@ -28,13 +28,15 @@ class StreamRun:
     """How one streaming job runs. Starting it again with the same checkpoint folder resumes it.
 
     With an `interval` such as "1 minute" it runs until stopped. Without one it takes in whatever
-    has landed and then ends. `max_files` bounds the size of a batch.
+    has landed and then ends. `max_files` bounds the size of a batch. `partitions` is how many
+    parts the state has, by default the session's shuffle partitions; the first start fixes it.
     """
 
     spark: SparkSession
     checkpoint_dir: str
     interval: str | None = None
     max_files: int | None = None
+    partitions: int | None = None
 
     def read_stage(self, folder: str, schema: StructType) -> DataFrame:
         """The files of a stage, as they land."""
@@ -61,7 +63,10 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)
-        with _where_unset(self.spark, _STATE_DEFAULTS):
+        options = {k: v for k, v in _STATE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
+        if self.partitions:
+            options["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _session_options(self.spark, options):
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
     def _read(self, folder: str, schema: StructType, form: str, options: Mapping) -> DataFrame:
@@ -72,13 +77,16 @@ class StreamRun:
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks. A query copies them when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

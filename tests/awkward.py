@@ -110,7 +110,7 @@ class _Maker(random.Random):
         def record():
             row = self.review(0)
             posted_at = self.mostly(self.moment(), (None,))
-            fields = {**row, "content": row["review"], "score": row["rating"], "posted_at": posted_at}
+            fields = dict(row, content=row["review"], score=row["rating"], posted_at=posted_at)
             return self.mostly(fields, (None, {}))
 
         return {
@@ -156,12 +156,13 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     pages = [*map(make.page, range(70)), make.long_page()]
     outputs = [make.output(n) for n in range(300)]
     stored_ids = [*(f"r{n}" for n in range(0, 600, 2)), *filter(None, ODD_IDS), ""]
-    terse = ("the", "fee", "good app", "app app fee", "good slow app", "pay pay", "fee slow pay app")
+    terse = "the,fee,good app,app app fee,good slow app,pay pay,fee slow pay app".split(",")
     terse_banks = [
         {**make.review(1000 + n), "bank": f"Terse {n % 7}", "review": terse[n % 7]}
         for n in range(137)
     ]
-    stops = {"the": (True, True), "not": (True, True), "very": (True, False), "other": (False, True)}
+    stops = {"the": (True, True), "not": (True, True)}
+    stops |= {"very": (True, False), "other": (False, True)}
     lemmas = {"apps": "app", "others": "other", "ads": "ad", "crashes": "crash", "crash": "bang"}
     lemmas |= {"very": "quite", "ok": "okay", "updates": "the"}
     apps = ("app.a", "app.a", "app.b", "app.c", "app.d", "app.e")
@@ -172,7 +173,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "review_pages": pages + make.choices(pages, k=15) + pages[-1:],
         "review_logits": outputs + make.choices(outputs, k=40),
         "review_files": [
-            {"file_id": n, "file_name": f"f{n % 50}.csv", "body": make.file_body()} for n in range(70)
+            {"file_id": n, "file_name": f"f{n % 50}.csv", "body": make.file_body()}
+            for n in range(70)
         ],
         "stored_reviews": [make.fact(review_id) for review_id in stored_ids],
         "stored_banks": [
@@ -183,7 +185,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             ]
         ],
         "bank_apps": [
-            {"bank": bank, "app_id": app, "app_name": make.mostly("App", (None,)), "registry_pos": -n}
+            dict(bank=bank, app_id=app, app_name=make.mostly("App", (None,)), registry_pos=-n)
             for n, (bank, app) in enumerate(zip(BANKS, apps))
         ],
         "lexicon": [
@@ -212,6 +214,7 @@ def write_snapshot(folder: Path, rows_by_table: dict[str, list[dict]]) -> str:
     """Write every table, shuffled and in several row groups. Tables not given are empty."""
     for name, schema in TABLES.items():
         rows = rows_by_table.get(name, [])
-        table = pa.Table.from_pylist(random.Random(0).sample(rows, len(rows)), to_arrow_schema(schema))
+        shuffled = random.Random(0).sample(rows, len(rows))
+        table = pa.Table.from_pylist(shuffled, to_arrow_schema(schema))
         pq.write_table(table, table_path(str(folder), name), row_group_size=100)
     return str(folder)

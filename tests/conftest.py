@@ -9,6 +9,7 @@ from starsift import settings
 from starsift.queries.catalog import QUERIES
 from starsift.session import session_builder
 from starsift.sources import files
+from starsift.sources.snapshot import read_table
 from tests import awkward
 from tests.helpers import Stop
 
@@ -34,7 +35,10 @@ def configure(spark):
 
     yield apply
     for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -68,9 +72,15 @@ def rows_of(spark, snapshots):
     return cache(lambda query, snapshot: QUERIES[query](spark, snapshots[snapshot]).collect())
 
 
+@pytest.fixture(scope="session")
+def table_rows(spark, snapshots):
+    """The collected rows of a snapshot's table."""
+    return cache(lambda table, snapshot: read_table(spark, snapshots[snapshot], table).collect())
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Make the next commit to a folder whose path holds some text fail after its data is written."""
+    """Make the next commit to a path holding the given text fail, after its data is written."""
     commit, armed = files.mark_finished, []
 
     def commit_or_stop(session, folder: str) -> None:

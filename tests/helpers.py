@@ -40,5 +40,11 @@ def grouped(rows: Iterable[Row], *keys: str) -> dict:
     return groups
 
 
+def first_theme(review: str | None, keywords: list[Row]) -> str | None:
+    """By brute force, the theme that rows of (term, theme_rank, theme) give a review."""
+    in_order = sorted(keywords, key=lambda row: row.theme_rank)
+    return next((row.theme for row in in_order if row.term in (review or "").lower()), None)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""

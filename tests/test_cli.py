@@ -8,6 +8,7 @@ from starsift import cli, schemas
 from starsift.queries.workspace import Workspace
 from starsift.sources.database import embedded_database
 from starsift.sources.stages import read_stage, write_stage
+from starsift.sources.table import load_latest
 from starsift.sources.warehouse import Warehouse
 
 
@@ -42,11 +43,13 @@ def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
     assert "n_incomplete" in run("clean", "--reports", str(tmp_path / "reports"))
     assert "POSITIVE" in run("score")
     assert "preview" in run("themes", "--themes", "3", "--no-lemmas")
-    assert "complaints" in run("insights")
+    drafted = ("--lexicon", str(tmp_path / "drafted"))
+    run("lexicon", *drafted)
+    assert "complaints" in run("insights", *drafted)
     assert "reviews_per_bank" in run("refresh")
     facts = Warehouse.existing(spark, str(tmp_path / "warehouse")).reviews
     n_facts = facts.read().count()
-    assert 0 < n_facts <= spark.read.parquet(str(tmp_path / "reports" / "funnel")).first().n_kept
+    assert 0 < n_facts <= load_latest(spark, str(tmp_path / "reports" / "funnel")).first().n_kept
 
     trained = ("--sentiment-model", str(tmp_path / "trained"))
     assert "accuracy" in run("train", *trained, "--held-out-from", "2025-03-11")

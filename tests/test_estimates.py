@@ -3,36 +3,40 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import sketches
 from starsift.operators.sentiment import audit_sample
 from starsift.sources.snapshot import read_table
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows
 from tests.helpers import grouped
 
 both_snapshots = pytest.mark.parametrize("snapshot", ["sample", "awkward"])
 
 
 @both_snapshots
-def test_distinct_ids_are_exact_while_they_fit_the_sketch(rows_of, snapshots, snapshot):
-    _, exact = run_sql(
-        """SELECT if(grouping(bank) = 1, 'all', 'bank'), bank, count(*), count(DISTINCT review_id)
-           FROM raw_reviews GROUP BY ROLLUP (bank)""",
-        snapshots[snapshot],
-    )
+def test_distinct_ids_are_exact_while_they_fit_the_sketch(rows_of, table_rows, snapshot):
+    raw = table_rows("raw_reviews", snapshot)
+    scopes = [("all", None, raw), *(("bank", *group) for group in grouped(raw, "bank").items())]
+    exact = [
+        (scope, bank, len(rows), len({row.review_id for row in rows} - {None}))
+        for scope, bank, rows in scopes
+    ]
     assert_same_rows(rows_of("approx_distinct_reviews", snapshot), exact)
 
 
 def test_large_estimates_are_close_and_ignore_repeats_and_batching(spark):
+    def summary(id_range):
+        ids = spark.range(*id_range).selectExpr("'Alder' AS bank", "string(id) AS review_id")
+        return sketches.id_summaries(ids)
+
     def estimate(*batches):
-        ids = (spark.range(*ids).selectExpr("'Alder' bank", "string(id) review_id") for ids in batches)
-        first, *others = map(sketches.id_summaries, ids)
-        for summary in others:
-            first = first.union(summary)
-        return {row.approx_ids for row in sketches.distinct_id_estimates(first).collect()}
+        summaries = reduce(DataFrame.union, map(summary, batches))
+        return {row.approx_ids for row in sketches.distinct_id_estimates(summaries).collect()}
 
     [at_once] = estimate((0, 300_000, 1, 1))
     assert at_once == pytest.approx(300_000, rel=0.05)
@@ -64,17 +68,19 @@ def test_frequent_terms_in_a_vocabulary_far_larger_than_the_sketch(spark):
 
 
 @both_snapshots
-def test_quantiles_are_own_scores_near_their_rank(rows_of, snapshots, snapshot):
-    _, groups = run_sql(
-        """SELECT bank, sentiment_label, list(sentiment_score ORDER BY sentiment_score)
-           FROM scored_reviews WHERE bank || sentiment_label IS NOT NULL AND isfinite(sentiment_score)
-           GROUP BY ALL""",
-        snapshots[snapshot],
-    )
-    rows = {row[:2]: row for row in rows_of("approx_confidence_quantiles", snapshot)}
-    assert len(rows) == len(groups)
-    for bank, label, scores in groups:
-        row, n = rows[bank, label], len(scores)
+def test_quantiles_are_own_scores_near_their_rank(rows_of, table_rows, snapshot):
+    usable = [
+        row
+        for row in table_rows("scored_reviews", snapshot)
+        if None not in (row.bank, row.sentiment_label, row.sentiment_score)
+        and math.isfinite(row.sentiment_score)
+    ]
+    groups = grouped(usable, "bank", "sentiment_label")
+    rows = rows_of("approx_confidence_quantiles", snapshot)
+    assert_same_rows([row[:2] for row in rows], list(groups))
+    for row in rows:
+        scores = sorted(member.sentiment_score for member in groups[row[:2]])
+        n = len(scores)
         assert row.n_reviews == n
         for share, estimate in zip((0.1, 0.5, 0.9), row[3:]):
             first, last = math.floor((share - 0.01) * n), math.ceil((share + 0.01) * n)
@@ -93,7 +99,8 @@ def test_audit_sample_is_complete_fair_and_repeatable(spark, rows_of, snapshots,
         rows = draws[stratum]
         places = {[member[:3] for member in members].index(row[4:]) for row in rows}
         assert len(places) == min(10, len(members))
-        assert sorted(row[2:4] for row in rows) == [(n + 1, len(members)) for n in range(len(places))]
+        assert sorted(row.draw_no for row in rows) == list(range(1, len(places) + 1))
+        assert {row.stratum_size for row in rows} == {len(members)}
         early += [place < len(members) / 2 for place in places if len(members) >= 40]
     assert abs(sum(early) / len(early) - 0.5) <= 0.02 + 2 / math.sqrt(len(early))
     assert_same_rows(audit_sample(scored.repartition(5, F.length("review"))).collect(), sample)

@@ -35,7 +35,10 @@ def test_punctuation_is_deleted_not_replaced(spark):
 
 
 def test_only_whole_contractions_are_split(spark):
-    cases = {"Cannot go, gonna": ["can", "not", "go", "gon", "na"], "wannabe xgotta": ["wannabe", "xgotta"]}
+    cases = {
+        "Cannot go, gonna": ["can", "not", "go", "gon", "na"],
+        "wannabe xgotta": ["wannabe", "xgotta"],
+    }
     check(spark, text.tokenize, cases)
 
 

@@ -13,9 +13,9 @@ from starsift.plans.publish import publish
 from starsift.queries.workspace import Workspace
 from starsift.sources.database import embedded_database
 from starsift.sources.stages import read_stage, write_stage
+from starsift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.helpers import Stop, column, frame, registry
-from tests.test_themes import first_theme
+from tests.helpers import Stop, column, first_theme, frame, registry
 
 
 @pytest.fixture
@@ -51,7 +51,8 @@ def test_second_append_adds_nothing(spark, space):
 
 def test_unregistered_apps_are_reported(spark, space):
     result = collect.flatten_pages(spark, space.landed_pages(), space.table("bank_apps"))
-    assert column(result.reports["unregistered_apps"], "app_id", "app_id") == ["APP.A", "app.unknown"]
+    unregistered = result.reports["unregistered_apps"]
+    assert column(unregistered, "app_id", "app_id") == ["APP.A", "app.unknown"]
 
 
 def test_cleaning_accounts_for_every_row_and_warns(spark, space, rows_of, caplog):
@@ -59,7 +60,8 @@ def test_cleaning_accounts_for_every_row_and_warns(spark, space, rows_of, caplog
     reports = space.report(result).reports
     fates = ("n_loaded", "n_duplicate", "n_incomplete", "n_kept")
     undated = result.rows.filter("review_date IS NULL").count()
-    assert reports["funnel"].first() == (*totals(rows_of("cleaning_funnel", "awkward"), *fates), undated)
+    per_bank = rows_of("cleaning_funnel", "awkward")
+    assert reports["funnel"].first() == (*totals(per_bank, *fates), undated)
     assert_same_rows(reports["quality"].collect(), rows_of("quality_report", "awkward"))
     assert_same_rows(reports["low_volume_banks"].collect(), rows_of("low_volume_banks", "awkward"))
     assert "fewer than 400" in caplog.text
@@ -73,15 +75,16 @@ def test_theme_job_reports_themes_shares_and_small_banks(spark, space):
     assert any("apps" in row.keywords for row in reports["themes"])
     assert totals(reports["theme_shares"], "n_reviews") == (result.rows.count(),)
     too_small = {row.bank for row in reports["banks_with_too_few_reviews"]}
-    assert "Terse 6" in too_small and too_small.isdisjoint(row.bank for row in reports["bank_themes"])
+    assert "Terse 6" in too_small
+    assert too_small.isdisjoint(row.bank for row in reports["bank_themes"])
 
 
-def test_reset_and_refresh_do_not_depend_on_what_was_there(space):
+def test_reset_and_refresh_do_not_depend_on_what_was_there(spark, space):
     def contents(warehouse):
         tables = warehouse.banks, warehouse.reviews, warehouse.quarantine
         return [table.read().drop("created_at").collect() for table in tables]
 
-    fresh, used = space.empty_warehouse(), Workspace(space._spark, space._data_dir).stored_warehouse()
+    fresh, used = Warehouse(spark, space.output("fresh")), space.stored_warehouse()
     for warehouse in (fresh, used, used):
         jobs.refresh(warehouse, space.table_path("themed_reviews"), space.table("bank_apps"))
     for actual, expected in zip(contents(used), contents(fresh)):
@@ -92,13 +95,15 @@ def test_reset_and_refresh_do_not_depend_on_what_was_there(space):
 
 def test_load_reports_what_the_dry_run_foretold(space, rows_of):
     warehouse = space.stored_warehouse()
-    counts = jobs.load_facts(warehouse, space.table("themed_reviews")).reports["load_counts"].first()
+    loaded = jobs.load_facts(warehouse, space.table("themed_reviews"))
+    counts = loaded.reports["load_counts"].first()
     foretold = rows_of("load_outcomes", "awkward")
     assert counts[:4] == totals(foretold, "n_rows", "n_inserted", "n_unknown_bank", "n_invalid")
     assert counts.n_duplicate == sum(totals(foretold, "n_already_stored", "n_repeated"))
     reasons = warehouse.quarantine.read().select("ingest_seq", F.explode("violations")).collect()
     violations = rows_of("validate_load_batch", "awkward")
-    assert_same_rows(reasons, [r[:2] for r in violations if r[1] not in ("repeated_id", "stored_id")])
+    own_faults = [row[:2] for row in violations if row[1] not in ("repeated_id", "stored_id")]
+    assert_same_rows(reasons, own_faults)
 
 
 def test_strict_load_writes_no_fact_if_a_row_is_invalid(space):
@@ -110,9 +115,15 @@ def test_strict_load_writes_no_fact_if_a_row_is_invalid(space):
 
 CHANGES = {
     "load": (lambda w, s: jobs.load_facts(w, s.table("themed_reviews")), []),
-    "upsert": (lambda w, s: jobs.upsert_facts(w, s.table("themed_reviews")), schemas.FACTS.names[1:-2]),
+    "upsert": (
+        lambda w, s: jobs.upsert_facts(w, s.table("themed_reviews")),
+        set(schemas.FACTS.names) - {"review_id", "source", "created_at"},
+    ),
     "backfill": (lambda w, s: jobs.backfill(w, s.table("raw_reviews")), ["rating", "review_date"]),
-    "rescore": (lambda w, s: jobs.rescore(w, s.sentiment_model()), ["sentiment_label", "sentiment_score"]),
+    "rescore": (
+        lambda w, s: jobs.rescore(w, s.sentiment_model()),
+        ["sentiment_label", "sentiment_score"],
+    ),
     "retheme": (lambda w, s: jobs.retheme(w, s.table("saved_themes")), ["identified_theme"]),
 }
 
@@ -189,13 +200,14 @@ class TestDatabase:
         with embedded_database(spark, str(tmp_path / "database")) as database:
             yield database
 
-    def test_publishing_twice_gives_the_same_rows(self, spark, space, database):
+    def test_publishing_twice_gives_the_same_rows(self, space, database):
         facts, quarantine = space.table("stored_reviews"), space.output("quarantine")
-        first, second = (publish(facts, space.table("stored_banks"), database, quarantine) for _ in "12")
+        first = publish(facts, space.table("stored_banks"), database, quarantine)
+        second = publish(facts, space.table("stored_banks"), database, quarantine)
         assert_same_rows(second.rows.collect(), first.rows.collect())
-        withheld = spark.read.parquet(f"{quarantine}/reviews").drop("violations")
+        withheld = second.reports["withheld_reviews"].drop("violations")
         assert_same_rows(first.rows.collect() + withheld.collect(), facts.collect())
-        reasons = column(spark.read.parquet(f"{quarantine}/banks"), "violations", "bank_id")
+        reasons = column(second.reports["withheld_banks"], "violations", "bank_id")
         assert reasons == [["long_app_name"], ["long_bank_name"]]
 
     def test_insert_goes_on_when_some_rows_are_already_committed(self, spark, database):

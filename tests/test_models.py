@@ -15,8 +15,8 @@ from starsift.models.sentiment import BatchModel, TokenWeightModel
 from starsift.operators.sentiment import score_reviews
 from starsift.plans import training
 from starsift.sources.snapshot import read_table
-from tests.compare import assert_same_rows, run_sql
-from tests.helpers import column, frame, texts
+from tests.compare import assert_same_rows
+from tests.helpers import column, frame, grouped, texts
 
 HELD_OUT_FROM = date(2025, 9, 1)
 
@@ -86,15 +86,20 @@ def test_trained_model_is_naive_bayes_and_survives_saving(spark, tmp_path):
     labelled = spark.createDataFrame(rows, "review string, sentiment_label string")
     train_sentiment(labelled).save(str(tmp_path))
     model = TokenWeightModel.load(spark, str(tmp_path))
-    logits = column(model.with_logits(texts(spark, ["", "rare " * 200 + "good"]), "review"), "logits")
+    reviews = texts(spark, ["", "rare " * 200 + "good"])
+    margins = [high - low for low, high in column(model.with_logits(reviews, "review"), "logits")]
     prior, good = math.log(3 / 4), math.log((3 / 6) / (2 / 8))
-    assert [positive - negative for negative, positive in logits] == pytest.approx([prior, prior + good])
+    assert margins == pytest.approx([prior, prior + good])
 
 
-def test_sentiment_model_is_accurate_on_held_out_reviews(rows_of, snapshots):
+def is_held_out(row) -> bool:
+    return row.review_date is not None and row.review_date >= HELD_OUT_FROM
+
+
+def test_sentiment_model_is_accurate_on_held_out_reviews(rows_of, table_rows):
     rows = rows_of("train_sentiment_model", "sample")
-    later = "SELECT ingest_seq, sentiment_label FROM scored_reviews WHERE review_date >= '2025-09-01'"
-    assert_same_rows([row[:2] for row in rows], run_sql(later, snapshots["sample"])[1])
+    later = filter(is_held_out, table_rows("scored_reviews", "sample"))
+    assert_same_rows([row[:2] for row in rows], [(r.ingest_seq, r.sentiment_label) for r in later])
     for _, _, p, predicted in rows:
         polar = "POSITIVE" if p > 0.5 else "NEGATIVE"
         assert predicted == ("NEUTRAL" if max(p, 1 - p) < 0.6 else polar)
@@ -108,26 +113,26 @@ def test_held_out_reviews_do_not_influence_the_model(spark, rows_of, snapshots,
     hidden = F.when(F.col("review_date") >= HELD_OUT_FROM, "NEGATIVE")
     relabelled = scored.withColumn("sentiment_label", hidden.otherwise(F.col("sentiment_label")))
     result = training.train_sentiment_model(relabelled.repartition(3), str(tmp_path), HELD_OUT_FROM)
-    expected = {row.ingest_seq: row.p_positive for row in rows_of("train_sentiment_model", "awkward")}
+    expected = {row[0]: row.p_positive for row in rows_of("train_sentiment_model", "awkward")}
     assert {row.ingest_seq: row.p_positive for row in result.rows.collect()} == expected
     share_negative = pytest.approx(np.mean([p <= 0.5 for p in expected.values()]))
     assert tuple(result.reports["held_out_accuracy"].first()) == (len(expected), share_negative)
 
 
 @pytest.mark.parametrize("snapshot", ["sample", "awkward"])
-def test_every_fact_outside_training_gets_stars(rows_of, snapshots, snapshot):
+def test_every_fact_outside_training_gets_stars(rows_of, table_rows, snapshot):
     rows = rows_of("predict_missing_ratings", snapshot)
-    _, expected = run_sql(
-        """SELECT review_id, if(rating BETWEEN 1 AND 5, 'held_out', 'unrated') AS subset, rating
-           FROM stored_reviews WHERE subset = 'unrated' OR review_date >= '2025-09-01'""",
-        snapshots[snapshot],
-    )
+    expected = [
+        (fact.review_id, "held_out" if fact.rating in range(1, 6) else "unrated", fact.rating)
+        for fact in table_rows("stored_reviews", snapshot)
+        if fact.rating not in range(1, 6) or is_held_out(fact)
+    ]
     assert_same_rows([row[:3] for row in rows], expected)
     assert {row.predicted_rating for row in rows} <= {1, 2, 3, 4, 5}
 
 
 def test_predicted_stars_beat_the_best_constant(rows_of):
-    held_out = [row for row in rows_of("predict_missing_ratings", "sample") if row.subset == "held_out"]
+    held_out = grouped(rows_of("predict_missing_ratings", "sample"), "subset")["held_out"]
     truth, predicted = np.array([(row.rating, row.predicted_rating) for row in held_out]).T
     best_constant = min(np.abs(truth - stars).mean() for stars in range(1, 6))
     assert len(truth) >= 200 and np.abs(truth - predicted).mean() <= 0.85 * best_constant
@@ -135,4 +140,5 @@ def test_predicted_stars_beat_the_best_constant(rows_of):
 
 def test_rating_model_without_examples_predicts_the_middle(spark):
     model = RatingModel.train(frame(spark, schemas.SCORED), "review")
-    assert column(model.predict(texts(spark, ["app", None]), "review"), "predicted_rating") == [3, 3]
+    predicted = model.predict(texts(spark, ["app", None]), "review")
+    assert column(predicted, "predicted_rating") == [3, 3]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift import schemas, settings
 from starsift.operators import cleaning, edits, joins, keywords, ordering, tfidf, warehouse_reports
 from starsift.operators.dictionary import Dictionary
-from starsift.operators.lexicon import Lexicon
+from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
 from tests.compare import assert_same_rows
 from tests.helpers import column, frame, texts
@@ -49,6 +49,12 @@ def test_preprocessing_with_and_without_lemmas(spark, lexicon_table):
     assert column(plain.preprocess(reviews), "clean_review") == ["transfers", ""]
 
 
+def test_starter_lexicon_learns_plurals_but_not_typos(spark):
+    reviews = texts(spark, ["The fees crash", "a fee crashes", "statu", *["status"] * 11])
+    cleaned = column(Lexicon(starter_lexicon(reviews)).preprocess(reviews), "clean_review")
+    assert cleaned[:4] == ["fee crash", "fee crash", "statu", "status"]
+
+
 def test_keyword_scores_count_empty_reviews(spark, lexicon_table):
     reviews = texts(spark, ["good good app", "slow the app", ""])
     ranked = keywords.surface_keywords(reviews, Lexicon(lexicon_table)).orderBy("term_rank")

@@ -34,6 +34,14 @@ def test_stage_is_replaced_whole(spark, tmp_path, name):
     assert column(hand_over(texts(spark, "z"), path, schemas.SCORED), "review") == ["z"]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_an_earlier_stage_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_stage(texts(spark, "a"), str(tmp_path / target), schemas.SCORED)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_stage_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "part.csv").write_text("value,key\n1,2\n")
     with pytest.raises(Exception, match="header"):
@@ -54,7 +62,9 @@ def test_pages_land_and_read_back_unchanged(spark, snapshots, tmp_path):
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 600])
-def test_folder_of_files_reads_like_their_bodies(spark, snapshots, configure, tmp_path, block_bytes):
+def test_folder_reads_like_the_bodies_of_its_files(
+    spark, snapshots, configure, tmp_path, block_bytes
+):
     bodies = read_table(spark, snapshots["awkward"], "review_files")
     expected = review_files.parse_bodies(bodies)
     for file in bodies.collect():
@@ -71,10 +81,12 @@ def test_folder_of_files_reads_like_their_bodies(spark, snapshots, configure, tm
 
 def test_broken_files_are_named_with_their_fault(spark):
     # These files are deliberately corrupted, and made up for the test.
-    bodies = {"cut": 'bank\n"Ald', "wide": "bank\nAlder\nAlder,", "short": "review,bank\nok", "void": ""}
-    table = spark.createDataFrame([(n, *file) for n, file in enumerate(bodies.items())], schemas.FILES)
+    bodies = dict(cut='bank\n"Ald', wide="bank\nAlder\nAlder,", short="review,bank\nok", void="")
+    rows = [(n, *file) for n, file in enumerate(bodies.items())]
+    table = spark.createDataFrame(rows, schemas.FILES)
     rejected = review_files.rejected_files(review_files.parse_bodies(table))
-    assert sorted(rejected.collect()) == [(0, "cut", "unclosed_quote"), (1, "wide", "overlong_record")]
+    assert column(rejected, "file_name", "file_id") == ["cut", "wide"]
+    assert column(rejected, "fault", "file_id") == ["unclosed_quote", "overlong_record"]
 
 
 class TestTable:

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift import schemas
+from starsift.operators.lexicon import Lexicon
 from starsift.queries import streams
 from starsift.queries.catalog import QUERIES, sql_for
 from starsift.sources.pages import land_pages
 from starsift.sources.stages import write_stage
-from starsift.operators.lexicon import Lexicon
 from starsift.streaming import ingest, monitors
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import StreamRun
@@ -73,14 +73,16 @@ def test_replayed_batches_lose_and_repeat_nothing(
 
     monkeypatch.setattr(StreamRun, "start", start_with_stop)
     monkeypatch.setattr(streams, "replay", replay_with_stops)
-    assert_matches_sql(QUERIES[name](spark, snapshots["awkward"]), sql_for(name), snapshots["awkward"])
+    folder = snapshots["awkward"]
+    assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
 
 
 def test_late_page_does_not_replace_a_fresher_record(spark, run, folders):
     apps = frame(spark, schemas.REGISTRY, [{"bank": "Alder", "app_id": "alder"}])
     for day in (2, 3, 1):
         page = {"page_id": day, "app_id": "alder", "lang": "en", "country": "us"}
-        page |= {"fetched_at": datetime(2025, 1, day), "reviews": [{"review_id": "a", "score": day}]}
+        page["fetched_at"] = datetime(2025, 1, day)
+        page["reviews"] = [{"review_id": "a", "score": day}]
         land_pages(frame(spark, schemas.PAGES, [page]), folders[0])
         ingest.collect_pages(run, *folders, apps).awaitTermination()
     assert column(ingest.current_reviews_table(spark, folders[1]).read(), "rating", "bank") == [3]
@@ -95,9 +97,10 @@ def test_id_that_lands_out_of_order_is_still_written_once(spark, run, folders, l
 
 def test_late_complaints_call_off_a_spike(spark, run, folders, land):
     def verdicts_after(day, count):
-        complaint = {"bank": "Alder", "sentiment_label": "NEGATIVE", "review_date": date(2025, 1, day)}
+        complaint = dict(bank="Alder", sentiment_label="NEGATIVE", review_date=date(2025, 1, day))
         land(schemas.SCORED, *[complaint] * count)
-        monitors.negative_spikes(run, *folders, frame(spark, schemas.THEME_MODEL)).awaitTermination()
+        no_themes = frame(spark, schemas.THEME_MODEL)
+        monitors.negative_spikes(run, *folders, no_themes).awaitTermination()
         return column(monitors.alerts_table(spark, folders[1]).read(), "is_spike", "review_date")
 
     assert verdicts_after(9, 5) == [True]
@@ -117,5 +120,6 @@ def test_term_that_rises_late_keeps_its_early_counts(spark, tmp_path, folders, l
         query.stop()
     [leader] = monitors.vocabulary_table(spark, folders[1]).read().collect()
     assert leader[:5] == ("Alder", "slow", 1, 3, 3)
-    assert column(monitors.term_counts_table(spark, folders[1]).read(), "n_reviews", "term") == [2, 3]
+    counts = monitors.term_counts_table(spark, folders[1]).read()
+    assert column(counts, "n_reviews", "term") == [2, 3]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -1,4 +1,4 @@
-"""Clusterings have no single right answer, so their promised properties are checked by brute force."""
+"""Clusterings have no single right answer, so their properties are checked by brute force."""
 
 from collections import Counter
 
@@ -13,11 +13,9 @@ from starsift.models.centres import Centres
 from starsift.models.spelling import group_keywords
 from starsift.operators import clusters, kmeans, themes
 from starsift.operators.lexicon import Lexicon
-from starsift.queries.catalog import sql_for
-from starsift.queries.text import SURFACE_TERMS
 from starsift.queries.workspace import Workspace
-from tests.compare import assert_same_rows, run_sql
-from tests.helpers import frame, grouped, texts
+from tests.compare import assert_same_rows
+from tests.helpers import first_theme, frame, grouped, texts
 
 both_snapshots = pytest.mark.parametrize("snapshot", ["sample", "awkward"])
 
@@ -69,13 +67,11 @@ def assert_good_themes(rows: list, k: int) -> None:
         assert {row.theme for row in members} == {", ".join(r.term for r in members[:3]).title()}
 
 
-def first_theme(review: str | None, model: list) -> str | None:
-    in_order = sorted(model, key=lambda row: row.theme_rank)
-    return next((row.theme for row in in_order if row.term in (review or "").lower()), None)
-
-
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("ab c", min_size=1, max_size=12), min_size=4, max_size=50), st.integers(2, 10))
+@given(
+    terms=st.lists(st.text("ab c", min_size=1, max_size=12), min_size=4, max_size=50),
+    k=st.integers(2, 10),
+)
 def test_any_keyword_list_is_grouped_well(terms, k):
     k = min(k, len(terms) // 2)
     assert_good_grouping(terms, group_keywords([grams(term) for term in terms], k), k)
@@ -101,9 +97,9 @@ def test_global_themes(rows_of, snapshot):
 
 
 @both_snapshots
-def test_bank_specific_themes(rows_of, snapshots, snapshot):
+def test_bank_specific_themes(rows_of, snapshot):
     rows = rows_of("bank_specific_themes", snapshot)
-    _, keywords = run_sql(sql_for("top_keywords"), snapshots[snapshot])
+    keywords = rows_of("top_keywords", snapshot)
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in keywords])
     for members in grouped(rows, "bank").values():
         assert_good_themes(members, min(5, len(members) // 3))
@@ -140,22 +136,20 @@ def test_theme_counts_report_their_inertia(rows_of, snapshot):
 
 
 @both_snapshots
-def test_reviews_are_tagged_with_the_fitted_model(rows_of, snapshots, snapshot):
-    model = rows_of("fit_global_themes", snapshot)
-    _, scored = run_sql(
-        "SELECT ingest_seq, review_id, review, bank, sentiment_label, sentiment_score "
-        "FROM scored_reviews",
-        snapshots[snapshot],
-    )
-    tags = [first_theme(row[2], model) for row in scored]
-    expected = [(*row, tag or "Other", tag is not None) for row, tag in zip(scored, tags)]
+def test_reviews_are_tagged_with_the_fitted_model(rows_of, table_rows, snapshot):
+    model, expected = rows_of("fit_global_themes", snapshot), []
+    for row in table_rows("scored_reviews", snapshot):
+        tag = first_theme(row.review, model)
+        copied = (*row[:3], row.bank, row.sentiment_label, row.sentiment_score)
+        expected.append((*copied, tag or "Other", tag is not None))
     assert_same_rows(rows_of("discover_and_assign_themes", snapshot), expected)
 
 
 @both_snapshots
 def test_insight_report_gathers_the_separate_results(rows_of, snapshot):
     keywords = grouped(by_rank(rows_of("bank_keywords", snapshot)), "bank")
-    segments = grouped(by_rank(rows_of("likes_and_complaints", snapshot)), "bank", "sentiment_label")
+    polar = by_rank(rows_of("likes_and_complaints", snapshot))
+    segments = grouped(polar, "bank", "sentiment_label")
     own_themes = grouped(by_rank(rows_of("bank_exploratory_themes", snapshot)), "bank")
     report = rows_of("bank_insight_report", snapshot)
     assert_same_rows([row[:5] for row in report], rows_of("bank_polarity_totals", snapshot))
@@ -226,13 +220,9 @@ def test_an_empty_cluster_restarts_on_the_farthest_vector():
 
 
 @both_snapshots
-def test_term_families(rows_of, snapshots, snapshot):
+def test_term_families(rows_of, snapshot):
     rows = rows_of("cluster_full_vocabulary", snapshot)
-    _, in_use = run_sql(
-        f"""SELECT term, count(*) AS n FROM (
-                SELECT unnest(list_distinct(terms)) AS term FROM {SURFACE_TERMS})
-            GROUP BY term HAVING n >= 5""",
-        snapshots[snapshot],
-    )
+    holders = Counter(term for row in rows_of("word_ngrams", snapshot) for term in set(row.terms))
+    in_use = [(term, n) for term, n in holders.items() if n >= 5]
     assert_same_rows([row[:2] for row in rows], in_use)
     assert_settled(spellings(row.term for row in rows), rows, 20, 0.95)
