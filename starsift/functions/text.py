@@ -77,13 +77,8 @@ def word_ngrams(tokens: Column) -> Column:
 
 def char_ngrams(text: Column, sizes: Sequence[int] = GRAM_SIZES) -> Column:
     """The substring at every position, for each of the given sizes. Nothing is padded."""
-
-    def of_size(whole: Column, size: Column) -> Column:
-        count = F.greatest(F.length(whole) - size + 1, F.lit(0))
-        return F.transform(F.array_repeat(size, count), lambda _, i: whole.substr(i + 1, size))
-
-    all_sizes = F.lit(list(sizes)).cast("array<int>")
-    return let(text, lambda whole: F.flatten(F.transform(all_sizes, lambda n: of_size(whole, n))))
+    patterns = (F.lit(rf"(?s)(?=(.{{{size}}})).") for size in sizes)
+    return F.concat(*(F.regexp_extract_all(text, pattern, 1) for pattern in patterns))
 
 
 def occurrences(items: Column, item: Column) -> Column:

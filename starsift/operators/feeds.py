@@ -48,8 +48,17 @@ def flatten_pages(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """Every record of every distinct page, with its bank, or null for an unregistered app."""
     records = page_records(pages.dropDuplicates(["page_id"]))
     return lookup_join(records, registry.select("app_id", "bank"), ["app_id"], "left").select(
-        *("page_id", "record_pos", "bank", "app_id", "lang", "country"),
-        *("review_id", "review", "rating", "review_date", "source"),
+        "page_id",
+        "record_pos",
+        "bank",
+        "app_id",
+        "lang",
+        "country",
+        "review_id",
+        "review",
+        "rating",
+        "review_date",
+        "source",
     )
 
 
@@ -106,7 +115,10 @@ def crawl_status(pages: DataFrame, target: int = REVIEWS_PER_APP) -> DataFrame:
     """Why each crawl ended, how many pages it lost, and the token that resumes it."""
     ending = named(listed=F.array_size("reviews"), token=F.nullif("next_token", F.lit("")))
     distinct = pages.select(
-        *("page_id", "crawl_id", "app_id", "page_no"),
+        "page_id",
+        "crawl_id",
+        "app_id",
+        "page_no",
         F.coalesce(F.array_size(F.array_compact("reviews")), F.lit(0)).alias("n_records"),
         ending.alias("ending"),
     ).dropDuplicates(["page_id"])
@@ -124,7 +136,11 @@ def crawl_status(pages: DataFrame, target: int = REVIEWS_PER_APP) -> DataFrame:
         .otherwise("interrupted")
     )
     return crawls.select(
-        *("crawl_id", "app_id", "n_pages", "n_records", "last_page_no"),
+        "crawl_id",
+        "app_id",
+        "n_pages",
+        "n_records",
+        "last_page_no",
         (F.greatest("last_page_no", F.lit(0)) - F.col("n_numbers")).alias("n_missing_pages"),
         status.alias("status"),
         F.when(status == "interrupted", F.col("last.token")).alias("resume_token"),

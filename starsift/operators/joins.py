@@ -1,4 +1,4 @@
-"""Joins from detail rows, where one key may be very common, to a table with few rows per key."""
+"""Joins that broadcast only what they have measured, and that hold up under very common keys."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from starsift import settings
 from starsift.scratch import materialize
 
 _SALTS_PER_PARTITION = 4
+_BYTES_PER_BROADCAST_HASH = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,6 +27,19 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
+def prefilter(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Thin out a large table before joining it to a batch, keeping every row that can match.
+
+    If the batch is counted and found small, the hashes of its keys are broadcast, so that history
+    is scanned but not shuffled. Otherwise history is returned as it is.
+    """
+    budget = settings.limit(batch.sparkSession, settings.MAX_BROADCAST_BYTES)
+    if batch.count() * _BYTES_PER_BROADCAST_HASH > budget:
+        return history
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+    return history.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

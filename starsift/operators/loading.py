@@ -89,8 +89,13 @@ def screen(batch: DataFrame, banks: DataFrame) -> DataFrame:
 def _candidate_facts(screened: DataFrame) -> DataFrame:
     """The sound rows in the fact table's terms, still with their ingest_seq."""
     return screened.filter(is_sound()).select(
-        *("ingest_seq", "review_id", "bank_id", "rating", "review_date"),
-        *("sentiment_label", "identified_theme"),
+        "ingest_seq",
+        "review_id",
+        "bank_id",
+        "rating",
+        "review_date",
+        "sentiment_label",
+        "identified_theme",
         F.col("review").alias("review_text"),
         F.col("sentiment_score").try_cast(schemas.STORED_SCORE).alias("sentiment_score"),
     )

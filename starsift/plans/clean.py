@@ -36,7 +36,8 @@ def clean_reviews(
     per_bank = quality.count_by(survivors, "bank")
     low_volume = materialize(quality.low_volume_banks(per_bank, min_per_bank))
     if n_low := low_volume.count():
-        log.warning("%d banks have fewer than %d cleaned reviews", n_low, min_per_bank)
+        some = [row.bank for row in low_volume.orderBy("shortfall", "bank").take(3)]
+        log.warning("%d banks have fewer than %d reviews, such as %s", n_low, min_per_bank, some)
 
     loaded, kept = F.coalesce(F.sum("copies"), F.lit(0)), cleaning.is_complete()
     funnel = distinct.agg(

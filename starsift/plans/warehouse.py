@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.models.sentiment import SentimentModel
 from starsift.operators import corrections, loading, warehouse_reports
+from starsift.operators.joins import prefilter
 from starsift.operators.quality import count_by
 from starsift.operators.tagging import ThemeMatcher
 from starsift.plans.collect import conform_files, in_file_order
@@ -71,7 +72,8 @@ def load_facts(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
     invalid = refused.filter(~_has_unknown_bank())
     if strict and (n_invalid := invalid.count()):
         raise ValueError(f"{n_invalid} rows break the fact table's constraints; see the quarantine")
-    inserted = warehouse.reviews.append(loading.new_facts(screened, warehouse.reviews.read()))
+    stored = prefilter(warehouse.reviews.read(), batch, "review_id")
+    inserted = warehouse.reviews.append(loading.new_facts(screened, stored))
     return JobResult(inserted, {"load_counts": _load_counts(batch, refused, inserted)})
 
 
@@ -87,7 +89,8 @@ def validate_batch(
     batch: DataFrame, banks: DataFrame, facts: DataFrame, quarantine: Table
 ) -> JobResult:
     """Without loading, quarantine every row that breaks a constraint, and list each violation."""
-    screened = loading.with_key_conflicts(loading.screen(batch, banks), facts)
+    stored = prefilter(facts, batch, "review_id")
+    screened = loading.with_key_conflicts(loading.screen(batch, banks), stored)
     refused = _set_aside(screened, quarantine)
     violation = F.explode("violations").alias("violation")
     return JobResult(refused.select("ingest_seq", violation, "review_id"))
@@ -117,7 +120,8 @@ def upsert_facts(warehouse: Warehouse, batch: DataFrame) -> JobResult:
     """Merge a themed batch, so that edited or rescored reviews replace their stored versions."""
     screened = loading.screen(batch, warehouse.banks.read())
     _set_aside(screened, warehouse.quarantine)
-    changes = materialize(loading.changed_facts(screened, warehouse.reviews.read()))
+    stored = prefilter(warehouse.reviews.read(), batch, "review_id")
+    changes = materialize(loading.changed_facts(screened, stored))
     warehouse.reviews.upsert(changes)
     return JobResult(changes, {"outcomes": count_by(changes, "outcome")})
 

@@ -22,8 +22,17 @@ from starsift.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(collection, exchange, cleaning, sentiment, text, keywords),
-    *(themes, estimates, loading, warehouse, streams),
+    collection,
+    exchange,
+    cleaning,
+    sentiment,
+    text,
+    keywords,
+    themes,
+    estimates,
+    loading,
+    warehouse,
+    streams,
 )
 
 QUERIES: dict[str, Query] = {

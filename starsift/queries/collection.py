@@ -64,8 +64,14 @@ def collect_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, space.landed_pages(), space.output("raw"), space.table("bank_apps")
     )
     return space.report(collected).rows.select(
-        *("bank", "feed_rank", "registry_pos"),
-        *("review_id", "review", "rating", "review_date", "source"),
+        "bank",
+        "feed_rank",
+        "registry_pos",
+        "review_id",
+        "review",
+        "rating",
+        "review_date",
+        "source",
     )
 
 

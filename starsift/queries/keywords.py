@@ -119,7 +119,8 @@ def likes_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIKES_AND_COMPLAINTS_SQL = _keywords(
     f"{_BANK_TERMS} AND sentiment_label IN ('POSITIVE', 'NEGATIVE')",
-    *("bank", "sentiment_label"),
+    "bank",
+    "sentiment_label",
     keep=15,
     min_reviews=11,
 )
@@ -134,7 +135,8 @@ def monthly_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_KEYWORDS_SQL = _keywords(
     f"""SELECT *, date_trunc('month', review_date)::DATE AS review_month
         {_BANK_TERMS} AND review_date IS NOT NULL""",
-    *("bank", "review_month"),
+    "bank",
+    "review_month",
     keep=10,
 )
 

@@ -24,12 +24,13 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, a file's own name, or none if nothing is there."""
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern. A file lists its own name."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location, wanted))
 
 
 def size(spark: SparkSession, path: str) -> int:

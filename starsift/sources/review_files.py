@@ -126,7 +126,10 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
     )
     first_record = F.get("records", 0)
     shapes = pieces.select(
-        *("file_id", "piece", first_record.alias("first"), _widest("records").alias("width")),
+        "file_id",
+        "piece",
+        first_record.alias("first"),
+        _widest("records").alias("width"),
         F.array_size("records").alias("count"),
     )
     layout = shapes.select(
@@ -179,10 +182,14 @@ def typed_reviews(pieces: DataFrame) -> DataFrame:
     """The records in the raw stage's columns, typed. A column that a file lacks is null."""
     same_name = {name: (name,) for name in ("review_id", "review", "rating", "bank", "source")}
     return _records(pieces, review_date=("date",), **same_name).select(
-        *("file_id", "row_index", "review_id", "review"),
+        "file_id",
+        "row_index",
+        "review_id",
+        "review",
         parse_rating(F.col("rating")).alias("rating"),
         parse_day(F.col("review_date")).alias("review_date"),
-        *("bank", "source"),
+        "bank",
+        "source",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
+from starsift.sources.table import Table
 
 _STAGE_FILE_PREFIXES = ("part-", ".part-", "_", "._")
 
@@ -47,10 +48,13 @@ def read_stage(
 ) -> DataFrame:
     """Read a stage. A missing folder, a wrong header or a malformed record is an error.
 
-    Without `keep_empty_text`, CSV reads as most other tools see it: empty text becomes null.
+    A table to which a stream appends can serve as a stage too. Without `keep_empty_text`, CSV
+    reads as most other tools see it: empty text becomes null.
     """
+    if (table := Table(spark, files.require(spark, path), schema)).exists():
+        return table.read()
     form, options = read_format(path, keep_empty_text)
-    return spark.read.load(files.require(spark, path), form, schema, **options)
+    return spark.read.load(path, form, schema, **options)
 
 
 def write_stage(rows: DataFrame, path: str, schema: StructType, mode: str = "overwrite") -> None:

@@ -32,7 +32,7 @@ class _Change(NamedTuple):
 
 def _changes(spark: SparkSession, path: str) -> list[_Change]:
     """Every change that was ever begun, oldest first."""
-    names = filter(_CHANGE.match, files.children(spark, path))
+    names = filter(_CHANGE.match, files.children(spark, path, "[0-9]*"))
     return [_Change(f"{path}/{name}", *name.split("-", 2)) for name in names]
 
 
@@ -110,7 +110,8 @@ class Table:
         """Folders that the table no longer reads. Removing them is left to the table's owner."""
         current = _current(self._spark, self._path)
         oldest = current[0].number if current else ""
-        return [change.folder for change in _changes(self._spark, self._path) if change.number < oldest]
+        changes = _changes(self._spark, self._path)
+        return [change.folder for change in changes if change.number < oldest]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         changes = _changes(self._spark, self._path)

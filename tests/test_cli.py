@@ -76,7 +76,10 @@ def test_files_from_elsewhere_can_be_imported_or_loaded(spark, run, tmp_path):
     run("import")
     raw = read_stage(spark, str(tmp_path / "raw"), schemas.RAW)
     assert sorted(raw.select("ingest_seq", "review", "review_date").collect()) == [
-        *[(1, "fine", None), (2, "lost", None), (3, "slow", None), (4, "late", "2024-05-06")]
+        (1, "fine", None),
+        (2, "lost", None),
+        (3, "slow", None),
+        (4, "late", "2024-05-06"),
     ]
     run("reset")
     assert "b.csv" in run("load-files")

@@ -162,7 +162,11 @@ def test_all_stages_together_equal_the_stages_one_by_one(spark, snapshots, rows_
     banks = column(space.table("bank_apps"), "bank", "registry_pos")
     expected = [
         (
-            *(r.review_id, banks.index(r.bank) + 1, r.review, r.rating, r.review_date),
+            r.review_id,
+            banks.index(r.bank) + 1,
+            r.review,
+            r.rating,
+            r.review_date,
             r.sentiment_label,
             Decimal(str(r.sentiment_score)).quantize(Decimal("0.0001"), ROUND_HALF_UP),
             first_theme(r.review, model) or "Other",
@@ -190,7 +194,10 @@ def test_resumed_run_keeps_finished_stages(space, rows_of, stop_before_commit, m
     assert_same_rows(result.rows.drop("created_at").collect(), unbroken)
     n = len(rows_of("score_sentiment", "awkward"))
     assert [row[1:] for row in sorted(result.reports["stage_rows"].collect())] == [
-        *[("cleaned", 700, n), ("scored", n, n), ("themed", n, n), ("loaded", n, len(unbroken))]
+        ("cleaned", 700, n),
+        ("scored", n, n),
+        ("themed", n, n),
+        ("loaded", n, len(unbroken)),
     ]
 
 

@@ -133,6 +133,13 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure, beyon
     assert max(joined.rdd.glom().map(len).collect()) < 1200
 
 
+def test_history_is_thinned_out_only_for_a_small_batch(spark, configure):
+    history, batch = spark.range(1000), spark.range(990, 1010)
+    assert column(joins.prefilter(history, batch, "id"), "id", "id") == list(range(990, 1000))
+    configure({settings.MAX_BROADCAST_BYTES: 1000})
+    assert joins.prefilter(history, batch, "id") is history
+
+
 def test_long_history_is_cut_into_even_slices(spark, configure):
     configure({settings.HOT_KEY_ROWS: 500})
     raw = spark.range(6000).select(

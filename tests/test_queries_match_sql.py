@@ -10,10 +10,23 @@ WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
 # One query for each path that is only taken when a table or a key is large.
 WITH_A_LARGE_SCALE_PATH = [
-    *("collect_reviews", "flatten_review_pages", "read_review_files", "conform_load_files"),
-    *("review_edits", "preprocess_reviews", "global_keywords", "bank_keywords"),
-    *("emerging_complaints", "assign_themes", "theme_keyword_audit", "validate_load_batch"),
-    *("rescore_unlabelled_facts", "load_outcomes", "orphan_reviews", "stream_attach_logits"),
+    "collect_reviews",
+    "flatten_review_pages",
+    "read_review_files",
+    "conform_load_files",
+    "review_edits",
+    "preprocess_reviews",
+    "global_keywords",
+    "bank_keywords",
+    "emerging_complaints",
+    "assign_themes",
+    "theme_keyword_audit",
+    "validate_load_batch",
+    "rescore_unlabelled_facts",
+    "load_outcomes",
+    "orphan_reviews",
+    "stream_attach_logits",
+    "upsert_review_facts",
 ]
 
 

@@ -10,7 +10,7 @@ from starsift.operators.lexicon import Lexicon
 from starsift.queries import streams
 from starsift.queries.catalog import QUERIES, sql_for
 from starsift.sources.pages import land_pages
-from starsift.sources.stages import write_stage
+from starsift.sources.stages import read_stage, write_stage
 from starsift.streaming import ingest, monitors
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import StreamRun
@@ -92,7 +92,7 @@ def test_id_that_lands_out_of_order_is_still_written_once(spark, run, folders, l
     for ingest_seq in (5, 1):
         land(schemas.RAW, {"ingest_seq": ingest_seq, "review_id": "a", "review": "ok", "rating": 4})
         ingest.clean_reviews(run, *folders).awaitTermination()
-    assert column(ingest.cleaned_table(spark, folders[1]).read(), "ingest_seq") == [5]
+    assert column(read_stage(spark, f"{folders[1]}/cleaned", schemas.CLEANED), "ingest_seq") == [5]
 
 
 def test_late_complaints_call_off_a_spike(spark, run, folders, land):

@@ -209,7 +209,11 @@ def test_fewer_distinct_vectors_give_fewer_clusters(spark):
     reviews = texts(spark, ["fee", "FEE", "slow", "", "fee!"])
     found = clusters.review_clusters(reviews, Lexicon(frame(spark, schemas.LEXICON)))
     assert [(row.theme, row.sq_distance) for row in sorted(found.collect())] == [
-        *[("Fee", 0.0), ("Fee", 0.0), ("Slow", 0.0), ("Other", None), ("Fee", 0.0)]
+        ("Fee", 0.0),
+        ("Fee", 0.0),
+        ("Slow", 0.0),
+        ("Other", None),
+        ("Fee", 0.0),
     ]
 
 
