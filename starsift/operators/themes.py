@@ -49,16 +49,15 @@ def cluster_keywords(
 
     `n_clusters` maps the length of a list to the number of its clusters.
     """
+    entries = F.sort_array(F.collect_list(F.struct("term_rank", "term")))
+    lists = keywords.groupBy(*groups).agg(entries.alias("entry"), F.count("*").alias("n_keywords"))
     if groups:
         # The lists are tiny in bytes, so Spark would otherwise leave them all to one task.
-        cores = keywords.sparkSession.sparkContext.defaultParallelism
-        keywords = keywords.repartition(cores, *groups)
-    entry = F.struct("term_rank", "term", char_ngrams(F.col("term")).alias("grams"))
-    entries = F.sort_array(F.collect_list(entry))
-    lists = keywords.groupBy(*groups).agg(entries.alias("entry"), F.count("*").alias("n_keywords"))
-    group = F.pandas_udf(_group_lists, "array<int>")
+        lists = lists.repartition(keywords.sparkSession.sparkContext.defaultParallelism)
+    grams = F.transform("entry.term", lambda term: char_ngrams(term))
+    labels = F.pandas_udf(_group_lists, "array<int>")(grams, n_clusters(F.col("n_keywords")))
     return (
-        lists.withColumn("theme_rank", group("entry.grams", n_clusters(F.col("n_keywords"))))
+        lists.withColumn("theme_rank", labels)
         .select(*groups, "n_keywords", F.inline(F.arrays_zip("entry", "theme_rank")))
         .select(*groups, "entry.term", "entry.term_rank", "theme_rank", "n_keywords")
     )

@@ -12,6 +12,8 @@ def session_builder(name: str = "starsift") -> SparkSession.Builder:
             "spark.ui.showConsoleProgress": "false",
             # Lets Spark discard its own checkpoints once nothing uses them, as long streams need.
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A job of many steps outgrows the default of 100 and would compile its code again.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # Recording the Python call site of every expression makes building plans much slower.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

@@ -21,12 +21,11 @@ from tests.helpers import column, frame, grouped, texts
 HELD_OUT_FROM = date(2025, 9, 1)
 
 
-def exclamations():
-    return lambda batch: np.array([[text.count("?"), text.count("!")] for text in batch])
-
-
 @pytest.mark.parametrize("batch_size", [1, 2, 32])
 def test_any_python_model_can_score(spark, batch_size):
+    def exclamations():
+        return lambda batch: np.array([[text.count("?"), text.count("!")] for text in batch])
+
     reviews = texts(spark, ["wow!!", "why??", None, "wow!!", "?!"]).coalesce(1)
     labels = column(score_reviews(reviews, BatchModel(exclamations, batch_size)), "sentiment_label")
     assert labels == ["POSITIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "NEUTRAL"]
