@@ -25,7 +25,7 @@ from starsift.queries.catalog import QUERIES
 from starsift.session import session_builder
 from starsift.sources import files
 from starsift.sources.database import Database
-from starsift.sources.stages import read_stage, spread
+from starsift.sources.stages import read_edited, read_stage, spread
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import ingest, monitors
 from starsift.streaming.runtime import StreamRun
@@ -79,11 +79,11 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
 
 
 def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_stage(spark, args.registry, schemas.REGISTRY)
+    return read_edited(spark, args.registry, schemas.REGISTRY)
 
 
 def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_stage(spark, args.lexicon, schemas.LEXICON)
+    return read_edited(spark, args.lexicon, schemas.LEXICON)
 
 
 def _sentiment_model(spark: SparkSession, args: Namespace) -> SentimentModel:

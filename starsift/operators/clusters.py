@@ -61,7 +61,10 @@ def _tally(ascending: Column) -> Column:
 def term_families(
     reviews: DataFrame, lexicon: Lexicon, k: int = 20, min_reviews: int = 5
 ) -> DataFrame:
-    """Cluster every term in regular use by its character n-grams, so variants fall together."""
+    """Cluster every term in regular use by its character n-grams, so variants fall together.
+
+    Terms are written in 27 characters, so the centres have under 552,000 features at any scale.
+    """
     counts = tfidf.term_counts(lexicon.with_surface_terms(reviews), [])
     in_use = counts.filter(F.isnotnull("term") & (F.col("n_reviews") >= min_reviews))
     vector = let(F.sort_array(char_ngrams(F.col("term"))), _tally).alias("vector")

@@ -30,7 +30,8 @@ def fit_theme_model(
     """Learn the corpus-wide themes and save them. The rows are the keywords with their themes."""
     ranked = keywords.global_keywords(scored, lexicon)
     members = materialize(themes.discover_themes(ranked, n_themes=n_themes))
-    return JobResult(members, {"themes": save_version(themes.as_model(members), model_dir)})
+    model = save_version(themes.as_model(members).sortWithinPartitions("theme_rank"), model_dir)
+    return JobResult(members, {"themes": model})
 
 
 def bank_themes(scored: DataFrame, lexicon: Lexicon, n_themes: int = themes.N_THEMES) -> JobResult:

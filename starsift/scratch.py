@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="starsift-")
-    if not in_use:
+    if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
 

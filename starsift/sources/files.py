@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,16 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location, wanted))
 
 
+def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether any of the files, named as in `DataFrame.inputFiles`, lies under the folder."""
+    system, location = _locate(spark, folder)
+    home = urlparse(system.makeQualified(location).toUri().toString())
+    return any(
+        file.netloc == home.netloc and file.path.startswith(f"{home.path}/")
+        for file in map(urlparse, uris)
+    )
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)

@@ -57,15 +57,28 @@ def read_stage(
     return spark.read.load(path, form, schema, **options)
 
 
+def read_edited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that people edit, such as the registry. Its CSV may have any line ends."""
+    form, options = read_format(path, keep_empty_text=False)
+    options.pop("lineSep", None)
+    return spark.read.load(files.require(spark, path), form, schema, **options)
+
+
+def _check_replaceable(rows: DataFrame, path: str) -> None:
+    names = files.children(rows.sparkSession, path)
+    if strangers := [name for name in names if not name.startswith(_STAGE_FILE_PREFIXES)]:
+        raise FileExistsError(f"Refusing to replace {path}, as {strangers[0]} is no stage file")
+    if names and files.holds_any(rows.sparkSession, path, rows.inputFiles()):
+        raise FileExistsError(f"Refusing to replace {path}, as it is also the input")
+
+
 def write_stage(rows: DataFrame, path: str, schema: StructType, mode: str = "overwrite") -> None:
     """Replace a stage with the schema's columns of the rows, or append them to it.
 
-    Only an earlier stage is ever replaced: a path that holds anything else is refused.
+    Only an earlier stage is ever replaced, and never the one that the rows are read from.
     """
     if mode == "overwrite":
-        for name in files.children(rows.sparkSession, path):
-            if not name.startswith(_STAGE_FILE_PREFIXES):
-                raise FileExistsError(f"Refusing to replace {path}, as {name} is no stage file")
+        _check_replaceable(rows, path)
     writer = rows.select(*schema.names).write.mode(mode)
     if _is_parquet(path):
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)

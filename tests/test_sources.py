@@ -10,7 +10,7 @@ from starsift import schemas, scratch, settings
 from starsift.sources import review_files
 from starsift.sources.pages import land_pages, read_pages
 from starsift.sources.snapshot import read_table
-from starsift.sources.stages import hand_over, read_stage, write_stage
+from starsift.sources.stages import hand_over, read_edited, read_stage, write_stage
 from starsift.sources.table import Table
 from starsift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -42,6 +42,21 @@ def test_only_an_earlier_stage_is_ever_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_stage_is_not_replaced_while_it_is_the_input(spark, tmp_path):
+    path = str(tmp_path / "my stage")
+    stage = hand_over(texts(spark, "a"), path, schemas.SCORED)
+    with pytest.raises(FileExistsError, match="also the input"):
+        write_stage(stage.filter("review != ''"), f"{path}/", schemas.SCORED)
+    for _ in range(2):
+        assert column(hand_over(stage, path.removesuffix("e"), schemas.SCORED), "review") == ["a"]
+
+
+def test_table_saved_from_a_spreadsheet_is_read(spark, tmp_path):
+    (tmp_path / "edited.csv").write_bytes("key,value\r\na,1\r\nb,\r\n".encode("utf-8-sig"))
+    rows = read_edited(spark, str(tmp_path / "edited.csv"), PAIRS).collect()
+    assert rows == [("a", "1"), ("b", None)]
+
+
 def test_stage_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "part.csv").write_text("value,key\n1,2\n")
     with pytest.raises(Exception, match="header"):
