@@ -7,6 +7,7 @@ from starsift import settings
 from starsift.functions.expressions import count_up_to
 from starsift.functions.text import strip_text
 from starsift.operators.cleaning import is_complete
+from starsift.operators.joins import lookup_join
 from starsift.operators.ordering import last_per_key
 from starsift.scratch import materialize
 
@@ -29,7 +30,7 @@ def review_edits(raw: DataFrame) -> DataFrame:
 
     place = count_up_to(F.col("cuts"), F.col("ingest_seq"), most_cuts) + 1
     sliced = (
-        versions.join(F.broadcast(cuts), "review_id", "left")
+        lookup_join(versions, cuts, ["review_id"], "left")
         .withColumn("slice", F.when(F.col("cuts").isNull(), 0).otherwise(place))
         .drop("cuts")
     )
@@ -88,7 +89,7 @@ def _renumber_across_slices(edits: DataFrame) -> DataFrame:
         .select("review_id", "slice", (so_far - F.col("count")).alias("earlier"))
     )
     return (
-        edits.join(F.broadcast(offsets), ["review_id", "slice"], "left")
+        lookup_join(edits, materialize(offsets), ["review_id", "slice"], "left")
         .withColumn("edit_no", F.col("edit_no") + F.coalesce("earlier", F.lit(0)))
         .select(*edits.columns)
     )

@@ -85,7 +85,7 @@ class ThemeMatcher:
             return F.coalesce(*(F.when(test, place) for place, test in enumerate(tests)))
 
         place = let(lowered(F.col(text)), first_place)
-        return reviews.withColumn("match", self._inline_keywords()[place])
+        return reviews.withColumn("match", F.get(self._inline_keywords(), place))
 
     def tag(self, reviews: DataFrame, text: str = "review") -> DataFrame:
         """Set `identified_theme` to the winning theme, or to 'Other'."""

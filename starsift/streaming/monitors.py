@@ -1,7 +1,7 @@
 """Streams that keep running figures on scored reviews: daily sentiment, spikes and vocabulary.
 
 None uses a watermark, because a review that comes months late still has to correct its own day.
-Running totals live in Spark's state, and each batch writes only the figures that it changed.
+Only counts are kept between batches, and each batch writes just the figures that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,15 +73,17 @@ def daily_sentiment(run: StreamRun, scored_dir: str, output_dir: str) -> Streami
 
 
 def spike_alerts(complaints: DataFrame) -> DataFrame:
-    """From complaints per bank, day and theme: each day's total, prior week, verdict and theme."""
-    commonest = F.min_by("identified_theme", F.struct(-F.col("n_reviews"), "identified_theme"))
+    """From partial counts by bank, day and theme: each day's total, prior week and verdict."""
+    commonest = F.min_by("identified_theme", F.struct(-F.col("n"), "identified_theme"))
     calendar = Window.partitionBy("bank").orderBy(F.unix_date("review_date"))
     n_prior = F.coalesce(F.sum("n_negative").over(calendar.rangeBetween(-PRIOR_DAYS, -1)), F.lit(0))
     today = F.col("n_negative")
     jumped = PRIOR_DAYS * today >= SPIKE_FACTOR * F.col("n_prior")
     return (
-        complaints.groupBy(*_DAY.names)
-        .agg(F.sum("n_reviews").alias("n_negative"), commonest.alias("top_theme"))
+        complaints.groupBy(*_DAY.names, "identified_theme")
+        .agg(F.sum("n_reviews").alias("n"))
+        .groupBy(*_DAY.names)
+        .agg(F.sum("n").alias("n_negative"), commonest.alias("top_theme"))
         .withColumn("n_prior", n_prior)
         .withColumn("is_spike", (today >= SPIKE_MIN_COMPLAINTS) & jumped)
     )
@@ -92,25 +94,25 @@ def negative_spikes(
 ) -> StreamingQuery:
     """Keep an alert table of the days on which a bank's complaints jump, and the theme behind it.
 
-    A late review corrects its own day and the week after it.
+    Each batch appends its own counts to a table, and the days that it touches are judged again
+    from that table. A late review so corrects its own day and the week after it.
     """
-    key = [*_DAY.names, "identified_theme"]
-    complaints = Table(run.spark, f"{output_dir}/daily_complaints", DAILY_COMPLAINTS, key)
-    alerts = alerts_table(run.spark, output_dir)
-    negative = in_segments(run.read_stage(scored_dir, schemas.SCORED), [NEGATIVE])
-    themed = ThemeMatcher(theme_model).tag(negative.filter(F.isnotnull("review_date")))
+    complaints = Table(run.spark, f"{output_dir}/daily_complaints", DAILY_COMPLAINTS)
+    alerts, matcher = alerts_table(run.spark, output_dir), ThemeMatcher(theme_model)
 
-    def days_around(changed: DataFrame, before: int) -> DataFrame:
+    def days_around(added: DataFrame, before: int) -> DataFrame:
         span = F.sequence(F.date_sub("review_date", before), F.date_add("review_date", PRIOR_DAYS))
-        return changed.select("bank", F.explode(span).alias("review_date")).distinct()
+        return added.select("bank", F.explode(span).alias("review_date")).distinct()
 
-    def handle(changed: DataFrame, tag: str) -> None:
-        complaints.upsert(changed, tag)
-        context = complaints.read().join(days_around(changed, PRIOR_DAYS), _DAY.names, "left_semi")
-        affected = spike_alerts(context).join(days_around(changed, 0), _DAY.names, "left_semi")
+    def handle(batch: DataFrame, tag: str) -> None:
+        counts = count_by(matcher.tag(batch), *_DAY.names, "identified_theme")
+        added = complaints.append(counts, tag)
+        context = complaints.read().join(days_around(added, PRIOR_DAYS), _DAY.names, "left_semi")
+        affected = spike_alerts(context).join(days_around(added, 0), _DAY.names, "left_semi")
         alerts.upsert(affected, tag)
 
-    return run.start(count_by(themed, *key), handle)
+    negative = in_segments(run.read_stage(scored_dir, schemas.SCORED), [NEGATIVE])
+    return run.start(negative.select(*_DAY.names, "review").dropna(subset="review_date"), handle)
 
 
 def bank_vocabulary(

@@ -26,6 +26,7 @@ WITH_A_LARGE_SCALE_PATH = [
     "load_outcomes",
     "orphan_reviews",
     "stream_attach_logits",
+    "stream_negative_spikes",
     "upsert_review_facts",
 ]
 

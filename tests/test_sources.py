@@ -158,7 +158,24 @@ def test_each_job_gets_a_fresh_folder_in_the_shared_one(spark):
     assert scratch.new_folder(spark, "x") != scratch.new_folder(spark, "x")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+class TestSharedFolder:
+    @staticmethod
+    def choose(master: str, configured: str | None, in_use: str | None) -> tuple[str, list[str]]:
+        """The folder chosen for a stand-in session, and the checkpoint folders set on it."""
+        calls = []
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: in_use, setCheckpointDir=calls.append
+        )
+        session = SimpleNamespace(sparkContext=context, conf={scratch.SHARED_FOLDER: configured})
+        return scratch.shared_folder(session), calls
+
+    def test_the_clusters_setting_wins(self):
+        shared = "hdfs:///shared/"
+        assert self.choose("yarn", shared, "hdfs://name:8020/shared/1") == (shared, [])
+        assert self.choose("yarn", shared, "file:/elsewhere/1") == (shared, [shared])
+
+    def test_only_a_local_session_may_do_without(self):
+        folder, calls = self.choose("local[2]", None, None)
+        assert calls == [folder]
+        with pytest.raises(ValueError, match=scratch.SHARED_FOLDER):
+            self.choose("yarn", None, None)
