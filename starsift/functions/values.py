@@ -16,19 +16,24 @@ def missing_as_null(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
     return F.when(~text.isin(*markers), text)
 
 
+def _cast_match(text: Column, pattern: str, kind: str) -> Column:
+    # A failing cast throws inside the JVM, which is slow, so mismatches become null first.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(kind)
+
+
 def parse_day(text: Column) -> Column:
     """A real day written yyyy-MM-dd, alone or followed by a space or T and anything."""
-    return F.regexp_extract(text, r"^(?!0000)(\d{4}-\d\d-\d\d)(?:[ T]|\z)", 1).try_cast("date")
+    return _cast_match(text, r"^(?!0000)(\d{4}-\d\d-\d\d)(?:[ T]|\z)", "date")
 
 
 def parse_rating(text: Column) -> Column:
     """A whole number written like 5 or 5.0, in range or not."""
-    return F.regexp_extract(text, r"^([+-]?\d+)(?:\.0+)?\z", 1).try_cast("int")
+    return _cast_match(text, r"^([+-]?\d+)(?:\.0+)?\z", "int")
 
 
 def parse_number(text: Column) -> Column:
     """A plain decimal number, without exponent or padding."""
-    return F.when(text.rlike(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"), text.try_cast("double"))
+    return _cast_match(text, r"^([+-]?(?:\d+(?:\.\d*)?|\.\d+))\z", "double")
 
 
 def is_rating(rating: Column) -> Column:

@@ -56,18 +56,30 @@ def bank_vocabulary(
     return tfidf.fit(corpus, ["bank"], size).drop("corpus_size")
 
 
-def global_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = 50) -> DataFrame:
+def base_term_counts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Count terms once, for a caller who wants both of the keyword lists below."""
+    return materialize(tfidf.term_counts(lexicon.with_base_terms(reviews), ["bank"]))
+
+
+def global_keywords(
+    reviews: DataFrame, lexicon: Lexicon, keep: int = 50, counts: DataFrame | None = None
+) -> DataFrame:
     """The keywords of all preprocessed reviews; none if there are fewer than ten reviews."""
     corpus = lexicon.with_base_terms(reviews)
-    return tfidf.top_keywords(corpus, [], keep, min_reviews=MIN_REVIEWS_OVERALL)
+    return tfidf.top_keywords(corpus, [], keep, min_reviews=MIN_REVIEWS_OVERALL, counts=counts)
 
 
 def bank_theme_keywords(
-    reviews: DataFrame, lexicon: Lexicon, keep: int = 25, vocabulary_size: int = 30
+    reviews: DataFrame,
+    lexicon: Lexicon,
+    keep: int = 25,
+    vocabulary_size: int = 30,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The keywords of each bank's preprocessed reviews, for banks with enough to form themes."""
     corpus = lexicon.with_base_terms(with_bank(reviews))
-    return tfidf.top_keywords(corpus, ["bank"], keep, vocabulary_size, MIN_REVIEWS_FOR_BANK_THEMES)
+    minimum = MIN_REVIEWS_FOR_BANK_THEMES
+    return tfidf.top_keywords(corpus, ["bank"], keep, vocabulary_size, minimum, counts)
 
 
 def surface_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = 30) -> DataFrame:

@@ -120,10 +120,19 @@ def top_keywords(
     keep: int,
     vocabulary_size: int = VOCABULARY_SIZE,
     min_reviews: int | Column = 0,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The `keep` terms of highest mean weight in each corpus of at least `min_reviews` rows."""
+    """The `keep` terms of highest mean weight in each corpus of at least `min_reviews` rows.
+
+    `counts` saves the first pass: the `term_counts` of the same rows, by these or finer groups.
+    """
     corpus = corpus.select(*groups, "terms")
-    fitted = fit(corpus, groups, vocabulary_size).filter(F.col("corpus_size") >= min_reviews)
+    if counts is None:
+        counts = term_counts(corpus, groups)
+    else:
+        totals = (F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews"))
+        counts = counts.groupBy(*groups, "term").agg(*totals)
+    fitted = vocabulary(counts, groups, vocabulary_size).filter(F.col("corpus_size") >= min_reviews)
     # The outer form keeps Spark from weighing each row twice, once just to skip empty ones.
     cells = with_weights(corpus, fitted, groups).select(
         *groups, "corpus_size", F.inline_outer("weights")

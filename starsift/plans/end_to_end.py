@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.models.sentiment import SentimentModel
-from starsift.operators import cleaning
+from starsift.operators import cleaning, keywords
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.themes import N_THEMES
 from starsift.plans import score, themes
@@ -44,15 +44,17 @@ def run_all_stages(
     def scored_rows() -> DataFrame:
         return read_stage(spark, scored, schemas.SCORED)
 
+    def fit() -> None:
+        ranked = keywords.global_keywords(spread(scored_rows()), lexicon)
+        themes.fit_theme_model(ranked, theme_model, n_themes)
+
     def load() -> None:
         save_version(refresh(warehouse, themed, registry).reports["load_counts"], load_reports)
 
     steps = {
         cleaned: lambda: write_stage(cleaning.clean(raw), cleaned, schemas.CLEANED),
         scored: lambda: score.score_sentiment(spark, cleaned, scored, model),
-        theme_model: lambda: themes.fit_theme_model(
-            spread(scored_rows()), theme_model, lexicon, n_themes
-        ),
+        theme_model: fit,
         themed: lambda: themes.assign_themes(scored_rows(), theme_model, themed),
         load_reports: load,
     }

@@ -6,6 +6,7 @@ from starsift import schemas
 from starsift.operators import insights, keywords, quality, tagging, themes
 from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
+from starsift.operators.themes import N_THEMES
 from starsift.plans.result import JobResult
 from starsift.scratch import materialize
 from starsift.sources.stages import hand_over, read_stage, spread, write_stage
@@ -24,19 +25,15 @@ def load_theme_model(spark: SparkSession, model_dir: str) -> DataFrame:
     return load_latest(spark, model_dir, schemas.THEME_MODEL)
 
 
-def fit_theme_model(
-    scored: DataFrame, model_dir: str, lexicon: Lexicon, n_themes: int = themes.N_THEMES
-) -> JobResult:
-    """Learn the corpus-wide themes and save them. The rows are the keywords with their themes."""
-    ranked = keywords.global_keywords(scored, lexicon)
+def fit_theme_model(ranked: DataFrame, model_dir: str, n_themes: int = N_THEMES) -> JobResult:
+    """Group ranked keywords into a theme model and save it. Returns each keyword with its theme."""
     members = materialize(themes.discover_themes(ranked, n_themes=n_themes))
     model = save_version(themes.as_model(members).sortWithinPartitions("theme_rank"), model_dir)
     return JobResult(members, {"themes": model})
 
 
-def bank_themes(scored: DataFrame, lexicon: Lexicon, n_themes: int = themes.N_THEMES) -> JobResult:
-    """Learn each bank's own themes, and report the banks that have too few reviews for that."""
-    ranked = keywords.bank_theme_keywords(scored, lexicon)
+def bank_themes(scored: DataFrame, ranked: DataFrame, n_themes: int = N_THEMES) -> JobResult:
+    """Group each bank's ranked keywords into themes, and report the banks with too few reviews."""
     per_bank = quality.count_by(scored, "bank")
     too_small = quality.low_volume_banks(per_bank, keywords.MIN_REVIEWS_FOR_BANK_THEMES)
     members = themes.discover_themes(ranked, ["bank"], n_themes)
@@ -57,15 +54,18 @@ def discover_and_assign_themes(
     themed_dir: str,
     model_dir: str,
     lexicon: DataFrame,
-    n_themes: int = themes.N_THEMES,
+    n_themes: int = N_THEMES,
     use_lemmas: bool = True,
 ) -> JobResult:
     """Fit and save a theme model, tag every review with it, and report each bank's own themes."""
     scored = spread(read_stage(spark, scored_dir, schemas.SCORED))
     words = Lexicon(lexicon, use_lemmas)
-    fitted = fit_theme_model(scored, model_dir, words, n_themes)
+    counts = keywords.base_term_counts(scored, words)
+    overall = keywords.global_keywords(scored, words, counts=counts)
+    fitted = fit_theme_model(overall, model_dir, n_themes)
     assigned = assign_themes(scored, model_dir, themed_dir)
-    per_bank = bank_themes(scored, words, n_themes)
+    own = keywords.bank_theme_keywords(scored, words, counts=counts)
+    per_bank = bank_themes(scored, own, n_themes)
     reports = {
         **fitted.reports,
         **assigned.reports,

@@ -27,14 +27,14 @@ KEYWORD_CHAR_NGRAMS_SQL = f"""
 
 def fit_global_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the corpus-wide theme model, and return each keyword with its theme."""
-    space = Workspace(spark, data_dir)
-    return jobs.fit_theme_model(space.corpus(), space.output("theme_model"), space.lexicon()).rows
+    model_dir = Workspace(spark, data_dir).output("theme_model")
+    return jobs.fit_theme_model(keywords.global_keywords(spark, data_dir), model_dir).rows
 
 
 def bank_specific_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The own themes of each bank that has at least 20 reviews, keyword by keyword."""
-    space = Workspace(spark, data_dir)
-    return space.report(jobs.bank_themes(space.corpus(), space.lexicon())).rows
+    space, ranked = Workspace(spark, data_dir), keywords.top_keywords(spark, data_dir)
+    return space.report(jobs.bank_themes(space.table("scored_reviews"), ranked)).rows
 
 
 def bank_exploratory_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def collect_pages(
         winners = last_per_key(batch, review, ["stamp", is_record]).filter(is_record)
         table.upsert(lookup_join(winners, registry.select("app_id", "bank"), ["app_id"]), tag)
 
-    return run.start(records.unionByName(freshest, allowMissingColumns=True), handle)
+    return run.start_stateful(records.unionByName(freshest, allowMissingColumns=True), handle)
 
 
 def clean_reviews(run: StreamRun, raw_dir: str, output_dir: str) -> StreamingQuery:
@@ -105,7 +105,7 @@ def clean_reviews(run: StreamRun, raw_dir: str, output_dir: str) -> StreamingQue
         firsts = batch.select(F.col("first_seq").alias("ingest_seq")).dropna()
         table.append(cleaning.tidy(batch.join(firsts, "ingest_seq", "left_semi")), tag)
 
-    return run.start(raw.unionByName(newcomers, allowMissingColumns=True), handle)
+    return run.start_stateful(raw.unionByName(newcomers, allowMissingColumns=True), handle)
 
 
 def enrich_reviews(
@@ -151,7 +151,7 @@ def attach_logits(run: StreamRun, raw_dir: str, logits_dir: str, output_dir: str
         table.append(label_logits(matched), tag)
         waiting.replace(paired.filter(F.isnull("first_copy")), tag)
 
-    return run.start(requests.unionByName(touched, allowMissingColumns=True), handle)
+    return run.start_stateful(requests.unionByName(touched, allowMissingColumns=True), handle)
 
 
 def load_reviews(run: StreamRun, themed_dir: str, warehouse: Warehouse) -> StreamingQuery:

@@ -69,7 +69,7 @@ def daily_sentiment(run: StreamRun, scored_dir: str, output_dir: str) -> Streami
         .groupBy(*_DAY.names)
         .agg(F.count("*").alias("n_reviews"), *label_counts(*LABELS), stars)
     )
-    return run.start(days, daily_sentiment_table(run.spark, output_dir).upsert)
+    return run.start_stateful(days, daily_sentiment_table(run.spark, output_dir).upsert)
 
 
 def spike_alerts(complaints: DataFrame) -> DataFrame:
@@ -139,4 +139,4 @@ def bank_vocabulary(
         contenders = leaders.union(incumbents).groupBy(*_TERM.names).agg(*newest)
         vocabulary.upsert(tfidf.vocabulary(contenders, ["bank"], size), tag)
 
-    return run.start(tfidf.term_counts(corpus, ["bank"]), handle)
+    return run.start_stateful(tfidf.term_counts(corpus, ["bank"]), handle)

@@ -47,6 +47,18 @@ class StreamRun:
         """Store pages, as they land."""
         return self._read(folder, schemas.PAGES, "json", pages.READ_OPTIONS)
 
+    def start_stateful(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Like `start`, for a stream with state, which must be computed whole and only once."""
+
+        def handle_cached(batch: DataFrame, tag: str) -> None:
+            batch.persist().count()
+            try:
+                handle(batch, tag)
+            finally:
+                batch.unpersist()
+
+        return self.start(stream, handle_cached)
+
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call `handle(rows, tag)` with each batch's new or updated rows.
 
@@ -55,12 +67,7 @@ class StreamRun:
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             identity = json.loads(files.read_bytes(self.spark, f"{self.checkpoint_dir}/metadata"))
-            # Counting runs the whole batch, so its state is saved even if no table needs its rows.
-            batch.persist().count()
-            try:
-                handle(batch, f"{identity['id']}-{batch_id}")
-            finally:
-                batch.unpersist()
+            handle(batch, f"{identity['id']}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)

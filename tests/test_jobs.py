@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.operators.keywords import global_keywords
 from starsift.plans import clean, collect, end_to_end, score, themes
 from starsift.plans import warehouse as jobs
 from starsift.plans.publish import publish
@@ -157,8 +158,8 @@ def test_second_bank_load_inserts_nothing(space):
 def test_all_stages_together_equal_the_stages_one_by_one(spark, snapshots, rows_of, snapshot):
     space = Workspace(spark, snapshots[snapshot])
     scored = rows_of("score_sentiment", snapshot)
-    stage = spark.createDataFrame(scored, schemas.SCORED)
-    model = themes.fit_theme_model(stage, space.output("model"), space.lexicon()).rows.collect()
+    ranked = global_keywords(spark.createDataFrame(scored, schemas.SCORED), space.lexicon())
+    model = themes.fit_theme_model(ranked, space.output("model")).rows.collect()
     banks = column(space.table("bank_apps"), "bank", "registry_pos")
     expected = [
         (
