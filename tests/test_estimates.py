@@ -49,7 +49,7 @@ def assert_frequent_terms(rows: list, counts: Counter) -> None:
     assert {term for term, n in counts.items() if n >= 0.001 * total} <= {row.term for row in rows}
     for row in rows:
         assert counts[row.term] >= 0.0005 * total
-        assert abs(row.approx_occurrences - counts[row.term]) <= 0.0005 * total
+        assert abs(row.approx_occurrences - counts[row.term]) <= 0.00025 * total
 
 
 @both_snapshots

@@ -202,6 +202,11 @@ def test_resumed_run_keeps_finished_stages(space, rows_of, stop_before_commit, m
     ]
 
 
+def test_embedded_database_is_refused_where_executors_could_not_see_it(spark):
+    with pytest.raises(ValueError, match="JDBC URL"), embedded_database(spark, "hdfs:///database"):
+        pass
+
+
 class TestDatabase:
     @pytest.fixture
     def database(self, spark, tmp_path):

@@ -137,6 +137,14 @@ def test_predicted_stars_beat_the_best_constant(rows_of):
     assert len(truth) >= 200 and np.abs(truth - predicted).mean() <= 0.85 * best_constant
 
 
+def test_held_out_facts_do_not_influence_the_stars(spark):
+    older = [{"review_text": "fine", "rating": 5}] * 9
+    newer = [{"review_text": "fine", "rating": 1, "review_date": HELD_OUT_FROM}] * 30
+    facts = frame(spark, schemas.FACTS, older + newer)
+    result = training.predict_missing_ratings(facts, HELD_OUT_FROM)
+    assert result.reports["held_out_error"].collect() == [(30, 4.0)]
+
+
 def test_rating_model_without_examples_predicts_the_middle(spark):
     model = RatingModel.train(frame(spark, schemas.SCORED), "review")
     predicted = model.predict(texts(spark, ["app", None]), "review")

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift import schemas, settings
-from starsift.operators import cleaning, edits, joins, keywords, ordering, tfidf, warehouse_reports
+from starsift.operators import cleaning, edits, feeds, joins, keywords, ordering, tfidf
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
+from starsift.operators.warehouse_reports import top_themes
 from tests.compare import assert_same_rows
 from tests.helpers import column, frame, texts
 
@@ -42,6 +43,13 @@ def test_cleaning_removes_repeats_before_incomplete_rows(spark):
     assert cleaning.clean(raw, markers=[""]).count() == 4
 
 
+def test_crawl_is_done_at_exactly_its_target(spark):
+    page = {"page_id": 1, "page_no": 3, "next_token": "more", "reviews": [{}, None, {}]}
+    pages = frame(spark, schemas.PAGES, [page, page])
+    assert feeds.crawl_status(pages, target=2).first()[2:] == (1, 2, 3, 2, "target_reached", None)
+    assert feeds.crawl_status(pages, target=3).first()[-2:] == ("interrupted", "more")
+
+
 def test_preprocessing_with_and_without_lemmas(spark, lexicon_table):
     reviews = texts(spark, ["The transfers are not OK", None])
     assert column(Lexicon(lexicon_table).preprocess(reviews), "clean_review") == ["transfer", ""]
@@ -103,8 +111,8 @@ def test_only_a_model_without_themes_is_not_fitted(spark, model, theme):
 
 def test_top_themes_can_count_facts_without_one(spark):
     facts = frame(spark, schemas.FACTS, [{}, {}, {"identified_theme": "Fees"}])
-    assert warehouse_reports.top_themes(facts).collect() == [("Fees", 1, 1)]
-    assert warehouse_reports.top_themes(facts, 1, include_null=True).collect() == [(None, 2, 1)]
+    assert top_themes(facts).collect() == [("Fees", 1, 1)]
+    assert top_themes(facts, 1, include_null=True).collect() == [(None, 2, 1)]
 
 
 def test_dictionary_takes_very_long_and_foreign_tokens(spark):

@@ -106,6 +106,9 @@ def test_late_complaints_call_off_a_spike(spark, run, folders, land):
     assert verdicts_after(9, 5) == [True]
     assert verdicts_after(1, 12) == [True, True]
     assert verdicts_after(2, 12) == [True, True, False]
+    assert verdicts_after(2, 2) == [True, True, False]
+    # Six complaints are exactly three times the prior week's daily two.
+    assert verdicts_after(9, 1) == [True, True, True]
 
 
 def test_term_that_rises_late_keeps_its_early_counts(spark, tmp_path, folders, land):
