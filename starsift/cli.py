@@ -26,6 +26,7 @@ from starsift.session import session_builder
 from starsift.sources import files
 from starsift.sources.database import Database
 from starsift.sources.stages import read_edited, read_stage, spread
+from starsift.sources.table import save_version
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import ingest, monitors
 from starsift.streaming.runtime import StreamRun
@@ -52,7 +53,7 @@ _OPTIONS = {
     "theme-model": {"help": "theme model (Parquet)"},
     "connection": {"help": "local JSON file with the JDBC url and properties such as user"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
-    "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
+    "name": {"help": "one of the queries below", "choices": sorted(QUERIES), "metavar": "NAME"},
     "held-out-from": {"help": "first day kept out of training", "type": date.fromisoformat},
     "lang": {"help": "store language", "default": Locale().lang},
     "country": {"help": "store country", "default": Locale().country},
@@ -129,6 +130,12 @@ def _import(spark, args):
     return collect.import_files(spark, args.files, args.raw, args.quarantine)
 
 
+@_command("count-ids", "raw output")
+def _count_ids(spark, args):
+    """Add a raw batch to the running estimate of how many different reviews have been seen."""
+    return collect.count_distinct_ids(read_stage(spark, args.raw, schemas.RAW), args.output)
+
+
 @_command("clean", "raw cleaned min-per-bank reports")
 def _clean(spark, args):
     """Remove repeated and incomplete reviews, and report on quality."""
@@ -239,6 +246,14 @@ def _retheme(spark, args):
     return warehouse.retheme(_stored(spark, args), _theme_model(spark, args))
 
 
+@_command("predict-ratings", "warehouse output held-out-from reports")
+def _predict_ratings(spark, args):
+    """Write stars estimated from text for the stored reviews that have none."""
+    facts = _stored(spark, args).reviews.read()
+    predicted = training.predict_missing_ratings(facts, args.held_out_from)
+    return JobResult(save_version(predicted.rows, args.output), predicted.reports)
+
+
 @_command("verify", "warehouse reports")
 def _verify(spark, args):
     """Run the six verification checks."""
@@ -347,6 +362,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             settings = _OPTIONS[option]
             command.add_argument(f"--{option}", required="default" not in settings, **settings)
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
     return parser
 
 

@@ -17,13 +17,17 @@ GRAM_SIZES = (2, 3, 4)
 
 # Naming the Unicode property is some twenty times faster in the JVM than listing its characters.
 _NOT_LETTER_OR_SPACE = r"[^a-z\x1c-\x20\p{IsWhite_Space}]"
-_TOKEN = rf"(?=(?:{'|'.join(FUSED_WORDS)})\b)[a-z]{{3}}|[a-z]+"
+_FUSED_HEAD = rf"(?=(?:{'|'.join(FUSED_WORDS)})\b)..."
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _word(min_length: int) -> str:
+    return "[a-z]" * min_length + "+"
+
+
 def lowered(text: Column) -> Column:
     """The text in lower case; null counts as empty."""
     return F.lower(F.coalesce(text, F.lit("")))
@@ -41,7 +45,7 @@ def letters_only(text: Column) -> Column:
 
 def words(text: Column, min_length: int = 1) -> Column:
     """The words of the letters-only text that have at least `min_length` letters."""
-    return _matches(letters_only(text), "[a-z]" * min_length + "+")
+    return _matches(letters_only(text), _word(min_length))
 
 
 def normalize_text(text: Column) -> Column:
@@ -49,14 +53,14 @@ def normalize_text(text: Column) -> Column:
     return F.array_join(words(text), " ")
 
 
-def split_tokens(letters: Column) -> Column:
+def split_tokens(letters: Column, min_length: int = 1) -> Column:
     """The words of text that is already letters-only, with contractions like 'cannot' split."""
-    return _matches(letters, _TOKEN)
+    return _matches(letters, f"{_FUSED_HEAD}|{_word(min_length)}")
 
 
-def tokenize(text: Column) -> Column:
-    """The tokens of any text. See `letters_only` and `split_tokens`."""
-    return split_tokens(letters_only(text))
+def tokenize(text: Column, min_length: int = 1) -> Column:
+    """The tokens of any text that have at least `min_length` letters. See `split_tokens`."""
+    return split_tokens(letters_only(text), min_length)
 
 
 def letter_runs(text: Column) -> Column:

@@ -29,26 +29,16 @@ _DROPPED = "\0"
 
 
 class _Rewrite:
-    """One pass over words. A listed word becomes its replacement, or is dropped if that is null.
+    """One pass over words. A listed word becomes its replacement, or is dropped if that is null."""
 
-    Words under `min_length` letters are dropped too, and all others stay.
-    """
-
-    def __init__(self, listed: DataFrame, replacement: Column, min_length: int = 0):
+    def __init__(self, listed: DataFrame, replacement: Column):
         value = F.coalesce(replacement, F.lit(_DROPPED))
-        changes = listed.filter((F.length("word") >= min_length) & (value != F.col("word")))
-        self._changes = Dictionary(changes.select("word", value))
-        self._min_length = min_length
+        self._changes = Dictionary(listed.filter(value != F.col("word")).select("word", value))
 
     def __call__(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
-        marked = self._changes.translate(rows, words, output, self._unlisted)
+        marked = self._changes.translate(rows, words, output, unlisted=lambda word: word)
         return marked.withColumn(output, F.array_remove(output, _DROPPED))
 
-    def _unlisted(self, word: Column) -> Column:
-        if not self._min_length:
-            return word
-        return F.when(F.length(word) >= self._min_length, word).otherwise(_DROPPED)
-
 
 class Lexicon:
     """Two stop lists and a lemma table, from rows of (word, basic_stop, keyword_stop, lemma).
@@ -64,7 +54,8 @@ class Lexicon:
     def remove_stopwords(self, rows: DataFrame) -> DataFrame:
         """Drop basic stop words and short words from `tokens`, keeping order and repeats."""
         kept = F.when(~F.col("basic_stop"), F.col("word"))
-        return _Rewrite(self._table, kept, MIN_TOKEN_LENGTH)(rows, F.col("tokens"), "tokens")
+        long_enough = F.filter("tokens", lambda word: F.length(word) >= MIN_TOKEN_LENGTH)
+        return _Rewrite(self._table, kept)(rows, long_enough, "tokens")
 
     def lemmatize(self, rows: DataFrame) -> DataFrame:
         """Replace each word of `tokens` that has a lemma by it, once."""
@@ -76,8 +67,8 @@ class Lexicon:
         simplified = reviews.withColumns(
             {"letters_only": text.letters_only(review), "normalized": text.normalize_text(review)}
         )
-        to_tokens = _Rewrite(self._table, F.col("token"), MIN_TOKEN_LENGTH)
-        prepared = to_tokens(simplified, text.split_tokens(F.col("letters_only")), "tokens")
+        words = text.split_tokens(F.col("letters_only"), MIN_TOKEN_LENGTH)
+        prepared = _Rewrite(self._table, F.col("token"))(simplified, words, "tokens")
         return prepared.withColumn("clean_review", F.array_join("tokens", " "))
 
     def with_surface_terms(self, reviews: DataFrame) -> DataFrame:
@@ -87,7 +78,8 @@ class Lexicon:
 
     def with_base_terms(self, reviews: DataFrame) -> DataFrame:
         """Add `terms`, the words and word pairs, from the fully preprocessed tokens."""
-        return _with_pairs(self._base_words(reviews, text.tokenize(F.col("review")), "terms"))
+        words = text.tokenize(F.col("review"), MIN_TOKEN_LENGTH)
+        return _with_pairs(self._base_words(reviews, words, "terms"))
 
     @cached_property
     def _surface_words(self) -> _Rewrite:
@@ -97,7 +89,7 @@ class Lexicon:
     def _base_words(self) -> _Rewrite:
         stops = self._table.filter("keyword_stop").select(F.col("word").alias("stop"))
         joined = self._table.join(stops, F.col("token") == F.col("stop"), "left")
-        return _Rewrite(joined, F.when(F.isnull("stop"), F.col("token")), MIN_TOKEN_LENGTH)
+        return _Rewrite(joined, F.when(F.isnull("stop"), F.col("token")))
 
 
 def _with_pairs(rows: DataFrame) -> DataFrame:

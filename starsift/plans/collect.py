@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
-from starsift.operators import feeds, quality
+from starsift.operators import feeds, quality, sketches
 from starsift.operators.feeds import REVIEWS_PER_APP, Locale
 from starsift.operators.ordering import next_number, number_rows
 from starsift.plans.result import JobResult
 from starsift.sources import review_files
 from starsift.sources.pages import read_pages
 from starsift.sources.stages import read_stage, write_stage
-from starsift.sources.table import save_version
+from starsift.sources.table import Table, save_version
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +68,14 @@ def flatten_pages(spark: SparkSession, pages_dir: str, registry: DataFrame) -> J
     return JobResult(feeds.flatten_pages(pages, registry), reports)
 
 
+def count_distinct_ids(batch: DataFrame, summaries_dir: str) -> JobResult:
+    """Add a raw batch's sketches to a table, and estimate the distinct ids of all its batches."""
+    added = sketches.id_summaries(batch)
+    summaries = Table(batch.sparkSession, summaries_dir, added.schema)
+    summaries.append(added)
+    return JobResult(sketches.distinct_id_estimates(summaries.read()))
+
+
 def _set_aside(pieces: DataFrame, quarantine_dir: str) -> DataFrame:
     return save_version(review_files.rejected_files(pieces), quarantine_dir)
 

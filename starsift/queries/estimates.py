@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import sketches
+from starsift.plans.collect import count_distinct_ids
 from starsift.queries.workspace import Workspace
 from starsift.sources.snapshot import read_table
-from starsift.sources.table import Table
 
 
 def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different review ids per bank and overall, from a written table of mergeable sketches."""
     space = Workspace(spark, data_dir)
-    batch = sketches.id_summaries(space.table("raw_reviews"))
-    summaries = Table(spark, space.output("id_summaries"), batch.schema)
-    summaries.append(batch)
-    return sketches.distinct_id_estimates(summaries.read())
+    return count_distinct_ids(space.table("raw_reviews"), space.output("id_summaries")).rows
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

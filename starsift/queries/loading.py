@@ -11,6 +11,7 @@ from starsift.plans.publish import publish
 from starsift.queries import sql
 from starsift.queries.workspace import Workspace
 from starsift.sources.database import embedded_database
+from starsift.sources.table import Table
 
 _STORED_SCORE = "try_cast(sentiment_score::VARCHAR AS DECIMAL(5, 4))"
 _SCREENED = """(
@@ -41,10 +42,11 @@ _SEEDED_BANKS = """
     FROM bank_apps"""
 
 
-def _marked(table: DataFrame, written: DataFrame, key: str, flag: str) -> DataFrame:
-    """The table without load times, and with a flag on the rows that a job has just written."""
-    marks = written.select(key, F.lit(True).alias(flag))
-    return table.drop("created_at").join(marks, key, "left").fillna({flag: False})
+def _with_notes(table: Table, changes: DataFrame, **unchanged: str | bool) -> DataFrame:
+    """A table just after an upsert, with the changes' extra columns and their values elsewhere."""
+    others = table.read(flag_newest="changed").filter("NOT changed").drop("changed")
+    notes = {name: F.lit(value) for name, value in unchanged.items()}
+    return others.withColumns(notes).unionByName(changes)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,8 @@ def load_bank_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     warehouse = space.empty_warehouse()
     warehouse.banks.replace(space.table("stored_banks"))
-    inserted = jobs.load_banks(warehouse, space.table("bank_apps")).rows
-    return _marked(warehouse.banks.read(), inserted, "bank_id", "is_new")
+    jobs.load_banks(warehouse, space.table("bank_apps"))
+    return warehouse.banks.read(flag_newest="is_new").drop("created_at")
 
 
 LOAD_BANK_DIMENSION_SQL = """
@@ -152,8 +154,8 @@ def load_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the themed batch has been loaded into it."""
     space = Workspace(spark, data_dir)
     warehouse = space.stored_warehouse()
-    inserted = space.report(jobs.load_facts(warehouse, space.table("themed_reviews"))).rows
-    return _marked(warehouse.reviews.read(), inserted, "review_id", "is_new")
+    space.report(jobs.load_facts(warehouse, space.table("themed_reviews")))
+    return warehouse.reviews.read(flag_newest="is_new").drop("created_at")
 
 
 LOAD_REVIEW_FACTS_SQL = f"""
@@ -166,9 +168,7 @@ def upsert_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     warehouse = space.stored_warehouse()
     changes = jobs.upsert_facts(warehouse, space.table("themed_reviews")).rows
-    facts = warehouse.reviews.read().drop("created_at")
-    merged = facts.join(changes.select("review_id", "outcome"), "review_id", "left")
-    return merged.fillna({"outcome": "unchanged"})
+    return _with_notes(warehouse.reviews, changes, outcome="unchanged").drop("created_at")
 
 
 UPSERT_REVIEW_FACTS_SQL = f"""
@@ -184,10 +184,10 @@ UPSERT_REVIEW_FACTS_SQL = f"""
 def backfill_ratings_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact's stars and date after missing ones have been restored from the raw stage."""
     space = Workspace(spark, data_dir)
-    warehouse, flags = space.stored_warehouse(), ["rating_filled", "date_filled"]
-    filled = jobs.backfill(warehouse, space.table("raw_reviews")).rows.select("review_id", *flags)
-    facts = warehouse.reviews.read().select("review_id", "rating", "review_date")
-    return facts.join(filled, "review_id", "left").fillna(False, flags)
+    warehouse = space.stored_warehouse()
+    changes = jobs.backfill(warehouse, space.table("raw_reviews")).rows
+    facts = _with_notes(warehouse.reviews, changes, rating_filled=False, date_filled=False)
+    return facts.select("review_id", "rating", "review_date", "rating_filled", "date_filled")
 
 
 BACKFILL_RATINGS_AND_DATES_SQL = f"""
@@ -205,9 +205,9 @@ def rescore_unlabelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact's label and confidence after those lacking either have been scored."""
     space = Workspace(spark, data_dir)
     warehouse = space.stored_warehouse()
-    rescored = jobs.rescore(warehouse, space.sentiment_model()).rows
-    facts = warehouse.reviews.read().select("review_id", "sentiment_label", "sentiment_score")
-    return _marked(facts, rescored, "review_id", "rescored")
+    jobs.rescore(warehouse, space.sentiment_model())
+    facts = warehouse.reviews.read(flag_newest="rescored")
+    return facts.select("review_id", "sentiment_label", "sentiment_score", "rescored")
 
 
 RESCORE_UNLABELLED_FACTS_SQL = f"""

@@ -61,23 +61,36 @@ class Table:
     def exists(self) -> bool:
         return bool(_current(self._spark, self._path))
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later changes do not affect the returned frame."""
+    def read(self, flag_newest: str | None = None) -> DataFrame:
+        """The rows as they stand now. Later changes do not affect the returned frame.
+
+        `flag_newest` names an extra column that marks the rows written by the last change. After
+        a compaction, that is all of them.
+        """
         current = _current(self._spark, self._path)
-        rows = self._scan([change.folder for change in current if change.kind != _UPSERT])
-        upserts = [change.folder for change in current if change.kind == _UPSERT]
-        if not upserts:
-            return rows
-        latest = self._scan(upserts)
-        if len(upserts) > 1:
-            # File paths sort by the number of their change.
-            versions = latest.withColumn("_file", F.col("_metadata.file_path"))
-            latest = last_per_key(versions, self._key, ["_file"]).drop("_file")
-        return latest.unionByName(rows.join(latest, self._key, "left_anti"))
+        if not current:
+            return self._no_rows().withColumns({flag_newest: F.lit(False)} if flag_newest else {})
+
+        def scan(*kinds: str) -> DataFrame:
+            folders = [change.folder for change in current if change.kind in kinds]
+            if not folders:
+                return self._no_rows().withColumn("_change", F.lit(""))
+            in_table = F.substring_index("_metadata.file_path", "/", -2)
+            return self._scan(folders).withColumn("_change", F.substring_index(in_table, "-", 1))
+
+        rows = scan(_REPLACE, _APPEND)
+        if n_upserts := sum(change.kind == _UPSERT for change in current):
+            latest = scan(_UPSERT)
+            if n_upserts > 1:
+                latest = last_per_key(latest, self._key, ["_change"])
+            rows = latest.unionByName(rows.join(latest, self._key, "left_anti"))
+        if flag_newest:
+            rows = rows.withColumn(flag_newest, F.col("_change") == current[-1].number)
+        return rows.drop("_change")
 
     def create(self) -> None:
         """Start over with no rows."""
-        self.replace(self._scan([]))
+        self.replace(self._no_rows())
 
     def drop(self) -> None:
         """Make the table cease to exist, if it does."""
@@ -131,10 +144,11 @@ class Table:
         return sum(files.size(self._spark, change.folder) for change in changes)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def _no_rows(self) -> DataFrame:
+        return self._spark.createDataFrame([], self._schema).limit(0)
+
 
 def save_version(rows: DataFrame, folder: str) -> DataFrame:
     """Write a model or a report as the folder's newest version, keeping the earlier ones."""

@@ -40,6 +40,7 @@ def run(spark, snapshots, tmp_path, capsys):
 def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
     assert "Alder" in run("collect", "--target", "40")
     run("append")
+    assert "approx_ids" in run("count-ids")
     assert "n_incomplete" in run("clean", "--reports", str(tmp_path / "reports"))
     assert "POSITIVE" in run("score")
     assert "preview" in run("themes", "--themes", "3", "--no-lemmas")
@@ -58,6 +59,7 @@ def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
     for name in (*upkeep.split(), "verify"):
         run(name)
     assert facts.read().count() == n_facts
+    assert "mean_absolute_error" in run("predict-ratings", "--held-out-from", "2025-03-11")
 
     with embedded_database(spark, str(tmp_path / "database")) as database:
         (tmp_path / "connection").write_text(json.dumps({"url": database.url}))

@@ -120,6 +120,7 @@ class TestTable:
         table.append(pairs(d="3"))
         table.upsert(pairs(c=None, d="4"))
         assert sorted(table.read().collect()) == [("a", "1"), ("b", "2"), ("c", None), ("d", "4")]
+        assert column(table.read(flag_newest="new"), "new", "key") == [False, False, True, True]
         assert sorted(before.collect()) == [("a", "1"), ("b", "1")]
 
     @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
