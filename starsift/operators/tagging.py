@@ -25,13 +25,16 @@ RESULT_COLUMNS = (
     "identified_theme",
 )
 
+# Around here, searching for every keyword becomes slower than looking up every substring.
+MOST_SEARCHED_KEYWORDS = 700
+
 
 class ThemeMatcher:
     """Finds a model's keywords, as plain substrings, in lower-cased text.
 
     The model has rows of (theme_rank, theme, keywords). The theme of lowest rank with any hit
-    wins, however many hits the others have. A small model becomes part of the plan; a larger one
-    is joined to the substrings of the text.
+    wins, however many hits the others have. The keywords of a small model are searched for one by
+    one; for a larger model, the text's substrings are looked up among them.
     """
 
     def __init__(self, model: DataFrame):
@@ -45,13 +48,19 @@ class ThemeMatcher:
     @cached_property
     def _inline(self) -> list[Row] | None:
         rows = rows_if_few(self._keywords)
-        if rows is None:
+        if rows is None or len(rows) > MOST_SEARCHED_KEYWORDS:
             return None
         firsts: dict[tuple[int, str], Row] = {}
         for row in sorted(rows):
             firsts.setdefault((row.theme_rank, row.keyword), row)
         return list(firsts.values())
 
+    @cached_property
+    def _by_keyword(self) -> tuple[Dictionary, list[int]]:
+        """Each keyword's hits, one per theme that lists it, and the lengths that keywords have."""
+        owners = self.distinct_keywords().groupBy("keyword").agg(F.collect_list(F.struct("*")))
+        return Dictionary(owners), self._keywords.agg(F.collect_set(F.length("keyword"))).first()[0]
+
     def _inline_keywords(self) -> Column:
         entries = [row.asDict() for row in self._inline]
         return constant(entries, T.ArrayType(self._keywords.schema))
@@ -69,10 +78,9 @@ class ThemeMatcher:
             hits = let(content, lambda c: F.filter(keywords, lambda k: c.contains(k["keyword"])))
             return reviews.withColumn("hits", hits)
 
-        lengths = self._keywords.agg(F.collect_set(F.length("keyword"))).first()[0]
-        owners = self.distinct_keywords().groupBy("keyword").agg(F.collect_list(F.struct("*")))
-        substrings = F.array_distinct(char_ngrams(content, lengths))
-        found = Dictionary(owners).translate(reviews, substrings, "hits")
+        owners, lengths = self._by_keyword
+        substrings = F.array_distinct(let(content, lambda c: char_ngrams(c, lengths)))
+        found = owners.translate(reviews, substrings, "hits")
         return found.withColumn("hits", F.sort_array(F.flatten(F.array_compact("hits"))))
 
     def with_match(self, reviews: DataFrame, text: str = "review") -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from starsift import settings
+from starsift.operators import tagging
 from starsift.queries.catalog import QUERIES, sql_for
 from tests.compare import assert_matches_sql
 
@@ -44,6 +45,13 @@ def test_large_scale_path_gives_the_same_rows(spark, snapshots, beyond_limits, n
     assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
 
 
+@pytest.mark.parametrize("name", ["assign_themes", "theme_keyword_audit"])
+def test_medium_sized_theme_model_gives_the_same_rows(spark, snapshots, monkeypatch, name):
+    monkeypatch.setattr(tagging, "MOST_SEARCHED_KEYWORDS", 1)
+    folder = snapshots["awkward"]
+    assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
 def test_query_without_sql_handles_empty_tables(rows_of, name):
     expected = [("all", None, 0, 0)] if name == "approx_distinct_reviews" else []
