@@ -27,6 +27,7 @@ DATE_HEADERS = ("date", "review_date")
 UNSCORED_CONFIDENCE = 0.5
 
 _FILE = ["file_id", "file_name"]
+_FILE_PATTERN = "*.csv"
 _TYPICAL_LINE_BYTES = 256
 
 
@@ -45,12 +46,14 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
 
 def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all UTF-8 `*.csv` files in a folder. A file's id is its path."""
+    if not files.children(spark, files.require(spark, folder), _FILE_PATTERN):
+        raise FileNotFoundError(f"No {_FILE_PATTERN} files in {folder}")
     block_bytes = settings.limit(spark, settings.FILE_BLOCK_BYTES)
     is_large = F.col("_metadata.file_size") > block_bytes
     file = [F.col("_metadata.file_path").alias("file_id"), "_metadata.file_name"]
 
     def read(**options) -> DataFrame:
-        return spark.read.text(files.require(spark, folder), pathGlobFilter="*.csv", **options)
+        return spark.read.text(folder, pathGlobFilter=_FILE_PATTERN, **options)
 
     text = delimited.without_byte_order_mark(F.col("value")).alias("text")
     pieces = _parse_whole(read(wholetext=True).filter(~is_large).select(*file, text))

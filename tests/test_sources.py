@@ -1,5 +1,7 @@
 """Stages, landed pages, CSV folders, tables and the shared folder."""
 
+import csv
+import io
 import itertools
 from types import SimpleNamespace
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift import schemas, scratch, settings
+from starsift.functions.values import MISSING_MARKERS
 from starsift.sources import review_files
 from starsift.sources.pages import land_pages, read_pages
 from starsift.sources.snapshot import read_table
@@ -70,6 +73,26 @@ def test_missing_input_is_a_clear_error(spark, tmp_path):
             read(spark, str(tmp_path / "absent"))
 
 
+def test_folder_without_csv_files_is_a_clear_error(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("no reviews here")
+    with pytest.raises(FileNotFoundError, match="No .* files"):
+        review_files.parse_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
+def test_files_are_parsed_as_the_csv_module_parses_them(rows_of, table_rows, snapshot):
+    names, expected = ("review_id", "review", "bank", "source"), []
+    for file in table_rows("review_files", snapshot):
+        text = io.StringIO(file.body.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+        header, *records = list(filter(None, csv.reader(text))) or [[]]
+        if file.body.count('"') % 2 == 0 and all(len(r) <= len(header) for r in records):
+            for index, record in enumerate(records):
+                fields = {k: v for k, v in zip(header, record) if v not in MISSING_MARKERS}
+                expected.append((file.file_id, index, *map(fields.get, names)))
+    rows = rows_of("read_review_files", snapshot)
+    assert_same_rows([(*row[:2], *(row[name] for name in names)) for row in rows], expected)
+
+
 def test_pages_land_and_read_back_unchanged(spark, snapshots, tmp_path):
     pages = read_table(spark, snapshots["awkward"], "review_pages")
     land_pages(pages, str(tmp_path))
