@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.expressions import named
 from starsift.operators.joins import lookup_join
-from starsift.operators.ordering import first_per_key, last_per_key, top_per_group
+from starsift.operators.ordering import first_per_key, last_per_key, number_rows, top_per_group
 
 STORE = "Google Play"
 REVIEWS_PER_APP = 500
@@ -86,9 +86,10 @@ def newest_per_app(
     )
 
 
-def registered_feeds(feeds: DataFrame, registry: DataFrame) -> DataFrame:
-    """All registered apps' feeds as one table, with each one's bank and place in the registry."""
-    return feeds.join(registry.select("app_id", "bank", "registry_pos"), "app_id").drop("app_id")
+def union_feeds(feeds: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registered apps' feeds with their banks, and ingest_seq in registry, then feed order."""
+    registered = feeds.join(registry.select("app_id", "bank", "registry_pos"), "app_id")
+    return number_rows(registered, ["registry_pos", "bank", "feed_rank"], "ingest_seq")
 
 
 def unseen_reviews(

@@ -35,8 +35,7 @@ def collect_reviews(
     stage is left as it is.
     """
     newest = feeds.newest_per_app(read_pages(spark, pages_dir), locale, target)
-    registered = feeds.registered_feeds(newest, registry)
-    collected = number_rows(registered, ["registry_pos", "bank", "feed_rank"], "ingest_seq")
+    collected = feeds.union_feeds(newest, registry)
     if collected.isEmpty():
         log.warning("No reviews found in %s; nothing was written", pages_dir)
     else:

@@ -80,6 +80,19 @@ COLLECT_REVIEWS_SQL = f"""
     FROM ({NEWEST_PER_APP_SQL}) JOIN bank_apps USING (app_id)"""
 
 
+def union_review_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw stage that collection writes: all feeds as one sequence, in registry order."""
+    space = Workspace(spark, data_dir)
+    newest = feeds.newest_per_app(space.table("review_pages"))
+    return feeds.as_raw_stage(feeds.union_feeds(newest, space.table("bank_apps")))
+
+
+UNION_REVIEW_FEEDS_SQL = f"""
+    SELECT row_number() OVER (ORDER BY registry_pos, bank, feed_rank) AS ingest_seq,
+           review_id, review, rating, review_date::VARCHAR AS review_date, bank, source
+    FROM ({COLLECT_REVIEWS_SQL})"""
+
+
 def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up a copy of the raw stage from the landed pages, and return the rows added."""
     space = Workspace(spark, data_dir)
