@@ -1,0 +1,65 @@
+"""The intermediate tables of one operator run."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.scratch import new_folder
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Rows can hold megabytes, so the writer must check its buffers early and keep row groups small.
+_WIDE_ROWS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
+
+
+class WorkArea:
+    """A new folder under `spark.checkpoint.dir`, removed again when the `with` block ends.
+
+    Whatever must outlive the block has to be checkpointed inside it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+        self._numbers = count()
+
+    def __enter__(self) -> "WorkArea":
+        return self
+
+    def __exit__(self, *error) -> None:
+        system, location = _locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def path(self) -> str:
+        """An unused path inside the area."""
+        return f"{self._folder}/{next(self._numbers)}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back. The shuffles that led to them are then let go."""
+        path = self.path()
+        with _dropping_shuffles(self._spark):
+            rows.write.options(**_WIDE_ROWS).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
