@@ -107,6 +107,8 @@ def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
 
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows of non-negative integers: one position per distinct row, and each row's rank."""
+    if len(columns) == 1:
+        return _rank(*columns)
     keys, span = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
         if column.max(initial=0) >= 2**36:
@@ -126,6 +128,14 @@ def _rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[firsts], ranks
 
 
+def positions_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is, or -1."""
+    if not len(ascending):
+        return np.full(len(wanted), -1)
+    positions = np.searchsorted(ascending, wanted)
+    return np.where(ascending.take(positions, mode="clip") == wanted, positions, -1)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the constants of SplitMix64."""
     values = values + 0x9E3779B97F4A7C15

@@ -49,3 +49,8 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> D
     right = results.select(F.struct(*keys).alias("key"), F.struct(*added).alias("result"))
     own = [F.col("row")[name].alias(name) for name in kept]
     return left.join(right, "key", "left").select(*own, "result.*")
+
+
+def row_key() -> Column:
+    """Tells documents apart even if ids repeat or are null. Only repeated rows share a key."""
+    return F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))))

@@ -9,8 +9,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import bpe, chat, language_id, mixing, quality
+from starsift.llm import (
+    bpe,
+    chat,
+    embedding_dedup,
+    jaccard,
+    language_id,
+    language_model,
+    mixing,
+    quality,
+    repeats,
+    search,
+)
 from starsift.llm.frames import fold, word_count
+from starsift.llm.workarea import WorkArea
 from starsift.scratch import materialize
 from starsift.sources.snapshot import table_path
 
@@ -50,6 +62,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and how many documents it links with directly."""
+    found = jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Format text messages, then read each conversation's turns and loss text back as digests.
 
@@ -76,6 +94,21 @@ def chat_digests(messages: DataFrame) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of those that are not held out."""
+    scores = language_model.fit_and_score(read_table(spark, data_dir, "documents"), ~held_out(1))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", held_out(1), *counts, "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 hits among all documents for the whole text of every hundredth id."""
+    docs = read_table(spark, data_dir, "documents")
+    asked = docs.filter(F.col("doc_id") % 100 == 0).withColumn("query_id", F.col("doc_id"))
+    with WorkArea(spark, "index") as area:
+        return search.search(search.build_index(docs, area.path()), asked)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -86,6 +119,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near copies within its label, and whether it is the one to keep."""
+    return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated 200-byte strings, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").fillna({"text": ""})
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.find_repeats(docs).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
     docs = read_table(spark, data_dir, "documents")

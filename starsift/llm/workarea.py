@@ -37,11 +37,14 @@ class WorkArea:
         return f"{self._folder}/{next(self._numbers)}"
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back. The shuffles that led to them are then let go."""
-        path = self.path()
-        with _dropping_shuffles(self._spark):
-            rows.write.options(**_WIDE_ROWS).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return write_table(rows, self.path())
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder and read them back, letting go of the shuffles behind them."""
+    with dropping_shuffles(rows.sparkSession):
+        rows.write.options(**_WIDE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -56,7 +59,8 @@ def _locate(spark: SparkSession, path: str):
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query inside free its shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
