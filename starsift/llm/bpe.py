@@ -2,7 +2,8 @@
 
 Text is split into pre-tokens by a pattern. A minimal perfect hash resolves those that are whole
 vocabulary entries, a batch at a time. The rest are merged from their bytes with a heap over a
-linked list. There are no special tokens, and no step shuffles.
+linked list. There are no special tokens, and no step shuffles. What is a letter or a number follows
+the Unicode version of the installed `regex` package.
 """
 
 import base64

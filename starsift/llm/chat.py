@@ -128,12 +128,12 @@ def format_chats(
     def in_order(wanted: Column, **fields: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted, named(start=F.col("start"), **fields))))
 
-    is_text = piece["kind"] == "text"
+    is_text, is_attachment = piece["kind"] == "text", piece["n_tokens"].isNotNull()
     described = {"type": piece["kind"], "uri": piece["uri"], "n_tokens": piece["n_tokens"]}
     return placed.groupBy("conv_id", "segment").agg(
         F.concat_ws("", in_order(length > 0, output=piece["output"])["output"]).alias("formatted"),
         in_order(F.col("learnt") & is_text & (length > 0), length=length).alias("loss_spans"),
-        in_order(~is_text, turn=F.col("turn"), **described).alias("attachments"),
+        in_order(is_attachment, turn=F.col("turn"), **described).alias("attachments"),
         F.coalesce(F.sum(piece["n_tokens"]), F.lit(0)).alias("attachment_tokens"),
     )
 
