@@ -21,17 +21,18 @@ from starsift.operators.quality import MIN_REVIEWS_PER_BANK
 from starsift.operators.themes import N_THEMES
 from starsift.plans import clean, collect, end_to_end, publish, score, themes, training, warehouse
 from starsift.plans.result import JobResult
+from starsift.plans.update import update_from_pages
 from starsift.queries.catalog import QUERIES
 from starsift.session import session_builder
 from starsift.sources import files
 from starsift.sources.database import Database
-from starsift.sources.stages import read_edited, read_stage, spread
-from starsift.sources.table import save_version
+from starsift.sources.review_files import parse_folder
+from starsift.sources.stages import read_edited, read_stage, spread, write_report
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import ingest, monitors
-from starsift.streaming.runtime import StreamRun
+from starsift.streaming.runtime import Relay, StreamRun
 
-Command = Callable[[SparkSession, Namespace], JobResult | StreamingQuery]
+Command = Callable[[SparkSession, Namespace], JobResult | StreamingQuery | Relay]
 
 # An option without a default is required.
 _OPTIONS = {
@@ -54,6 +55,7 @@ _OPTIONS = {
     "connection": {"help": "local JSON file with the JDBC url and properties such as user"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "name": {"help": "one of the queries below", "choices": sorted(QUERIES), "metavar": "NAME"},
+    "bank": {"help": "the bank's name, exactly as in its reviews"},
     "held-out-from": {"help": "first day kept out of training", "type": date.fromisoformat},
     "lang": {"help": "store language", "default": Locale().lang},
     "country": {"help": "store country", "default": Locale().country},
@@ -130,6 +132,12 @@ def _import(spark, args):
     return collect.import_files(spark, args.files, args.raw, args.quarantine)
 
 
+@_command("import-scored", "files scored quarantine reports")
+def _import_scored(spark, args):
+    """Replace the scored stage with the records of CSV files that were scored elsewhere."""
+    return collect.import_scored_files(parse_folder(spark, args.files), args.scored, args.quarantine)
+
+
 @_command("count-ids", "raw output")
 def _count_ids(spark, args):
     """Add a raw batch to the running estimate of how many different reviews have been seen."""
@@ -182,6 +190,25 @@ def _insights(spark, args):
     return themes.bank_insight_report(spark, args.scored, args.output, _lexicon(spark, args))
 
 
+@_command("analyze-bank", "scored bank output lexicon reports")
+def _analyze_bank(spark, args):
+    """Write one bank's ranked keywords, likes, complaints and themes."""
+    return themes.analyze_bank(spark, args.scored, args.bank, args.output, _lexicon(spark, args))
+
+
+@_command("analyze-files", "files output lexicon reports")
+def _analyze_files(spark, args):
+    """Write the themes, result file and insights of CSV files that were scored elsewhere."""
+    pieces = parse_folder(spark, args.files)
+    return themes.analyze_scored_files(pieces, args.output, _lexicon(spark, args))
+
+
+@_command("export", "themed output")
+def _export(spark, args):
+    """Write the themed reviews in the six result columns."""
+    return themes.export_results(read_stage(spark, args.themed, schemas.THEMED), args.output)
+
+
 @_command("reset", "warehouse registry")
 def _reset(spark, args):
     """Empty the warehouse and seed its banks."""
@@ -218,7 +245,15 @@ def _load(spark, args):
 @_command("load-files", "warehouse files quarantine reports")
 def _load_files(spark, args):
     """Insert the reviews of CSV files with whatever columns they have."""
-    return warehouse.load_files(_stored(spark, args), args.files, args.quarantine)
+    return warehouse.load_files(_stored(spark, args), parse_folder(spark, args.files), args.quarantine)
+
+
+@_command("update", "warehouse pages registry sentiment-model theme-model lang country reports")
+def _update(spark, args):
+    """Add the new banks and reviews of landed pages: clean, score, tag and load them."""
+    models = _sentiment_model(spark, args), _theme_model(spark, args)
+    registry, locale = _registry(spark, args), Locale(args.lang, args.country)
+    return update_from_pages(_stored(spark, args), args.pages, registry, *models, locale)
 
 
 @_command("upsert", "warehouse themed reports")
@@ -251,7 +286,7 @@ def _predict_ratings(spark, args):
     """Write stars estimated from text for the stored reviews that have none."""
     facts = _stored(spark, args).reviews.read()
     predicted = training.predict_missing_ratings(facts, args.held_out_from)
-    return JobResult(save_version(predicted.rows, args.output), predicted.reports)
+    return JobResult(write_report(predicted.rows, args.output), predicted.reports)
 
 
 @_command("verify", "warehouse reports")
@@ -261,12 +296,10 @@ def _verify(spark, args):
     return JobResult(checks, {"checks": checks})
 
 
-@_command("compact", "warehouse")
+@_command("compact", "warehouse reports")
 def _compact(spark, args):
     """Fold all changes into the fact table, and list the folders that it no longer needs."""
-    facts = _stored(spark, args).reviews
-    facts.compact()
-    return JobResult(spark.createDataFrame(zip(facts.superseded_folders()), "superseded string"))
+    return warehouse.compact(_stored(spark, args))
 
 
 @_command("summarize", "warehouse output")
@@ -377,7 +410,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         outcome = args.run(session_builder().getOrCreate(), args)
     except (FileNotFoundError, FileExistsError) as wrong_path:
         parser.error(str(wrong_path))
-    if isinstance(outcome, StreamingQuery):
+    if not isinstance(outcome, JobResult):
         outcome.awaitTermination()
         return
     if args.reports:

@@ -32,6 +32,18 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
 
 
+def digest(*values: Column | str) -> Column:
+    """Sixteen bytes that stand for the values in a comparison. Nulls count, and where they are."""
+    # JSON would cut timestamps to milliseconds, so their full value goes into a hash beside it.
+    return F.unhex(F.md5(F.to_json(F.struct(*values, F.xxhash64(*values).alias("_hash")))))
+
+
+def fingerprint() -> Column:
+    """Aggregate: a short text that stands for all rows, whatever their order."""
+    total = F.sum(F.xxhash64(digest("*")).cast("decimal(38,0)"))
+    return F.md5(F.concat_ws(" ", F.count("*"), total))
+
+
 def count_up_to(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array are at most `value`, found by bisection."""
     strides = F.lit([2**power for power in reversed(range(max_size.bit_length()))])

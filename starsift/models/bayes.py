@@ -1,7 +1,7 @@
 """Naive Bayes text models for sentiment and stars.
 
 Training only counts, so it reads the reviews once and gives the same model however they are
-partitioned. The result is a table of token weights, applied like any supplied one.
+partitioned. The result is a table with weights for every token, applied like any supplied one.
 """
 
 import math
@@ -18,11 +18,6 @@ from starsift.models.sentiment import TokenWeightModel
 from starsift.operators.dictionary import Dictionary
 from starsift.scratch import materialize
 
-# A token is a feature if it occurs this often and makes up this share of all tokens, so a model
-# has at most 1 / MIN_SHARE of them.
-MIN_COUNT = 2
-MIN_SHARE = 1 / 40_000
-
 _N_RATINGS = HIGHEST_RATING - LOWEST_RATING + 1
 
 
@@ -36,7 +31,7 @@ def fit_naive_bayes(
     counts = materialize(
         examples.select(class_index.alias("class"), F.explode(tokens).alias("token"))
         .groupBy("token")
-        .agg(F.count("*").alias("total"), per_class.alias("counts"))
+        .agg(per_class.alias("counts"))
     )
 
     def class_sums(wanted: Column) -> Column:
@@ -44,12 +39,11 @@ def fit_naive_bayes(
         return F.array(*(F.coalesce(F.sum(count), F.lit(0)) for count in wanted_counts))
 
     is_token = F.isnotnull("token")
-    n_examples, n_tokens = counts.agg(class_sums(~is_token), class_sums(is_token)).first()
-    is_feature = is_token & (F.col("total") >= max(MIN_COUNT, MIN_SHARE * sum(n_tokens)))
-    n_features, masses = counts.agg(F.count_if(is_feature), class_sums(is_feature)).first()
+    totals = counts.agg(class_sums(~is_token), class_sums(is_token), F.count("token"))
+    n_examples, masses, n_features = totals.first()
     smoothed = F.lit([mass + n_features for mass in masses])
     likelihoods = F.zip_with("counts", smoothed, lambda count, mass: F.log((count + 1) / mass))
-    weights = counts.filter(is_feature).select("token", likelihoods.alias("weights"))
+    weights = counts.filter(is_token).select("token", likelihoods.alias("weights"))
     return weights, [math.log(n + 1) for n in n_examples]
 
 

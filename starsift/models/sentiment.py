@@ -75,17 +75,21 @@ class TokenWeightModel:
 
 @dataclass(frozen=True)
 class BatchModel:
-    """Any Python model. `load` runs once per task and returns a function from texts to logits."""
+    """Any Python model. `load` runs once per worker and gives a function from texts to logits."""
 
     load: Callable[[], Predict]
     batch_size: int = BATCH_SIZE
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
         load, batch_size = self.load, self.batch_size
+        # A worker keeps its copy of a broadcast value from one task to the next.
+        loaded = rows.sparkSession.sparkContext.broadcast([])
 
         @F.pandas_udf("array<double>")
         def logits(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            predict = load()
+            if not loaded.value:
+                loaded.value.append(load())
+            (predict,) = loaded.value
             for texts in chunks:
                 yield pd.Series(list(_predict_in_batches(predict, texts, batch_size)), dtype=object)
 

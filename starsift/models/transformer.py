@@ -1,14 +1,21 @@
 """A pretrained two-class transformer, exported to ONNX, as a sentiment model."""
 
+import json
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from starsift.functions.sentiment import NEGATIVE, POSITIVE
 from starsift.models.sentiment import BATCH_SIZE, MAX_SEQUENCE_LENGTH, BatchModel, Predict
+from starsift.scratch import new_folder
 from starsift.sources import files
 
 NETWORK_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
-MAX_EXPORT_BYTES = 2**30
+CONFIG_FILE = "config.json"
 
 
 def load_transformer(
@@ -17,27 +24,43 @@ def load_transformer(
     max_length: int = MAX_SEQUENCE_LENGTH,
     batch_size: int = BATCH_SIZE,
 ) -> BatchModel:
-    """Load `model.onnx` and `tokenizer.json` from a folder and send them once to each executor.
+    """Use the `model.onnx` and `tokenizer.json` in a folder, whatever their size.
 
-    The network takes input_ids and attention_mask, and its first output is the negative and
-    positive logit. Executors need the onnxruntime and tokenizers packages.
+    The network takes input_ids and attention_mask, and its first output is two logits. `id2label`
+    in `config.json` says which is which; without it the negative one comes first. Executors need
+    the onnxruntime and tokenizers packages, and load the files from a copy in the shared folder.
     """
-    paths = [files.require(spark, f"{folder}/{name}") for name in (NETWORK_FILE, TOKENIZER_FILE)]
-    if sum(files.size(spark, path) for path in paths) > MAX_EXPORT_BYTES:
-        raise ValueError(
-            f"{folder} is too large to broadcast. Install the model on the executors and "
-            "give BatchModel a function that loads it from there."
-        )
-    export = spark.sparkContext.broadcast([files.read_bytes(spark, path) for path in paths])
-    return BatchModel(lambda: onnx_predictor(*export.value, max_length), batch_size)
-
-
-def onnx_predictor(network: bytes | str, tokenizer_json: bytes, max_length: int) -> Predict:
-    """A function from texts to logits, for a network given as bytes or as a local path."""
+    for name in (NETWORK_FILE, TOKENIZER_FILE):
+        files.require(spark, f"{folder}/{name}")
+    order = _class_order(spark, f"{folder}/{CONFIG_FILE}")
+    shared = files.full_uri(spark, new_folder(spark, "transformer"))
+    files.copy(spark, folder, shared)
+    is_mounted, path = urlparse(shared).scheme == "file", Path(unquote(urlparse(shared).path))
+    if not is_mounted:
+        spark.sparkContext.addFile(shared, recursive=True)
+
+    def load() -> Predict:
+        predict = onnx_predictor(path if is_mounted else Path(SparkFiles.get(path.name)), max_length)
+        return lambda texts: predict(texts)[:, :: 1 if order[0] == NEGATIVE else -1]
+
+    return BatchModel(load, batch_size)
+
+
+def _class_order(spark: SparkSession, config_file: str) -> list[str]:
+    config = json.loads(files.read_bytes(spark, config_file)) if files.exists(spark, config_file) else {}
+    names = config.get("id2label", {"0": NEGATIVE, "1": POSITIVE})
+    order = [names[index].upper() for index in sorted(names)]
+    if sorted(order) != [NEGATIVE, POSITIVE]:
+        raise ValueError(f"{config_file} must name the classes {NEGATIVE} and {POSITIVE}: {order}")
+    return order
+
+
+def onnx_predictor(folder: Path, max_length: int) -> Predict:
+    """A function from texts to the network's logits, for an export in a local folder."""
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
+    tokenizer = Tokenizer.from_file(str(folder / TOKENIZER_FILE))
     pad_id = (tokenizer.padding or {}).get("pad_id", 0)
     tokenizer.no_padding()
     tokenizer.enable_truncation(max_length)
@@ -47,7 +70,7 @@ def onnx_predictor(network: bytes | str, tokenizer_json: bytes, max_length: int)
     options.intra_op_num_threads = 1
     available = onnxruntime.get_available_providers()
     devices = [p for p in ("CUDAExecutionProvider", "CPUExecutionProvider") if p in available]
-    session = onnxruntime.InferenceSession(network, options, providers=devices)
+    session = onnxruntime.InferenceSession(folder / NETWORK_FILE, options, providers=devices)
     wanted = [declared.name for declared in session.get_inputs()]
 
     def predict(texts: list[str]) -> np.ndarray:

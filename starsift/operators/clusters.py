@@ -3,22 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import constant, let, named
+from starsift.functions.expressions import let, named
 from starsift.functions.text import char_ngrams
 from starsift.operators import tfidf
-from starsift.operators.kmeans import Clustering, fit_kmeans
+from starsift.operators.joins import lookup_join
+from starsift.operators.kmeans import VECTOR, Clustering, fit_kmeans
 from starsift.operators.lexicon import Lexicon
+from starsift.operators.ordering import top_per_group
 from starsift.operators.tagging import NO_THEME
-from starsift.operators.themes import N_THEMES, theme_name
+from starsift.operators.themes import KEYWORDS_IN_NAME, N_THEMES, terms_by_rank, theme_name
 from starsift.scratch import materialize
 
 
-def _with_clusters(rows: DataFrame, clustering: Clustering | None) -> DataFrame:
-    """Add cluster_id, from 1 or 0 without a vector, and sq_distance."""
-    nowhere = F.lit(None).cast("struct<cluster:int,sq_distance:double>")
-    placed = rows.withColumn("place", clustering.place(F.col("vector")) if clustering else nowhere)
-    cluster_id = F.coalesce(F.col("place.cluster") + 1, F.lit(0)).alias("cluster_id")
-    return placed.select(*rows.columns, cluster_id, "place.sq_distance")
+def _with_clusters(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add cluster_id, from 1 or 0 without a vector, and what else `members` says of a vector."""
+    placed = lookup_join(rows, members, ["vector"], "left")
+    return placed.withColumn("cluster_id", F.coalesce(F.col("cluster") + 1, F.lit(0)))
+
+
+def _cluster_names(clustering: Clustering) -> DataFrame:
+    weights = clustering.means.select(
+        F.col("feature").alias("term"), F.posexplode("mean").alias("cluster", "weight")
+    )
+    order = [F.desc("weight"), "term"]
+    best = top_per_group(weights.filter("weight > 0"), ["cluster"], order, KEYWORDS_IN_NAME, "term_rank")
+    return best.groupBy("cluster").agg(theme_name(terms_by_rank()).alias("theme"))
 
 
 def review_clusters(reviews: DataFrame, lexicon: Lexicon, k: int = N_THEMES) -> DataFrame:
@@ -32,13 +41,12 @@ def review_clusters(reviews: DataFrame, lexicon: Lexicon, k: int = N_THEMES) ->
     vectors = materialize(weighted.select("ingest_seq", "weights")).select(
         "ingest_seq",
         n_terms.alias("n_terms"),
-        F.when(n_terms > 0, F.col("weights")).alias("vector"),
+        F.when(n_terms > 0, F.col("weights").cast(VECTOR)).alias("vector"),
     )
-    clustering = fit_kmeans(vectors, "vector", k)
-    means = clustering.means.heaviest_features() if clustering else []
-    name = theme_name(F.get(constant(means, "array<array<string>>"), F.col("cluster_id") - 1))
-    theme = F.coalesce(name, F.lit(NO_THEME)).alias("theme")
-    clustered = _with_clusters(vectors, clustering)
+    clustering = fit_kmeans(vectors, k)
+    members = lookup_join(clustering.members, materialize(_cluster_names(clustering)), ["cluster"])
+    theme = F.coalesce("theme", F.lit(NO_THEME)).alias("theme")
+    clustered = _with_clusters(vectors, members)
     return clustered.select("ingest_seq", "n_terms", "cluster_id", theme, "sq_distance")
 
 
@@ -61,12 +69,10 @@ def _tally(ascending: Column) -> Column:
 def term_families(
     reviews: DataFrame, lexicon: Lexicon, k: int = 20, min_reviews: int = 5
 ) -> DataFrame:
-    """Cluster every term in regular use by its character n-grams, so variants fall together.
-
-    Terms are written in 27 characters, so the centres have under 552,000 features at any scale.
-    """
+    """Cluster every term in regular use by its character n-grams, so variants fall together."""
     counts = tfidf.term_counts(lexicon.with_surface_terms(reviews), [])
     in_use = counts.filter(F.isnotnull("term") & (F.col("n_reviews") >= min_reviews))
     vector = let(F.sort_array(char_ngrams(F.col("term"))), _tally).alias("vector")
     terms = materialize(in_use.select("term", "n_reviews", vector))
-    return _with_clusters(terms, fit_kmeans(terms, "vector", k)).drop("vector")
+    clustered = _with_clusters(terms, fit_kmeans(terms, k).members)
+    return clustered.select("term", "n_reviews", "cluster_id", "sq_distance")

@@ -1,57 +1,59 @@
-"""Corrections to stored facts. Each returns only the facts that change, in their new form."""
+"""Corrections to stored facts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.ratios import percent
 from starsift.functions.values import parse_day, valid_rating
 from starsift.models.sentiment import SentimentModel
+from starsift.operators.joins import prefilter
 from starsift.operators.quality import count_by
 from starsift.operators.sentiment import score_reviews
 from starsift.operators.tagging import ThemeMatcher
 
 
-def backfilled(facts: DataFrame, raw: DataFrame) -> DataFrame:
-    """Facts that gain stars or a date from their first raw copy, flagged with what they gain."""
+def gaps_to_fill(facts: DataFrame, raw: DataFrame) -> DataFrame:
+    """The ids that gain stars or a date from their first raw copy, with both values and flags."""
     donors = raw.groupBy("review_id").agg(
         F.min_by(valid_rating(F.col("rating")), "ingest_seq").alias("raw_rating"),
         F.min_by(parse_day(F.col("review_date")), "ingest_seq").alias("raw_date"),
     )
-    filled = {
-        "rating": F.coalesce("rating", "raw_rating"),
-        "review_date": F.coalesce("review_date", "raw_date"),
-        "rating_filled": F.isnull("rating") & F.isnotnull("raw_rating"),
-        "date_filled": F.isnull("review_date") & F.isnotnull("raw_date"),
-    }
-    return (
-        facts.filter("rating IS NULL OR review_date IS NULL")
-        .join(donors, "review_id")
-        .withColumns(filled)
-        .filter("rating_filled OR date_filled")
-        .drop("raw_rating", "raw_date")
+    incomplete = facts.filter("rating IS NULL OR review_date IS NULL")
+    filled = incomplete.join(donors, "review_id").select(
+        "review_id",
+        F.coalesce("rating", "raw_rating").alias("rating"),
+        F.coalesce("review_date", "raw_date").alias("review_date"),
+        (F.isnull("rating") & F.isnotnull("raw_rating")).alias("rating_filled"),
+        (F.isnull("review_date") & F.isnotnull("raw_date")).alias("date_filled"),
     )
+    return filled.filter("rating_filled OR date_filled")
+
+
+def backfilled(facts: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The whole facts for `gaps_to_fill`."""
+    concerned = prefilter(facts, gaps, "review_id").drop("rating", "review_date")
+    return concerned.join(gaps, "review_id")
+
+
+def is_unlabelled() -> Column:
+    return F.isnull("sentiment_label") | F.isnull("sentiment_score")
 
 
 def rescored(facts: DataFrame, model: SentimentModel) -> DataFrame:
     """Facts that lack a label or a score, with both taken afresh from their text."""
-    unlabelled = facts.filter("sentiment_label IS NULL OR sentiment_score IS NULL")
-    scored = score_reviews(unlabelled, model, "review_text")
+    scored = score_reviews(facts.filter(is_unlabelled()), model, "review_text")
     return scored.withColumn("sentiment_score", F.col("sentiment_score").cast(schemas.STORED_SCORE))
 
 
-def _retagged(facts: DataFrame, matcher: ThemeMatcher) -> DataFrame:
-    return matcher.tag(facts.withColumnRenamed("identified_theme", "old_theme"), "review_text")
-
-
-def rethemed(facts: DataFrame, matcher: ThemeMatcher) -> DataFrame:
-    """Facts to which the model gives another theme than the stored one."""
-    moved = ~F.col("identified_theme").eqNullSafe(F.col("old_theme"))
-    return _retagged(facts, matcher).filter(moved).drop("old_theme")
+def retagged(facts: DataFrame, matcher: ThemeMatcher) -> DataFrame:
+    """All facts under the model, with their `old_theme` and whether they have `moved` from it."""
+    tagged = matcher.tag(facts.withColumnRenamed("identified_theme", "old_theme"), "review_text")
+    return tagged.withColumn("moved", ~F.col("identified_theme").eqNullSafe(F.col("old_theme")))
 
 
 def theme_moves(facts: DataFrame, matcher: ThemeMatcher) -> DataFrame:
     """How many facts the model moves from each stored theme to each new one."""
-    pairs = count_by(_retagged(facts, matcher), "old_theme", "identified_theme")
+    pairs = count_by(retagged(facts, matcher), "old_theme", "identified_theme")
     of_old = percent(F.col("n_reviews"), F.sum("n_reviews").over(Window.partitionBy("old_theme")))
     return pairs.withColumnRenamed("identified_theme", "new_theme").withColumn("pct_of_old", of_old)

@@ -29,7 +29,7 @@ class Dictionary:
     """A table of two columns, distinct tokens and their non-null values.
 
     A small table becomes a constant hash table in the plan, so applying it needs no shuffle. A
-    larger one is joined to the exploded tokens, which only batch input allows.
+    larger one is joined to the exploded tokens, so streams apply it inside their batches.
     """
 
     def __init__(self, table: DataFrame):
@@ -45,8 +45,6 @@ class Dictionary:
 
         if lookup := self._inline_lookup:
             return rows.withColumn(output, F.transform(tokens, lambda t: choose(t, lookup(t))))
-        if rows.isStreaming:
-            raise ValueError(f"Raise {settings.MAX_INLINE_ENTRIES} to use this table on a stream")
 
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         exploded = numbered.select("_row", F.posexplode(tokens).alias("place", "token"))

@@ -92,6 +92,14 @@ def union_feeds(feeds: DataFrame, registry: DataFrame) -> DataFrame:
     return number_rows(registered, ["registry_pos", "bank", "feed_rank"], "ingest_seq")
 
 
+def current_reviews(pages: DataFrame, registry: DataFrame, locale: Locale = Locale()) -> DataFrame:
+    """Each registered bank's freshest record of every id, with ingest_seq in registry order."""
+    records = page_records(in_locale(pages, locale)).dropna(subset="review_id")
+    current = last_per_key(records, ["app_id", "review_id"], [freshness()])
+    registered = lookup_join(current, registry.select("app_id", "bank", "registry_pos"), ["app_id"])
+    return number_rows(registered, ["registry_pos", "bank", "review_id"], "ingest_seq")
+
+
 def unseen_reviews(
     pages: DataFrame, registry: DataFrame, collected: DataFrame, locale: Locale = Locale()
 ) -> DataFrame:

@@ -3,27 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.sentiment import NEGATIVE, POLAR_LABELS, POSITIVE
+from starsift.functions.sentiment import NEGATIVE, POSITIVE
 from starsift.operators import tfidf
-from starsift.operators.keywords import KEYWORDS_PER_BANK, MIN_REVIEWS_PER_SEGMENT, with_bank
+from starsift.operators.keywords import PER_BANK, PER_SEGMENT, with_bank
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import polarity_totals
 from starsift.operators.themes import as_model, exploratory_themes, terms_by_rank
-from starsift.scratch import materialize
 
-_WHOLE_BANK = "ALL"
+KEYWORDS, LIKES, COMPLAINTS = "keywords", "likes", "complaints"
 
 
-def _segment_keywords(scored: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Keywords of each bank and of its two polar segments, fitted in the same two passes."""
+def _sections(scored: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ranked terms of each bank's three `section`s, fitted in the same two passes."""
     label = F.col("sentiment_label")
-    polar = F.when(label.isin(*POLAR_LABELS), label)
-    segments = F.array_compact(F.array(F.lit(_WHOLE_BANK), polar))
-    corpus = lexicon.with_surface_terms(with_bank(scored)).withColumn(
-        "segment", F.explode(segments)
-    )
-    minimum = F.when(F.col("segment") == _WHOLE_BANK, 0).otherwise(MIN_REVIEWS_PER_SEGMENT)
-    return tfidf.top_keywords(corpus, ["bank", "segment"], KEYWORDS_PER_BANK, min_reviews=minimum)
+    section = F.when(label == POSITIVE, LIKES).when(label == NEGATIVE, COMPLAINTS)
+    corpus = lexicon.with_surface_terms(with_bank(scored)).withColumn("section", section)
+    by_section = PER_SEGMENT._replace(groups=["bank", "section"])
+    whole, polar = tfidf.top_keywords_together(corpus, PER_BANK, by_section)
+    return polar.unionByName(whole.withColumn("section", F.lit(KEYWORDS)))
+
+
+def _themes(sections: DataFrame) -> DataFrame:
+    return exploratory_themes(sections.filter(F.col("section") == KEYWORDS), ["bank", "section"])
+
+
+def bank_analysis(scored: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Every ranked term of every bank, with its score, its first theme and the bank's totals."""
+    sections, term = _sections(scored, lexicon), ["bank", "section", "term"]
+    themes = _themes(sections).filter("membership = 1").select(*term, "theme_rank", "theme")
+    totals = polarity_totals(scored).drop("bank_order")
+    return sections.join(themes, term, "left").join(totals, "bank")
 
 
 def bank_insights(
@@ -34,21 +43,20 @@ def bank_insights(
     n_per_theme: int = 5,
 ) -> DataFrame:
     """One record per bank. A list is empty, never null, when there is too little to fill it."""
-    keywords = materialize(_segment_keywords(scored, lexicon))
+    sections = _sections(scored, lexicon)
 
-    def best(segment: str, count: int):
-        return terms_by_rank((F.col("segment") == segment) & (F.col("term_rank") <= count))
+    def best(section: str, count: int):
+        wanted = (F.col("section") == section) & (F.col("term_rank") <= count)
+        return terms_by_rank(wanted).alias(section)
 
-    lists = keywords.groupBy("bank").agg(
-        best(_WHOLE_BANK, n_keywords).alias("keywords"),
-        best(POSITIVE, n_per_segment).alias("likes"),
-        best(NEGATIVE, n_per_segment).alias("complaints"),
+    lists = sections.groupBy("bank").agg(
+        best(KEYWORDS, n_keywords), best(LIKES, n_per_segment), best(COMPLAINTS, n_per_segment)
     )
-    own = exploratory_themes(keywords.filter(F.col("segment") == _WHOLE_BANK), ["bank"])
+    own = _themes(sections)
     summary = F.struct("theme", F.slice("keywords", 1, n_per_theme).alias("keywords"))
     in_order = F.sort_array(F.collect_list(F.struct("theme_rank", summary.alias("summary"))))
     themes = as_model(own, ["bank"]).groupBy("bank").agg(in_order["summary"].alias("themes"))
 
     report = polarity_totals(scored).join(lists, "bank", "left").join(themes, "bank", "left")
-    arrays = ("keywords", "likes", "complaints", "themes")
+    arrays = (KEYWORDS, LIKES, COMPLAINTS, "themes")
     return report.withColumns({name: F.coalesce(name, F.array()) for name in arrays})

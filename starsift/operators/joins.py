@@ -9,7 +9,7 @@ from starsift import settings
 from starsift.scratch import materialize
 
 _SALTS_PER_PARTITION = 4
-_BYTES_PER_BROADCAST_HASH = 64
+_BYTES_PER_BROADCAST_WORD = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,20 +24,40 @@ def lookup_join(
     """An inner or left join: by broadcast if `table` is measured to be small, else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
-def prefilter(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def _mark_possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_may_match` from a bitmap of the batch's key hashes, sized to the broadcast limit."""
+    budget = settings.limit(batch.sparkSession, settings.MAX_BROADCAST_BYTES)
+    n_words, code = max(1, budget // _BYTES_PER_BROADCAST_WORD), F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(n_words)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = batch.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = history.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.select(*history.columns, may_match.alias("_may_match"))
+
+
+def prefilter(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """Thin out a large table before joining it to a batch, keeping every row that can match.
 
-    If the batch is counted and found small, the hashes of its keys are broadcast, so that history
-    is scanned but not shuffled. Otherwise history is returned as it is.
+    History is scanned but not shuffled. The more keys the batch has, the more rows slip through:
+    with the default limit, 1.5% of them for a million keys and 14% for ten million.
     """
-    budget = settings.limit(batch.sparkSession, settings.MAX_BROADCAST_BYTES)
-    if batch.count() * _BYTES_PER_BROADCAST_HASH > budget:
-        return history
-    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
-    return history.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    return _mark_possible_matches(history, batch, keys).filter("_may_match").drop("_may_match")
+
+
+def without_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles at most those rows of history that `prefilter` keeps."""
+    unwanted = batch.select(*keys)
+    if fits_broadcast(unwanted):
+        return history.join(F.broadcast(unwanted), list(keys), "left_anti")
+    marked = _mark_possible_matches(history, batch, keys)
+    checked = marked.filter("_may_match").join(unwanted, list(keys), "left_anti")
+    return checked.unionByName(marked.filter("NOT _may_match")).drop("_may_match")
 
 
 def salted_join(
@@ -46,7 +66,8 @@ def salted_join(
     """An inner or left shuffle join that spreads the commonest keys of `rows` over many tasks.
 
     Only those keys' rows of `table` are copied. A key outside the n commonest holds under 1/n of
-    the rows, so the broadcast list of hot keys is bounded by the number of partitions.
+    the rows, so the broadcast list of hot keys is bounded by the number of partitions. The salt
+    comes from a row's values, so that a retry repeats it; `rows` should therefore hold some id.
     """
     spark = rows.sparkSession
     most = _SALTS_PER_PARTITION * settings.shuffle_partitions(spark)

@@ -17,7 +17,10 @@ MIN_REVIEWS_OVERALL = 10
 MIN_REVIEWS_FOR_BANK_THEMES = 20
 MIN_REVIEWS_PER_SEGMENT = 11
 
-KEYWORDS_PER_BANK = 30
+OVERALL = tfidf.Ranking([], keep=50, min_reviews=MIN_REVIEWS_OVERALL)
+PER_BANK = tfidf.Ranking(["bank"], keep=30)
+PER_SEGMENT = tfidf.Ranking(["bank", "sentiment_label"], 15, min_reviews=MIN_REVIEWS_PER_SEGMENT)
+FOR_BANK_THEMES = tfidf.Ranking(["bank"], 25, 30, MIN_REVIEWS_FOR_BANK_THEMES)
 
 
 def with_bank(reviews: DataFrame) -> DataFrame:
@@ -56,54 +59,49 @@ def bank_vocabulary(
     return tfidf.fit(corpus, ["bank"], size).drop("corpus_size")
 
 
-def base_term_counts(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Count terms once, for a caller who wants both of the keyword lists below."""
-    return materialize(tfidf.term_counts(lexicon.with_base_terms(reviews), ["bank"]))
-
-
-def global_keywords(
-    reviews: DataFrame, lexicon: Lexicon, keep: int = 50, counts: DataFrame | None = None
-) -> DataFrame:
+def global_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = OVERALL.keep) -> DataFrame:
     """The keywords of all preprocessed reviews; none if there are fewer than ten reviews."""
-    corpus = lexicon.with_base_terms(reviews)
-    return tfidf.top_keywords(corpus, [], keep, min_reviews=MIN_REVIEWS_OVERALL, counts=counts)
+    return tfidf.top_keywords(lexicon.with_base_terms(reviews), OVERALL._replace(keep=keep))
 
 
 def bank_theme_keywords(
-    reviews: DataFrame,
-    lexicon: Lexicon,
-    keep: int = 25,
-    vocabulary_size: int = 30,
-    counts: DataFrame | None = None,
+    reviews: DataFrame, lexicon: Lexicon, keep: int = FOR_BANK_THEMES.keep
 ) -> DataFrame:
     """The keywords of each bank's preprocessed reviews, for banks with enough to form themes."""
     corpus = lexicon.with_base_terms(with_bank(reviews))
-    minimum = MIN_REVIEWS_FOR_BANK_THEMES
-    return tfidf.top_keywords(corpus, ["bank"], keep, vocabulary_size, minimum, counts)
+    return tfidf.top_keywords(corpus, FOR_BANK_THEMES._replace(keep=keep))
+
+
+def theme_keywords(reviews: DataFrame, lexicon: Lexicon) -> list[DataFrame]:
+    """Both of the lists above, for the price of one."""
+    return tfidf.top_keywords_together(lexicon.with_base_terms(reviews), OVERALL, FOR_BANK_THEMES)
 
 
 def surface_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = 30) -> DataFrame:
     """The keywords of any set of reviews, as customers wrote them."""
-    return tfidf.top_keywords(lexicon.with_surface_terms(reviews), [], keep)
+    return tfidf.top_keywords(lexicon.with_surface_terms(reviews), tfidf.Ranking([], keep))
 
 
-def bank_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = KEYWORDS_PER_BANK) -> DataFrame:
+def bank_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = PER_BANK.keep) -> DataFrame:
     """Each bank's keywords, from its own vocabulary and term weights."""
-    return tfidf.top_keywords(lexicon.with_surface_terms(with_bank(reviews)), ["bank"], keep)
+    corpus = lexicon.with_surface_terms(with_bank(reviews))
+    return tfidf.top_keywords(corpus, PER_BANK._replace(keep=keep))
 
 
-def likes_and_complaints(scored: DataFrame, lexicon: Lexicon, keep: int = 15) -> DataFrame:
+def likes_and_complaints(
+    scored: DataFrame, lexicon: Lexicon, keep: int = PER_SEGMENT.keep
+) -> DataFrame:
     """The keywords of each bank's positive and of its negative reviews, fitted separately."""
     corpus = lexicon.with_surface_terms(in_segments(scored))
-    segment = ["bank", "sentiment_label"]
-    return tfidf.top_keywords(corpus, segment, keep, min_reviews=MIN_REVIEWS_PER_SEGMENT)
+    return tfidf.top_keywords(corpus, PER_SEGMENT._replace(keep=keep))
 
 
 def monthly_keywords(reviews: DataFrame, lexicon: Lexicon, keep: int = 10) -> DataFrame:
     """Each bank's keywords of every calendar month."""
     dated = with_bank(reviews).filter(F.col("review_date").isNotNull())
     monthly = dated.withColumn("review_month", F.trunc("review_date", "month"))
-    return tfidf.top_keywords(lexicon.with_surface_terms(monthly), ["bank", "review_month"], keep)
+    per_month = tfidf.Ranking(["bank", "review_month"], keep)
+    return tfidf.top_keywords(lexicon.with_surface_terms(monthly), per_month)
 
 
 def emerging_complaints(

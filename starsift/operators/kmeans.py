@@ -1,118 +1,101 @@
-"""K-means over any number of sparse vectors.
+"""K-means over any number of sparse vectors, with any number of features.
 
 MLlib's k-means starts from rows drawn partition by partition, so its clusters change with the
-layout of the input, and it may leave clusters empty. Here the start depends only on the vectors
-themselves and is already close to the end, so that few passes over the data remain.
+layout of the input, and it may leave clusters empty. Here every vector starts in a cluster chosen
+by its hash, so the first means already rest on all rows. The means stay a table throughout.
 """
 
-import logging
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import named
-from starsift.models.centres import Centres
+from starsift.functions.expressions import constant
+from starsift.operators.joins import lookup_join
+from starsift.operators.ordering import top_per_group
 from starsift.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-START_SAMPLE = 3000
-MAX_PASSES = 100
+VECTOR = "array<struct<feature:string,value:double>>"
 MAX_MISPLACED_SHARE = 0.005
 
-# Means are cut to this many places, so that the order of summation cannot steer the next pass.
-_MEAN_PLACES = 12
+# Means and distances are rounded, so that the order of summation cannot steer the next pass.
+_MEAN_PLACES, _DISTANCE_PLACES = 12, 9
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """`deciding` centres place each vector; `means` are those of the clusters that this forms."""
-
-    deciding: Centres
-    means: Centres
+    """Each distinct `vector` with its `cluster`, from 0, and `sq_distance` to that cluster's mean.
 
-    def place(self, vector: Column) -> Column:
-        """The vector's cluster, counted from 0, and its sq_distance to that cluster's mean."""
-        deciding, means = self.deciding, self.means
-
-        @F.arrow_udf("cluster int, sq_distance double")
-        def place(vectors: pa.Array) -> pa.Array:
-            present = vectors.drop_null()
-            cluster = deciding.sq_distances(present).argmin(axis=0)
-            own = means.sq_distances(present)[cluster, np.arange(len(present))]
-            fields = [pa.array(cluster, pa.int32()), own]
-            placed = pa.StructArray.from_arrays(fields, ["cluster", "sq_distance"])
-            absent = vectors.is_null().to_numpy(zero_copy_only=False)
-            return placed.take(pa.array(np.cumsum(~absent) - 1, mask=absent))
+    `means` has one row per `feature`, with its `mean` in every cluster.
+    """
 
-        return place(vector)
+    members: DataFrame
+    means: DataFrame
 
 
-def fit_kmeans(rows: DataFrame, vector: str, k: int, seed: int = 42) -> Clustering | None:
-    """Form k non-empty clusters, or one per distinct vector if there are fewer; None if none.
+def fit_kmeans(rows: DataFrame, k: int, seed: int = 42) -> Clustering:
+    """Form k non-empty clusters, or one per distinct vector if there are fewer.
 
-    The column holds null or a non-empty array of (feature, value) in feature order. Passes go on
-    until almost no row is nearer to another cluster's mean. Each returns one sum per cluster and
-    feature, so the set of features has to be bounded.
+    The column `vector` holds null or a non-empty `VECTOR` in feature order. Passes go on until no
+    cluster is empty and almost no row is nearer to another cluster's mean. Each pass lowers the sum
+    of squared distances, so that point is always reached.
     """
-    as_vector = F.col(vector).cast("array<struct<feature:string,value:double>>").alias("vector")
-    points = materialize(rows.groupBy(as_vector).agg(F.count("*").alias("copies"))).dropna()
-    sample, weights = _priority_sample(points, max(START_SAMPLE, k), seed)
-    k = min(k, len(sample))
-    if k == 0:
-        return None
-
-    start = Centres.from_sample(sample, weights, k, seed)
-    clustering, has_true_means = Clustering(start, start), False
-    for _ in range(MAX_PASSES):
-        means, sizes, misplaced = _regroup(points, clustering, k)
-        if has_true_means and misplaced <= MAX_MISPLACED_SHARE * sizes.sum():
-            return clustering
-        has_true_means = bool(sizes.all())
-        clustering = Clustering(clustering.means, means.reseeded(sizes == 0, sample))
-    log.warning("K-means had not settled after %d passes", MAX_PASSES)
-    return clustering
-
-
-def _priority_sample(points: DataFrame, size: int, seed: int) -> tuple[pa.ListArray, np.ndarray]:
-    """Distinct vectors, drawn by hash in proportion to their copies, and unbiased weights."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vector"), 11) + 1) / 2.0**53
-    ranked = points.withColumn("priority", F.col("copies") / uniform)
-    drawn = ranked.orderBy(F.desc("priority"), "vector").limit(size + 1).toArrow()
-    floor = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
-    drawn = drawn.slice(0, size)
-    return drawn["vector"].combine_chunks(), np.maximum(drawn["copies"].to_numpy(), floor)
-
-
-def _regroup(points: DataFrame, clustering: Clustering, k: int) -> tuple[Centres, np.ndarray, int]:
-    """One pass: move each point to its nearest mean. Returns new means, sizes and rows moved."""
-    deciding, means = clustering.deciding, clustering.means
-
-    @F.arrow_udf("cluster int, moved boolean")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        before = deciding.sq_distances(vectors).argmin(axis=0)
-        after = means.sq_distances(vectors).argmin(axis=0)
-        fields = [pa.array(after, pa.int32()), before != after]
-        return pa.StructArray.from_arrays(fields, ["cluster", "moved"])
-
-    # The null feature has value 1 in every vector, so its sum is the size of the cluster.
-    counted = F.array_append("vector", named(feature=F.lit(None).cast("string"), value=F.lit(1.0)))
-    sums = (
-        points.withColumn("to", nearest("vector"))
-        .select("to.*", "copies", F.inline(counted))
-        .groupBy("cluster", "feature")
-        .agg(
-            F.sum(F.col("value") * F.col("copies")).alias("total"),
-            F.sum(F.col("moved").cast("int") * F.col("copies")).alias("moved"),
-        )
-        .toArrow()
+    points = materialize(rows.groupBy("vector").agg(F.count("*").alias("copies"))).dropna()
+    k = max(1, min(k, points.count()))
+    points = points.withColumn("cluster", F.pmod(F.hash(F.lit(seed), "vector"), F.lit(k)))
+    while True:
+        sizes = dict(points.groupBy("cluster").sum("copies").collect())
+        means = materialize(_means(points, [sizes.get(cluster) for cluster in range(k)]))
+        measured = materialize(_with_distances(points, means, k))
+        empty = [cluster for cluster in range(k) if sizes and cluster not in sizes]
+        misplaced = measured.filter("nearest != cluster").agg(F.sum("copies")).first()[0] or 0
+        if not empty and misplaced <= MAX_MISPLACED_SHARE * sum(sizes.values()):
+            return Clustering(measured.select("vector", "cluster", "sq_distance"), means)
+        points = _regrouped(measured, empty)
+
+
+def _per_cluster(k: int, amount) -> Column:
+    return F.array(*(F.sum(amount(cluster)) for cluster in range(k)))
+
+
+def _means(points: DataFrame, sizes: list[int | None]) -> DataFrame:
+    """An empty cluster has null for its size, its means and all distances to it."""
+
+    def share(cluster: int) -> Column:
+        return F.when(F.col("cluster") == cluster, F.col("value") * F.col("copies")).otherwise(0)
+
+    cells = points.select("cluster", "copies", F.inline("vector"))
+    totals = cells.groupBy("feature").agg(_per_cluster(len(sizes), share).alias("total"))
+    mean = F.zip_with("total", constant(sizes, "array<long>"), lambda t, n: F.round(t / n, _MEAN_PLACES))
+    return totals.select("feature", mean.alias("mean"))
+
+
+def _with_distances(points: DataFrame, means: DataFrame, k: int) -> DataFrame:
+    """Add `sq_distance` and the `nearest` cluster, which on a tie is the point's own."""
+    mean, value = F.col("mean"), F.col("value")
+    norms = constant(means.agg(_per_cluster(k, lambda c: mean[c] * mean[c])).first()[0], "array<double>")
+    cells = lookup_join(points.select("*", F.inline("vector")), means, ["feature"])
+    products = cells.groupBy(*points.columns).agg(
+        _per_cluster(k, lambda c: value * mean[c]).alias("dots"), F.sum(value * value).alias("norm")
     )
-    heads, cells = sums.filter(sums["feature"].is_null()), sums.drop_null()
-    sizes = np.bincount(heads["cluster"].to_numpy(), heads["total"].to_numpy(), k)
-    clusters = cells["cluster"].to_numpy()
-    values = np.round(cells["total"].to_numpy() / sizes[clusters], _MEAN_PLACES)
-    centres = Centres.from_cells(clusters, cells["feature"].combine_chunks(), values, k)
-    return centres, sizes, heads["moved"].to_numpy().sum()
+    distances = F.zip_with("dots", norms, lambda dot, norm: F.col("norm") - 2 * dot + norm)
+    rounded = F.transform("distances", lambda distance: F.rint(distance * 10**_DISTANCE_PLACES))
+    measured = products.withColumn("distances", distances).withColumn("rounded", rounded)
+    own, least = F.col("cluster"), F.array_min("rounded")
+    other = F.array_position("rounded", least).cast("int") - 1
+    return measured.select(
+        *points.columns,
+        F.greatest(F.col("distances")[own], F.lit(0.0)).alias("sq_distance"),
+        F.when(F.col("rounded")[own] - least > 1, other).otherwise(own).alias("nearest"),
+    )
+
+
+def _regrouped(measured: DataFrame, empty: list[int]) -> DataFrame:
+    """Move every point to its nearest mean, except that the farthest ones fill `empty` clusters."""
+    cluster = F.col("nearest")
+    if empty:
+        order = [F.round("sq_distance", _DISTANCE_PLACES).desc(), "vector"]
+        farthest = top_per_group(measured, [], order, len(empty), "place").select("vector", "place")
+        measured = lookup_join(measured, materialize(farthest), ["vector"], "left")
+        cluster = F.coalesce(F.element_at(F.lit(empty), F.col("place")), cluster)
+    return measured.select("vector", "copies", cluster.alias("cluster"))

@@ -25,6 +25,13 @@ PLURAL_ENDINGS = {
     "men": "man",
 }
 
+# Endings and English words that look like plurals but are none.
+SINGULAR_ENDINGS = ("ss", "is", "us", "ics")
+FALSE_PLURALS = (
+    "always besides does goods hers lens means news ours perhaps series sometimes species "
+    "theirs towards yours"
+).split()
+
 _DROPPED = "\0"
 
 
@@ -96,25 +103,25 @@ def _with_pairs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", text.word_ngrams(F.col("terms")))
 
 
-def plural_lemmas(reviews: DataFrame, min_share: float = 0.1) -> DataFrame:
+def plural_lemmas(reviews: DataFrame, min_reviews: int = 3, min_share: float = 0.1) -> DataFrame:
     """Rows of (word, lemma) for the regular plurals in the reviews, as far as spelling can tell.
 
-    A singular must occur too, at least `min_share` times as often as its plural, which keeps typos
-    out. Of several possible singulars the commonest wins.
+    Both forms must occur in `min_reviews` reviews, the singular at least `min_share` times as often
+    as the plural. Of several possible singulars the commonest wins. A misspelling that is common
+    in both forms still passes.
     """
     word = F.col("word")
-    counts = materialize(
-        reviews.select(F.explode(text.words(F.col("review"), MIN_TOKEN_LENGTH)).alias("word"))
-        .groupBy("word")
-        .count()
-    )
+    words = F.explode(F.array_distinct(text.words(F.col("review"), MIN_TOKEN_LENGTH)))
+    counts = reviews.select(words.alias("word")).groupBy("word").count()
+    counts = materialize(counts.filter(F.col("count") >= min_reviews))
+    is_no_plural = word.isin(FALSE_PLURALS) | word.rlike(f"({'|'.join(SINGULAR_ENDINGS)})$")
     guesses = (
         F.when(word.endswith(plural), F.regexp_replace(word, f"{plural}$", singular))
         for plural, singular in PLURAL_ENDINGS.items()
     )
     commonest = F.min_by("lemma", F.struct(-F.col("lemma_count"), "lemma")).alias("lemma")
     return (
-        counts.filter(~word.endswith("ss"))
+        counts.filter(~is_no_plural)
         .withColumn("lemma", F.explode(F.array_compact(F.array(*guesses))))
         .join(counts.toDF("lemma", "lemma_count"), "lemma")
         .filter(F.col("lemma_count") / F.col("count") >= min_share)

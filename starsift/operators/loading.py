@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.functions.expressions import names_where
+from starsift.functions.expressions import digest, names_where
 from starsift.functions.values import is_rating
 from starsift.operators.feeds import STORE
 from starsift.operators.joins import lookup_join, salted_join
@@ -31,9 +31,9 @@ def too_long(column: str) -> Column:
     return F.length(column) > MAX_LENGTH[column]
 
 
-def generated_id(row_index: Column) -> Column:
+def generated_id(*place: Column) -> Column:
     """The id of a row that came without one, from its place in its batch."""
-    return F.concat(F.lit("review_"), row_index.cast("string"))
+    return F.concat_ws("_", F.lit("review"), *place)
 
 
 def fact_rules(text: str) -> dict[str, Column]:
@@ -86,7 +86,7 @@ def screen(batch: DataFrame, banks: DataFrame) -> DataFrame:
     return resolve_banks(batch, banks).withColumn("violations", names_where(rules))
 
 
-def _candidate_facts(screened: DataFrame) -> DataFrame:
+def _candidate_facts(screened: DataFrame, *extra: str) -> DataFrame:
     """The sound rows in the fact table's terms, still with their ingest_seq."""
     return screened.filter(is_sound()).select(
         "ingest_seq",
@@ -98,27 +98,34 @@ def _candidate_facts(screened: DataFrame) -> DataFrame:
         "identified_theme",
         F.col("review").alias("review_text"),
         F.col("sentiment_score").try_cast(schemas.STORED_SCORE).alias("sentiment_score"),
+        *extra,
     )
 
 
-def _stamped(facts: DataFrame) -> DataFrame:
+def _stamped(facts: DataFrame, *extra: str) -> DataFrame:
     stamps = {"source": F.lit(STORE), "created_at": F.localtimestamp()}
-    return facts.withColumns(stamps).select(*schemas.FACTS.names)
+    return facts.withColumns(stamps).select(*schemas.FACTS.names, *extra)
 
 
-def new_facts(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def first_facts(screened: DataFrame, *extra: str) -> DataFrame:
+    """The first sound row of each id as a fact, with any `extra` columns of that row."""
+    firsts = first_per_key(_candidate_facts(screened, *extra), ["review_id"], ["ingest_seq"])
+    return _stamped(firsts, *extra)
+
+
+def new_facts(screened: DataFrame, stored: DataFrame, *extra: str) -> DataFrame:
     """The facts to insert. A stored review wins, and within the batch the first sound row."""
-    firsts = first_per_key(_candidate_facts(screened), ["review_id"], ["ingest_seq"])
-    return _stamped(firsts.join(stored, "review_id", "left_anti"))
+    return first_facts(screened, *extra).join(stored, "review_id", "left_anti")
 
 
 def changed_facts(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """The facts to merge, with `outcome` 'inserted' or 'updated'. The last sound row wins.
 
-    An updated fact keeps its source and created_at. Rows that would change nothing are left out.
+    An updated fact keeps its source and created_at. Rows that would change nothing are left out,
+    which is told from a digest, so that no stored text is shuffled.
     """
     lasts = _stamped(last_per_key(_candidate_facts(screened), ["review_id"], ["ingest_seq"]))
-    values = F.struct(*(n for n in schemas.FACTS.names if n not in ("review_id", *_KEPT_ON_UPDATE)))
+    values = digest(*(n for n in schemas.FACTS.names if n not in ("review_id", *_KEPT_ON_UPDATE)))
     before = stored.select(
         "review_id", values.alias("old_values"), F.struct(*_KEPT_ON_UPDATE).alias("kept")
     )

@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
 from starsift.functions.ratios import percent
 from starsift.operators.cleaning import normalize_dates
-from starsift.operators.ordering import rank_summary
+from starsift.operators.ordering import number_rows, rank_summary
 
 MIN_REVIEWS_PER_BANK = 400
 REPORTED_COLUMNS = ("review_id", "review", "rating", "review_date", "bank", "source")
@@ -33,8 +33,10 @@ def shares(reviews: DataFrame, column: str, rank: str) -> DataFrame:
 
 
 def null_profile(reviews: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS) -> DataFrame:
-    """The number of nulls in each of the columns."""
-    counts = reviews.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns))
+    """The number of nulls in each of the columns. In floating-point columns NaN counts too."""
+    floating = {name for name, kind in reviews.dtypes if kind in ("float", "double")}
+    missing = (F.isnull(name) | (F.isnan(name) if name in floating else False) for name in columns)
+    counts = reviews.agg(*map(F.count_if, missing)).toDF(*columns)
     return counts.unpivot([], list(columns), "column_name", "n_missing")
 
 
@@ -48,7 +50,8 @@ def date_range(reviews: DataFrame) -> DataFrame:
 def in_order_first_seen(per_bank: DataFrame) -> DataFrame:
     """Replace `first_seq`, each bank's earliest ingest_seq, by its place in that order."""
     others = [name for name in per_bank.columns if name not in ("bank", "first_seq")]
-    return rank_summary(per_bank, ["first_seq"], "bank_order").select("bank", "bank_order", *others)
+    numbered = number_rows(per_bank, ["first_seq"], "bank_order")
+    return numbered.select("bank", F.col("bank_order").cast("int"), *others)
 
 
 def distinct_banks(reviews: DataFrame) -> DataFrame:
@@ -64,10 +67,11 @@ def low_volume_banks(per_bank: DataFrame, minimum: int = MIN_REVIEWS_PER_BANK) -
     )
 
 
-def quality_report(cleaned: DataFrame) -> DataFrame:
+def quality_report(cleaned: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Rows per bank, per rating, missing per column, and on the first and last day.
 
-    One pass yields all sections, as rows of (section, item, n_reviews).
+    One pass yields all sections, as rows of (section, item, n_reviews). Each input row stands for
+    `weight` reviews.
     """
     day = F.col("review_date").cast("string")
     missing = (F.when(F.isnull(name), name) for name in REPORTED_COLUMNS)
@@ -78,16 +82,15 @@ def quality_report(cleaned: DataFrame) -> DataFrame:
         named(section="last_date", item=day),
         *(named(section="nulls", item=name) for name in missing),
     )
-    ones = cleaned.select(F.inline(mentions), F.lit(1).alias("n")).dropna(subset="item")
+    ones = cleaned.select(F.inline(mentions), F.lit(weight).alias("n")).dropna(subset="item")
     zeros = cleaned.sparkSession.range(1, numPartitions=1).select(
         F.lit("nulls"), F.explode(F.lit(list(REPORTED_COLUMNS))), F.lit(0)
     )
-    section, item = Window.partitionBy("section"), F.col("item")
-    reported = (
-        F.when(F.col("section") == "first_date", F.min(item).over(section))
-        .when(F.col("section") == "last_date", F.max(item).over(section))
-        .otherwise(item)
-    )
+    section, item = F.col("section"), F.col("item")
+    # Only the days compete with each other. Every other item is a window of its own.
+    rivals = Window.partitionBy(section, F.when(~section.endswith("_date"), item))
+    reported = F.when(section == "first_date", F.min(item).over(rivals))
+    reported = reported.otherwise(F.max(item).over(rivals))
     counts = ones.union(zeros).groupBy("section", "item").agg(F.sum("n").alias("n_reviews"))
     return counts.withColumn("reported", reported).filter("item = reported").drop("reported")
 
@@ -132,3 +135,13 @@ def reconcile_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.min("review_id").alias("first_id"),
     )
+
+
+def rows_in_and_out(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """For each of the consecutive stages but the first, the rows that it received and kept."""
+    sizes = (
+        rows.agg(F.lit(step), F.lit(name), F.count("*")).toDF("step", "stage", "n_out")
+        for step, (name, rows) in enumerate(stages.items())
+    )
+    n_in = F.lag("n_out").over(Window.orderBy("step")).alias("n_in")
+    return reduce(DataFrame.union, sizes).select("step", "stage", n_in, "n_out").dropna()

@@ -69,9 +69,12 @@ def polarity_totals(scored: DataFrame) -> DataFrame:
     )
 
 
-def in_segments(scored: DataFrame, labels: Sequence[str] = POLAR_LABELS) -> DataFrame:
-    """The rows that have a bank and exactly one of the labels."""
-    return scored.filter(F.col("bank").isNotNull() & F.col("sentiment_label").isin(*labels))
+def in_segments(
+    scored: DataFrame, labels: Sequence[str] = POLAR_LABELS, bank: str | None = None
+) -> DataFrame:
+    """The rows that have exactly one of the labels, and exactly that `bank` or else any bank."""
+    of_bank = F.col("bank").isNotNull() if bank is None else F.col("bank") == bank
+    return scored.filter(of_bank & F.col("sentiment_label").isin(*labels))
 
 
 def rating_agreement(scored: DataFrame) -> DataFrame:

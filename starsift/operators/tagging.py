@@ -115,6 +115,16 @@ class ThemeMatcher:
         return self.with_match(reviews, text).filter(F.col("match").isNull()).drop("match")
 
 
+def with_has_theme(themed: DataFrame, model: DataFrame) -> DataFrame:
+    """Add whether any keyword matched. Text is searched only if a theme is itself named 'Other'."""
+    has_theme = F.col("identified_theme") != NO_THEME
+    namesakes = model.filter(F.col("theme") == NO_THEME)
+    if not namesakes.isEmpty():
+        themed = ThemeMatcher(namesakes).with_match(themed)
+        has_theme |= F.isnotnull("match")
+    return themed.withColumn("has_theme", has_theme).drop("match")
+
+
 def theme_shares(themed: DataFrame) -> DataFrame:
     """Count, percentage and rank of each assigned theme."""
     return shares(themed, "identified_theme", "share_rank")

@@ -8,6 +8,7 @@ and spread by term. The second hands each row its corpus's small vocabulary and
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ SCORE_PLACES = 12
 
 
 def term_counts(corpus: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each term's occurrences and the number of rows holding it. Works on streams too.
+    """Each term's occurrences and the number of rows holding it.
 
     Every row also holds the null term once, so that term's counts are the size of the corpus.
     """
@@ -77,7 +78,7 @@ def _with_model(corpus: DataFrame, fitted: DataFrame, groups: Sequence[str]) ->
         F.max("corpus_size").alias("corpus_size"),
     )
     if groups:
-        return lookup_join(corpus, materialize(models), groups)
+        return lookup_join(corpus, materialize(models), groups, "left")
     model = constant(models.first().asDict(), models.schema)
     return corpus.withColumns({name: model[name] for name in models.columns})
 
@@ -94,7 +95,7 @@ def _unit_length(entries: Column) -> Column:
 def with_weights(corpus: DataFrame, fitted: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add `corpus_size` and `weights`: the row's unit vector as (term, weight), in term order.
 
-    With groups, the rows of a corpus that has no vocabulary are left out.
+    With groups, the rows of a corpus that has no vocabulary get null.
     """
     terms, known = F.col("terms"), F.col("known")
 
@@ -114,31 +115,54 @@ def weight_matrix(corpus: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> D
     return cells.select(key, "term", count.alias("n_occurrences"), "weight")
 
 
-def top_keywords(
-    corpus: DataFrame,
-    groups: Sequence[str],
-    keep: int,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    min_reviews: int | Column = 0,
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """The `keep` terms of highest mean weight in each corpus of at least `min_reviews` rows.
+class Ranking(NamedTuple):
+    """Asks for the `keep` terms of highest mean weight in each corpus of `min_reviews` or more."""
 
-    `counts` saves the first pass: the `term_counts` of the same rows, by these or finer groups.
-    """
-    corpus = corpus.select(*groups, "terms")
-    if counts is None:
-        counts = term_counts(corpus, groups)
-    else:
-        totals = (F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews"))
-        counts = counts.groupBy(*groups, "term").agg(*totals)
-    fitted = vocabulary(counts, groups, vocabulary_size).filter(F.col("corpus_size") >= min_reviews)
+    groups: Sequence[str]
+    keep: int
+    vocabulary_size: int = VOCABULARY_SIZE
+    min_reviews: int = 0
+
+
+def top_keywords(corpus: DataFrame, ranking: Ranking) -> DataFrame:
+    """Rows of the ranking's groups, `term`, `term_rank` and `score`."""
+    groups, corpus = ranking.groups, _slim(corpus, ranking.groups)
+    scored = _with_scores(corpus, term_counts(corpus, groups), ranking, "scores")
     # The outer form keeps Spark from weighing each row twice, once just to skip empty ones.
-    cells = with_weights(corpus, fitted, groups).select(
-        *groups, "corpus_size", F.inline_outer("weights")
-    )
-    score = (F.sum("weight") / F.max("corpus_size")).alias("score")
-    scores = cells.dropna(subset="term").groupBy(*groups, "term").agg(score)
-    best_first = [F.round("score", SCORE_PLACES).desc(), "term"]
-    ranked = top_per_group(scores, groups, best_first, keep, "term_rank")
+    return _best(scored.select(*groups, F.inline_outer("scores")), ranking)
+
+
+def top_keywords_together(corpus: DataFrame, *rankings: Ranking) -> list[DataFrame]:
+    """`top_keywords` for several rankings of the same rows, in the same two passes."""
+    groups = list(dict.fromkeys(name for ranking in rankings for name in ranking.groups))
+    corpus, counts = _slim(corpus, groups), materialize(term_counts(corpus, groups))
+    totals = [F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews")]
+    names = [f"scores_{index}" for index in range(len(rankings))]
+    for name, ranking in zip(names, rankings):
+        rolled_up = counts.groupBy(*ranking.groups, "term").agg(*totals)
+        corpus = _with_scores(corpus, rolled_up, ranking, name)
+    each = corpus.select(*groups, F.posexplode_outer(F.array(*names)).alias("ranking", "scores"))
+    cells = each.select(*groups, "ranking", F.inline_outer("scores"))
+    sums = materialize(cells.groupBy(*groups, "ranking", "term").agg(F.sum("score").alias("score")))
+    return [_best(sums.filter(F.col("ranking") == index), r) for index, r in enumerate(rankings)]
+
+
+def _slim(corpus: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """ingest_seq stays so that equal reviews are spread, should the vocabularies need a join."""
+    return corpus.select("ingest_seq", *groups, "terms")
+
+
+def _with_scores(corpus: DataFrame, counts: DataFrame, ranking: Ranking, name: str) -> DataFrame:
+    """Add what the row gives to the mean weight of each of its terms."""
+    fitted = vocabulary(counts, ranking.groups, ranking.vocabulary_size)
+    supported = fitted.filter(F.col("corpus_size") >= ranking.min_reviews)
+    size = F.col("corpus_size")
+    scores = F.transform("weights", lambda cell: named(term=cell.term, score=cell.weight / size))
+    return with_weights(corpus, supported, ranking.groups).select(*corpus.columns, scores.alias(name))
+
+
+def _best(cells: DataFrame, ranking: Ranking) -> DataFrame:
+    groups, best_first = ranking.groups, [F.round("score", SCORE_PLACES).desc(), "term"]
+    scores = cells.dropna(subset="term").groupBy(*groups, "term").agg(F.sum("score").alias("score"))
+    ranked = top_per_group(scores, groups, best_first, ranking.keep, "term_rank")
     return ranked.select(*groups, "term", "term_rank", "score")

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.functions.expressions import fingerprint
 from starsift.operators import feeds, quality, sketches
 from starsift.operators.feeds import REVIEWS_PER_APP, Locale
 from starsift.operators.ordering import next_number, number_rows
@@ -68,10 +69,13 @@ def flatten_pages(spark: SparkSession, pages_dir: str, registry: DataFrame) -> J
 
 
 def count_distinct_ids(batch: DataFrame, summaries_dir: str) -> JobResult:
-    """Add a raw batch's sketches to a table, and estimate the distinct ids of all its batches."""
+    """Add a raw batch's sketches to a table, and estimate the distinct ids of all its batches.
+
+    A batch is known by its rows, so adding it again changes nothing.
+    """
     added = sketches.id_summaries(batch)
     summaries = Table(batch.sparkSession, summaries_dir, added.schema)
-    summaries.append(added)
+    summaries.append(added, tag=batch.agg(fingerprint()).first()[0])
     return JobResult(sketches.distinct_id_estimates(summaries.read()))
 
 
@@ -85,18 +89,20 @@ def read_files(pieces: DataFrame, quarantine_dir: str) -> JobResult:
     return JobResult(review_files.typed_reviews(pieces), reports)
 
 
-def conform_files(pieces: DataFrame, quarantine_dir: str) -> JobResult:
+def conform_files(
+    pieces: DataFrame, quarantine_dir: str, ids_by_content: bool = False
+) -> JobResult:
     """Map parsed CSV files onto the fact table's columns, setting unusable files aside."""
     reports = {
         "rejected_files": _set_aside(pieces, quarantine_dir),
         "files_without_bank": review_files.files_without_bank(pieces),
     }
-    return JobResult(review_files.load_rows(pieces), reports)
+    return JobResult(review_files.load_rows(pieces, ids_by_content), reports)
 
 
 def in_file_order(records: DataFrame) -> DataFrame:
     """Give the records of CSV files an ingest_seq, by file and then by row."""
-    return number_rows(records, ["file_id", "row_index"], "ingest_seq")
+    return number_rows(records, review_files.ORIGIN, "ingest_seq")
 
 
 def import_files(
@@ -107,3 +113,12 @@ def import_files(
     raw = feeds.as_raw_stage(in_file_order(read.rows))
     write_stage(raw, raw_dir, schemas.RAW)
     return JobResult(raw, {**read.reports, **_volumes(raw)})
+
+
+def import_scored_files(pieces: DataFrame, scored_dir: str, quarantine_dir: str) -> JobResult:
+    """Replace the scored stage with the records of parsed CSV files that were scored elsewhere."""
+    pieces = review_files.requiring(pieces, review_files.SCORED_HEADERS)
+    reports = {"rejected_files": _set_aside(pieces, quarantine_dir)}
+    records = in_file_order(review_files.scored_reviews(pieces))
+    write_stage(records, scored_dir, schemas.SCORED)
+    return JobResult(records, reports)

@@ -1,14 +1,12 @@
 """All stages as one restartable job, from the raw stage to the verified fact table."""
 
 import logging
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starsift import schemas
 from starsift.models.sentiment import SentimentModel
-from starsift.operators import cleaning, keywords
+from starsift.operators import cleaning, keywords, quality
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.themes import N_THEMES
 from starsift.plans import score, themes
@@ -76,18 +74,9 @@ def run_all_stages(
         "loaded": facts,
     }
     reports = {
-        "stage_rows": _rows_in_and_out(stages),
+        "stage_rows": quality.rows_in_and_out(stages),
         "themes": themes.load_theme_model(spark, theme_model),
         "load_counts": load_latest(spark, load_reports),
         "checks": verify(warehouse),
     }
     return JobResult(facts, reports)
-
-
-def _rows_in_and_out(stages: dict[str, DataFrame]) -> DataFrame:
-    sizes = (
-        rows.agg(F.lit(step), F.lit(name), F.count("*")).toDF("step", "stage", "n_out")
-        for step, (name, rows) in enumerate(stages.items())
-    )
-    n_in = F.lag("n_out").over(Window.orderBy("step")).alias("n_in")
-    return reduce(DataFrame.union, sizes).select("step", "stage", n_in, "n_out").dropna()

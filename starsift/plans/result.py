@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from starsift.sources.table import save_version
+from starsift.sources.stages import write_report
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class JobResult:
         with ThreadPoolExecutor() as pool:
             # Each thread needs its own copy of the caller's job group and other local properties.
             saving = {
-                name: pool.submit(inheriting(save_version), report, f"{folder}/{name}")
+                name: pool.submit(inheriting(write_report), report, f"{folder}/{name}")
                 for name, report in self.reports.items()
             }
         return JobResult(self.rows, {name: task.result() for name, task in saving.items()})

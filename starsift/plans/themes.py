@@ -1,17 +1,24 @@
 """Jobs on the scored stage: fit a theme model, tag reviews with it, and report per bank."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.operators import insights, keywords, quality, tagging, themes
 from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
 from starsift.operators.themes import N_THEMES
+from starsift.plans.collect import import_scored_files
 from starsift.plans.result import JobResult
 from starsift.scratch import materialize
-from starsift.sources.stages import hand_over, read_stage, spread, write_stage
+from starsift.sources.review_files import ORIGIN
+from starsift.sources.stages import hand_over, read_stage, spread, write_report, write_stage
 from starsift.sources.table import load_latest, save_version
 
+log = logging.getLogger(__name__)
+
 
 def draft_lexicon(spark: SparkSession, scored_dir: str, lexicon_dir: str) -> JobResult:
     """Write a first lexicon from the scored stage, for people to edit and the other jobs to use."""
@@ -59,12 +66,9 @@ def discover_and_assign_themes(
 ) -> JobResult:
     """Fit and save a theme model, tag every review with it, and report each bank's own themes."""
     scored = spread(read_stage(spark, scored_dir, schemas.SCORED))
-    words = Lexicon(lexicon, use_lemmas)
-    counts = keywords.base_term_counts(scored, words)
-    overall = keywords.global_keywords(scored, words, counts=counts)
+    overall, own = keywords.theme_keywords(scored, Lexicon(lexicon, use_lemmas))
     fitted = fit_theme_model(overall, model_dir, n_themes)
     assigned = assign_themes(scored, model_dir, themed_dir)
-    own = keywords.bank_theme_keywords(scored, words, counts=counts)
     per_bank = bank_themes(scored, own, n_themes)
     reports = {
         **fitted.reports,
@@ -72,7 +76,7 @@ def discover_and_assign_themes(
         "bank_themes": themes.as_model(per_bank.rows, ["bank"]),
         **per_bank.reports,
     }
-    return JobResult(assigned.rows, reports)
+    return JobResult(tagging.with_has_theme(assigned.rows, reports["themes"]), reports)
 
 
 def bank_insight_report(
@@ -80,4 +84,40 @@ def bank_insight_report(
 ) -> JobResult:
     """Write one Parquet record per bank with its totals, keywords, likes, complaints and themes."""
     scored = spread(read_stage(spark, scored_dir, schemas.SCORED))
-    return JobResult(save_version(insights.bank_insights(scored, Lexicon(lexicon)), report_dir))
+    return JobResult(write_report(insights.bank_insights(scored, Lexicon(lexicon)), report_dir))
+
+
+def analyze_bank(
+    spark: SparkSession, scored_dir: str, bank: str | None, report_dir: str, lexicon: DataFrame
+) -> JobResult:
+    """Write all ranked keywords, likes, complaints and themes of the bank with exactly this name."""
+    own = spread(read_stage(spark, scored_dir, schemas.SCORED).filter(F.col("bank") == bank))
+    report = write_report(insights.bank_analysis(own, Lexicon(lexicon)), report_dir)
+    support = materialize(keywords.corpus_support(own).filter(F.col("corpus") == "segment"))
+    if not (segments := support.collect()):
+        log.warning("%s holds no reviews of the bank %r", scored_dir, bank)
+    for row in (row for row in segments if not row.supported):
+        log.warning("%r has too few %s reviews for keywords", bank, row.sentiment_label)
+    return JobResult(report, {"analysis": report, "support": support})
+
+
+def export_results(themed: DataFrame, results_dir: str) -> JobResult:
+    """Replace the result file: the reviews in their order, in the six columns that readers need."""
+    results = themed.orderBy("ingest_seq").select(*tagging.RESULT_COLUMNS)
+    return JobResult(hand_over(results, results_dir, results.schema))
+
+
+def analyze_scored_files(pieces: DataFrame, output_dir: str, lexicon: DataFrame) -> JobResult:
+    """Find the themes and insights of parsed CSV files that were scored elsewhere.
+
+    `output_dir` receives both stages, the theme model, the result file, the insight report and the
+    list of refused files. Returns every record with its origin and theme.
+    """
+    spark = pieces.sparkSession
+    scored, themed = (f"{output_dir}/{stage}.parquet" for stage in ("scored", "themed"))
+    imported = import_scored_files(pieces, scored, f"{output_dir}/quarantine")
+    tagged = discover_and_assign_themes(spark, scored, themed, f"{output_dir}/theme_model", lexicon)
+    export_results(tagged.rows, f"{output_dir}/results")
+    bank_insight_report(spark, scored, f"{output_dir}/insights", lexicon)
+    rows = imported.rows.select("ingest_seq", *ORIGIN).join(tagged.rows, "ingest_seq")
+    return JobResult(rows, {**imported.reports, **tagged.reports})

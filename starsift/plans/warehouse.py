@@ -1,8 +1,8 @@
 """Jobs that build, load and correct the star schema.
 
-Each change to a table is one all-or-nothing write of just the rows that differ, so a job that
-stops loses nothing and a job that runs twice changes nothing the second time. Unless it says
-otherwise, a job returns the rows that it wrote.
+Each change to a table is one all-or-nothing write, so a job that stops loses nothing and a job that
+runs twice changes nothing the second time. Unless it says otherwise, a job returns the rows that it
+added or changed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +17,20 @@ from starsift.operators.tagging import ThemeMatcher
 from starsift.plans.collect import conform_files, in_file_order
 from starsift.plans.result import JobResult
 from starsift.scratch import materialize
-from starsift.sources import review_files
-from starsift.sources.stages import read_stage
-from starsift.sources.table import Table, save_version
+from starsift.sources.review_files import ORIGIN
+from starsift.sources.stages import read_stage, write_report
+from starsift.sources.table import Table
 from starsift.sources.warehouse import Warehouse
 
 
 def reset(warehouse: Warehouse, registry: DataFrame) -> JobResult:
     """Drop the tables, create them empty and seed the dimension from the registry."""
+    seeded = loading.new_banks(registry, warehouse.banks.read().limit(0))
     for table in (warehouse.reviews, warehouse.banks, warehouse.quarantine):
         table.drop()
-    warehouse.banks.create()
+    banks = warehouse.banks.replace(seeded)
     warehouse.reviews.create()
-    return load_banks(warehouse, registry)
+    return JobResult(banks)
 
 
 def load_banks(warehouse: Warehouse, registry: DataFrame) -> JobResult:
@@ -41,10 +42,19 @@ def _has_unknown_bank() -> Column:
     return F.array_contains("violations", loading.UNKNOWN_BANK)
 
 
+def refused_rows(screened: DataFrame) -> DataFrame:
+    """The rows that break a constraint, in the quarantine's columns."""
+    unknown_origin = {name: F.lit(None) for name in ORIGIN if name not in screened.columns}
+    refused = screened.filter(~loading.is_sound()).withColumns(unknown_origin)
+    return refused.select(*(F.col(field.name).cast(field.dataType) for field in schemas.QUARANTINE))
+
+
 def _set_aside(screened: DataFrame, quarantine: Table) -> DataFrame:
     """Put the refused rows in the quarantine, unless an earlier run did, and return them all."""
-    refused = materialize(screened.filter(~loading.is_sound()).select(*schemas.QUARANTINE.names))
-    quarantine.append(refused.subtract(quarantine.read()) if quarantine.exists() else refused)
+    unrecorded = refused = materialize(refused_rows(screened))
+    if quarantine.exists():
+        unrecorded = refused.subtract(prefilter(quarantine.read(), refused, *refused.columns))
+    quarantine.append(unrecorded)
     return refused
 
 
@@ -65,7 +75,8 @@ def load_facts(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
     """Insert the sound reviews of a themed batch that are not stored yet.
 
     Invalid rows and rows of unknown banks go to the quarantine. With `strict`, one invalid row of
-    a known bank stops the load before any fact is written.
+    a known bank stops the load before any fact is written. Rows from files are returned with their
+    `ORIGIN`.
     """
     screened = loading.screen(batch, warehouse.banks.read())
     refused = _set_aside(screened, warehouse.quarantine)
@@ -73,13 +84,21 @@ def load_facts(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
     if strict and (n_invalid := invalid.count()):
         raise ValueError(f"{n_invalid} rows break the fact table's constraints; see the quarantine")
     stored = prefilter(warehouse.reviews.read(), batch, "review_id")
-    inserted = warehouse.reviews.append(loading.new_facts(screened, stored))
+    if set(ORIGIN) <= set(batch.columns):
+        inserted = materialize(loading.new_facts(screened, stored, *ORIGIN))
+        warehouse.reviews.append(inserted)
+    else:
+        inserted = warehouse.reviews.append(loading.new_facts(screened, stored))
     return JobResult(inserted, {"load_counts": _load_counts(batch, refused, inserted)})
 
 
-def load_files(warehouse: Warehouse, files_dir: str, quarantine_dir: str) -> JobResult:
-    """Load a folder of CSV files with whatever columns they have. See `load_facts`."""
-    conformed = conform_files(review_files.parse_folder(warehouse.spark, files_dir), quarantine_dir)
+def load_files(warehouse: Warehouse, pieces: DataFrame, quarantine_dir: str) -> JobResult:
+    """Load parsed CSV files with whatever columns they have. See `load_facts`.
+
+    A file without ids gets them from its content, so different files never collide and the same
+    file under another name adds nothing.
+    """
+    conformed = conform_files(pieces, quarantine_dir, ids_by_content=True)
     stage_names = {"bank_name": "bank", "review_text": "review"}
     loaded = load_facts(warehouse, in_file_order(conformed.rows).withColumnsRenamed(stage_names))
     return JobResult(loaded.rows, {**conformed.reports, **loaded.reports})
@@ -109,8 +128,11 @@ def verify(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh(warehouse: Warehouse, themed_dir: str, registry: DataFrame) -> JobResult:
-    """Rebuild the warehouse from the themed stage and verify it."""
-    themed = read_stage(warehouse.spark, themed_dir, schemas.THEMED)
+    """Rebuild the warehouse from the themed stage and verify it.
+
+    The whole stage is read before anything is dropped, so bad input leaves the warehouse as it is.
+    """
+    themed = materialize(read_stage(warehouse.spark, themed_dir, schemas.THEMED))
     reset(warehouse, registry)
     loaded = load_facts(warehouse, themed)
     return JobResult(loaded.rows, {**loaded.reports, "checks": verify(warehouse)})
@@ -122,30 +144,47 @@ def upsert_facts(warehouse: Warehouse, batch: DataFrame) -> JobResult:
     _set_aside(screened, warehouse.quarantine)
     stored = prefilter(warehouse.reviews.read(), batch, "review_id")
     changes = materialize(loading.changed_facts(screened, stored))
-    warehouse.reviews.upsert(changes)
+    warehouse.reviews.merge(changes)
     return JobResult(changes, {"outcomes": count_by(changes, "outcome")})
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame) -> JobResult:
     """Restore missing stars and dates of stored facts from the raw stage."""
-    changes = materialize(corrections.backfilled(warehouse.reviews.read(), raw))
-    warehouse.reviews.upsert(changes)
-    return JobResult(changes, {"filled": count_by(changes, "rating_filled", "date_filled")})
+    facts = warehouse.reviews.read()
+    gaps = materialize(corrections.gaps_to_fill(facts, raw))
+    changes = materialize(corrections.backfilled(facts, gaps))
+    warehouse.reviews.merge(changes)
+    return JobResult(changes, {"filled": count_by(gaps, "rating_filled", "date_filled")})
 
 
 def rescore(warehouse: Warehouse, model: SentimentModel) -> JobResult:
     """Score the stored facts that lack a label or a confidence."""
-    changes = warehouse.reviews.upsert(corrections.rescored(warehouse.reviews.read(), model))
+    facts = warehouse.reviews.read()
+    changes = materialize(corrections.rescored(facts, model))
+    warehouse.reviews.merge(changes, others=facts.filter(~corrections.is_unlabelled()))
     return JobResult(changes, {"new_labels": count_by(changes, "sentiment_label")})
 
 
 def retheme(warehouse: Warehouse, theme_model: DataFrame) -> JobResult:
     """Tag all stored facts with another theme model, and report how they move between themes."""
     facts, matcher = warehouse.reviews.read(), ThemeMatcher(theme_model)
-    changes = warehouse.reviews.upsert(corrections.rethemed(facts, matcher))
+    retagged = corrections.retagged(facts, matcher)
+    changes = materialize(retagged.filter("moved").select(*schemas.FACTS.names))
+    warehouse.reviews.merge(changes, others=retagged.filter("NOT moved"))
     return JobResult(changes, {"moves": corrections.theme_moves(facts, matcher)})
 
 
+def compact(warehouse: Warehouse) -> JobResult:
+    """Fold the fact table's changes into one verified version, and return all of its facts."""
+    table = warehouse.reviews
+    n_written = table.written_since().count()
+    table.compact()
+    facts, n_facts = table.read(), F.count("*")
+    folders = warehouse.spark.createDataFrame(zip(table.superseded_folders()), "folder string")
+    sizes = facts.agg(n_facts.alias("n_facts"), (n_written - n_facts).alias("n_superseded"))
+    return JobResult(facts, {"compaction": sizes, "superseded_folders": folders})
+
+
 def summarize(facts: DataFrame, banks: DataFrame, summary_dir: str) -> JobResult:
     """Replace the dashboards' table of totals by bank, sentiment and theme."""
-    return JobResult(save_version(warehouse_reports.summary_cube(facts, banks), summary_dir))
+    return JobResult(write_report(warehouse_reports.summary_cube(facts, banks), summary_dir))

@@ -6,8 +6,7 @@ from starsift import schemas
 from starsift.plans import collect
 from starsift.queries import sql
 from starsift.queries.workspace import Workspace
-from starsift.sources.review_files import parse_bodies
-from starsift.sources.stages import read_stage, spread, write_stage
+from starsift.sources.stages import read_stage, write_stage
 
 _FILE_RECORDS = r"""(
     WITH lines AS (
@@ -39,8 +38,7 @@ _RATING = rf"try_cast(regexp_extract({_field('rating')}, '^([+-]?\d+)(\.0+)?$',
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the handed-in CSV files. Broken files are set aside whole."""
     space = Workspace(spark, data_dir)
-    pieces = parse_bodies(spread(space.table("review_files")))
-    return collect.read_files(pieces, space.output("quarantine")).rows
+    return collect.read_files(space.files(), space.output("quarantine")).rows
 
 
 READ_REVIEW_FILES_SQL = f"""
@@ -53,13 +51,13 @@ READ_REVIEW_FILES_SQL = f"""
 def conform_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The handed-in files in the fact table's columns, with defaults for columns they lack."""
     space = Workspace(spark, data_dir)
-    pieces = parse_bodies(spread(space.table("review_files")))
-    return space.report(collect.conform_files(pieces, space.output("quarantine"))).rows
+    return space.report(collect.conform_files(space.files(), space.output("quarantine"))).rows
 
 
-CONFORM_LOAD_FILES_SQL = rf"""
+def _load_rows(generated_id: str) -> str:
+    return rf"""
     SELECT file_id, row_index,
-           {_field("review_id", default="'review_' || row_index")} AS review_id,
+           {_field("review_id", default=generated_id)} AS review_id,
            {_field("bank", "bank_name", "source_bank")} AS bank_name,
            {_field("review", "review_text", default="''")} AS review_text,
            {_RATING} AS rating, {sql.day(_field("date", "review_date"))} AS review_date,
@@ -68,14 +66,20 @@ CONFORM_LOAD_FILES_SQL = rf"""
                                    '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) AS sentiment_score,
            {_field("identified_theme", default="'Other'")} AS identified_theme,
            'Google Play' AS source
-    FROM {_FILE_RECORDS} WHERE list_has_any(header, ['bank', 'bank_name', 'source_bank'])"""
+    FROM {_FILE_RECORDS} JOIN review_files USING (file_id)
+    WHERE list_has_any(header, ['bank', 'bank_name', 'source_bank'])"""
 
 
-def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+CONFORM_LOAD_FILES_SQL = _load_rows("'review_' || row_index")
+FILE_ROWS_WITH_CONTENT_IDS = _load_rows("'review_' || sha256(body) || '_' || row_index")
+
+
+def export_reviews_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the scored reviews as CSV, replacing any earlier export, and read them back."""
     space = Workspace(spark, data_dir)
-    write_stage(space.table("scored_reviews"), space.output("export"), schemas.SCORED)
-    return read_stage(spark, space.output("export"), schemas.SCORED, keep_empty_text=False)
+    folder = folder or space.output("export")
+    write_stage(space.table("scored_reviews"), folder, schemas.SCORED)
+    return read_stage(spark, folder, schemas.SCORED, keep_empty_text=False)
 
 
 EXPORT_REVIEWS_CSV_SQL = """

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import loading
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import lookup_join, without_keys
+from starsift.operators.ordering import last_per_key
 from starsift.plans import warehouse as jobs
 from starsift.plans.end_to_end import run_all_stages
 from starsift.plans.publish import publish
+from starsift.plans.update import update_from_pages
 from starsift.queries import sql
+from starsift.queries.collection import CURRENT_RECORDS
+from starsift.queries.exchange import FILE_ROWS_WITH_CONTENT_IDS
 from starsift.queries.workspace import Workspace
 from starsift.sources.database import embedded_database
 from starsift.sources.table import Table
+from starsift.streaming.replay import in_waves
 
 _STORED_SCORE = "try_cast(sentiment_score::VARCHAR AS DECIMAL(5, 4))"
 _SCREENED = """(
@@ -29,11 +34,11 @@ _SCREENED = """(
     FROM themed_reviews t LEFT JOIN stored_banks ON bank = bank_name)"""
 
 
-def _batch_facts(order: str) -> str:
+def _batch_facts(order: str, extra: str = "") -> str:
     return f"""(
         SELECT DISTINCT ON (review_id) review_id, bank_id, review AS review_text, rating,
                review_date, sentiment_label, {_STORED_SCORE} AS sentiment_score, identified_theme,
-               'Google Play' AS source
+               'Google Play' AS source, {extra}
         FROM {_SCREENED} WHERE sound ORDER BY {order})"""
 
 
@@ -42,9 +47,9 @@ _SEEDED_BANKS = """
     FROM bank_apps"""
 
 
-def _with_notes(table: Table, changes: DataFrame, **unchanged: str | bool) -> DataFrame:
-    """A table just after an upsert, with the changes' extra columns and their values elsewhere."""
-    others = table.read(flag_newest="changed").filter("NOT changed").drop("changed")
+def _with_notes(table: Table, changes: DataFrame, **unchanged: str | bool | None) -> DataFrame:
+    """The facts just after a change, with the changes' extra columns and their values elsewhere."""
+    others = without_keys(table.read(), changes, ["review_id"])
     notes = {name: F.lit(value) for name, value in unchanged.items()}
     return others.withColumns(notes).unionByName(changes)
 
@@ -163,6 +168,77 @@ LOAD_REVIEW_FACTS_SQL = f"""
     UNION ALL SELECT *, true FROM ({INSERT_IF_ABSENT_SQL})"""
 
 
+def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the handed-in CSV files have been loaded, with new rows' origins."""
+    space = Workspace(spark, data_dir)
+    warehouse = space.stored_warehouse()
+    loaded = space.report(jobs.load_files(warehouse, space.files(), space.output("quarantine")))
+    facts = _with_notes(warehouse.reviews, loaded.rows, file_id=None, row_index=None)
+    return facts.drop("created_at")
+
+
+LOAD_REVIEW_FILES_SQL = f"""
+    WITH themed_reviews AS (
+        SELECT * EXCLUDE (bank_name, review_text), bank_name AS bank, review_text AS review
+        FROM ({FILE_ROWS_WITH_CONTENT_IDS}))
+    SELECT * EXCLUDE (created_at), NULL::BIGINT AS file_id, NULL::BIGINT AS row_index
+    FROM stored_reviews
+    UNION ALL
+    FROM {_batch_facts("file_id, row_index", "file_id, row_index")}
+    ANTI JOIN stored_reviews USING (review_id)"""
+
+
+def update_warehouse_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the landed pages' new banks and reviews have been added to it."""
+    space = Workspace(spark, data_dir)
+    warehouse, registry = space.stored_warehouse(), space.table("bank_apps")
+    models = space.sentiment_model(), space.table("saved_themes")
+    space.report(update_from_pages(warehouse, space.landed_pages(), registry, *models))
+    names = warehouse.banks.read().select("bank_id", "bank_name")
+    facts = warehouse.reviews.read(flag_newest="is_new")
+    columns = facts.drop("created_at", "is_new").columns
+    return lookup_join(facts, names, ["bank_id"], "left").select(*columns, "bank_name", "is_new")
+
+
+UPDATE_WAREHOUSE_FROM_PAGES_SQL = f"""
+    WITH banks AS ({LOAD_BANK_DIMENSION_SQL}),
+    firsts AS (
+        SELECT DISTINCT ON (review_id) review_id, {sql.present("review")} AS review, rating,
+               {sql.day("(review_date::VARCHAR)")} AS review_date, {sql.present("a.bank")} AS bank
+        FROM {CURRENT_RECORDS} JOIN bank_apps a USING (app_id)
+        WHERE review_id NOT IN {sql.MISSING} ORDER BY registry_pos, a.bank),
+    cleaned AS (SELECT * REPLACE ({sql.stripped("review")} AS review) FROM firsts
+                WHERE review IS NOT NULL AND rating BETWEEN 1 AND 5 AND length(review_id) <= 100),
+    scored AS {sql.with_margin("cleaned", "review_id", "review")}
+    SELECT f.* EXCLUDE (created_at), bank_name, false AS is_new
+    FROM stored_reviews f LEFT JOIN banks USING (bank_id)
+    UNION ALL
+    SELECT review_id, bank_id, review, rating, review_date, {sql.label("margin")},
+           ({sql.confidence("margin")})::VARCHAR::DECIMAL(5, 4), theme, 'Google Play', bank, true
+    FROM {sql.with_theme("scored", "review_id", "review")} JOIN banks ON bank = bank_name
+    ANTI JOIN stored_reviews USING (review_id) WHERE length(theme) <= 100"""
+
+
+def compact_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after its changes have been written in batches and folded into one version."""
+    space = Workspace(spark, data_dir)
+    warehouse = space.stored_warehouse()
+
+    def write(changes: DataFrame) -> None:
+        warehouse.reviews.upsert(last_per_key(changes, ["review_id"], ["change_seq"]))
+
+    for write_batch in in_waves(space.table("fact_changes"), "change_seq", write):
+        write_batch()
+    return space.report(jobs.compact(warehouse)).rows
+
+
+COMPACT_REVIEW_FACTS_SQL = """
+    FROM stored_reviews ANTI JOIN fact_changes USING (review_id)
+    UNION ALL
+    (SELECT DISTINCT ON (review_id) * EXCLUDE (change_seq) FROM fact_changes ORDER BY change_seq DESC)
+"""
+
+
 def upsert_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the themed batch has been merged in, with each fact's outcome."""
     space = Workspace(spark, data_dir)
@@ -205,8 +281,8 @@ def rescore_unlabelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact's label and confidence after those lacking either have been scored."""
     space = Workspace(spark, data_dir)
     warehouse = space.stored_warehouse()
-    jobs.rescore(warehouse, space.sentiment_model())
-    facts = warehouse.reviews.read(flag_newest="rescored")
+    changes = jobs.rescore(warehouse, space.sentiment_model()).rows
+    facts = _with_notes(warehouse.reviews, changes.withColumn("rescored", F.lit(True)), rescored=False)
     return facts.select("review_id", "sentiment_label", "sentiment_score", "rescored")
 
 

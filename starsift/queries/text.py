@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
-from starsift.operators.lexicon import PLURAL_ENDINGS, plural_lemmas
+from starsift.operators.lexicon import (
+    FALSE_PLURALS,
+    PLURAL_ENDINGS,
+    SINGULAR_ENDINGS,
+    plural_lemmas,
+)
 from starsift.queries import sql
 from starsift.queries.workspace import Workspace
 
@@ -113,10 +118,13 @@ def derive_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DERIVE_LEMMAS_SQL = f"""
     WITH counts AS (
-        SELECT word, count(*) AS n FROM (SELECT unnest({_WORDS}) AS word FROM scored_reviews)
-        WHERE length(word) >= 3 GROUP BY word),
+        SELECT word, count(*) AS n
+        FROM (SELECT unnest(list_distinct({_WORDS})) AS word FROM scored_reviews)
+        WHERE length(word) >= 3 GROUP BY word HAVING n >= 3),
     endings(plural, singular) AS (VALUES {", ".join(map(str, PLURAL_ENDINGS.items()))})
     SELECT many.word, first(one.word ORDER BY one.n DESC, one.word) AS lemma
-    FROM counts many JOIN endings ON ends_with(many.word, plural) AND many.word NOT LIKE '%ss'
+    FROM counts many JOIN endings ON ends_with(many.word, plural)
     JOIN counts one ON one.word = left(many.word, -length(plural)) || singular
-    WHERE 10 * one.n >= many.n GROUP BY many.word"""
+    WHERE 10 * one.n >= many.n AND many.word NOT IN {FALSE_PLURALS}
+      AND NOT regexp_matches(many.word, '({"|".join(SINGULAR_ENDINGS)})$')
+    GROUP BY many.word"""

@@ -1,12 +1,12 @@
 """Queries that discover themes, tag reviews with them and report on the result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starsift.operators import clusters, tagging, themes
+from starsift.operators import clusters, quality, tagging, themes
 from starsift.plans import themes as jobs
 from starsift.queries import keywords, sql
 from starsift.queries.workspace import Workspace
+from starsift.sources.review_files import ORIGIN
 from starsift.sources.snapshot import read_table
 
 _TAGGED = sql.with_theme("scored_reviews", "ingest_seq", "review")
@@ -54,11 +54,22 @@ def discover_and_assign_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     result = jobs.discover_and_assign_themes(
         spark, scored_dir, space.output("themed"), model_dir, space.table("lexicon")
     )
-    # A fitted theme may itself be named 'Other', so the name cannot tell whether one matched.
-    matcher = tagging.ThemeMatcher(jobs.load_theme_model(spark, model_dir))
-    matched = matcher.with_match(space.report(result).rows)
-    has_theme = F.isnotnull("match").alias("has_theme")
-    return matched.select("ingest_seq", *tagging.RESULT_COLUMNS, has_theme)
+    return space.report(result).rows.select("ingest_seq", *tagging.RESULT_COLUMNS, "has_theme")
+
+
+def analyze_scored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the handed-in files that were scored elsewhere, under themes of their own."""
+    space = Workspace(spark, data_dir)
+    result = jobs.analyze_scored_files(space.files(), space.output("analysis"), space.table("lexicon"))
+    return space.report(result).rows.select(*ORIGIN, *tagging.RESULT_COLUMNS, "has_theme")
+
+
+def analyze_one_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All keywords, likes, complaints and themes of the bank with the most reviews."""
+    space = Workspace(spark, data_dir)
+    largest = quality.value_counts(space.table("scored_reviews"), "bank").first()
+    places = space.table_path("scored_reviews"), largest and largest.bank, space.output("analysis")
+    return jobs.analyze_bank(spark, *places, space.table("lexicon")).rows
 
 
 def bank_insight_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from starsift.plans.result import JobResult
 from starsift.scratch import new_folder
 from starsift.sources import snapshot
 from starsift.sources.pages import land_pages
+from starsift.sources.review_files import parse_bodies
 from starsift.sources.stages import spread
 from starsift.sources.warehouse import Warehouse
 
@@ -31,6 +32,10 @@ class Workspace:
         """The scored reviews, spread over the cores for text work."""
         return spread(self.table("scored_reviews"))
 
+    def files(self) -> DataFrame:
+        """The handed-in CSV files, parsed."""
+        return parse_bodies(spread(self.table("review_files")))
+
     def lexicon(self) -> Lexicon:
         return Lexicon(self.table("lexicon"))
 

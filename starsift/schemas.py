@@ -53,7 +53,10 @@ FACTS = record(
     source=STRING,
     created_at=TIMESTAMP,
 )
-QUARANTINE = record(*THEMED, violations=T.ArrayType(STRING))
+FACT_CHANGES = record(*record(change_seq=LONG), *FACTS)
+
+# Only rows that came from handed-in files have a file and a row.
+QUARANTINE = record(*THEMED, violations=T.ArrayType(STRING), file_id=STRING, row_index=LONG)
 
 LEXICON = record(word=STRING, basic_stop=BOOLEAN, keyword_stop=BOOLEAN, lemma=STRING)
 TOKEN_WEIGHTS = record(token=STRING, negative_weight=DOUBLE, positive_weight=DOUBLE)

@@ -1,12 +1,16 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
-from collections.abc import Iterable
-from contextlib import closing
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 _FINISHED = "_FINISHED"
+MARKERS = (_FINISHED, "_SUCCESS")
+REPLACED = "_replaced"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,10 +39,21 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location, wanted))
 
 
+def subfolders(spark: SparkSession, folder: str) -> set[str]:
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location)
+    return {entry.getPath().getName() for entry in entries if entry.isDirectory()}
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
     """Whether any of the files, named as in `DataFrame.inputFiles`, lies under the folder."""
-    system, location = _locate(spark, folder)
-    home = urlparse(system.makeQualified(location).toUri().toString())
+    home = urlparse(full_uri(spark, folder))
     return any(
         file.netloc == home.netloc and file.path.startswith(f"{home.path}/")
         for file in map(urlparse, uris)
@@ -63,6 +78,47 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder of any size to a path that does not exist yet."""
+    places = *_locate(spark, source), *_locate(spark, target)
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*places, False, False, spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that nothing has used before. What the block leaves there is removed afterwards."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A draft path that takes the folder's place if the block succeeds.
+
+    What was there before is not deleted, but kept beside the folder, under `REPLACED`.
+    """
+    system, location = _locate(spark, folder)
+    parent, name = system.makeQualified(location).getParent().toString(), location.getName()
+    with temporary_folder(spark, f"{parent}/_{name}") as draft:
+        yield draft
+        mark_finished(spark, draft)
+        if system.exists(location):
+            _move(spark, folder, f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}")
+        _move(spark, draft, folder)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder is complete. Clusters may switch Spark's own success marker off."""
     system, location = _locate(spark, f"{folder}/{_FINISHED}")

@@ -5,8 +5,13 @@ of the run and the file's `fault`, if it has one. A small file is one piece and
 is read. A large one is cut into blocks of lines that are parsed all over the cluster.
 """
 
+import hashlib
+import re
 from collections.abc import Callable
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from starsift.functions import delimited
 from starsift.functions.sentiment import NEUTRAL
 from starsift.functions.values import missing_as_null, parse_day, parse_number, parse_rating
 from starsift.operators.feeds import STORE
+from starsift.operators.joins import lookup_join
 from starsift.operators.loading import generated_id
 from starsift.operators.tagging import NO_THEME
 from starsift.scratch import materialize
@@ -26,37 +32,54 @@ TEXT_HEADERS = ("review", "review_text")
 DATE_HEADERS = ("date", "review_date")
 UNSCORED_CONFIDENCE = 0.5
 
+# What a file must have to count as scored elsewhere.
+SCORED_HEADERS = ("review_id", "review", "bank", "sentiment_label", "sentiment_score")
+
+ORIGIN = ("file_id", "row_index")
+
 _FILE = ["file_id", "file_name"]
-_FILE_PATTERN = "*.csv"
+_CSV_GLOB = "{*.[cC][sS][vV],*.[cC][sS][vV].gz}"
+_CSV_NAME = re.compile(r"(?s).*\.(?i:csv)(\.gz)?")
+_HIDDEN_FROM_SPARK = re.compile(r"(?s)\..*|_[^=]*")
 _TYPICAL_LINE_BYTES = 256
 
+# Two stray quotes turn all between them into one field, which no task could hold beyond some size.
+_LARGEST_RECORD_BYTES = 2**28
+
 
 def parse_bodies(bodies: DataFrame) -> DataFrame:
     """The pieces of files that are given as rows of (file_id, file_name, body)."""
     block_bytes = settings.limit(bodies.sparkSession, settings.FILE_BLOCK_BYTES)
     text = delimited.without_byte_order_mark(F.col("body"))
     is_large = F.octet_length("body") > block_bytes
-    pieces = _parse_whole(bodies.filter(~is_large).select(*_FILE, text.alias("text")))
+    file = [*_FILE, F.sha2("body", 256).alias("digest")]
+    pieces = _parse_whole(bodies.filter(~is_large).select(*file, text.alias("text")))
     large = bodies.filter(is_large)
     if large.isEmpty():
         return pieces
     blocks = F.posexplode(delimited.line_blocks(text, block_bytes)).alias("block", "text")
-    return pieces.unionByName(_parse_blocks(large.select(*_FILE, blocks)))
+    return pieces.unionByName(_parse_blocks(large.select(*file, blocks)))
 
 
 def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of all UTF-8 `*.csv` files in a folder. A file's id is its path."""
-    if not files.children(spark, files.require(spark, folder), _FILE_PATTERN):
-        raise FileNotFoundError(f"No {_FILE_PATTERN} files in {folder}")
+    """The pieces of a folder's UTF-8 `.csv` and `.csv.gz` files. A file's id is its path.
+
+    Whatever else the folder holds becomes a piece with a fault, so that nothing goes unnoticed.
+    """
+    names = files.children(spark, files.require(spark, folder))
+    if not any(map(_CSV_NAME.fullmatch, names)):
+        raise FileNotFoundError(f"No CSV files in {folder}")
     block_bytes = settings.limit(spark, settings.FILE_BLOCK_BYTES)
     is_large = F.col("_metadata.file_size") > block_bytes
     file = [F.col("_metadata.file_path").alias("file_id"), "_metadata.file_name"]
 
     def read(**options) -> DataFrame:
-        return spark.read.text(folder, pathGlobFilter=_FILE_PATTERN, **options)
+        return spark.read.text(folder, pathGlobFilter=_CSV_GLOB, **options)
 
     text = delimited.without_byte_order_mark(F.col("value")).alias("text")
-    pieces = _parse_whole(read(wholetext=True).filter(~is_large).select(*file, text))
+    small = read(wholetext=True).filter(~is_large)
+    pieces = _parse_whole(small.select(*file, F.sha2("value", 256).alias("digest"), text))
+    pieces = pieces.unionByName(_unread(spark, folder, names), allowMissingColumns=True)
     lines = read(lineSep="\n").filter(is_large)
     if lines.isEmpty():
         return pieces
@@ -69,7 +92,21 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*_FILE, block.alias("block"))
         .agg(_concat_in_order(F.concat("value", F.lit("\n")), "line_no").alias("text"))
     )
-    return pieces.unionByName(_parse_blocks(blocks))
+    return pieces.unionByName(_parse_blocks(blocks.withColumn("digest", F.lit(None).cast("string"))))
+
+
+def _unread(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    home, folders = files.full_uri(spark, folder), files.subfolders(spark, folder)
+
+    def fault(name: str) -> str | None:
+        if name in folders:
+            return "subfolder"
+        if not _CSV_NAME.fullmatch(name):
+            return None if name in files.MARKERS else "not_csv"
+        return "hidden_name" if _HIDDEN_FROM_SPARK.fullmatch(name) else None
+
+    rows = [(f"{home}/{quote(name)}", name, fault(name)) for name in names if fault(name)]
+    return spark.createDataFrame(rows, "file_id string, file_name string, fault string").coalesce(1)
 
 
 def _concat_in_order(text: Column, order: str) -> Column:
@@ -82,13 +119,12 @@ def _widest(records: str) -> Column:
 
 
 def _as_pieces(parsed: DataFrame) -> DataFrame:
-    """From a run's `records`, the number `before` it, and its file's header, widest, unclosed."""
-    fault = F.when(F.col("unclosed"), "unclosed_quote").when(
-        F.col("widest") > F.size("header"), "overlong_record"
-    )
+    """From a run's `records`, the number `before` it, and its file's header, widest, misquoted."""
+    fault = F.coalesce("misquoted", F.when(F.col("widest") > F.size("header"), "overlong_record"))
     without_header = F.slice("records", 2, F.size("records"))
     return parsed.select(
         *_FILE,
+        "digest",
         "header",
         fault.alias("fault"),
         F.greatest(F.col("before") - 1, F.lit(0)).cast("bigint").alias("first_row"),
@@ -96,11 +132,19 @@ def _as_pieces(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _if_unclosed(n_quotes: Column) -> Column:
+    return F.when(n_quotes % 2 == 1, "unclosed_quote")
+
+
+def _sound_records() -> Column:
+    return F.when(F.isnull("misquoted"), delimited.split_records(F.col("text")))
+
+
 def _parse_whole(texts: DataFrame) -> DataFrame:
-    records = F.when(~F.col("unclosed"), delimited.split_records(F.col("text")))
     layout = {"header": F.get("records", 0), "widest": _widest("records"), "before": F.lit(0)}
-    checked = texts.withColumn("unclosed", delimited.quote_count(F.col("text")) % 2 == 1)
-    return materialize(_as_pieces(checked.withColumn("records", records).withColumns(layout)))
+    checked = texts.withColumn("misquoted", _if_unclosed(delimited.quote_count(F.col("text"))))
+    parsed = checked.withColumn("records", _sound_records())
+    return materialize(_as_pieces(parsed.withColumns(layout)))
 
 
 def _parse_blocks(blocks: DataFrame) -> DataFrame:
@@ -113,18 +157,22 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
     whole_file = Window.partitionBy("file_id")
     so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begins_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
+    n_quotes = delimited.quote_count(F.col("text")).alias("quotes")
+    oversized = F.when(F.max("bytes").over(whole_file) > _LARGEST_RECORD_BYTES, "oversized_record")
     joints = (
-        blocks.select("file_id", "block", delimited.quote_count(F.col("text")).alias("quotes"))
-        .withColumn("unclosed", F.sum("quotes").over(whole_file) % 2 == 1)
-        .withColumn("begins_piece", begins_record | F.col("unclosed"))
+        blocks.select("file_id", "block", n_quotes, F.octet_length("text").alias("bytes"))
+        .withColumn("begins_piece", begins_record)
         .withColumn("piece", F.count_if("begins_piece").over(so_far))
+        .withColumn("bytes", F.sum("bytes").over(Window.partitionBy("file_id", "piece")))
+        .withColumn("misquoted", F.coalesce(_if_unclosed(F.sum("quotes").over(whole_file)), oversized))
+        .withColumn("piece", F.count_if(F.col("begins_piece") | F.isnotnull("misquoted")).over(so_far))
     )
     text = _concat_in_order(F.col("text"), "block")
     pieces = materialize(
         blocks.join(joints, ["file_id", "block"])
-        .groupBy(*_FILE, "piece", "unclosed")
+        .groupBy(*_FILE, "digest", "piece", "misquoted")
         .agg(text.alias("text"))
-        .withColumn("records", F.when(~F.col("unclosed"), delimited.split_records(F.col("text"))))
+        .withColumn("records", _sound_records())
         .drop("text")
     )
     first_record = F.get("records", 0)
@@ -170,37 +218,79 @@ def _records(pieces: DataFrame, **headers: tuple[str, ...]) -> DataFrame:
         found = (F.nullif(F.array_position("header", name), F.lit(0)) for name in names)
         return F.coalesce(*found).cast("int") - 1
 
-    located = pieces.filter(F.isnull("fault")).select(
-        "file_id", "first_row", "records", *(place(names).alias(n) for n, names in headers.items())
-    )
+    places = (place(names).alias(name) for name, names in headers.items())
+    sound = pieces.filter(F.isnull("fault"))
+    located = sound.select("file_id", "digest", "first_row", "records", *places)
     return located.select("*", F.posexplode("records").alias("row", "fields")).select(
         "file_id",
+        "digest",
         (F.col("first_row") + F.col("row")).alias("row_index"),
         *(missing_as_null(F.get("fields", name)).alias(name) for name in headers),
         *(F.isnotnull(name).alias(f"has_{name}") for name in headers),
     )
 
 
-def typed_reviews(pieces: DataFrame) -> DataFrame:
-    """The records in the raw stage's columns, typed. A column that a file lacks is null."""
-    same_name = {name: (name,) for name in ("review_id", "review", "rating", "bank", "source")}
-    return _records(pieces, review_date=("date",), **same_name).select(
-        "file_id",
-        "row_index",
+def typed_reviews(pieces: DataFrame, *extra: str) -> DataFrame:
+    """The records in the raw stage's columns, typed, and any `extra` ones as text.
+
+    A column that a file lacks is null.
+    """
+    same_name = ("review_id", "review", "rating", "bank", "source", *extra)
+    return _records(pieces, review_date=("date",), **{name: (name,) for name in same_name}).select(
+        *ORIGIN,
         "review_id",
         "review",
         parse_rating(F.col("rating")).alias("rating"),
         parse_day(F.col("review_date")).alias("review_date"),
         "bank",
         "source",
+        *extra,
     )
 
 
-def load_rows(pieces: DataFrame) -> DataFrame:
+def requiring(pieces: DataFrame, headers: tuple[str, ...]) -> DataFrame:
+    """Give the sound files that lack any of the columns a fault that names these."""
+    lacking = F.array_except(F.lit(list(headers)), F.coalesce("header", F.array()))
+    fault = F.when(F.size(lacking) > 0, F.concat_ws(" ", F.lit("missing_columns:"), lacking))
+    return pieces.withColumn("fault", F.coalesce("fault", fault))
+
+
+def scored_reviews(pieces: DataFrame) -> DataFrame:
+    """The records in the scored stage's columns, with the labels and scores that they came with."""
+    reviews = typed_reviews(pieces, "sentiment_label", "sentiment_score")
+    return reviews.withColumn("sentiment_score", parse_number(F.col("sentiment_score")))
+
+
+def _hash_files(uris: pa.Array) -> pa.Array:
+    def sha256(uri: str) -> str:
+        system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with system.open_input_stream(path) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    return pa.array(map(sha256, uris.to_pylist()), pa.string())
+
+
+def _with_digests(pieces: DataFrame) -> DataFrame:
+    """Hash the files without ids that were too large to be read whole, each as one stream."""
+    unhashed = pieces.filter(F.isnull("digest") & ~F.array_contains("header", "review_id"))
+    if unhashed.isEmpty():
+        return pieces
+    uris = unhashed.select("file_id").distinct()
+    spread = uris.repartition(settings.shuffle_partitions(pieces.sparkSession))
+    hashed = spread.withColumn("streamed", F.arrow_udf(_hash_files, "string")("file_id"))
+    joined = lookup_join(pieces, materialize(hashed), ["file_id"], "left")
+    return joined.withColumn("digest", F.coalesce("digest", "streamed"))
+
+
+def load_rows(pieces: DataFrame, ids_by_content: bool = False) -> DataFrame:
     """The records in the fact table's terms, from the files that have a bank column.
 
-    A default stands in for a column that the file lacks, never for a missing value.
+    A default stands in for a column that the file lacks, never for a missing value. The default id
+    holds the row's index and, with `ids_by_content`, the SHA-256 of its file.
     """
+    place = [F.col("row_index")]
+    if ids_by_content:
+        pieces, place = _with_digests(pieces), [F.col("digest"), *place]
     own_names = ("review_id", "rating", "sentiment_label", "sentiment_score", "identified_theme")
     records = _records(
         pieces.filter(_names_a_bank()),
@@ -217,7 +307,7 @@ def load_rows(pieces: DataFrame) -> DataFrame:
     return records.select(
         "file_id",
         "row_index",
-        column("review_id", generated_id(F.col("row_index"))),
+        column("review_id", generated_id(*place)),
         "bank_name",
         column("review_text", ""),
         column("rating", parse=parse_rating),

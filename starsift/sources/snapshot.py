@@ -15,6 +15,7 @@ TABLES = {
     "themed_reviews": schemas.THEMED,
     "stored_banks": schemas.BANKS,
     "stored_reviews": schemas.FACTS,
+    "fact_changes": schemas.FACT_CHANGES,
     "lexicon": schemas.LEXICON,
     "sentiment_weights": schemas.TOKEN_WEIGHTS,
     "saved_themes": schemas.THEME_MODEL,

@@ -4,13 +4,16 @@ A stage whose name ends in `.parquet` is Parquet, the faster choice. Any other s
 with a header and doubled quotes, which other tools can read and which still loses nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
 from starsift.sources.table import Table
 
 _STAGE_FILE_PREFIXES = ("part-", ".part-", "_", "._")
+_WRITTEN_BY_SPARK = re.compile(r"_temporary|part-\d+-[0-9a-f-]{36}[-.]c\d+\..*")
 
 # Text work is heavy per byte, so row groups are kept small enough to share a file between tasks.
 _ROW_GROUP_BYTES = 8 * 2**20
@@ -46,13 +49,14 @@ def read_format(path: str, keep_empty_text: bool = True) -> tuple[str, dict]:
 def read_stage(
     spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True
 ) -> DataFrame:
-    """Read a stage. A missing folder, a wrong header or a malformed record is an error.
+    """Read a stage. It is an error if it is missing or unfinished, or a header or record is wrong.
 
     A table to which a stream appends can serve as a stage too. Without `keep_empty_text`, CSV
     reads as most other tools see it: empty text becomes null.
     """
     if (table := Table(spark, files.require(spark, path), schema)).exists():
         return table.read()
+    _check_finished(spark, path)
     form, options = read_format(path, keep_empty_text)
     return spark.read.load(path, form, schema, **options)
 
@@ -64,6 +68,15 @@ def read_edited(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.load(files.require(spark, path), form, schema, **options)
 
 
+def _check_finished(spark: SparkSession, path: str) -> None:
+    """Files from other tools need no marker, but an empty folder and Spark's output do."""
+    names = files.children(spark, path)
+    is_marked = any(marker in names for marker in files.MARKERS)
+    is_one_file = names == [path.rpartition("/")[2]]
+    if not (is_marked or is_one_file) and (not names or any(map(_WRITTEN_BY_SPARK.match, names))):
+        raise FileNotFoundError(f"{path} is unfinished: it has no {' or '.join(files.MARKERS)}")
+
+
 def _check_replaceable(rows: DataFrame, path: str) -> None:
     names = files.children(rows.sparkSession, path)
     if strangers := [name for name in names if not name.startswith(_STAGE_FILE_PREFIXES)]:
@@ -72,19 +85,36 @@ def _check_replaceable(rows: DataFrame, path: str) -> None:
         raise FileExistsError(f"Refusing to replace {path}, as it is also the input")
 
 
+def _writer(rows: DataFrame, as_parquet: bool) -> DataFrameWriter:
+    if as_parquet:
+        return rows.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
+    return rows.write.format("csv").options(**_CSV_WRITE)
+
+
+def _replace(rows: DataFrame, path: str, as_parquet: bool) -> None:
+    _check_replaceable(rows, path)
+    with files.replacing(rows.sparkSession, path) as draft:
+        _writer(rows, as_parquet).save(draft)
+
+
 def write_stage(rows: DataFrame, path: str, schema: StructType, mode: str = "overwrite") -> None:
     """Replace a stage with the schema's columns of the rows, or append them to it.
 
-    Only an earlier stage is ever replaced, and never the one that the rows are read from.
+    Only an earlier stage is ever replaced, never the one that the rows are read from, and not
+    before the new one is complete.
     """
+    rows = rows.select(*schema.names)
     if mode == "overwrite":
-        _check_replaceable(rows, path)
-    writer = rows.select(*schema.names).write.mode(mode)
-    if _is_parquet(path):
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        _replace(rows, path, _is_parquet(path))
     else:
-        writer.options(**_CSV_WRITE).csv(path)
-    files.mark_finished(rows.sparkSession, path)
+        _writer(rows, _is_parquet(path)).save(path, mode=mode)
+        files.mark_finished(rows.sparkSession, path)
+
+
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a folder of plain Parquet that any tool can read, and return it as written."""
+    _replace(rows, path, as_parquet=True)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def hand_over(rows: DataFrame, path: str, schema: StructType) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.functions.expressions import fingerprint
+from starsift.operators.joins import fits_broadcast, without_keys
 from starsift.operators.ordering import last_per_key
 from starsift.sources import files
 
@@ -80,14 +82,22 @@ class Table:
 
         rows = scan(_REPLACE, _APPEND)
         if n_upserts := sum(change.kind == _UPSERT for change in current):
-            latest = scan(_UPSERT)
-            if n_upserts > 1:
-                latest = last_per_key(latest, self._key, ["_change"])
-            rows = latest.unionByName(rows.join(latest, self._key, "left_anti"))
+            upserts = scan(_UPSERT)
+            latest = last_per_key(upserts, self._key, ["_change"]) if n_upserts > 1 else upserts
+            rows = latest.unionByName(without_keys(rows, upserts, self._key))
         if flag_newest:
             rows = rows.withColumn(flag_newest, F.col("_change") == current[-1].number)
         return rows.drop("_change")
 
+    def version(self) -> int:
+        """A number that grows with every write; 0 if the table does not exist."""
+        return max((int(change.number) for change in _current(self._spark, self._path)), default=0)
+
+    def written_since(self, version: int = 0) -> DataFrame:
+        """The rows that later writes hold, including those that an upsert has since replaced."""
+        later = (c for c in _current(self._spark, self._path) if int(c.number) > version)
+        return self._scan([change.folder for change in later])
+
     def create(self) -> None:
         """Start over with no rows."""
         self.replace(self._no_rows())
@@ -115,9 +125,24 @@ class Table:
                 self.compact()
         return written
 
+    def merge(self, rows: DataFrame, others: DataFrame | None = None) -> None:
+        """Upsert, or rewrite the table at once if readers could not broadcast the replaced keys.
+
+        `others` are the rows that stay, from a caller who can tell them without a join.
+        """
+        pending = [c.folder for c in _current(self._spark, self._path) if c.kind == _UPSERT]
+        if rows.isEmpty():
+            return
+        if fits_broadcast(self._scan(pending).select(*self._key).union(rows.select(*self._key))):
+            self.upsert(rows)
+            return
+        if others is None:
+            others = without_keys(self.read(), rows, self._key)
+        self.replace(others.select(*self._schema.names).union(rows.select(*self._schema.names)))
+
     def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
-        self.replace(self.read())
+        """Rewrite the table as one folder, which counts only if it reads back the same rows."""
+        self._write(self.read(), _REPLACE, None, verify=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. Removing them is left to the table's owner."""
@@ -126,15 +151,19 @@ class Table:
         changes = _changes(self._spark, self._path)
         return [change.folder for change in changes if change.number < oldest]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, verify=False) -> DataFrame:
         changes = _changes(self._spark, self._path)
         for change in changes:
             if tag and change.tag == tag and files.is_finished(self._spark, change.folder):
                 return self._scan([change.folder])
         folder = self._next_folder(changes, kind, tag)
-        rows.select(*self._schema.names).to(self._schema).write.parquet(folder)
+        rows = rows.select(*self._schema.names).to(self._schema)
+        rows.write.parquet(folder)
+        written = self._scan([folder])
+        if verify and written.agg(fingerprint()).first() != rows.agg(fingerprint()).first():
+            raise OSError(f"{folder} does not read back as it was written, and stays unused")
         files.mark_finished(self._spark, folder)
-        return self._scan([folder])
+        return written
 
     def _next_folder(self, changes: list[_Change], kind: str, tag: str | None) -> str:
         number = int(changes[-1].number) + 1 if changes else 1
@@ -144,14 +173,15 @@ class Table:
         return sum(files.size(self._spark, change.folder) for change in changes)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*folders) if folders else self._no_rows()
 
     def _no_rows(self) -> DataFrame:
         return self._spark.createDataFrame([], self._schema).limit(0)
 
 
 def save_version(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a model or a report as the folder's newest version, keeping the earlier ones."""
+    """Write a model or a record of faults as the folder's newest version, keeping the earlier ones."""
     return Table(rows.sparkSession, folder, rows.schema).replace(rows)
 
 

@@ -1,10 +1,12 @@
 """Streams that move reviews along: from landed pages to cleaned, scored and stored rows.
 
-Where a job has to choose among the sightings of a review, Spark's state holds only the stamp of
-the winning one. The rows themselves pass beside that aggregate and meet their stamps in the batch,
-so review text never enters the state and a batch costs what it holds, not what came before.
+Where a job has to choose among the sightings of a review, Spark's state holds only a stamp or a
+count for each id. The rows themselves pass beside that aggregate and meet it in the batch, so
+review text never enters the state and a batch costs what it holds, not what came before.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,17 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift import schemas
 from starsift.functions.sentiment import logit_margin
 from starsift.models.sentiment import SentimentModel
-from starsift.operators import cleaning, feeds
+from starsift.operators import cleaning, feeds, loading
 from starsift.operators.feeds import Locale
-from starsift.operators.joins import lookup_join, salted_join
+from starsift.operators.joins import lookup_join
 from starsift.operators.ordering import last_per_key
 from starsift.operators.sentiment import label_logits, score_reviews
 from starsift.operators.tagging import ThemeMatcher
-from starsift.plans.warehouse import load_facts
+from starsift.plans.warehouse import refused_rows
 from starsift.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from starsift.sources import files
+from starsift.sources.stages import write_stage
 from starsift.sources.table import Table
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.runtime import StreamRun
+from starsift.streaming.runtime import Relay, StreamRun
 
 CURRENT_REVIEWS = record(
     bank=STRING,
@@ -45,6 +49,8 @@ ATTACHED = record(
     sentiment_label=STRING,
     sentiment_score=DOUBLE,
 )
+_FIRST_COPIES = record(review_id=STRING, ingest_seq=LONG, bank=STRING, rating=INT)
+_IDS = record(review_id=STRING)
 
 
 def current_reviews_table(spark: SparkSession, folder: str) -> Table:
@@ -63,6 +69,19 @@ def attached_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/attached", ATTACHED)
 
 
+def _beside_counts(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """A stream of the rows and, for each id that a batch adds to `counted`, its `n_seen` so far."""
+    totals = counted.groupBy("review_id").agg(F.count("*").alias("n_seen"))
+    return rows.unionByName(totals, allowMissingColumns=True)
+
+
+def _newcomers(batch: DataFrame) -> DataFrame:
+    """From a batch of `_beside_counts`, the first row of each id whose every sighting is in it."""
+    first = F.min_by(F.struct(*batch.drop("n_seen").columns), "ingest_seq").alias("first")
+    is_new = (F.count("ingest_seq") == F.max("n_seen")).alias("is_new")
+    return batch.groupBy("review_id").agg(first, is_new).filter("is_new").select("first.*")
+
+
 def collect_pages(
     run: StreamRun, pages_dir: str, output_dir: str, registry: DataFrame, locale: Locale = Locale()
 ) -> StreamingQuery:
@@ -92,20 +111,11 @@ def clean_reviews(run: StreamRun, raw_dir: str, output_dir: str) -> StreamingQue
     """
     table = cleaned_table(run.spark, output_dir)
     raw = cleaning.mark_missing(run.read_stage(raw_dir, schemas.RAW))
-    batch_time = F.current_timestamp()
-    newcomers = (
-        raw.withColumn("seen_at", batch_time)
-        .groupBy("review_id")
-        .agg(F.min("ingest_seq").alias("first_seq"), F.min("seen_at").alias("first_seen"))
-        .filter(F.col("first_seen") == batch_time)
-        .select("first_seq")
-    )
 
     def handle(batch: DataFrame, tag: str) -> None:
-        firsts = batch.select(F.col("first_seq").alias("ingest_seq")).dropna()
-        table.append(cleaning.tidy(batch.join(firsts, "ingest_seq", "left_semi")), tag)
+        table.append(cleaning.tidy(_newcomers(batch)), tag)
 
-    return run.start_stateful(raw.unionByName(newcomers, allowMissingColumns=True), handle)
+    return run.start_stateful(_beside_counts(raw, raw), handle)
 
 
 def enrich_reviews(
@@ -120,41 +130,63 @@ def enrich_reviews(
     return run.start(run.read_stage(raw_dir, schemas.RAW), handle)
 
 
-def attach_logits(run: StreamRun, raw_dir: str, logits_dir: str, output_dir: str) -> StreamingQuery:
+def attach_logits(
+    run: StreamRun, raw_dir: str, logits_dir: str, output_dir: str, lanes: int = 4
+) -> Relay:
     """Match a model service's outputs with the first copy of their reviews, whichever lands first.
 
-    An output whose review has not landed waits in a table of its own, for as long as it takes.
+    One query passes on each review's first copy. The other joins these to the outputs, holding both
+    sides in its state for as long as it takes. A review's outputs are spread over `lanes` keys,
+    which the first start fixes.
     """
-    table = attached_table(run.spark, output_dir)
-    waiting = Table(run.spark, f"{output_dir}/waiting", schemas.LOGITS)
+    table, firsts_dir = attached_table(run.spark, output_dir), f"{output_dir}/first_copies.parquet"
+    if not files.exists(run.spark, firsts_dir):
+        files.mark_finished(run.spark, firsts_dir)
+    raw = run.read_stage(raw_dir, schemas.RAW).dropna(subset="review_id").select(_FIRST_COPIES.names)
     outputs = run.read_stage(logits_dir, schemas.LOGITS).filter(
         F.isnotnull("review_id") & logit_margin(F.col("logits")).isNotNull()
     )
-    reviews = run.read_stage(raw_dir, schemas.RAW).select(
-        "review_id", F.struct("ingest_seq", "bank", "rating").alias("first_copy")
-    )
-    # An output touches its review's key, which brings that review back from the state.
-    touched = (
-        reviews.filter(F.isnotnull("review_id"))
-        .unionByName(outputs.select("review_id"), allowMissingColumns=True)
-        .groupBy("review_id")
-        .agg(F.min("first_copy").alias("first_copy"))
-    )
-    requests = outputs.dropDuplicates(["request_id"])
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        known = batch.select("review_id", "first_copy").dropna()
-        arrived = batch.filter(F.isnotnull("request_id")).select(*schemas.LOGITS.names)
-        paired = salted_join(arrived.union(waiting.read()), known, ["review_id"], "left")
-        matched = paired.filter(F.isnotnull("first_copy")).select("*", "first_copy.*")
-        # Matches are written first: until the waiting list changes, a replay finds the same ones.
-        table.append(label_logits(matched), tag)
-        waiting.replace(paired.filter(F.isnull("first_copy")), tag)
+    def pass_on(batch: DataFrame, tag: str) -> None:
+        write_stage(_newcomers(batch), firsts_dir, _FIRST_COPIES, "append")
 
-    return run.start_stateful(requests.unionByName(touched, allowMissingColumns=True), handle)
+    choosing = replace(run, checkpoint_dir=f"{run.checkpoint_dir}/first_copies")
+    feeder = choosing.start_stateful(_beside_counts(raw, raw), pass_on)
+    if not run.interval:
+        feeder.awaitTermination()
+
+    own_lane, every_lane = F.pmod(F.hash("request_id"), F.lit(lanes)), F.lit([*range(lanes)])
+    firsts = run.read_stage(firsts_dir, _FIRST_COPIES).withColumn("lane", F.explode(every_lane))
+    matches = outputs.withColumn("lane", own_lane).join(firsts, ["review_id", "lane"])
+    # This drops both repeated outputs and the matches of first copies that a replay passed on twice.
+    labelled = label_logits(matches.dropDuplicates(["request_id"]))
+    return Relay(feeder, run.start_stateful(labelled, table.append, "append"))
 
 
 def load_reviews(run: StreamRun, themed_dir: str, warehouse: Warehouse) -> StreamingQuery:
-    """Feed the fact table from landing themed reviews. A replayed batch finds its ids stored."""
-    themed = run.read_stage(themed_dir, schemas.THEMED)
-    return run.start(themed, lambda batch, _: load_facts(warehouse, batch))
+    """Feed the fact table from landing themed reviews, with all stored ids kept in the state.
+
+    The stream takes note of the banks, and of facts that other jobs wrote, each time it starts.
+    Other jobs must not write to the warehouse while it runs.
+    """
+    screened = loading.screen(run.read_stage(themed_dir, schemas.THEMED), warehouse.banks.read())
+    sound_ids = screened.filter(loading.is_sound()).select("review_id")
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        is_count = F.isnotnull("n_seen")
+        warehouse.quarantine.append(refused_rows(batch.filter(~is_count)), tag)
+        unseen = _newcomers(batch.filter(is_count | loading.is_sound()))
+        warehouse.reviews.append(loading.first_facts(unseen), tag)
+
+    counted = sound_ids.union(_stored_ids(run, warehouse.reviews))
+    return run.start_stateful(_beside_counts(screened, counted), handle)
+
+
+def _stored_ids(run: StreamRun, facts: Table) -> DataFrame:
+    """A stream of the table's ids. Each start lands those that were written since the last one."""
+    landing, versions = (f"{run.checkpoint_dir}/{name}" for name in ("ids.parquet", "id_versions"))
+    landed, version = max(map(int, files.children(run.spark, versions)), default=-1), facts.version()
+    if version > landed:
+        write_stage(facts.written_since(landed), landing, _IDS, "append")
+        files.mark_finished(run.spark, f"{versions}/{version}")
+    return replace(run, max_files=None).read_stage(landing, _IDS)

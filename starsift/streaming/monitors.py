@@ -14,12 +14,14 @@ from starsift.functions.ratios import exact_mean
 from starsift.functions.sentiment import LABELS, NEGATIVE, label_counts
 from starsift.functions.values import valid_rating
 from starsift.operators import tfidf
+from starsift.operators.joins import prefilter
 from starsift.operators.keywords import with_bank
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.quality import count_by
 from starsift.operators.sentiment import in_segments
 from starsift.operators.tagging import ThemeMatcher
 from starsift.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, record
+from starsift.scratch import materialize
 from starsift.sources.table import Table
 from starsift.streaming.runtime import StreamRun
 
@@ -124,14 +126,18 @@ def bank_vocabulary(
 ) -> StreamingQuery:
     """Keep every bank's term counts, vocabulary and IDF current without rereading old reviews.
 
-    Counts only grow, so a bank's new top terms are among its old ones and those just counted.
+    Each batch adds its counts to the written ones. Counts only grow, so a bank's new top terms are
+    among its old ones and those just counted.
     """
     counts = term_counts_table(run.spark, output_dir)
     vocabulary = vocabulary_table(run.spark, output_dir)
-    corpus = lexicon.with_surface_terms(with_bank(run.read_stage(scored_dir, schemas.SCORED)))
+    sizes = Table(run.spark, f"{output_dir}/bank_sizes", TERM_COUNTS, ["bank"])
 
-    def handle(changed: DataFrame, tag: str) -> None:
-        counts.upsert(changed.filter(F.isnotnull("term")), tag)
+    def handle(batch: DataFrame, tag: str) -> None:
+        added = materialize(tfidf.term_counts(lexicon.with_surface_terms(batch), ["bank"]))
+        is_term = F.isnotnull("term")
+        changed = counts.upsert(_raised(counts, added.filter(is_term)), tag)
+        changed = changed.union(sizes.upsert(_raised(sizes, added.filter(~is_term)), tag))
         leaders = tfidf.most_frequent(changed, ["bank"], size).select(*TERM_COUNTS.names)
         banks = changed.filter(F.isnull("term")).select("bank")
         incumbents = vocabulary.read().join(banks, "bank", "left_semi").select(*TERM_COUNTS.names)
@@ -139,4 +145,13 @@ def bank_vocabulary(
         contenders = leaders.union(incumbents).groupBy(*_TERM.names).agg(*newest)
         vocabulary.upsert(tfidf.vocabulary(contenders, ["bank"], size), tag)
 
-    return run.start_stateful(tfidf.term_counts(corpus, ["bank"]), handle)
+    reviews = with_bank(run.read_stage(scored_dir, schemas.SCORED))
+    return run.start(reviews.select("bank", "review"), handle)
+
+
+def _raised(counts: Table, added: DataFrame) -> DataFrame:
+    """The new totals of the terms that a batch counted."""
+    before = prefilter(counts.read(), added, *_TERM.names)
+    both = added.withColumn("is_added", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews"))
+    return both.groupBy(*_TERM.names).agg(*totals, F.max("is_added").alias("is_added")).filter("is_added")

@@ -47,7 +47,9 @@ class StreamRun:
         """Store pages, as they land."""
         return self._read(folder, schemas.PAGES, "json", pages.READ_OPTIONS)
 
-    def start_stateful(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+    def start_stateful(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "update"
+    ) -> StreamingQuery:
         """Like `start`, for a stream with state, which must be computed whole and only once."""
 
         def handle_cached(batch: DataFrame, tag: str) -> None:
@@ -57,9 +59,9 @@ class StreamRun:
             finally:
                 batch.unpersist()
 
-        return self.start(stream, handle_cached)
+        return self.start(stream, handle_cached, mode)
 
-    def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, mode="update") -> StreamingQuery:
         """Call `handle(rows, tag)` with each batch's new or updated rows.
 
         A batch that is replayed after a stop has the same tag, by which tables recognise it.
@@ -70,7 +72,7 @@ class StreamRun:
             handle(batch, f"{identity['id']}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(**trigger)
         options = {k: v for k, v in _STATE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
         if self.partitions:
             options["spark.sql.shuffle.partitions"] = str(self.partitions)
@@ -84,6 +86,27 @@ class StreamRun:
         return reader.load(files.require(self.spark, folder))
 
 
+@dataclass(frozen=True)
+class Relay:
+    """Two running queries, of which the first feeds the second, handled as one."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until the second has ended. A failure of either stops both and is raised."""
+        try:
+            while not self.second.awaitTermination(1):
+                if error := self.first.exception():
+                    raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
+
+
 @contextmanager
 def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options just long enough for a starting query to copy them."""

@@ -106,6 +106,9 @@ class _Maker(random.Random):
             "created_at": self.mostly(self.moment(), (None,)),
         }
 
+    def change(self, place):
+        return {**self.fact(self.review_id() or "hot"), "change_seq": 3 * place - 100}
+
     def page(self, page_id):
         def record():
             row = self.review(0)
@@ -207,6 +210,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
                 (10, "Nothing", []),
             ]
         ],
+        "fact_changes": [make.change(n) for n in range(400)] * 2,
     }
 
 

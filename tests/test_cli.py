@@ -1,6 +1,7 @@
 """The commands, chained the way a user would chain them."""
 
 import json
+from hashlib import sha256
 
 import pytest
 
@@ -56,7 +57,7 @@ def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
     assert "accuracy" in run("train", *trained, "--held-out-from", "2025-03-11")
     run("run", *trained)
     upkeep = "tag reset load-banks validate load upsert backfill rescore retheme compact summarize"
-    for name in (*upkeep.split(), "verify"):
+    for name in (*upkeep.split(), "verify", "export"):
         run(name)
     assert facts.read().count() == n_facts
     assert "mean_absolute_error" in run("predict-ratings", "--held-out-from", "2025-03-11")
@@ -66,6 +67,7 @@ def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
         run("publish")
         assert database.read("reviews", schemas.FACTS, "review_id").count() == n_facts
 
+    assert "stage_rows" in run("update")
     for name in (name for name in cli._COMMANDS if name.startswith("stream-")):
         run(name)
         assert (tmp_path / "checkpoints" / name / "commits" / "0").exists()
@@ -86,11 +88,18 @@ def test_files_from_elsewhere_can_be_imported_or_loaded(spark, run, tmp_path):
     run("reset")
     assert "b.csv" in run("load-files")
     facts = Warehouse(spark, str(tmp_path / "warehouse")).reviews.read()
+    digest = sha256((tmp_path / "files" / "a.csv").read_bytes()).hexdigest()
     assert sorted(facts.select("review_id", "sentiment_label", "identified_theme").collect()) == [
-        ("review_0", "NEUTRAL", "Other"),
-        ("review_2", "NEUTRAL", "Other"),
+        (f"review_{digest}_0", "NEUTRAL", "Other"),
+        (f"review_{digest}_2", "NEUTRAL", "Other"),
     ]
 
+    scored = "bank,review,review_id,sentiment_score,sentiment_label\nAlder,slow app,r1,0.9,NEGATIVE"
+    (tmp_path / "files" / "c.csv").write_text(scored)
+    assert "missing_columns" in run("import-scored")
+    assert "slow app" in run("analyze-bank", "--bank", "Alder")
+    assert "slow app" in run("analyze-files")
+
 
 def test_query_by_name(run):
     assert "theme_rank" in run("query", "--name", "top_themes")

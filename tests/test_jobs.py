@@ -1,22 +1,29 @@
 """What whole jobs write and report, and how they behave when stopped or run twice."""
 
+import csv
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.operators.keywords import global_keywords
+from starsift.operators.tagging import RESULT_COLUMNS
 from starsift.plans import clean, collect, end_to_end, score, themes
 from starsift.plans import warehouse as jobs
 from starsift.plans.publish import publish
+from starsift.plans.update import update_from_pages
+from starsift.queries.exchange import export_reviews_csv
 from starsift.queries.workspace import Workspace
 from starsift.sources.database import embedded_database
+from starsift.sources.review_files import parse_folder
 from starsift.sources.stages import read_stage, write_stage
 from starsift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.helpers import Stop, column, first_theme, frame, registry
+from tests.helpers import Stop, column, first_theme, frame, grouped, registry, texts
 
 
 @pytest.fixture
@@ -126,6 +133,13 @@ CHANGES = {
         ["sentiment_label", "sentiment_score"],
     ),
     "retheme": (lambda w, s: jobs.retheme(w, s.table("saved_themes")), ["identified_theme"]),
+    "files": (lambda w, s: jobs.load_files(w, s.files(), s.output("refused files")), []),
+    "pages": (
+        lambda w, s: update_from_pages(
+            w, s.landed_pages(), s.table("bank_apps"), s.sentiment_model(), s.table("saved_themes")
+        ),
+        [],
+    ),
 }
 
 
@@ -148,6 +162,134 @@ def test_change_is_atomic_limited_to_its_columns_and_repeatable(space, stop_befo
     assert warehouse.quarantine.read().count() == refused.select("ingest_seq").distinct().count()
 
 
+@pytest.mark.parametrize("name", ["upsert", "backfill", "rescore", "retheme"])
+def test_a_large_change_is_folded_in_as_it_is_written(spark, snapshots, space, request, name):
+    (change, _), small = CHANGES[name], Workspace(spark, snapshots["awkward"]).stored_warehouse()
+    change(small, space)
+    expected, large = small.reviews.read().drop("created_at").collect(), space.stored_warehouse()
+    request.getfixturevalue("beyond_limits")
+    change(large, space)
+    facts = large.reviews.read()
+    assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(facts.drop("created_at").collect(), expected)
+
+
+def test_compaction_is_verified_counted_and_safe_to_stop(space, stop_before_commit, monkeypatch):
+    warehouse = space.stored_warehouse()
+    n_changed = jobs.rescore(warehouse, space.sentiment_model()).rows.count()
+    facts, version = warehouse.reviews.read().collect(), warehouse.reviews.version()
+    stop_before_commit("/reviews/")
+    with pytest.raises(Stop):
+        jobs.compact(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="read back"):
+        patch.setattr("starsift.sources.table.fingerprint", F.uuid)
+        jobs.compact(warehouse)
+    assert warehouse.reviews.version() == version
+    for n_superseded in (n_changed, 0):
+        compacted = jobs.compact(warehouse)
+        assert compacted.reports["compaction"].collect() == [(len(facts), n_superseded)]
+        assert_same_rows(compacted.rows.collect(), facts)
+
+
+def test_a_malformed_record_harms_neither_the_next_stage_nor_the_facts(spark, space, tmp_path):
+    scored_dir, themed_dir = (str(tmp_path / name) for name in ("scored", "themed"))
+    write_stage(texts(spark, ["fee", "app"]), scored_dir, schemas.SCORED)
+
+    def tag() -> None:
+        scored = read_stage(spark, scored_dir, schemas.SCORED)
+        themes.assign_themes(scored, space.table_path("saved_themes"), themed_dir)
+
+    def corrupt(folder: str, schema) -> None:
+        # This record is deliberately broken, and made up for the test.
+        Path(folder, "part-broken.csv").write_text(",".join(schema.names) + "\nnot a number\n")
+
+    tag()
+    corrupt(scored_dir, schemas.SCORED)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        tag()
+    assert read_stage(spark, themed_dir, schemas.THEMED).count() == 2
+
+    corrupt(themed_dir, schemas.THEMED)
+    warehouse = space.stored_warehouse()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        jobs.refresh(warehouse, themed_dir, space.table("bank_apps"))
+    assert_same_rows(warehouse.reviews.read().collect(), space.table("stored_reviews").collect())
+
+
+def test_files_without_ids_lose_no_row_and_repeat_none(spark, space, tmp_path):
+    first = "review,bank\nfine,Alder\nlost,Nowhere\n"
+    for name, body in {"a": first, "b": "review,bank\nslow,Birch\n", "copy of a": first}.items():
+        (tmp_path / f"{name}.csv").write_text(body)
+    warehouse = space.stored_warehouse()
+    loaded = jobs.load_files(warehouse, parse_folder(spark, str(tmp_path)), space.output("refused"))
+    assert column(loaded.rows, "review_text", "file_id") == ["fine", "slow"]
+    assert loaded.reports["load_counts"].collect() == [(5, 2, 2, 0, 1)]
+    refused = warehouse.quarantine.read().select(F.substring_index("file_id", "/", -1), "row_index")
+    assert sorted(refused.collect()) == [("a.csv", 1), ("copy%20of%20a.csv", 1)]
+
+
+def test_an_export_leaves_nothing_of_the_one_before(spark, snapshots, rows_of, tmp_path):
+    export_reviews_csv(spark, snapshots["sample"], str(tmp_path / "export"))
+    exported = export_reviews_csv(spark, snapshots["awkward"], str(tmp_path / "export"))
+    assert_same_rows(exported.collect(), rows_of("export_reviews_csv", "awkward"))
+
+
+def test_the_summary_stays_plain_parquet(space, rows_of, tmp_path):
+    for _ in range(2):
+        jobs.summarize(space.table("stored_reviews"), space.table("stored_banks"), str(tmp_path / "cube"))
+    assert len(pq.read_table(tmp_path / "cube")) == len(rows_of("warehouse_summary_cube", "awkward"))
+
+
+def test_a_batch_is_counted_once_however_often_it_is_added(space, tmp_path):
+    raw = space.table("raw_reviews")
+    for batch, n_rows in ((raw, 700), (raw.repartition(3), 700), (raw.limit(5), 705)):
+        estimates = collect.count_distinct_ids(batch, str(tmp_path)).rows
+        assert estimates.filter("scope = 'all'").first().n_rows == n_rows
+
+
+def test_files_scored_elsewhere_get_themes_a_result_file_and_insights(spark, snapshots, rows_of, tmp_path):
+    space = Workspace(spark, snapshots["sample"])
+    result = themes.analyze_scored_files(space.files(), str(tmp_path), space.table("lexicon"))
+    rows = result.rows.orderBy("file_id", "row_index").collect()
+    refused = {row.file_id for row in result.reports["rejected_files"].collect()}
+    parsed = [row[:4] for row in rows_of("read_review_files", "sample") if row.file_id not in refused]
+    assert rows and sorted(parsed) == [(r.file_id, r.row_index, r.review_id, r.review) for r in rows]
+
+    ranked = global_keywords(texts(spark, [row.review for row in rows]), space.lexicon())
+    model = themes.fit_theme_model(ranked, space.output("model")).rows.collect()
+    expected = [first_theme(row.review, model) for row in rows]
+    assert [(r.identified_theme, r.has_theme) for r in rows] == [(t or "Other", bool(t)) for t in expected]
+
+    written = []
+    for part in sorted((tmp_path / "results").glob("part-*.csv")):
+        with part.open(newline="") as file:
+            written += csv.DictReader(file)
+    assert tuple(written[0]) == RESULT_COLUMNS
+    assert [record["review"] for record in written] == [row.review or "" for row in rows]
+    assert len(pq.read_table(tmp_path / "insights")) == len({row.bank for row in rows} - {None})
+
+
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
+def test_the_largest_bank_alone_gives_its_part_of_the_full_reports(rows_of, snapshot):
+    totals = min(rows_of("bank_polarity_totals", snapshot), key=lambda row: (-row.n_reviews, row.bank))
+
+    def own(query: str) -> list:
+        return grouped(rows_of(query, snapshot), "bank")[totals.bank]
+
+    themed = {row.term: row[-2:] for row in own("bank_exploratory_themes") if row.membership == 1}
+    sections = {"POSITIVE": "likes", "NEGATIVE": "complaints"}
+    terms = [("keywords", *row[1:], *themed[row.term]) for row in own("bank_keywords")]
+    terms += [(sections[row[1]], *row[2:], None, None) for row in own("likes_and_complaints")]
+    assert_same_rows(rows_of("analyze_one_bank", snapshot), [(totals.bank, *t, *totals[2:]) for t in terms])
+
+
+@pytest.mark.parametrize(("bank", "warning"), [("Absent", "no reviews"), ("Terse 1", "too few")])
+def test_a_bank_with_little_to_analyse_is_reported(spark, space, caplog, bank, warning):
+    places = space.table_path("scored_reviews"), bank, space.output("analysis")
+    rows = themes.analyze_bank(spark, *places, space.table("lexicon")).rows.collect()
+    assert [row.term for row in rows] == ["fee"] * (bank != "Absent") and warning in caplog.text
+
+
 def test_second_bank_load_inserts_nothing(space):
     warehouse, apps = space.stored_warehouse(), space.table("bank_apps")
     assert column(jobs.load_banks(warehouse, apps).rows, "bank_id", "bank_id") == [13]
@@ -233,8 +375,9 @@ class TestDatabase:
         assert_same_rows(back.collect(), frame(spark, schemas.FACTS, rows).collect())
 
     @pytest.mark.parametrize("fault", [{"rating": 6}, {"bank_id": 1}, {"review_text": None}])
-    def test_the_database_enforces_the_constraints_itself(self, spark, database, fault):
+    def test_the_database_enforces_the_constraints_itself(self, spark, database, fault, caplog):
         database.recreate_tables()
         fact = frame(spark, schemas.FACTS, [{"review_id": "a", "review_text": "text", **fault}])
         with pytest.raises(Py4JJavaError):
             database.insert(fact, "reviews", "review_id")
+        assert "going on" not in caplog.text

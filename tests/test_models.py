@@ -1,6 +1,8 @@
 """Supplied, exported and trained models."""
 
+import json
 import math
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -49,7 +51,7 @@ def test_token_limit_and_threshold_are_the_callers_choice(spark):
     assert labels(TokenWeightModel(weights), neutral_below=0.8) == ["NEUTRAL", "NEUTRAL"]
 
 
-def test_transformer_input_is_truncated_padded_and_masked(monkeypatch):
+def test_transformer_input_is_truncated_padded_and_masked(monkeypatch, tmp_path):
     onnxruntime, tokenizers = map(pytest.importorskip, ("onnxruntime", "tokenizers"))
     ids = {"[UNK]": 0, "[CLS]": 1, "[SEP]": 2, "good": 3, "[PAD]": 4}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordPiece(ids, unk_token="[UNK]"))
@@ -62,23 +64,52 @@ def test_transformer_input_is_truncated_padded_and_masked(monkeypatch):
         run=lambda _, feeds: [{name: values.tolist() for name, values in feeds.items()}],
     )
     monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *_, **__: echo)
-    predict = transformer.onnx_predictor(b"", tokenizer.to_str().encode(), max_length=4)
+    tokenizer.save(str(tmp_path / transformer.TOKENIZER_FILE))
+    predict = transformer.onnx_predictor(tmp_path, max_length=4)
     assert predict(["good bad good", ""]) == {
         "input_ids": [[1, 3, 0, 2], [1, 2, 4, 4]],
         "attention_mask": [[1, 1, 1, 1], [1, 1, 0, 0]],
     }
 
 
-def test_transformer_export_must_exist_and_fit_a_broadcast(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("classes", "expected"),
+    [
+        (None, ["POSITIVE", "NEGATIVE", "NEUTRAL"]),
+        ({"1": "positive", "0": "negative"}, ["POSITIVE", "NEGATIVE", "NEUTRAL"]),
+        ({"0": "POSITIVE", "1": "NEGATIVE"}, ["NEGATIVE", "POSITIVE", "NEUTRAL"]),
+    ],
+)
+def test_an_export_says_which_class_comes_first(spark, tmp_path, classes, expected):
+    pytest.importorskip("onnxruntime")
+    stand_in = pytest.importorskip("tests.onnx_export").export([("good", 0.0, 2.0), ("bad", 2.0, 0.0)])
+    for name, content in stand_in.items():
+        (tmp_path / name).write_bytes(content)
+    if classes:
+        (tmp_path / transformer.CONFIG_FILE).write_text(json.dumps({"id2label": classes}))
+    model = transformer.load_transformer(spark, str(tmp_path))
+    scored = score_reviews(texts(spark, ["very good", "bad", None]).coalesce(1), model)
+    assert column(scored, "sentiment_label") == expected
+
+
+def test_an_export_must_exist_and_name_the_two_sentiments(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx"):
         transformer.load_transformer(spark, str(tmp_path))
-    for name in (transformer.NETWORK_FILE, transformer.TOKENIZER_FILE):
-        (tmp_path / name).write_bytes(bytes(10))
-    monkeypatch.setattr(transformer, "MAX_EXPORT_BYTES", 19)
-    with pytest.raises(ValueError, match="too large"):
+    for name in (transformer.NETWORK_FILE, transformer.TOKENIZER_FILE, transformer.CONFIG_FILE):
+        (tmp_path / name).write_text(json.dumps({"id2label": {"0": "ham", "1": "spam"}}))
+    with pytest.raises(ValueError, match="must name the classes"):
         transformer.load_transformer(spark, str(tmp_path))
 
 
+def test_a_model_is_loaded_once_per_worker(spark, tmp_path):
+    def load():
+        (tmp_path / str(os.getpid())).touch(exist_ok=False)
+        return lambda batch: np.zeros((len(batch), 2))
+
+    reviews = spark.range(200, numPartitions=200).withColumn("review", F.col("id").cast("string"))
+    assert len(score_reviews(reviews, BatchModel(load)).collect()) > len(list(tmp_path.iterdir()))
+
+
 def test_trained_model_is_naive_bayes_and_survives_saving(spark, tmp_path):
     rows = [("good good app", "POSITIVE"), (None, "POSITIVE"), ("bad bad app", "NEGATIVE")]
     rows += [("good rare", "NEGATIVE"), ("bad", "NEGATIVE"), ("good " * 9, "NEUTRAL")]
@@ -87,8 +118,17 @@ def test_trained_model_is_naive_bayes_and_survives_saving(spark, tmp_path):
     model = TokenWeightModel.load(spark, str(tmp_path))
     reviews = texts(spark, ["", "rare " * 200 + "good"])
     margins = [high - low for low, high in column(model.with_logits(reviews, "review"), "logits")]
-    prior, good = math.log(3 / 4), math.log((3 / 6) / (2 / 8))
-    assert margins == pytest.approx([prior, prior + good])
+    prior, good, rare = (math.log(odds) for odds in (3 / 4, (3 / 7) / (2 / 10), (1 / 7) / (2 / 10)))
+    assert margins == pytest.approx([prior, prior + 200 * rare + good])
+
+
+def test_a_token_seen_once_in_a_hundred_thousand_decides(spark):
+    rows = [("app " * 50_000 + "splendid", "POSITIVE", 5), ("app " * 50_000 + "dire", "NEGATIVE", 1)]
+    labelled = spark.createDataFrame(rows, "review string, sentiment_label string, rating int")
+    reviews = texts(spark, ["splendid", "dire", "app"])
+    scored = score_reviews(reviews, train_sentiment(labelled))
+    assert column(scored, "sentiment_label") == ["POSITIVE", "NEGATIVE", "NEUTRAL"]
+    assert RatingModel.train(labelled, "review").weights.count() == 3
 
 
 def is_held_out(row) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift import schemas, settings
 from starsift.operators import cleaning, edits, feeds, joins, keywords, ordering, tfidf
 from starsift.operators.dictionary import Dictionary
-from starsift.operators.lexicon import Lexicon, starter_lexicon
+from starsift.operators.lexicon import Lexicon, plural_lemmas, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
 from starsift.operators.warehouse_reports import top_themes
 from tests.compare import assert_same_rows
@@ -58,11 +58,17 @@ def test_preprocessing_with_and_without_lemmas(spark, lexicon_table):
 
 
 def test_starter_lexicon_learns_plurals_but_not_typos(spark):
-    reviews = texts(spark, ["The fees crash", "a fee crashes", "statu", *["status"] * 11])
+    reviews = texts(spark, ["The fees crash", "a fee crashes", "statu", *["status"] * 11] * 3)
     cleaned = column(Lexicon(starter_lexicon(reviews)).preprocess(reviews), "clean_review")
     assert cleaned[:4] == ["fee crash", "fee crash", "statu", "status"]
 
 
+def test_only_well_attested_plurals_get_a_lemma(spark):
+    common = "fee fees branch branches app apps new news iti itis appi appis logini loginis"
+    reviews = texts(spark, [*[common] * 3, "erro erro erro erros", "erros", "erros"])
+    assert dict(plural_lemmas(reviews).collect()) == {"fees": "fee", "branches": "branch", "apps": "app"}
+
+
 def test_keyword_scores_count_empty_reviews(spark, lexicon_table):
     reviews = texts(spark, ["good good app", "slow the app", ""])
     ranked = keywords.surface_keywords(reviews, Lexicon(lexicon_table)).orderBy("term_rank")
@@ -141,11 +147,23 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure, beyon
     assert max(joined.rdd.glom().map(len).collect()) < 1200
 
 
-def test_history_is_thinned_out_only_for_a_small_batch(spark, configure):
-    history, batch = spark.range(1000), spark.range(990, 1010)
-    assert column(joins.prefilter(history, batch, "id"), "id", "id") == list(range(990, 1000))
+def test_history_is_thinned_out_however_large_the_batch(spark, configure):
+    history, batch = spark.range(10_000), spark.range(9_900, 10_100)
+    assert column(joins.prefilter(history, batch, "id"), "id", "id") == list(range(9_900, 10_000))
     configure({settings.MAX_BROADCAST_BYTES: 1000})
-    assert joins.prefilter(history, batch, "id") is history
+    kept = set(column(joins.prefilter(history, batch, "id"), "id", "id"))
+    assert kept >= set(range(9_900, 10_000)) and len(kept) < 2500
+    assert column(joins.without_keys(history, batch, ["id"]), "id", "id") == list(range(9_900))
+
+
+def test_a_hot_bank_of_identical_reviews_is_spread(spark, configure, beyond_limits, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False, settings.HOT_KEY_ROWS: 20})
+    joined = []
+    monkeypatch.setattr(tfidf, "lookup_join", lambda *a: joined.append(joins.lookup_join(*a)) or joined[0])
+    bank = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 500).alias("bank")
+    corpus = spark.range(4000).select(F.col("id").alias("ingest_seq"), bank, F.lit(["good"]).alias("terms"))
+    tfidf.top_keywords(corpus, keywords.PER_BANK)
+    assert max(joined[0].rdd.glom().map(len).collect()) < 1000
 
 
 def test_long_history_is_cut_into_even_slices(spark, configure):

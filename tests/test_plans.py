@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from starsift.operators import cleaning, sentiment
+from starsift.operators import cleaning, corrections, loading, sentiment, warehouse_reports
+from starsift.plans import themes
 from starsift.queries.catalog import QUERIES
 from starsift.queries.workspace import Workspace
 
@@ -49,7 +50,6 @@ def test_top_rows_are_trimmed_before_the_shuffle(plan_of, name):
     ("name", "columns"),
     [
         ("sentiment_share", "sentiment_label:string"),
-        ("avg_rating_per_bank", "bank_id:bigint,rating:int"),
         ("stage_reconciliation", "review_id:string"),
         ("term_vocabulary", "review:string,bank:string"),
     ],
@@ -61,3 +61,48 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(lang,en), EqualTo(country,us)" in plan_of("newest_per_app")
     assert "EqualTo(sentiment_label,NEGATIVE)" in plan_of("emerging_complaints")
+
+
+def shuffled_columns(rows) -> set[str]:
+    """The names that go into any shuffle of a plan."""
+    plan = rows._jdf.queryExecution()
+    steps = rows.sparkSession._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", steps)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """Every frame that is checkpointed during the test."""
+    frames, kind = [], type(spark.range(0))
+    original = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows.select("*")) or original(rows))
+    return frames
+
+
+def test_mean_ratings_read_two_columns(spark, snapshots):
+    star = map(Workspace(spark, snapshots["awkward"]).table, ("stored_reviews", "stored_banks"))
+    assert "struct<bank_id:bigint,rating:int>" in physical(warehouse_reports.mean_ratings(*star))
+
+
+def test_changes_are_found_without_shuffling_stored_text(spark, snapshots, beyond_limits):
+    space = Workspace(spark, snapshots["awkward"])
+    facts = space.table("stored_reviews")
+    assert "review_text" not in physical(corrections.gaps_to_fill(facts, space.table("raw_reviews")))
+    screened = loading.screen(space.table("themed_reviews"), space.table("stored_banks"))
+    stored_side = physical(loading.changed_facts(screened, facts)).rpartition("Exchange")[2]
+    assert re.search(r"Project \[review_id#\d+, unhex\(md5\(", stored_side)
+
+
+def test_quotes_are_ranked_without_their_text(spark, snapshots, beyond_limits, checkpointed):
+    QUERIES["theme_examples"](spark, snapshots["awkward"])
+    (ranking,) = checkpointed
+    assert "quote" in shuffled_columns(ranking) and "review_text" not in shuffled_columns(ranking)
+
+
+def test_theme_job_tokenises_twice_and_tags_once(spark, snapshots, checkpointed):
+    space = Workspace(spark, snapshots["awkward"])
+    folders = space.table_path("scored_reviews"), space.output("themed"), space.output("model")
+    result = themes.discover_and_assign_themes(spark, *folders, space.table("lexicon"))
+    plans = "".join(map(physical, [*checkpointed, result.rows, *result.reports.values()]))
+    assert plans.count("lower(") == 2 and "Contains(" not in plans

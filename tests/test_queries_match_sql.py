@@ -2,10 +2,9 @@
 
 import pytest
 
-from starsift import settings
 from starsift.operators import tagging
 from starsift.queries.catalog import QUERIES, sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
@@ -29,6 +28,12 @@ WITH_A_LARGE_SCALE_PATH = [
     "stream_attach_logits",
     "stream_negative_spikes",
     "upsert_review_facts",
+    "backfill_ratings_and_dates",
+    "compact_review_facts",
+    "load_review_files",
+    "stream_bank_vocabulary",
+    "stream_load_facts",
+    "theme_examples",
 ]
 
 
@@ -58,6 +63,10 @@ def test_query_without_sql_handles_empty_tables(rows_of, name):
     assert rows_of(name, "empty") == expected
 
 
-def test_oversized_model_on_a_stateful_stream_is_a_clear_error(spark, snapshots, beyond_limits):
-    with pytest.raises(ValueError, match=settings.MAX_INLINE_ENTRIES):
-        QUERIES["stream_bank_vocabulary"](spark, snapshots["awkward"])
+@pytest.mark.parametrize(
+    "name", ["train_sentiment_model", "predict_missing_ratings", "bank_insight_report"]
+)
+def test_large_models_give_the_same_rows(spark, snapshots, rows_of, request, name):
+    expected = rows_of(name, "awkward")
+    request.getfixturevalue("beyond_limits")
+    assert_same_rows(QUERIES[name](spark, snapshots["awkward"]).collect(), expected)

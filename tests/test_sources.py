@@ -1,8 +1,10 @@
 """Stages, landed pages, CSV folders, tables and the shared folder."""
 
 import csv
+import gzip
 import io
 import itertools
+from hashlib import sha256
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas, scratch, settings
 from starsift.functions.values import MISSING_MARKERS
-from starsift.sources import review_files
+from starsift.sources import files, review_files
 from starsift.sources.pages import land_pages, read_pages
 from starsift.sources.snapshot import read_table
 from starsift.sources.stages import hand_over, read_edited, read_stage, write_stage
@@ -37,6 +39,27 @@ def test_stage_is_replaced_whole(spark, tmp_path, name):
     assert column(hand_over(texts(spark, "z"), path, schemas.SCORED), "review") == ["z"]
 
 
+@pytest.mark.parametrize("name", ["stage", "stage.parquet"])
+def test_a_failed_write_leaves_the_old_stage_and_no_draft(spark, tmp_path, name):
+    path, broken = str(tmp_path / name), F.raise_error("made up for the test").cast("string")
+    write_stage(texts(spark, "ab"), path, schemas.SCORED)
+    with pytest.raises(Exception, match="made up"):
+        write_stage(texts(spark, "z").withColumn("review", broken), path, schemas.SCORED)
+    assert column(read_stage(spark, path, schemas.SCORED), "review") == ["a", "b"]
+    assert [entry.name for entry in tmp_path.iterdir()] == [name]
+
+    write_stage(texts(spark, "z"), path, schemas.SCORED)
+    (kept,) = (tmp_path / files.REPLACED).iterdir()
+    assert column(read_stage(spark, str(kept), schemas.SCORED), "review") == ["a", "b"]
+
+
+@pytest.mark.parametrize("left_behind", ["", "_temporary", f"part-00000-{'0' * 36}-c000.csv"])
+def test_an_unfinished_stage_is_refused(spark, tmp_path, left_behind):
+    (tmp_path / left_behind).touch()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        read_stage(spark, str(tmp_path), PAIRS)
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_only_an_earlier_stage_is_ever_replaced(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")
@@ -117,6 +140,29 @@ def test_folder_reads_like_the_bodies_of_its_files(
         assert_same_rows(view(pieces).drop("file_name").collect(), wanted)
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 10])
+def test_every_entry_of_a_folder_is_read_or_reported(spark, configure, tmp_path, block_bytes):
+    configure({settings.FILE_BLOCK_BYTES: block_bytes})
+    bodies = {name: f"bank\r\n{name}".encode("utf-8-sig") for name in ("a 1.csv", "B.CSV", "d.csv.gz")}
+    for name, body in (bodies | dict.fromkeys(["_c.csv", "notes.txt", "_SUCCESS"], b"bank\nx")).items():
+        (tmp_path / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
+    (tmp_path / "older").mkdir()
+    pieces = review_files.parse_folder(spark, str(tmp_path))
+    read = review_files.load_rows(pieces, ids_by_content=True).select("bank_name", "review_id")
+    assert dict(read.collect()) == {n: f"review_{sha256(b).hexdigest()}_0" for n, b in bodies.items()}
+    faults = dict(review_files.rejected_files(pieces).select("file_name", "fault").collect())
+    assert faults == {"_c.csv": "hidden_name", "notes.txt": "not_csv", "older": "subfolder"}
+
+
+def test_stray_quotes_far_apart_reject_the_file(spark, configure, monkeypatch):
+    configure({settings.FILE_BLOCK_BYTES: 20})
+    monkeypatch.setattr(review_files, "_LARGEST_RECORD_BYTES", 100)
+    # This file is deliberately corrupted, and made up for the test.
+    bodies = spark.createDataFrame([(1, "stray", 'bank\n5"\n' + "Alder\n" * 50 + '6"\n')], schemas.FILES)
+    rejected = review_files.rejected_files(review_files.parse_bodies(bodies))
+    assert rejected.collect() == [(1, "stray", "oversized_record")]
+
+
 def test_broken_files_are_named_with_their_fault(spark):
     # These files are deliberately corrupted, and made up for the test.
     bodies = dict(cut='bank\n"Ald', wide="bank\nAlder\nAlder,", short="review,bank\nok", void="")

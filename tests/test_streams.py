@@ -1,16 +1,24 @@
 """Streaming jobs under late rows, odd batch boundaries and stops in the middle of a batch."""
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starsift import schemas
 from starsift.operators.lexicon import Lexicon
 from starsift.queries import streams
 from starsift.queries.catalog import QUERIES, sql_for
+from starsift.queries.workspace import Workspace
 from starsift.sources.pages import land_pages
 from starsift.sources.stages import read_stage, write_stage
+from starsift.sources.table import Table
+from starsift.sources.warehouse import Warehouse
 from starsift.streaming import ingest, monitors
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import StreamRun
@@ -42,7 +50,7 @@ def land(spark, folders):
         ("stream_collect_pages", "current_reviews"),
         ("stream_clean_reviews", "cleaned"),
         ("stream_enrich_reviews", "enriched"),
-        ("stream_attach_logits", "waiting"),
+        ("stream_attach_logits", "attached"),
         ("stream_load_facts", "reviews"),
         ("stream_daily_sentiment", "daily_sentiment"),
         ("stream_negative_spikes", "alerts"),
@@ -54,12 +62,12 @@ def test_replayed_batches_lose_and_repeat_nothing(
 ):
     start_query, stop_after_writing = StreamRun.start, []
 
-    def start_with_stop(self, stream, handle):
+    def start_with_stop(self, stream, handle, *mode):
         def handle_then_stop(batch, tag):
             handle(batch, tag)
             assert not (stop_after_writing and stop_after_writing.pop())
 
-        return start_query(self, stream, handle_then_stop)
+        return start_query(self, stream, handle_then_stop, *mode)
 
     def replay_with_stops(start, *sources):
         replay(start, *(waves[:1] for waves in sources))
@@ -126,3 +134,76 @@ def test_term_that_rises_late_keeps_its_early_counts(spark, tmp_path, folders, l
     counts = monitors.term_counts_table(spark, folders[1]).read()
     assert column(counts, "n_reviews", "term") == [2, 3]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stop_word_of_any_length_is_dropped(spark, run, folders, land):
+    lexicon = frame(spark, schemas.LEXICON, [{"word": "z" * 1001, "keyword_stop": True}])
+    land(schemas.SCORED, {"bank": "Alder", "review": f"slow {'z' * 1001} app"})
+    monitors.bank_vocabulary(run, *folders, Lexicon(lexicon)).awaitTermination()
+    vocabulary = monitors.vocabulary_table(spark, folders[1]).read()
+    assert column(vocabulary, "term", "term") == ["app", "slow", "slow app"]
+
+
+def test_a_restart_takes_note_of_facts_that_others_wrote(spark, snapshots, run, folders, land):
+    warehouse = Workspace(spark, snapshots["awkward"]).stored_warehouse()
+    for review_id in ("first", "second"):
+        warehouse.reviews.append(frame(spark, schemas.FACTS, [{"review_id": review_id}]))
+        land(schemas.THEMED, {"review_id": review_id, "review": "again", "bank": "Alder"})
+        ingest.load_reviews(run, folders[0], warehouse).awaitTermination()
+    assert warehouse.reviews.read().filter("review_text = 'again'").isEmpty()
+
+
+class TestThirtyBatches:
+    """A batch must not read the tables that earlier batches wrote, nor write their rows again."""
+
+    N_BATCHES = 30
+
+    @pytest.fixture
+    def run(self, spark, tmp_path):
+        return StreamRun(spark, str(tmp_path / "checkpoint"), max_files=1, partitions=1)
+
+    @pytest.fixture
+    def table_reads(self, monkeypatch) -> list[Table]:
+        tables, read = [], Table.read
+        monkeypatch.setattr(Table, "read", lambda table: tables.append(table) or read(table))
+        return tables
+
+    def land_all(self, folder: Path, schema, rows_of_batch) -> str:
+        folder.mkdir()
+        for n in range(self.N_BATCHES):
+            pq.write_table(pa.Table.from_pylist(rows_of_batch(n), to_arrow_schema(schema)), folder / f"{n}")
+            os.utime(folder / f"{n}", (n, n))
+        return str(folder)
+
+    @staticmethod
+    def assert_even_writes(table: str) -> None:
+        changes = sorted(Path(table).glob("*-append-*"))
+        sizes = [sum(file.stat().st_size for file in change.iterdir()) for change in changes]
+        assert len(sizes) >= 30 and max(sizes[20:]) <= 1.1 * max(sizes[:10])
+
+    def test_loading(self, spark, run, tmp_path, table_reads):
+        def reviews(n: int) -> list[dict]:
+            rows = [(f"new {n:02}", "Alder"), ("new 00", "Alder"), ("r0", "Alder"), ("lost", "Nowhere")]
+            return [dict(ingest_seq=4 * n + i, review_id=r, review="", bank=b) for i, (r, b) in enumerate(rows)]
+
+        landing = self.land_all(tmp_path / "themed.parquet", schemas.THEMED, reviews)
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        warehouse.banks.replace(frame(spark, schemas.BANKS, [{"bank_id": 1, "bank_name": "Alder"}]))
+        warehouse.reviews.replace(frame(spark, schemas.FACTS, [{"review_id": "r0"}]))
+        ingest.load_reviews(run, landing, warehouse).awaitTermination()
+        assert table_reads == [warehouse.banks]
+        assert (warehouse.reviews.read().count(), warehouse.quarantine.read().count()) == (31, 30)
+        for name in ("reviews", "quarantine"):
+            self.assert_even_writes(f"{warehouse.folder}/{name}")
+
+    def test_matching_outputs_that_wait_ever_longer(self, spark, run, tmp_path, table_reads):
+        def outputs(n: int) -> list[dict]:
+            return [dict(request_id=i, review_id=f"{i:02}", logits=[0.0, 1.0]) for i in range(3 * n, 3 * n + 3)]
+
+        raw_dir = self.land_all(tmp_path / "raw.parquet", schemas.RAW, lambda n: [dict(ingest_seq=n, review_id=f"{n:02}")])
+        logits_dir = self.land_all(tmp_path / "logits.parquet", schemas.LOGITS, outputs)
+        ingest.attach_logits(run, raw_dir, logits_dir, str(tmp_path)).awaitTermination()
+        assert not table_reads
+        matched = ingest.attached_table(spark, str(tmp_path)).read()
+        assert column(matched, "request_id") == list(range(self.N_BATCHES))
+        self.assert_even_writes(f"{tmp_path}/attached")

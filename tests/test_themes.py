@@ -3,13 +3,11 @@
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift import schemas
-from starsift.models.centres import Centres
 from starsift.models.spelling import group_keywords
 from starsift.operators import clusters, kmeans, themes
 from starsift.operators.lexicon import Lexicon
@@ -190,13 +188,6 @@ def test_review_clusters(rows_of, snapshot):
     assert_good_review_clusters(rows, rows_of("tfidf_weights", snapshot))
 
 
-def test_review_clusters_settle_from_a_poor_start(spark, rows_of, snapshots, monkeypatch):
-    monkeypatch.setattr(kmeans, "START_SAMPLE", 5)
-    space = Workspace(spark, snapshots["awkward"])
-    rows = clusters.review_clusters(space.corpus(), space.lexicon()).collect()
-    assert_good_review_clusters(rows, rows_of("tfidf_weights", "awkward"))
-
-
 def test_review_clusters_do_not_depend_on_the_layout(spark, rows_of, snapshots, configure):
     expected = rows_of("cluster_reviews", "sample")
     configure({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
@@ -217,10 +208,10 @@ def test_fewer_distinct_vectors_give_fewer_clusters(spark):
     ]
 
 
-def test_an_empty_cluster_restarts_on_the_farthest_vector():
-    vectors = pa.array([[{"feature": "x", "value": value}] for value in (1.0, 2.0, 9.0)])
-    centres = Centres(pa.array(["x"]), np.array([[2.0, 0.0], [0.0, 0.0]]))
-    assert centres.reseeded(np.array([False, True]), vectors).matrix[:, 0].tolist() == [2.0, 9.0]
+def test_clusters_that_start_empty_are_filled_without_any_broadcast(spark, beyond_limits):
+    vectors = [([("x", float(value))],) for value in (1, 2, 2, 3, 50, 90)]
+    found = kmeans.fit_kmeans(spark.createDataFrame(vectors, f"vector {kmeans.VECTOR}"), 5)
+    assert sorted(row[1:] for row in found.members.collect()) == [(n, 0.0) for n in range(5)]
 
 
 @both_snapshots
