@@ -5,6 +5,7 @@ layout of the input, and it may leave clusters empty. Here every vector starts i
 by its hash, so the first means already rest on all rows. The means stay a table throughout.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import constant
 from starsift.operators.joins import lookup_join
 from starsift.operators.ordering import top_per_group
-from starsift.scratch import materialize
+from starsift.scratch import materialize, work_area
 
 VECTOR = "array<struct<feature:string,value:double>>"
 MAX_MISPLACED_SHARE = 0.005
@@ -43,18 +44,19 @@ def fit_kmeans(rows: DataFrame, k: int, seed: int = 42) -> Clustering:
     points = materialize(rows.groupBy("vector").agg(F.count("*").alias("copies"))).dropna()
     k = max(1, min(k, points.count()))
     points = points.withColumn("cluster", F.pmod(F.hash(F.lit(seed), "vector"), F.lit(k)))
-    while True:
-        sizes = dict(points.groupBy("cluster").sum("copies").collect())
-        means = materialize(_means(points, [sizes.get(cluster) for cluster in range(k)]))
-        measured = materialize(_with_distances(points, means, k))
-        empty = [cluster for cluster in range(k) if sizes and cluster not in sizes]
-        misplaced = measured.filter("nearest != cluster").agg(F.sum("copies")).first()[0] or 0
-        if not empty and misplaced <= MAX_MISPLACED_SHARE * sum(sizes.values()):
-            return Clustering(measured.select("vector", "cluster", "sq_distance"), means)
-        points = _regrouped(measured, empty)
-
-
-def _per_cluster(k: int, amount) -> Column:
+    with work_area(rows.sparkSession, "kmeans") as area:
+        while True:
+            sizes = dict(points.groupBy("cluster").sum("copies").collect())
+            means = materialize(_means(points, [sizes.get(cluster) for cluster in range(k)]))
+            measured = area.table(_with_distances(points, means, k))
+            empty = [cluster for cluster in range(k) if sizes and cluster not in sizes]
+            misplaced = measured.filter("nearest != cluster").agg(F.sum("copies")).first()[0] or 0
+            if not empty and misplaced <= MAX_MISPLACED_SHARE * sum(sizes.values()):
+                return Clustering(materialize(measured.drop("copies", "nearest")), means)
+            points = _regrouped(measured, empty)
+
+
+def _per_cluster(k: int, amount: Callable[[int], Column]) -> Column:
     return F.array(*(F.sum(amount(cluster)) for cluster in range(k)))
 
 
@@ -66,14 +68,16 @@ def _means(points: DataFrame, sizes: list[int | None]) -> DataFrame:
 
     cells = points.select("cluster", "copies", F.inline("vector"))
     totals = cells.groupBy("feature").agg(_per_cluster(len(sizes), share).alias("total"))
-    mean = F.zip_with("total", constant(sizes, "array<long>"), lambda t, n: F.round(t / n, _MEAN_PLACES))
+    divisors = constant(sizes, "array<long>")
+    mean = F.zip_with("total", divisors, lambda total, size: F.round(total / size, _MEAN_PLACES))
     return totals.select("feature", mean.alias("mean"))
 
 
 def _with_distances(points: DataFrame, means: DataFrame, k: int) -> DataFrame:
     """Add `sq_distance` and the `nearest` cluster, which on a tie is the point's own."""
     mean, value = F.col("mean"), F.col("value")
-    norms = constant(means.agg(_per_cluster(k, lambda c: mean[c] * mean[c])).first()[0], "array<double>")
+    squares = means.agg(_per_cluster(k, lambda c: mean[c] * mean[c]))
+    norms = constant(squares.first()[0], "array<double>")
     cells = lookup_join(points.select("*", F.inline("vector")), means, ["feature"])
     products = cells.groupBy(*points.columns).agg(
         _per_cluster(k, lambda c: value * mean[c]).alias("dots"), F.sum(value * value).alias("norm")

@@ -2,12 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift import settings
+from starsift.sources import files
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Rows can hold megabytes, so the writer must check its buffers early and keep row groups small.
+_WIDE_ROWS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -32,3 +43,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Let each query inside free its shuffle files as it ends, not when garbage is collected."""
+    return settings.overridden(spark, _FREE_SHUFFLES)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder and read them back.
+
+    Unlike a checkpoint, a table can be read column by column and has a true size, where estimates
+    would multiply with every join of a loop.
+    """
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.options(**_WIDE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class WorkArea:
+    """Hands out unused paths under one folder."""
+
+    def __init__(self, folder: str):
+        self._paths = (f"{folder}/{number}" for number in count())
+
+    def path(self) -> str:
+        return next(self._paths)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, self.path())
+
+
+@contextmanager
+def work_area(spark: SparkSession, label: str) -> Iterator[WorkArea]:
+    """A new area in the shared folder that ends with the block. Checkpoint what must outlive it."""
+    with files.temporary_folder(spark, f"{shared_folder(spark).rstrip('/')}/{label}") as folder:
+        yield WorkArea(folder)

@@ -1,5 +1,8 @@
 """Limits and sizes, read from the Spark session so that each cluster can set its own."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.starsift.maxBroadcastBytes"
@@ -27,3 +30,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def overridden(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

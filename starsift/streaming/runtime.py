@@ -1,15 +1,14 @@
 """What all streaming jobs share: file sources, checkpoints and exactly-once batch handling."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starsift import schemas
+from starsift import schemas, settings
 from starsift.sources import files, pages, stages
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -76,7 +75,7 @@ class StreamRun:
         options = {k: v for k, v in _STATE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
         if self.partitions:
             options["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with _session_options(self.spark, options):
+        with settings.overridden(self.spark, options):
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
     def _read(self, folder: str, schema: StructType, form: str, options: Mapping) -> DataFrame:
@@ -105,19 +104,3 @@ class Relay:
     def stop(self) -> None:
         self.first.stop()
         self.second.stop()
-
-
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options just long enough for a starting query to copy them."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
