@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from starsift.llm.workarea import dropping_shuffles
+from starsift.scratch import freeing_shuffles
 
 _ALIGNMENT = 8
 
@@ -31,7 +31,7 @@ def write_shards(
         return number
 
     numbers = rows.sparkSession.range(n_shards).groupBy("id")
-    with dropping_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         numbers.cogroup(rows.groupBy("shard")).applyInArrow(write, "id long").count()
 
 

@@ -7,14 +7,14 @@ number of rounds grows only with the logarithm of a component's size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.scratch import materialize
+from starsift.scratch import WorkArea
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, area: WorkArea) -> DataFrame:
     """For two columns of edges: every `node` that has a neighbour, and its component's least."""
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("component")
     edges = edges.select(*ends).filter(F.col("node") != F.col("component"))
-    while not _are_stars(edges := materialize(edges.distinct())):
+    while not _are_stars(edges := area.table(edges.distinct())):
         edges = _small_star(_large_star(edges))
     return edges.union(edges.select("component", "component").distinct())
 

@@ -14,8 +14,7 @@ from starsift.functions.expressions import named
 from starsift.llm.arrays import Ragged, list_values
 from starsift.llm.lattice import LatticeHash
 from starsift.llm.linking import CELL_ITEMS, collapse_twins, link_items, with_links
-from starsift.llm.workarea import WorkArea
-from starsift.scratch import materialize
+from starsift.scratch import materialize, work_area
 
 # Two vectors at the threshold differ by this much per lattice coordinate. One block then tells
 # apart about this many unrelated vectors.
@@ -62,7 +61,7 @@ def link_embeddings(
         F.xxhash64("label", F.size("embedding")).alias("tag"),
         F.col("embedding").alias("values"),
     )
-    with WorkArea(vectors.sparkSession, "embeddings") as area:
+    with work_area(vectors.sparkSession, "embeddings") as area:
         items = collapse_twins(rows, area).withColumn("twins_link", F.lit(True))
         largest = items.groupBy("tag").count().agg(F.max("count")).first()[0] or 0
         postings = _postings(items, design_hash(largest, threshold, recall, seed=seed))

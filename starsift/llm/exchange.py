@@ -1,12 +1,13 @@
 """Corpus-wide lookups for very many small keys, such as every shingle of every document.
 
 One Spark row per key would cost several times the corpus in shuffle. Here documents are dealt into
-blocks at random. Each block sends its distinct keys, packed into one message per shard, and gets
-the answers back in the same order. However common a key is, a shard sees it once per block.
+blocks at random. Each block sends its distinct keys to their shards in packed messages, and gets the
+answers back in the same order. However common a key is, a shard sees it once per block.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.llm.arrays import bounds_of, run_starts
+from starsift.llm.arrays import run_starts
 
 BLOCK_BYTES = 8 * 2**20
-MESSAGES = "shard long, block long, payload binary"
+FAN_OUT = 512
+MESSAGES = "target long, source long, payload binary"
 
 
 class Inquiry(NamedTuple):
@@ -44,60 +46,102 @@ def in_blocks(rows: DataFrame, n_blocks: int, *spread_by: str) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64(*spread_by), F.lit(n_blocks)))
 
 
+@dataclass(frozen=True)
+class Routing:
+    """Brings rows of integers from numbered sources to `n_targets` targets, in `MESSAGES`.
+
+    A message from every source to every target would hold ever fewer rows as the corpus grows. So
+    a task writes at most `fan_out` messages, each for a range of targets, and further shuffles pool
+    these and divide them again. Rows with the same source and target stay in order.
+    """
+
+    n_targets: int
+    fan_out: int
+    relays: int
+
+    @classmethod
+    def to(cls, n_targets: int) -> "Routing":
+        hops = max(1, math.ceil(math.log(n_targets, FAN_OUT)))
+        return cls(n_targets, math.ceil(n_targets ** (1 / hops)), hops - 1)
+
+    def send(self, source: int, routes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+        """In a task: the messages that take each row to the target `route % n_targets`."""
+        rows = [routes % self.n_targets, np.full(len(routes), source), *columns]
+        return _messages(source, rows, self.fan_out**self.relays)
+
+    def deliver(self, messages: DataFrame) -> DataFrame:
+        """The same rows, in messages for a single `target` each."""
+        for remaining in reversed(range(self.relays)):
+            pooled = messages.withColumn("source", F.floor(F.col("source") / self.fan_out))
+            messages = _divided(pooled, self.fan_out**remaining)
+        return messages
+
+
+def receive(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """In a task: the sources of all delivered rows, ascending, and the rows' columns."""
+    rows = _rows(messages.sort_by("source"))
+    order = _stable_order(rows[1])
+    return rows[1, order], rows[2:].take(order, axis=1)
+
+
 def exchange(
     blocks: DataFrame,
-    n_shards: int,
+    n_blocks: int,
     inquire: Callable[[pa.Table], Inquiry],
     answer: Callable[..., Sequence[np.ndarray]],
     schema: str,
 ) -> DataFrame:
-    """Let every `block` of rows ask, `answer(shard, *questions)` reply, and the block conclude."""
+    """Let every `block` of rows ask, `answer(shard, *questions)` reply, and the block conclude.
+
+    There are as many shards as blocks.
+    """
+    routing = Routing.to(n_blocks)
 
     def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         inquiry = inquire(rows)
-        return scatter(inquiry.routes % n_shards, inquiry.questions, key[0].as_py())
+        return routing.send(key[0].as_py(), inquiry.routes, inquiry.questions)
 
     def reply(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
-        messages = messages.sort_by("block")
-        questions, bounds = gather(messages)
-        payloads = _pack_runs(answer(key[0].as_py(), *questions), bounds)
-        return messages.set_column(2, "payload", payloads)
+        shard, (askers, questions) = key[0].as_py(), receive(messages)
+        return routing.send(shard, askers, answer(shard, *questions))
 
     def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
         inquiry = inquire(rows)
-        by_shard, _ = gather(replies.sort_by("shard"))
+        if not len(inquiry.routes):
+            return inquiry.conclude(*answer(0, *inquiry.questions))
+        _, by_shard = receive(replies)
         answers = np.empty_like(by_shard)
-        answers[:, _shard_order(inquiry.routes % n_shards)] = by_shard
+        answers[:, _stable_order(inquiry.routes % routing.n_targets)] = by_shard
         return inquiry.conclude(*answers)
 
-    asked = blocks.groupBy("block").applyInArrow(ask, MESSAGES)
-    replies = asked.groupBy("shard").applyInArrow(reply, MESSAGES)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    asked = routing.deliver(blocks.groupBy("block").applyInArrow(ask, MESSAGES))
+    replies = routing.deliver(asked.groupBy("target").applyInArrow(reply, MESSAGES))
+    return blocks.groupBy("block").cogroup(replies.groupBy("target")).applyInArrow(conclude, schema)
+
 
+def _divided(messages: DataFrame, span: int) -> DataFrame:
+    def divide(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+        return _messages(key[0].as_py(), _rows(pool), span)
 
-def scatter(shards: np.ndarray, columns: Sequence[np.ndarray], block: int = 0) -> pa.Table:
-    """One of `MESSAGES` for each shard that has rows; without rows, one empty message."""
-    order = _shard_order(shards)
-    shards = shards[order].astype(np.int64) if len(shards) else np.zeros(1, np.int64)
-    firsts = run_starts(shards)
-    payloads = _pack_runs([column[order] for column in columns], np.append(firsts, len(order)))
-    sender = np.full(len(firsts), block, np.int64)
-    return pa.table({"shard": shards[firsts], "block": sender, "payload": payloads})
+    return messages.groupBy("source", "target").applyInArrow(divide, MESSAGES)
 
 
-def gather(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of all messages, one message after the other, and where each message begins."""
-    parts = [unpack(payload.as_buffer()) for payload in messages["payload"]]
-    return np.hstack(parts), bounds_of([part.shape[1] for part in parts])
+def _messages(source: int, rows: Sequence[np.ndarray], span: int) -> pa.Table:
+    """One message for every `span` targets that have rows. The first column holds the targets."""
+    order = _stable_order(rows[0])
+    targets = rows[0][order].astype(np.int64) // span
+    firsts = run_starts(targets)
+    payloads = (pack([column[own] for column in rows]) for own in np.split(order, firsts)[1:])
+    columns = [targets[firsts], np.full(len(firsts), source), pa.array(payloads, pa.binary())]
+    return pa.table(columns, ["target", "source", "payload"])
 
 
-def _shard_order(shards: np.ndarray) -> np.ndarray:
-    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+def _rows(messages: pa.Table) -> np.ndarray:
+    return np.hstack([unpack(payload.as_buffer()) for payload in messages["payload"]])
 
 
-def _pack_runs(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
-    runs = zip(bounds[:-1].tolist(), bounds[1:].tolist())
-    return pa.array((pack([column[a:b] for column in columns]) for a, b in runs), pa.binary())
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:

@@ -8,7 +8,7 @@ size that divides them is the one with the least estimated cost. Candidates are
 
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
-from starsift.llm.arrays import Ragged, bounds_of, distinct_rows, mix, run_starts, word_hashes
+from starsift.llm.arrays import (
+    Ragged,
+    bounds_of,
+    distinct_rows,
+    mix,
+    run_lengths,
+    run_starts,
+    word_hashes,
+)
 from starsift.llm.exchange import Inquiry, count_blocks, exchange, in_blocks
 from starsift.llm.frames import row_key
 from starsift.llm.linking import CELL_ITEMS, collapse_twins, link_items, with_links
-from starsift.llm.workarea import WorkArea
-from starsift.scratch import materialize
+from starsift.scratch import materialize, work_area
 
 # An element is a shingle's hash, with the logarithm of its corpus count above these bits.
 _HASH_BITS = 57
@@ -57,7 +64,7 @@ def jaccard_join(
         raise ValueError("The threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), row_key().alias("row"), "text")
-    with WorkArea(docs.sparkSession, "jaccard") as area:
+    with work_area(docs.sparkSession, "jaccard") as area:
         sets = area.table(_shared_shingles(texts, shingle_words, least))
         twins_link = _similar(F.size("values").cast("long"), 2 * F.col("tag"), least)
         items = collapse_twins(sets.withColumnRenamed("size", "tag"), area)
@@ -139,7 +146,7 @@ def _shared_shingles(texts: DataFrame, width: int, least: Fraction) -> DataFrame
 
     def answer(shard: int, shingles: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         _, ranks = distinct_rows(shingles)
-        return [np.ceil(np.log2(np.bincount(ranks, counts)))[ranks]]
+        return [np.ceil(np.log2(np.bincount(ranks, counts))).astype(np.int64)[ranks]]
 
     n_blocks = count_blocks(texts)
     schema = "id long, row binary, size long, twin binary, values array<long>"
@@ -202,13 +209,15 @@ def _compare_sets(
     left: Ragged, left_sizes: np.ndarray, right: Ragged, right_sizes: np.ndarray, least: Fraction
 ) -> np.ndarray:
     """Count all overlaps as products of incidence matrices, a few thousand elements at a time."""
-    firsts, columns = distinct_rows(np.concatenate([left.values, right.values]))
-    rows = np.concatenate([left.owners(), right.owners() + len(left_sizes)])
+    elements = np.concatenate([left.values, right.values])
+    order = np.argsort(elements)
+    firsts = run_starts(elements[order])
+    columns = np.repeat(np.arange(len(firsts)) % _COLUMNS_AT_ONCE, run_lengths(firsts, len(order)))
+    rows = np.concatenate([left.owners(), right.owners() + len(left_sizes)])[order]
     overlaps = np.zeros((len(left_sizes), len(right_sizes)), np.int64)
-    width = min(len(firsts), _COLUMNS_AT_ONCE)
-    for start in range(0, len(firsts), width):
-        inside = (columns >= start) & (columns < start + width)
-        incidence = np.zeros((sum(overlaps.shape), width), np.float32)
-        incidence[rows[inside], columns[inside] - start] = 1
-        overlaps += (incidence[: len(left_sizes)] @ incidence[len(left_sizes) :].T).astype(np.int64)
+    for start, end in pairwise([*firsts[::_COLUMNS_AT_ONCE], len(order)]):
+        incidence = np.zeros((sum(overlaps.shape), columns[end - 1] + 1), np.float32)
+        incidence[rows[start:end], columns[start:end]] = 1
+        ours, theirs = incidence[: len(left_sizes)], incidence[len(left_sizes) :]
+        overlaps += (ours @ theirs.T).astype(np.int64)
     return _similar(overlaps, left_sizes[:, None] + right_sizes, least)

@@ -59,9 +59,14 @@ def _grams(column: pa.Array) -> Ragged:
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each bit's log odds, damped because overlapping n-grams are far from independent."""
+
+    def total(buckets: np.ndarray) -> np.ndarray:
+        if len(buckets) > len(weights):
+            return np.bincount(buckets, minlength=len(weights)) @ weights
+        return np.ones(len(buckets), np.float32) @ weights.take(buckets, axis=0)
+
     grams = _grams(texts)
-    sums = [np.ones(len(row), np.float32) @ weights.take(row, axis=0) for row in grams.rows()]
-    return np.array(sums, np.float64) / np.sqrt(grams.lengths)[:, None]
+    return np.array([total(row) for row in grams.rows()]) / np.sqrt(grams.lengths)[:, None]
 
 
 @dataclass(frozen=True)

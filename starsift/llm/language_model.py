@@ -10,11 +10,13 @@ a very common pair are spread over all of them. Texts send their n-grams to the
 model is never broadcast.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +34,17 @@ from starsift.llm.exchange import (
     BLOCK_BYTES,
     MESSAGES,
     Inquiry,
+    Routing,
     count_blocks,
     exchange,
-    gather,
     in_blocks,
     pack,
-    scatter,
+    receive,
     unpack,
 )
 from starsift.llm.ngram_trie import PROBABILITIES, build_trie, look_up
-from starsift.llm.workarea import WorkArea, full_uri
 from starsift.operators.ordering import number_rows
-from starsift.scratch import materialize
+from starsift.scratch import WorkArea, materialize, work_area
 from starsift.sources import files
 
 PRIORS = (10_000.0, 1_000.0)
@@ -74,7 +75,7 @@ class LanguageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        folder = full_uri(spark, folder)
+        folder = files.full_uri(spark, folder)
         arrays = map_arrays(f"{folder}/summary")
         return cls(folder, int(arrays.pop("n_shards")[0]), **arrays)
 
@@ -82,6 +83,9 @@ class LanguageModel:
         arrays = {name: np.atleast_1d(value) for name, value in vars(self).items()}
         write_arrays(f"{arrays.pop('folder')[0]}/summary", arrays)
 
+    def open(self, part: str, route: int) -> dict[str, np.ndarray]:
+        return map_arrays(f"{self.folder}/{part}/{route % self.n_shards}")
+
     @property
     def n_words(self) -> int:
         return int(self.count_steps[-1])
@@ -119,7 +123,7 @@ def fit_language_model(
     """
     if files.exists(docs.sparkSession, folder):
         raise FileExistsError(f"A model needs a new folder: {folder}")
-    with WorkArea(docs.sparkSession, "language-model") as area:
+    with work_area(docs.sparkSession, "language-model") as area:
         return _fit(docs, F.lit(True), folder, priors, area)[0]
 
 
@@ -130,9 +134,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     token. Ids may be null or recur, and other columns are ignored. A model without training texts
     knows only the unknown word, and so scores everything 0.
     """
-    with WorkArea(docs.sparkSession, "language-model") as area:
-        tokens = area.table(_encode(docs, F.lit(False), model, count_blocks(docs)))
-        return materialize(_score(tokens, model))
+    # With a multiple of the model's shards, several tasks share the questions to each of them.
+    n_blocks = model.n_shards * math.ceil(count_blocks(docs) / model.n_shards)
+    with work_area(docs.sparkSession, "language-model") as area:
+        tokens = area.table(_encode(docs, F.lit(False), model, n_blocks))
+        return materialize(_score(tokens, model, n_blocks))
 
 
 def fit_and_score(
@@ -142,16 +148,16 @@ def fit_and_score(
 
     Texts are turned into ids only once, for both steps.
     """
-    with WorkArea(docs.sparkSession, "language-model") as area:
+    with work_area(docs.sparkSession, "language-model") as area:
         model, tokens = _fit(docs, training.eqNullSafe(True), area.path(), priors, area)
-        scores = materialize(_score(tokens, model))
+        scores = materialize(_score(tokens, model, model.n_shards))
     return scores.withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
 
 
 def _fit(
     docs: DataFrame, training: Column, folder: str, priors: tuple[float, float], area: WorkArea
 ) -> tuple[LanguageModel, DataFrame]:
-    folder, n_blocks = full_uri(docs.sparkSession, folder), count_blocks(docs)
+    folder, n_blocks = files.full_uri(docs.sparkSession, folder), count_blocks(docs)
     steps = _write_vocabulary(docs.filter(training), folder, n_blocks, area)
     model = LanguageModel(folder, n_blocks, np.array(priors), *steps, *np.empty((2, 0), np.int64))
     tokens = area.table(_encode(docs, training, model, n_blocks))
@@ -170,25 +176,27 @@ def _write_vocabulary(
     docs: DataFrame, folder: str, n_shards: int, area: WorkArea
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give all words their ids. Return the model's `count_steps` and `step_counts`."""
+    routing = Routing.to(n_shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskContext.get().partitionId()
         for batch in batches:
             for texts in text_slices(batch["text"], 2 * BLOCK_BYTES):
                 words, counts = np.unique(_token_hashes(texts).values, return_counts=True)
-                yield from scatter(words % n_shards, [words, counts]).to_batches()
+                yield from routing.send(source, words, [words, counts]).to_batches()
 
     def total(messages: pa.Table) -> pa.Table:
-        words, counts = gather(messages)[0]
+        _, (words, counts) = receive(messages)
         firsts, ranks = distinct_rows(words)
-        shard, totals = pa.repeat(messages["shard"][0], len(firsts)), np.bincount(ranks, counts)
+        shard, totals = pa.repeat(messages["target"][0], len(firsts)), np.bincount(ranks, counts)
         return pa.table({"shard": shard, "word": words[firsts], "n": totals.astype(np.int64)})
 
     def arrays(words: pa.Table) -> dict[str, np.ndarray]:
         words = words.sort_by("word")
         return {name: words[name].to_numpy() for name in ("word", "id")}
 
-    partial = docs.select("text").mapInArrow(count, MESSAGES)
-    totals = partial.groupBy("shard").applyInArrow(total, "shard long, word long, n long")
+    partial = routing.deliver(docs.select("text").mapInArrow(count, MESSAGES))
+    totals = partial.groupBy("target").applyInArrow(total, "shard long, word long, n long")
     ranked = number_rows(area.table(totals), [F.desc("n"), "word"], "id", start=0)
     write_shards(ranked, n_shards, arrays, f"{folder}/words")
     steps = ranked.groupBy("n").agg(F.max("id") + 1).collect()
@@ -212,12 +220,12 @@ def _encode(docs: DataFrame, training: Column, model: LanguageModel, n_blocks: i
         return Inquiry(tokens.values[firsts], [tokens.values[firsts]], conclude)
 
     def answer(shard: int, words: np.ndarray) -> list[np.ndarray]:
-        known = map_arrays(f"{model.folder}/words/{shard}")
+        known = model.open("words", shard)
         return [np.append(known["id"], model.n_words)[positions_in(known["word"], words)]]
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", training.alias("training"))
     blocks = in_blocks(rows, n_blocks, "doc_id", "text")
-    return exchange(blocks, model.n_shards, inquire, answer, _TOKEN_BLOCKS)
+    return exchange(blocks, n_blocks, inquire, answer, _TOKEN_BLOCKS)
 
 
 def _trigrams(block: pa.Table | pa.RecordBatch, only_training: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -234,10 +242,9 @@ def _trigrams(block: pa.Table | pa.RecordBatch, only_training: bool) -> tuple[np
     return trigrams, bounds[:-1]
 
 
-def _training_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield _trigrams(batch.slice(row, 1), only_training=True)[0]
+def _training_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        yield block["block"][0].as_py(), _trigrams(block, only_training=True)[0]
 
 
 def _with_spread_pairs(tokens: DataFrame, model: LanguageModel) -> LanguageModel:
@@ -246,7 +253,7 @@ def _with_spread_pairs(tokens: DataFrame, model: LanguageModel) -> LanguageModel
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_common * _SPREAD_PAIRS, np.int64)
-        for first, second, _ in _training_trigrams(batches):
+        for _, (first, second, _) in _training_blocks(batches):
             common = np.maximum(first, second) < n_common
             np.add.at(counts, _common_pair(first[common], second[common]), 1)
         yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
@@ -258,28 +265,31 @@ def _with_spread_pairs(tokens: DataFrame, model: LanguageModel) -> LanguageModel
 
 
 def _write_tries(tokens: DataFrame, model: LanguageModel) -> None:
+    routing = Routing.to(model.n_shards)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trigrams in _training_trigrams(batches):
+        for block, trigrams in _training_blocks(batches):
             firsts, ranks = distinct_rows(*trigrams)
             distinct = trigrams.take(firsts, axis=1)
-            shards = model.routes(*distinct) % model.n_shards
-            yield from scatter(shards, [*distinct, np.bincount(ranks)]).to_batches()
+            counted = [*distinct, np.bincount(ranks)]
+            yield from routing.send(block, model.routes(*distinct), counted).to_batches()
 
     def arrays(messages: pa.Table) -> dict[str, np.ndarray]:
         # Any shard may be asked about a spread pair, even if it holds none of its trigrams.
         rows = np.zeros((4, len(model.spread_pairs)), np.int64)
         rows[:2] = np.divmod(model.spread_pairs, _SPREAD_PAIRS)
         if len(messages):
-            rows = np.hstack([rows, gather(messages)[0]])
+            rows = np.hstack([rows, receive(messages)[1]])
         firsts, ranks = distinct_rows(*rows[:3])
         trigrams, counts = rows[:3].take(firsts, axis=1), np.bincount(ranks, rows[3])
         return build_trie(trigrams, counts, model.word_counts, model.pair_counts, model.priors)
 
-    partial = tokens.mapInArrow(count, MESSAGES)
-    write_shards(partial, model.n_shards, arrays, f"{model.folder}/tries")
+    partial = routing.deliver(tokens.mapInArrow(count, MESSAGES))
+    by_shard = partial.withColumnRenamed("target", "shard")
+    write_shards(by_shard, model.n_shards, arrays, f"{model.folder}/tries")
 
 
-def _score(tokens: DataFrame, model: LanguageModel) -> DataFrame:
+def _score(tokens: DataFrame, model: LanguageModel, n_blocks: int) -> DataFrame:
     def inquire(block: pa.Table) -> Inquiry:
         trigrams, starts = _trigrams(block, only_training=False)
         firsts, ranks = distinct_rows(*trigrams)
@@ -304,6 +314,6 @@ def _score(tokens: DataFrame, model: LanguageModel) -> DataFrame:
         return Inquiry(model.routes(*distinct), distinct, conclude)
 
     def answer(shard: int, *trigrams: np.ndarray) -> list[np.ndarray]:
-        return look_up(map_arrays(f"{model.folder}/tries/{shard}"), *trigrams)
+        return look_up(model.open("tries", shard), *trigrams)
 
-    return exchange(tokens, model.n_shards, inquire, answer, _SCORES)
+    return exchange(tokens, n_blocks, inquire, answer, _SCORES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import Ragged, list_values
 from starsift.llm.components import connected_components
-from starsift.llm.workarea import WorkArea
+from starsift.scratch import WorkArea
 
 # (values and tags of the left items, values and tags of the right items) -> matrix of links
 Comparison = Callable[[Ragged, np.ndarray, Ragged, np.ndarray], np.ndarray]
@@ -75,7 +75,7 @@ def link_items(
     )
     cells = area.table(_in_cells(regrouped))
     found = area.table(_compare_tiles(_tiles(members, cells), cells, items, compare))
-    components = connected_components(found.select("item", "root").union(crowds))
+    components = connected_components(found.select("item", "root").union(crowds), area)
 
     own_links = F.when(F.col("twins_link"), F.col("copies") - 1).otherwise(0).alias("own_links")
     placed = items.select("item", "twin", "first_id", own_links).join(
@@ -133,7 +133,7 @@ def _connected_crowds(
     parent = F.xxhash64("family", F.shiftright("part", 1))
     tiles = cells.select("cell", F.explode(F.array("cell", parent)).alias("other")).distinct()
     found = _compare_tiles(tiles, cells, items, compare)
-    groups = connected_components(found.select("item", "root")).toDF("item", "root")
+    groups = connected_components(found.select("item", "root"), area).toDF("item", "root")
     sizes = groups.join(cells, "item").groupBy("root").agg(F.sum("room").alias("room"))
     return area.table(groups.join(sizes.filter(F.col("room") > 1), "root").select("item", "root"))
 

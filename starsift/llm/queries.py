@@ -22,8 +22,7 @@ from starsift.llm import (
     search,
 )
 from starsift.llm.frames import fold, word_count
-from starsift.llm.workarea import WorkArea
-from starsift.scratch import materialize
+from starsift.scratch import materialize, work_area
 from starsift.sources.snapshot import table_path
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,7 +104,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 hits among all documents for the whole text of every hundredth id."""
     docs = read_table(spark, data_dir, "documents")
     asked = docs.filter(F.col("doc_id") % 100 == 0).withColumn("query_id", F.col("doc_id"))
-    with WorkArea(spark, "index") as area:
+    with work_area(spark, "index") as area:
         return search.search(search.build_index(docs, area.path()), asked)
 
 

@@ -33,8 +33,7 @@ from starsift.llm.arrays import (
 from starsift.llm.exchange import Inquiry, count_blocks, exchange, in_blocks
 from starsift.llm.frames import attach, row_key
 from starsift.llm.suffix_array import longest_repeats
-from starsift.llm.workarea import WorkArea
-from starsift.scratch import materialize
+from starsift.scratch import materialize, work_area
 
 # What a shard can say about a segment. A witness is the one copy of a repeated segment that is
 # sorted along with the segments that have to be compared.
@@ -43,8 +42,7 @@ _UNIQUE, _REPEATED, _COMPARE, _WITNESS, _CROWDED = range(5)
 _SPANS = "row binary, start long, end long"
 _SEGMENTS = f"{_SPANS}, verdict long, anchor long, lead long, content binary"
 
-# A block holds a random sample of the rows, so this share of a crowd already gives it away.
-_BLOCKS_PER_CROWD = 32
+_PIECE_BYTES = 2**18
 _SYMBOLS_AT_ONCE = 2**13
 
 
@@ -60,14 +58,12 @@ def find_repeats(
     An anchor can take `spread` places in a window, and is crowded beyond `crowd` different
     segments. Neither changes the result.
     """
-    content = F.col("text").cast("binary").alias("content")
-    long_enough = docs.filter(F.octet_length("text") >= min_bytes)
-    pieces = long_enough.select(row_key().alias("row"), F.lit(0).cast("long").alias("start"), content)
-    anchoring = _Anchoring(min_bytes, max(1, min(spread, min_bytes - 7)), crowd)
+    pieces, spread = _pieces(docs, min_bytes), min(spread, min_bytes - 7)
     spans = docs.sparkSession.createDataFrame([], _SPANS).limit(0)
-    with WorkArea(docs.sparkSession, "repeats") as area:
+    with work_area(docs.sparkSession, "repeats") as area:
         while not pieces.isEmpty():
             n_blocks = count_blocks(pieces, "content")
+            anchoring = _Anchoring(min_bytes, max(1, spread), crowd, n_blocks)
             blocks = in_blocks(pieces, n_blocks, "row", "start")
             judged = exchange(blocks, n_blocks, anchoring.inquire, anchoring.answer, _SEGMENTS)
             segments, verdict = area.table(judged), F.col("verdict")
@@ -76,7 +72,7 @@ def find_repeats(
             spans = spans.union(_compare_shards(to_sort, anchoring))
             spans = spans.union(segments.filter(verdict == _REPEATED).select(*spans.columns))
             pieces = segments.filter(verdict == _CROWDED).select(*pieces.columns)
-            anchoring = _Anchoring(min_bytes, max(1, anchoring.spread // 8), crowd)
+            spread //= 8
         by_row = materialize(_maximal(spans))
     marked = attach(docs, by_row, {"row": row_key()})
     return marked.withColumn("repeats", F.coalesce("repeats", F.array()))
@@ -111,6 +107,15 @@ def _cut(text: Column | str, spans: Column | str, join, kind: pa.DataType, resul
     return F.arrow_udf(cut, result_type)(text, spans)
 
 
+def _pieces(docs: DataFrame, window: int) -> DataFrame:
+    """Cut long texts into overlapping pieces, such that every window lies in exactly one."""
+    last_window = (F.octet_length("text") - window).cast("long")
+    start = F.explode(F.sequence(F.lit(0), last_window, F.lit(_PIECE_BYTES))).alias("start")
+    texts = docs.filter(last_window >= 0).select(row_key().alias("row"), "text")
+    content = F.col("text").cast("binary").substr(F.col("start") + 1, F.lit(_PIECE_BYTES + window - 1))
+    return texts.select("*", start).select("row", "start", content.alias("content"))
+
+
 def _compare_shards(segments: DataFrame, anchoring: "_Anchoring") -> DataFrame:
     def compare(shard: pa.Table) -> pa.Table:
         return anchoring.compare(shard)
@@ -135,6 +140,7 @@ class _Anchoring:
     window: int
     spread: int
     crowd: int
+    n_blocks: int
 
     @property
     def anchor_bytes(self) -> int:
@@ -148,7 +154,8 @@ class _Anchoring:
         if self.spread > 1:
             by_anchor = distinct_rows(anchors)[1]
             n_variants = np.bincount(by_anchor[distinct_rows(variants)[0]], minlength=len(starts))
-            crowded = n_variants[by_anchor] > max(1, self.crowd // _BLOCKS_PER_CROWD)
+            # A block is a random sample, so twice its share of a crowd already gives one away.
+            crowded = n_variants[by_anchor] > max(3, 2 * self.crowd // self.n_blocks)
             variants[crowded] = 0
         firsts, ranks = distinct_rows(anchors, variants)
         counts = np.where(crowded[firsts], 0, np.minimum(np.bincount(ranks), 2))
@@ -222,7 +229,7 @@ class _Anchoring:
     def _fingerprints(self, contents: pa.ChunkedArray) -> list[np.ndarray]:
         """Each segment's start, end and anchor place, and the hashes of its anchor and of it."""
         found, offset = [], 0
-        for texts in map(text_bytes, text_slices(contents, 2**18)):
+        for texts in map(text_bytes, text_slices(contents, _PIECE_BYTES)):
             starts, ends, places = self._segments(texts)
             anchors = hash_spans(texts.values, places, places + self.anchor_bytes)
             variants = hash_spans(texts.values, starts, ends)

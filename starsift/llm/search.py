@@ -27,9 +27,9 @@ from starsift.llm.arrays import (
 from starsift.llm.exchange import count_blocks, in_blocks, pack, unpack
 from starsift.llm.frames import map_texts
 from starsift.llm.wand import Query, Shard
-from starsift.llm.workarea import WorkArea, full_uri, write_table
 from starsift.operators.ordering import top_per_group
-from starsift.scratch import materialize
+from starsift.scratch import materialize, work_area, write_table
+from starsift.sources import files
 
 SHARD_BYTES = 16 * 2**20
 BATCH_TERMS = 2**20
@@ -88,13 +88,13 @@ def search(
     totals = index.shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
     n_docs, n_words = (total or 1 for total in totals)
     weighting = _Bm25(k1, b, n_words / n_docs)
-    with WorkArea(queries.sparkSession, "search") as area:
+    with work_area(queries.sparkSession, "search") as area:
         weighted = area.table(_weigh(queries, index.terms, n_docs))
         n_terms = weighted.agg(F.sum(F.size("terms"))).first()[0] or 1
         n_batches = math.ceil(n_terms / batch_terms)
 
         def best_hits(shards: DataFrame, asked: DataFrame) -> DataFrame:
-            folder = full_uri(queries.sparkSession, area.path())
+            folder = files.full_uri(queries.sparkSession, area.path())
             batch = F.pmod(F.xxhash64("query_id"), F.lit(n_batches))
             write_shards(asked.withColumn("shard", batch), n_batches, _query_arrays, folder)
             hits = _run(shards, [f"{folder}/{n}" for n in range(n_batches)], weighting, k)

@@ -10,16 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import elias_fano
+from starsift.llm import elias_fano, exchange
 from starsift.llm.array_files import map_arrays, write_arrays
 from starsift.llm.arrays import distinct_rows, word_hashes
 from starsift.llm.components import connected_components
-from starsift.llm.exchange import pack, unpack
+from starsift.llm.exchange import Inquiry, Routing, pack, unpack
 from starsift.llm.lattice import ROOTS, nearest_e8
 from starsift.llm.perfect_hash import PerfectHash
 from starsift.llm.suffix_array import longest_repeats, suffix_array
-from starsift.llm.workarea import WorkArea
-from starsift.sources import files
+from starsift.scratch import WorkArea
 from tests.llm.samples import ODD_TEXTS, groups_of, words_of
 
 unhurried = settings(deadline=None, database=None)
@@ -105,18 +104,30 @@ def test_array_files_are_mapped_not_copied(tmp_path):
     assert all(np.array_equal(mapped[name], arrays[name]) for name in arrays)
 
 
-def test_components_of_chains_cycles_and_stars(spark):
+def test_components_of_chains_cycles_and_stars(spark, tmp_path):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(60, 90)), (95, 95)]
     edges += [(90, 91), (91, 92), (92, 90), (90, 91)]
     groups = enumerate(groups_of(100, edges))
-    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    table = spark.createDataFrame(edges, "a long, b long")
+    found = connected_components(table, WorkArea(str(tmp_path))).collect()
     assert sorted(found) == [(node, min(group)) for node, group in groups if len(group) > 1]
 
 
-def test_work_area_removes_its_own_tables_even_after_an_error(spark):
-    with pytest.raises(ZeroDivisionError), WorkArea(spark, "test") as area:
-        (written,) = area.table(spark.range(3, numPartitions=1)).inputFiles()
-        assert files.exists(spark, written)
-        raise ZeroDivisionError
-    assert not files.exists(spark, written)
+def test_answers_find_their_way_back_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    assert Routing.to(20) == Routing(20, fan_out=3, relays=2)
+    assert len(Routing.to(20).send(0, np.arange(1000), [])) == 3
+
+    def inquire(block: pa.Table) -> Inquiry:
+        keys = np.unique(block["key"].to_numpy())
+        return Inquiry(keys * 7, [keys], lambda blocks: pa.table({"key": keys, "blocks": blocks}))
+
+    def count_blocks(shard: int, keys: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(keys)[keys]]
+
+    rng = random.Random(0)
+    rows = {(rng.randrange(20), rng.randrange(200)) for _ in range(1000)}
+    blocks = spark.createDataFrame(sorted(rows), "block long, key long")
+    found = exchange.exchange(blocks, 20, inquire, count_blocks, "key long, blocks long").collect()
+    assert sorted(found) == sorted((key, sum(key == k for _, k in rows)) for _, key in rows)

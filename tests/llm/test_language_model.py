@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import language_model, queries
+from starsift.llm import exchange, language_model, queries
 from starsift.llm.language_model import LanguageModel
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
 
@@ -39,7 +39,10 @@ def counted_scorer(training: list[str | None]):
     return score
 
 
-def test_a_saved_model_scores_like_the_counts_it_was_made_from(spark, tmp_path):
+def test_a_saved_model_scores_like_the_counts_it_was_made_from(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
     rng = random.Random(0)
     training = [*ODD_TEXTS, *(prose(rng, rng.randrange(60)) for _ in range(300))]
     training += [f"of the {n} " * 3 for n in range(300)] + [prose(rng, 50_000)]
@@ -47,6 +50,7 @@ def test_a_saved_model_scores_like_the_counts_it_was_made_from(spark, tmp_path):
     folder = str(tmp_path / "model")
     language_model.fit_language_model(documents(spark, enumerate(training)), folder, PRIORS)
 
+    configure({"spark.sql.shuffle.partitions": 11})
     model, expected = LanguageModel.load(spark, folder), counted_scorer(training)
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
     rows = language_model.score_texts(docs.withColumn("block", F.lit(1)), model).collect()

@@ -38,7 +38,7 @@ def texts() -> list[str | None]:
         *(edited(rng, base, 8) for _ in range(6)),
         *(f"{mark}{piece}{mark}" for piece in (exact, short) for mark in "[]"),
         *(split, split[:120], split[120:], "b" * 200, "c" * 201, f"è{passage}é", f"ĩ{passage}è"),
-        prose(rng, 50_000) + base[:300],
+        rng.randbytes(2**17 - 70).hex() + base[:300],
         "{0} in between {0}".format(prose(rng, 50)),
     ]
 
