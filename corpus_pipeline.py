@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import bpe, jaccard, mixing, quality, queries, repeats
-from starsift.llm.workarea import WorkArea, write_table
-from starsift.scratch import new_folder
+from starsift.scratch import new_folder, work_area, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     *earlier, (name, last) = STAGES
-    with WorkArea(spark, "corpus") as area:
+    with work_area(spark, "corpus") as area:
         for _, stage in earlier:
             docs = area.table(stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), new_folder(spark, name))
