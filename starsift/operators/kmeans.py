@@ -101,5 +101,5 @@ def _regrouped(measured: DataFrame, empty: list[int]) -> DataFrame:
         order = [F.round("sq_distance", _DISTANCE_PLACES).desc(), "vector"]
         farthest = top_per_group(measured, [], order, len(empty), "place").select("vector", "place")
         measured = lookup_join(measured, materialize(farthest), ["vector"], "left")
-        cluster = F.coalesce(F.element_at(F.lit(empty), F.col("place")), cluster)
+        cluster = F.coalesce(F.get(F.lit(empty), F.col("place") - 1), cluster)
     return measured.select("vector", "copies", cluster.alias("cluster"))
