@@ -135,7 +135,8 @@ def _import(spark, args):
 @_command("import-scored", "files scored quarantine reports")
 def _import_scored(spark, args):
     """Replace the scored stage with the records of CSV files that were scored elsewhere."""
-    return collect.import_scored_files(parse_folder(spark, args.files), args.scored, args.quarantine)
+    pieces = parse_folder(spark, args.files)
+    return collect.import_scored_files(pieces, args.scored, args.quarantine)
 
 
 @_command("count-ids", "raw output")
@@ -245,7 +246,8 @@ def _load(spark, args):
 @_command("load-files", "warehouse files quarantine reports")
 def _load_files(spark, args):
     """Insert the reviews of CSV files with whatever columns they have."""
-    return warehouse.load_files(_stored(spark, args), parse_folder(spark, args.files), args.quarantine)
+    stored = _stored(spark, args)
+    return warehouse.load_files(stored, parse_folder(spark, args.files), args.quarantine)
 
 
 @_command("update", "warehouse pages registry sentiment-model theme-model lang country reports")

@@ -40,14 +40,16 @@ def load_transformer(
         spark.sparkContext.addFile(shared, recursive=True)
 
     def load() -> Predict:
-        predict = onnx_predictor(path if is_mounted else Path(SparkFiles.get(path.name)), max_length)
+        local = path if is_mounted else Path(SparkFiles.get(path.name))
+        predict = onnx_predictor(local, max_length)
         return lambda texts: predict(texts)[:, :: 1 if order[0] == NEGATIVE else -1]
 
     return BatchModel(load, batch_size)
 
 
 def _class_order(spark: SparkSession, config_file: str) -> list[str]:
-    config = json.loads(files.read_bytes(spark, config_file)) if files.exists(spark, config_file) else {}
+    has_config = files.exists(spark, config_file)
+    config = json.loads(files.read_bytes(spark, config_file)) if has_config else {}
     names = config.get("id2label", {"0": NEGATIVE, "1": POSITIVE})
     order = [names[index].upper() for index in sorted(names)]
     if sorted(order) != [NEGATIVE, POSITIVE]:

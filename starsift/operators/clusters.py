@@ -26,7 +26,8 @@ def _cluster_names(clustering: Clustering) -> DataFrame:
         F.col("feature").alias("term"), F.posexplode("mean").alias("cluster", "weight")
     )
     order = [F.desc("weight"), "term"]
-    best = top_per_group(weights.filter("weight > 0"), ["cluster"], order, KEYWORDS_IN_NAME, "term_rank")
+    positive = weights.filter("weight > 0")
+    best = top_per_group(positive, ["cluster"], order, KEYWORDS_IN_NAME, "term_rank")
     return best.groupBy("cluster").agg(theme_name(terms_by_rank()).alias("theme"))
 
 

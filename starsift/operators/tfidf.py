@@ -158,7 +158,8 @@ def _with_scores(corpus: DataFrame, counts: DataFrame, ranking: Ranking, name: s
     supported = fitted.filter(F.col("corpus_size") >= ranking.min_reviews)
     size = F.col("corpus_size")
     scores = F.transform("weights", lambda cell: named(term=cell.term, score=cell.weight / size))
-    return with_weights(corpus, supported, ranking.groups).select(*corpus.columns, scores.alias(name))
+    weighted = with_weights(corpus, supported, ranking.groups)
+    return weighted.select(*corpus.columns, scores.alias(name))
 
 
 def _best(cells: DataFrame, ranking: Ranking) -> DataFrame:

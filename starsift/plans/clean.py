@@ -51,7 +51,8 @@ def clean_reviews(
 def _summarize(distinct: DataFrame) -> DataFrame:
     """Count the rows that look alike once ids and text are blanked and dates are days."""
     blanked = {name: F.when(F.isnotnull(name), "") for name in ("review_id", "review", "source")}
-    alike = cleaning.normalize_dates(distinct).withColumns(blanked).groupBy(*quality.REPORTED_COLUMNS)
+    outline = cleaning.normalize_dates(distinct).withColumns(blanked)
+    alike = outline.groupBy(*quality.REPORTED_COLUMNS)
     return alike.agg(F.count("*").alias("n_reviews"), F.sum("copies").alias("copies"))
 
 

@@ -90,7 +90,7 @@ def bank_insight_report(
 def analyze_bank(
     spark: SparkSession, scored_dir: str, bank: str | None, report_dir: str, lexicon: DataFrame
 ) -> JobResult:
-    """Write all ranked keywords, likes, complaints and themes of the bank with exactly this name."""
+    """Write the ranked keywords, likes, complaints and themes of the bank of exactly this name."""
     own = spread(read_stage(spark, scored_dir, schemas.SCORED).filter(F.col("bank") == bank))
     report = write_report(insights.bank_analysis(own, Lexicon(lexicon)), report_dir)
     support = materialize(keywords.corpus_support(own).filter(F.col("corpus") == "segment"))

@@ -235,7 +235,8 @@ def compact_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPACT_REVIEW_FACTS_SQL = """
     FROM stored_reviews ANTI JOIN fact_changes USING (review_id)
     UNION ALL
-    (SELECT DISTINCT ON (review_id) * EXCLUDE (change_seq) FROM fact_changes ORDER BY change_seq DESC)
+    (SELECT DISTINCT ON (review_id) * EXCLUDE (change_seq)
+     FROM fact_changes ORDER BY change_seq DESC)
 """
 
 
@@ -282,7 +283,8 @@ def rescore_unlabelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     warehouse = space.stored_warehouse()
     changes = jobs.rescore(warehouse, space.sentiment_model()).rows
-    facts = _with_notes(warehouse.reviews, changes.withColumn("rescored", F.lit(True)), rescored=False)
+    flagged = changes.withColumn("rescored", F.lit(True))
+    facts = _with_notes(warehouse.reviews, flagged, rescored=False)
     return facts.select("review_id", "sentiment_label", "sentiment_score", "rescored")
 
 

@@ -60,7 +60,8 @@ def discover_and_assign_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_scored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the handed-in files that were scored elsewhere, under themes of their own."""
     space = Workspace(spark, data_dir)
-    result = jobs.analyze_scored_files(space.files(), space.output("analysis"), space.table("lexicon"))
+    lexicon = space.table("lexicon")
+    result = jobs.analyze_scored_files(space.files(), space.output("analysis"), lexicon)
     return space.report(result).rows.select(*ORIGIN, *tagging.RESULT_COLUMNS, "has_theme")
 
 

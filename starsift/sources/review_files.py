@@ -92,7 +92,8 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*_FILE, block.alias("block"))
         .agg(_concat_in_order(F.concat("value", F.lit("\n")), "line_no").alias("text"))
     )
-    return pieces.unionByName(_parse_blocks(blocks.withColumn("digest", F.lit(None).cast("string"))))
+    unhashed = blocks.withColumn("digest", F.lit(None).cast("string"))
+    return pieces.unionByName(_parse_blocks(unhashed))
 
 
 def _unread(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
@@ -164,8 +165,9 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
         .withColumn("begins_piece", begins_record)
         .withColumn("piece", F.count_if("begins_piece").over(so_far))
         .withColumn("bytes", F.sum("bytes").over(Window.partitionBy("file_id", "piece")))
-        .withColumn("misquoted", F.coalesce(_if_unclosed(F.sum("quotes").over(whole_file)), oversized))
-        .withColumn("piece", F.count_if(F.col("begins_piece") | F.isnotnull("misquoted")).over(so_far))
+        .withColumn("misquoted", F.coalesce(unclosed, oversized))
+        .withColumn("begins_piece", F.col("begins_piece") | F.isnotnull("misquoted"))
+        .withColumn("piece", F.count_if("begins_piece").over(so_far))
     )
     text = _concat_in_order(F.col("text"), "block")
     pieces = materialize(

@@ -181,7 +181,7 @@ class Table:
 
 
 def save_version(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a model or a record of faults as the folder's newest version, keeping the earlier ones."""
+    """Write a model or a list of faults as the folder's newest version, keeping earlier ones."""
     return Table(rows.sparkSession, folder, rows.schema).replace(rows)
 
 

@@ -142,7 +142,8 @@ def attach_logits(
     table, firsts_dir = attached_table(run.spark, output_dir), f"{output_dir}/first_copies.parquet"
     if not files.exists(run.spark, firsts_dir):
         files.mark_finished(run.spark, firsts_dir)
-    raw = run.read_stage(raw_dir, schemas.RAW).dropna(subset="review_id").select(_FIRST_COPIES.names)
+    raw = run.read_stage(raw_dir, schemas.RAW).select(_FIRST_COPIES.names)
+    raw = raw.dropna(subset="review_id")
     outputs = run.read_stage(logits_dir, schemas.LOGITS).filter(
         F.isnotnull("review_id") & logit_margin(F.col("logits")).isNotNull()
     )
@@ -158,7 +159,7 @@ def attach_logits(
     own_lane, every_lane = F.pmod(F.hash("request_id"), F.lit(lanes)), F.lit([*range(lanes)])
     firsts = run.read_stage(firsts_dir, _FIRST_COPIES).withColumn("lane", F.explode(every_lane))
     matches = outputs.withColumn("lane", own_lane).join(firsts, ["review_id", "lane"])
-    # This drops both repeated outputs and the matches of first copies that a replay passed on twice.
+    # This drops repeated outputs, and the matches of first copies that a replay passed on twice.
     labelled = label_logits(matches.dropDuplicates(["request_id"]))
     return Relay(feeder, run.start_stateful(labelled, table.append, "append"))
 
@@ -185,7 +186,8 @@ def load_reviews(run: StreamRun, themed_dir: str, warehouse: Warehouse) -> Strea
 def _stored_ids(run: StreamRun, facts: Table) -> DataFrame:
     """A stream of the table's ids. Each start lands those that were written since the last one."""
     landing, versions = (f"{run.checkpoint_dir}/{name}" for name in ("ids.parquet", "id_versions"))
-    landed, version = max(map(int, files.children(run.spark, versions)), default=-1), facts.version()
+    landed = max(map(int, files.children(run.spark, versions)), default=-1)
+    version = facts.version()
     if version > landed:
         write_stage(facts.written_since(landed), landing, _IDS, "append")
         files.mark_finished(run.spark, f"{versions}/{version}")

@@ -154,4 +154,5 @@ def _raised(counts: Table, added: DataFrame) -> DataFrame:
     before = prefilter(counts.read(), added, *_TERM.names)
     both = added.withColumn("is_added", F.lit(True)).unionByName(before, allowMissingColumns=True)
     totals = (F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews"))
-    return both.groupBy(*_TERM.names).agg(*totals, F.max("is_added").alias("is_added")).filter("is_added")
+    summed = both.groupBy(*_TERM.names).agg(*totals, F.max("is_added").alias("is_added"))
+    return summed.filter("is_added")

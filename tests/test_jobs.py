@@ -236,8 +236,10 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, snapshots, rows_of, t
 
 def test_the_summary_stays_plain_parquet(space, rows_of, tmp_path):
     for _ in range(2):
-        jobs.summarize(space.table("stored_reviews"), space.table("stored_banks"), str(tmp_path / "cube"))
-    assert len(pq.read_table(tmp_path / "cube")) == len(rows_of("warehouse_summary_cube", "awkward"))
+        star = space.table("stored_reviews"), space.table("stored_banks")
+        jobs.summarize(*star, str(tmp_path / "cube"))
+    expected = rows_of("warehouse_summary_cube", "awkward")
+    assert len(pq.read_table(tmp_path / "cube")) == len(expected)
 
 
 def test_a_batch_is_counted_once_however_often_it_is_added(space, tmp_path):
@@ -247,18 +249,19 @@ def test_a_batch_is_counted_once_however_often_it_is_added(space, tmp_path):
         assert estimates.filter("scope = 'all'").first().n_rows == n_rows
 
 
-def test_files_scored_elsewhere_get_themes_a_result_file_and_insights(spark, snapshots, rows_of, tmp_path):
+def test_files_scored_elsewhere_are_themed_and_exported(spark, snapshots, rows_of, tmp_path):
     space = Workspace(spark, snapshots["sample"])
     result = themes.analyze_scored_files(space.files(), str(tmp_path), space.table("lexicon"))
     rows = result.rows.orderBy("file_id", "row_index").collect()
     refused = {row.file_id for row in result.reports["rejected_files"].collect()}
-    parsed = [row[:4] for row in rows_of("read_review_files", "sample") if row.file_id not in refused]
-    assert rows and sorted(parsed) == [(r.file_id, r.row_index, r.review_id, r.review) for r in rows]
+    parsed = [r[:4] for r in rows_of("read_review_files", "sample") if r.file_id not in refused]
+    assert sorted(parsed) == [(r.file_id, r.row_index, r.review_id, r.review) for r in rows] != []
 
     ranked = global_keywords(texts(spark, [row.review for row in rows]), space.lexicon())
     model = themes.fit_theme_model(ranked, space.output("model")).rows.collect()
     expected = [first_theme(row.review, model) for row in rows]
-    assert [(r.identified_theme, r.has_theme) for r in rows] == [(t or "Other", bool(t)) for t in expected]
+    assert [row.identified_theme for row in rows] == [theme or "Other" for theme in expected]
+    assert [row.has_theme for row in rows] == list(map(bool, expected))
 
     written = []
     for part in sorted((tmp_path / "results").glob("part-*.csv")):
@@ -271,7 +274,7 @@ def test_files_scored_elsewhere_get_themes_a_result_file_and_insights(spark, sna
 
 @pytest.mark.parametrize("snapshot", ["sample", "awkward"])
 def test_the_largest_bank_alone_gives_its_part_of_the_full_reports(rows_of, snapshot):
-    totals = min(rows_of("bank_polarity_totals", snapshot), key=lambda row: (-row.n_reviews, row.bank))
+    totals = min(rows_of("bank_polarity_totals", snapshot), key=lambda r: (-r.n_reviews, r.bank))
 
     def own(query: str) -> list:
         return grouped(rows_of(query, snapshot), "bank")[totals.bank]
@@ -280,7 +283,8 @@ def test_the_largest_bank_alone_gives_its_part_of_the_full_reports(rows_of, snap
     sections = {"POSITIVE": "likes", "NEGATIVE": "complaints"}
     terms = [("keywords", *row[1:], *themed[row.term]) for row in own("bank_keywords")]
     terms += [(sections[row[1]], *row[2:], None, None) for row in own("likes_and_complaints")]
-    assert_same_rows(rows_of("analyze_one_bank", snapshot), [(totals.bank, *t, *totals[2:]) for t in terms])
+    expected = [(totals.bank, *term, *totals[2:]) for term in terms]
+    assert_same_rows(rows_of("analyze_one_bank", snapshot), expected)
 
 
 @pytest.mark.parametrize(("bank", "warning"), [("Absent", "no reviews"), ("Terse 1", "too few")])

@@ -82,7 +82,8 @@ def test_transformer_input_is_truncated_padded_and_masked(monkeypatch, tmp_path)
 )
 def test_an_export_says_which_class_comes_first(spark, tmp_path, classes, expected):
     pytest.importorskip("onnxruntime")
-    stand_in = pytest.importorskip("tests.onnx_export").export([("good", 0.0, 2.0), ("bad", 2.0, 0.0)])
+    export = pytest.importorskip("tests.onnx_export").export
+    stand_in = export([("good", 0.0, 2.0), ("bad", 2.0, 0.0)])
     for name, content in stand_in.items():
         (tmp_path / name).write_bytes(content)
     if classes:
@@ -123,7 +124,8 @@ def test_trained_model_is_naive_bayes_and_survives_saving(spark, tmp_path):
 
 
 def test_a_token_seen_once_in_a_hundred_thousand_decides(spark):
-    rows = [("app " * 50_000 + "splendid", "POSITIVE", 5), ("app " * 50_000 + "dire", "NEGATIVE", 1)]
+    filler = "app " * 50_000
+    rows = [(f"{filler}splendid", "POSITIVE", 5), (f"{filler}dire", "NEGATIVE", 1)]
     labelled = spark.createDataFrame(rows, "review string, sentiment_label string, rating int")
     reviews = texts(spark, ["splendid", "dire", "app"])
     scored = score_reviews(reviews, train_sentiment(labelled))

@@ -66,7 +66,8 @@ def test_starter_lexicon_learns_plurals_but_not_typos(spark):
 def test_only_well_attested_plurals_get_a_lemma(spark):
     common = "fee fees branch branches app apps new news iti itis appi appis logini loginis"
     reviews = texts(spark, [*[common] * 3, "erro erro erro erros", "erros", "erros"])
-    assert dict(plural_lemmas(reviews).collect()) == {"fees": "fee", "branches": "branch", "apps": "app"}
+    lemmas = dict(plural_lemmas(reviews).collect())
+    assert lemmas == {"fees": "fee", "branches": "branch", "apps": "app"}
 
 
 def test_keyword_scores_count_empty_reviews(spark, lexicon_table):
@@ -159,9 +160,15 @@ def test_history_is_thinned_out_however_large_the_batch(spark, configure):
 def test_a_hot_bank_of_identical_reviews_is_spread(spark, configure, beyond_limits, monkeypatch):
     configure({"spark.sql.adaptive.enabled": False, settings.HOT_KEY_ROWS: 20})
     joined = []
-    monkeypatch.setattr(tfidf, "lookup_join", lambda *a: joined.append(joins.lookup_join(*a)) or joined[0])
+
+    def recording(*arguments):
+        joined.append(joins.lookup_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(tfidf, "lookup_join", recording)
     bank = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 500).alias("bank")
-    corpus = spark.range(4000).select(F.col("id").alias("ingest_seq"), bank, F.lit(["good"]).alias("terms"))
+    terms = F.lit(["good"]).alias("terms")
+    corpus = spark.range(4000).select(F.col("id").alias("ingest_seq"), bank, terms)
     tfidf.top_keywords(corpus, keywords.PER_BANK)
     assert max(joined[0].rdd.glom().map(len).collect()) < 1000
 

@@ -76,7 +76,12 @@ def checkpointed(spark, monkeypatch) -> list:
     """Every frame that is checkpointed during the test."""
     frames, kind = [], type(spark.range(0))
     original = kind.checkpoint
-    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows.select("*")) or original(rows))
+
+    def recording(rows):
+        frames.append(rows.select("*"))
+        return original(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", recording)
     return frames
 
 
@@ -88,7 +93,8 @@ def test_mean_ratings_read_two_columns(spark, snapshots):
 def test_changes_are_found_without_shuffling_stored_text(spark, snapshots, beyond_limits):
     space = Workspace(spark, snapshots["awkward"])
     facts = space.table("stored_reviews")
-    assert "review_text" not in physical(corrections.gaps_to_fill(facts, space.table("raw_reviews")))
+    gaps = corrections.gaps_to_fill(facts, space.table("raw_reviews"))
+    assert "review_text" not in physical(gaps)
     screened = loading.screen(space.table("themed_reviews"), space.table("stored_banks"))
     stored_side = physical(loading.changed_facts(screened, facts)).rpartition("Exchange")[2]
     assert re.search(r"Project \[review_id#\d+, unhex\(md5\(", stored_side)

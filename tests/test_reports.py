@@ -19,7 +19,11 @@ GOOD, NEITHER, BAD = "POSITIVE", "NEUTRAL", "NEGATIVE"
 @pytest.fixture
 def table(spark):
     """Rows given as tuples under a line of column names."""
-    return lambda schema, names, *rows: frame(spark, schema, (dict(zip(names.split(), r)) for r in rows))
+
+    def build(schema, names: str, *rows: tuple):
+        return frame(spark, schema, (dict(zip(names.split(), row)) for row in rows))
+
+    return build
 
 
 @pytest.fixture
@@ -33,11 +37,12 @@ def month(number: int) -> date:
 
 def test_complaints_emerge_only_against_the_quarter_just_before(spark, table):
     said = {1: ["fee", "slow", "slow", ""], 4: ["fee", "fee", "crash", "crash", "slow", "fee"]}
-    rows = [("A", BAD, month(m), text) for m, own in (said | {10: ["lag"] * 3}).items() for text in own]
+    said[10] = ["lag"] * 3
+    rows = [("A", BAD, month(number), text) for number, own in said.items() for text in own]
     scored = table(schemas.SCORED, "bank sentiment_label review_date review", *rows)
     found = keywords.emerging_complaints(scored, Lexicon(frame(spark, schemas.LEXICON)))
-    tied = [("A", month(4), "crash", 1, 2, 0, 1 / 3), ("A", month(4), "fee", 2, 3, 1, 1 / 4)]
-    assert_same_rows(found.collect(), tied)
+    rising = [("A", month(4), "crash", 1, 2, 0, 1 / 3), ("A", month(4), "fee", 2, 3, 1, 1 / 4)]
+    assert_same_rows(found.collect(), rising)
 
 
 def test_kappa_and_its_zero_divisor(table):
@@ -50,10 +55,12 @@ def test_kappa_and_its_zero_divisor(table):
 def test_sweep_takes_the_latest_output_and_the_first_stars(table):
     now = datetime(2025, 1, 1)
     outputs = [(1, "a", now, [9.0, 0.0]), (2, "a", now, [0.0, 1.0]), (3, "a", now, [math.nan, 0.0])]
-    logits = table(schemas.LOGITS, "request_id review_id scored_at logits", *outputs, (4, "b", now, [2.0, 2.0]))
+    outputs.append((4, "b", now, [2.0, 2.0]))
+    logits = table(schemas.LOGITS, "request_id review_id scored_at logits", *outputs)
     raw = table(schemas.RAW, "review_id rating", ("a", 5), ("a", 1), ("b", 3))
     swept = sentiment.threshold_sweep(logits, raw, [Decimal(t) for t in ("0.50", "0.70", "0.75")])
-    assert [row[1:] for row in sorted(swept.collect())] == [(1, 0, 1, 1), (1, 1, 0, 2), (0, 2, 0, 1)]
+    counts = [row[1:] for row in sorted(swept.collect())]
+    assert counts == [(1, 0, 1, 1), (1, 1, 0, 2), (0, 2, 0, 1)]
 
 
 def test_monthly_trend_follows_the_calendar_across_gaps(table, banks):
@@ -74,11 +81,13 @@ def test_quotes_are_different_and_ties_go_to_the_lower_id(table, banks):
     rows = [(review_id, text, Decimal(score), 1, "Fees", BAD) for review_id, text, score in quotes]
     names = "review_id review_text sentiment_score bank_id identified_theme sentiment_label"
     found = warehouse_reports.theme_examples(table(schemas.FACTS, names, *rows), banks)
-    assert sorted(row[3:6] for row in found.collect()) == [(1, "a", "same"), (2, "c", "tied"), (3, "e", "third")]
+    best = sorted(row[3:6] for row in found.collect())
+    assert best == [(1, "a", "same"), (2, "c", "tied"), (3, "e", "third")]
 
 
 def test_keyword_audit_tells_hits_from_decisions(spark, table):
-    model = table(schemas.THEME_MODEL, "theme_rank theme keywords", (1, "A", ["app", "fee"]), (2, "B", ["fee", "x"]))
+    themes = (1, "A", ["app", "fee"]), (2, "B", ["fee", "x"])
+    model = table(schemas.THEME_MODEL, "theme_rank theme keywords", *themes)
     reviews = texts(spark, ["happy", "App fee", "fees", None])
     audit = tagging.keyword_audit(reviews, tagging.ThemeMatcher(model))
     assert sorted(audit.collect()) == [
@@ -110,7 +119,8 @@ def test_reconciliation_counts_repeats_within_a_stage_only(table):
 
 
 def test_feed_profile_orders_banks_by_first_sight(table):
-    rows = [("B", "x", "2025-03-01 10:00"), (None, None, "junk"), ("B", "x", "2025-01-01"), ("B", "y", None)]
+    rows = [("B", "x", "2025-03-01 10:00"), (None, None, "junk")]
+    rows += [("B", "x", "2025-01-01"), ("B", "y", None)]
     profile = quality.feed_profile(table(schemas.RAW, "bank review_id review_date", *rows))
     assert profile.orderBy("bank_order").collect() == [
         ("B", 1, 3, 2, 0, 3, 3, 3, 1, month(1), month(3)),
@@ -126,16 +136,19 @@ def test_unknown_banks_leave_gaps_in_generated_ids(table, banks):
 
 
 def test_shares_round_half_up_and_count_unlabelled_rows(table):
-    scored = table(schemas.SCORED, "bank sentiment_label", ("A", GOOD), ("A", BAD), *[("A", None)] * 14)
+    rows = [("A", GOOD), ("A", BAD), *[("A", None)] * 14]
+    scored = table(schemas.SCORED, "bank sentiment_label", *rows)
     sixteenth = Decimal("6.3")
-    assert sorted(sentiment.label_shares(scored).collect()) == [(BAD, 1, sixteenth, 1), (GOOD, 1, sixteenth, 2)]
-    assert column(sentiment.labels_by_bank(scored), "pct", "sentiment_label") == [sixteenth, 0, sixteenth]
+    overall, by_bank = sentiment.label_shares(scored), sentiment.labels_by_bank(scored)
+    assert sorted(overall.collect()) == [(BAD, 1, sixteenth, 1), (GOOD, 1, sixteenth, 2)]
+    assert column(by_bank, "pct", "sentiment_label") == [sixteenth, 0, sixteenth]
 
 
 def test_checks_include_empty_banks_and_unlabelled_facts(table, banks):
-    rows = [(1, 5, GOOD, "Fees"), (1, 4, None, "Fees"), (1, 4, None, None), (None, None, None, None)]
+    rows = [(1, 5, GOOD, "Fees"), (1, 4, None, "Fees"), (1, 4, None, None), ()]
     facts = table(schemas.FACTS, "bank_id rating sentiment_label identified_theme", *rows)
-    assert {row[:2]: row.figure for row in warehouse_reports.verification_checks(facts, banks).collect()} == {
+    checks = warehouse_reports.verification_checks(facts, banks).collect()
+    assert {row[:2]: row.figure for row in checks} == {
         ("reviews_per_bank", "Alder"): 3,
         ("reviews_per_bank", "Birch"): 0,
         ("avg_rating", "Alder"): Decimal("4.33"),
@@ -151,12 +164,14 @@ def test_checks_include_empty_banks_and_unlabelled_facts(table, banks):
 
 
 def test_not_a_number_is_missing_only_in_number_columns(table):
-    scored = table(schemas.SCORED, "sentiment_score review", (math.nan, "NaN"), (None, None), (0.5, ""))
+    rows = (math.nan, "NaN"), (None, None), (0.5, "")
+    scored = table(schemas.SCORED, "sentiment_score review", *rows)
     profile = quality.null_profile(scored, ["sentiment_score", "review"])
     assert profile.collect() == [("sentiment_score", 2), ("review", 1)]
 
 
 def test_a_segment_can_be_one_bank(table):
-    scored = table(schemas.SCORED, "bank sentiment_label", ("A", BAD), ("a", BAD), ("A", GOOD), (None, BAD))
+    rows = ("A", BAD), ("a", BAD), ("A", GOOD), (None, BAD)
+    scored = table(schemas.SCORED, "bank sentiment_label", *rows)
     assert column(sentiment.in_segments(scored, [BAD], bank="A"), "ingest_seq") == [0]
     assert column(sentiment.in_segments(scored, [BAD]), "ingest_seq") == [0, 1]

@@ -143,13 +143,16 @@ def test_folder_reads_like_the_bodies_of_its_files(
 @pytest.mark.parametrize("block_bytes", [2**20, 10])
 def test_every_entry_of_a_folder_is_read_or_reported(spark, configure, tmp_path, block_bytes):
     configure({settings.FILE_BLOCK_BYTES: block_bytes})
-    bodies = {name: f"bank\r\n{name}".encode("utf-8-sig") for name in ("a 1.csv", "B.CSV", "d.csv.gz")}
-    for name, body in (bodies | dict.fromkeys(["_c.csv", "notes.txt", "_SUCCESS"], b"bank\nx")).items():
+    readable = "a 1.csv", "B.CSV", "d.csv.gz"
+    bodies = {name: f"bank\r\n{name}".encode("utf-8-sig") for name in readable}
+    others = dict.fromkeys(["_c.csv", "notes.txt", "_SUCCESS"], b"bank\nx")
+    for name, body in (bodies | others).items():
         (tmp_path / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
     (tmp_path / "older").mkdir()
     pieces = review_files.parse_folder(spark, str(tmp_path))
     read = review_files.load_rows(pieces, ids_by_content=True).select("bank_name", "review_id")
-    assert dict(read.collect()) == {n: f"review_{sha256(b).hexdigest()}_0" for n, b in bodies.items()}
+    ids = {name: f"review_{sha256(body).hexdigest()}_0" for name, body in bodies.items()}
+    assert dict(read.collect()) == ids
     faults = dict(review_files.rejected_files(pieces).select("file_name", "fault").collect())
     assert faults == {"_c.csv": "hidden_name", "notes.txt": "not_csv", "older": "subfolder"}
 
@@ -158,7 +161,8 @@ def test_stray_quotes_far_apart_reject_the_file(spark, configure, monkeypatch):
     configure({settings.FILE_BLOCK_BYTES: 20})
     monkeypatch.setattr(review_files, "_LARGEST_RECORD_BYTES", 100)
     # This file is deliberately corrupted, and made up for the test.
-    bodies = spark.createDataFrame([(1, "stray", 'bank\n5"\n' + "Alder\n" * 50 + '6"\n')], schemas.FILES)
+    body = 'bank\n5"\n' + "Alder\n" * 50 + '6"\n'
+    bodies = spark.createDataFrame([(1, "stray", body)], schemas.FILES)
     rejected = review_files.rejected_files(review_files.parse_bodies(bodies))
     assert rejected.collect() == [(1, "stray", "oversized_record")]
 

@@ -171,7 +171,8 @@ class TestThirtyBatches:
     def land_all(self, folder: Path, schema, rows_of_batch) -> str:
         folder.mkdir()
         for n in range(self.N_BATCHES):
-            pq.write_table(pa.Table.from_pylist(rows_of_batch(n), to_arrow_schema(schema)), folder / f"{n}")
+            rows = pa.Table.from_pylist(rows_of_batch(n), to_arrow_schema(schema))
+            pq.write_table(rows, folder / f"{n}")
             os.utime(folder / f"{n}", (n, n))
         return str(folder)
 
@@ -183,8 +184,11 @@ class TestThirtyBatches:
 
     def test_loading(self, spark, run, tmp_path, table_reads):
         def reviews(n: int) -> list[dict]:
-            rows = [(f"new {n:02}", "Alder"), ("new 00", "Alder"), ("r0", "Alder"), ("lost", "Nowhere")]
-            return [dict(ingest_seq=4 * n + i, review_id=r, review="", bank=b) for i, (r, b) in enumerate(rows)]
+            banks = [(f"new {n:02}", "Alder"), ("new 00", "Alder"), ("r0", "Alder"), ("x", "Other")]
+            return [
+                dict(ingest_seq=place, review_id=review_id, review="", bank=bank)
+                for place, (review_id, bank) in enumerate(banks, 4 * n)
+            ]
 
         landing = self.land_all(tmp_path / "themed.parquet", schemas.THEMED, reviews)
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -198,9 +202,13 @@ class TestThirtyBatches:
 
     def test_matching_outputs_that_wait_ever_longer(self, spark, run, tmp_path, table_reads):
         def outputs(n: int) -> list[dict]:
-            return [dict(request_id=i, review_id=f"{i:02}", logits=[0.0, 1.0]) for i in range(3 * n, 3 * n + 3)]
+            numbers = range(3 * n, 3 * n + 3)
+            return [dict(request_id=i, review_id=f"{i:02}", logits=[0.0, 1.0]) for i in numbers]
 
-        raw_dir = self.land_all(tmp_path / "raw.parquet", schemas.RAW, lambda n: [dict(ingest_seq=n, review_id=f"{n:02}")])
+        def reviews(n: int) -> list[dict]:
+            return [dict(ingest_seq=n, review_id=f"{n:02}")]
+
+        raw_dir = self.land_all(tmp_path / "raw.parquet", schemas.RAW, reviews)
         logits_dir = self.land_all(tmp_path / "logits.parquet", schemas.LOGITS, outputs)
         ingest.attach_logits(run, raw_dir, logits_dir, str(tmp_path)).awaitTermination()
         assert not table_reads
