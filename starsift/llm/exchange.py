@@ -36,10 +36,13 @@ class Inquiry(NamedTuple):
     conclude: Callable[..., pa.Table]
 
 
-def count_blocks(rows: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> int:
-    """Enough blocks for about `block_bytes` of text in each, and for every shuffle partition."""
+def count_blocks(
+    rows: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES, least: int | None = None
+) -> int:
+    """Enough blocks for about `block_bytes` of text in each, and by default for every partition."""
     n_bytes = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(math.ceil(n_bytes / block_bytes), settings.shuffle_partitions(rows.sparkSession))
+    least = least or settings.shuffle_partitions(rows.sparkSession)
+    return max(math.ceil(n_bytes / block_bytes), least)
 
 
 def in_blocks(rows: DataFrame, n_blocks: int, *spread_by: str) -> DataFrame:

@@ -64,7 +64,9 @@ def build_index(docs: DataFrame, folder: str) -> SearchIndex:
     `doc_id` is left out. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").filter(F.isnotnull("doc_id"))
-    blocks = in_blocks(rows, count_blocks(rows, block_bytes=SHARD_BYTES), "doc_id", "text")
+    # Every query visits every shard, so there are no more than memory and the cores call for.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = in_blocks(rows, count_blocks(rows, "text", SHARD_BYTES, cores), "doc_id", "text")
     shards = write_table(blocks.groupBy("block").applyInArrow(_invert, _SHARDS), f"{folder}/shards")
     counts = shards.select(F.inline(F.arrays_zip("terms", "doc_counts"))).toDF("term", "n")
     terms = counts.groupBy("term").agg(F.sum("n").alias("doc_count"))
@@ -138,7 +140,8 @@ class _Bm25:
         docs, counts = unpack(row["postings"][0].as_buffer())
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
         postings = Ragged(docs, bounds_of(list_values(row["doc_counts"]).values))
-        return Shard(doc_ids, postings, counts * (self.k1 + 1) / (counts + damping[docs]))
+        impacts = counts * (self.k1 + 1) / (counts + damping[docs])
+        return Shard(doc_ids, postings, impacts, tiers=(2 * np.log2(counts)).astype(np.uint8))
 
 
 def _weigh(queries: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Blocks are fixed ranges of documents. With hundreds of query terms the cursors of plain WAND stop at
 almost every document, so long queries first sum their block maxima in bulk, and the cursors then
-skip to the documents that this leaves alive (Dimopoulos, Nepomnyachiy and Suel, 2013).
+skip to the documents that this leaves alive (Dimopoulos, Nepomnyachiy and Suel, 2013). For that
+sum a block has one maximum per tier of postings, which is much tighter than its overall maximum.
 """
 
 from heapq import heappush, heappushpop
@@ -12,7 +13,7 @@ import numpy as np
 
 from starsift.llm.arrays import Ragged, ranges, run_lengths, run_starts
 
-BLOCK_DOCS = 8
+BLOCK_DOCS = 16
 LONG_QUERY = 8
 
 # Scores are rounded so that equal ones tie whatever the order of their terms. Bounds are summed in
@@ -32,19 +33,24 @@ class Query(NamedTuple):
 
 
 class Shard:
-    """Posting lists of (document number, impact), with the maxima of each list and block."""
+    """Posting lists of (document number, impact, tier), with the maxima of lists and blocks."""
 
-    def __init__(self, doc_ids: np.ndarray, postings: Ragged, impacts: np.ndarray):
+    def __init__(
+        self, doc_ids: np.ndarray, postings: Ragged, impacts: np.ndarray, tiers: np.ndarray
+    ):
         self.doc_ids, self.n_evaluated = doc_ids, 0
         self._postings, self._impacts = postings, impacts
         # All lists lie in one ascending array of keys, so one search moves any number of cursors.
         self._stride = (len(doc_ids) // BLOCK_DOCS + 1) * BLOCK_DOCS
         self._keys = np.append(postings.owners() * self._stride + postings.values, 2**62)
-        blocks = run_starts(self._keys // BLOCK_DOCS)
+        blocks = self._keys // BLOCK_DOCS
         ceilings = (np.append(impacts, 0) * _HEADROOM).astype(np.float32)
-        by_block = np.maximum.reduceat(ceilings, blocks)
-        self._block_maxima = np.repeat(by_block, run_lengths(blocks, len(ceilings)))
         self._list_maxima = np.maximum.reduceat(ceilings, postings.bounds[:-1])
+        self._block_maxima = _run_maxima(blocks, ceilings)
+        self._tier_maxima = np.zeros_like(ceilings)
+        for tier in np.flatnonzero(np.bincount(tiers)):
+            own = np.flatnonzero(tiers == tier)
+            self._tier_maxima[own] = _run_maxima(blocks[own], ceilings[own])
 
         self._lengths = postings.lengths
         long = np.flatnonzero(self._lengths * _DENSE_FROM > len(doc_ids))
@@ -53,7 +59,7 @@ class Shard:
         self._dense = np.zeros((len(long), len(doc_ids)), np.float32)
         at = ranges(postings.bounds[long], self._lengths[long])
         rows = np.repeat(np.arange(len(long)), self._lengths[long])
-        self._dense[rows, postings.values[at]] = self._block_maxima[at]
+        self._dense[rows, postings.values[at]] = self._tier_maxima[at]
 
     def bounds(self, queries: list[Query]) -> np.ndarray:
         """For each query and document, the sum of the block maxima of the lists that hold it."""
@@ -64,7 +70,7 @@ class Shard:
             rows = self._dense_row[lists]
             dense_weights[place, rows], short = weights, lists[rows < 0]
             at = ranges(self._postings.bounds[short], self._lengths[short])
-            parts = self._block_maxima[at] * np.repeat(weights[rows < 0], self._lengths[short])
+            parts = self._tier_maxima[at] * np.repeat(weights[rows < 0], self._lengths[short])
             sums[place] = np.bincount(self._postings.values[at], parts, len(self.doc_ids))
         return sums + dense_weights[:, :-1] @ self._dense
 
@@ -77,14 +83,16 @@ class Shard:
         ]
 
     def scout(self, queries: list[Query], k: int) -> list[list[tuple]]:
-        """The exact scores of each query's k most promising documents, which may not be the best."""
-        promising = np.argsort(-self.bounds(queries))[:, :k]
-        return [
-            [(self._score(query, self._seek(query.lists, doc), doc), self.doc_ids[doc]) for doc in docs]
-            for query, docs in zip(queries, promising)
-        ]
+        """The exact scores of each query's k most promising documents, which need not be the best."""
+
+        def hit(query: Query, doc: int) -> tuple:
+            return self._score(query, self._seek(query.lists, doc), doc), self.doc_ids[doc]
 
-    def _wand(self, query: Query, threshold: float, k: int, bounds: np.ndarray | None) -> list[tuple]:
+        k = min(k, len(self.doc_ids))
+        promising = np.argpartition(self.bounds(queries), -k)[:, -k:]
+        return [[hit(query, doc) for doc in docs] for query, docs in zip(queries, promising)]
+
+    def _wand(self, query: Query, threshold: float, k: int, bounds: np.ndarray | None) -> list:
         lists, weights = query
         bases, maxima = lists * self._stride, weights * self._list_maxima[lists]
         alive = None if bounds is None else np.flatnonzero(bounds >= _just_under(threshold))
@@ -111,9 +119,10 @@ class Shard:
             elif docs[order[0]] < pivot:
                 target = pivot
             else:
-                hit, target = (self._score(query, cursors, pivot), -int(self.doc_ids[pivot])), pivot + 1
-                if hit[0] >= threshold:
-                    (heappush if len(heap) < k else heappushpop)(heap, hit)
+                score, target = self._score(query, cursors, pivot), pivot + 1
+                if score >= threshold:
+                    keep = heappush if len(heap) < k else heappushpop
+                    keep(heap, (score, -int(self.doc_ids[pivot])))
                     threshold = heap[0][0] if len(heap) == k else threshold
         return [(score, -negated_id) for score, negated_id in heap]
 
@@ -121,7 +130,7 @@ class Shard:
         """Each list's first posting from `doc` on. An exhausted list's lies beyond all documents."""
         return np.searchsorted(self._keys, lists * self._stride + doc)
 
-    def _block_bound(self, query: Query, cursors: np.ndarray, docs: np.ndarray, pivot: int) -> float:
+    def _block_bound(self, query: Query, cursors: np.ndarray, docs: np.ndarray, pivot: int):
         """The most that the lists up to the pivot can give to any document of the pivot's block."""
         start, front = pivot - pivot % BLOCK_DOCS, np.flatnonzero(docs <= pivot)
         lists, at, lagging = query.lists[front], cursors[front], docs[front] < start
@@ -132,7 +141,13 @@ class Shard:
     def _score(self, query: Query, cursors: np.ndarray, doc: int) -> float:
         self.n_evaluated += 1
         holding = self._keys[cursors] == query.lists * self._stride + doc
-        return round(float((query.weights[holding] * self._impacts[cursors[holding]]).sum()), _DECIMALS)
+        parts = query.weights[holding] * self._impacts[cursors[holding]]
+        return round(float(parts.sum()), _DECIMALS)
+
+
+def _run_maxima(blocks: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    starts = run_starts(blocks)
+    return np.repeat(np.maximum.reduceat(ceilings, starts), run_lengths(starts, len(blocks)))
 
 
 def _just_under(score: float) -> float:

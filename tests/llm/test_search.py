@@ -57,7 +57,8 @@ def test_pruning_skips_most_documents_and_no_hit(n_terms):
     rng = np.random.default_rng(n_terms)
     impacts = rng.uniform(1, 2.2, (60, 4000)) * (rng.random((60, 4000)) < rng.random((60, 1)) ** 2)
     lists, docs = np.nonzero(impacts)
-    shard = Shard(np.arange(4000), Ragged(docs, bounds_of(np.bincount(lists))), impacts[lists, docs])
+    postings, listed = Ragged(docs, bounds_of(np.bincount(lists))), impacts[lists, docs]
+    shard = Shard(np.arange(4000), postings, listed, tiers=(2 * listed).astype(int))
     query = Query(np.sort(rng.choice(np.unique(lists), n_terms, replace=False)), rng.random(n_terms))
     scores = query.weights @ impacts[query.lists]
     (hits,) = shard.search([query], np.zeros(1), 3)
