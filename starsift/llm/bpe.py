@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import Ragged, bounds_of, hash_spans, list_values, slices, text_bytes
-from starsift.llm.frames import map_texts
+from starsift.llm.frames import map_texts, share
 from starsift.llm.perfect_hash import PerfectHash
 from starsift.sources import files
 
@@ -100,7 +100,8 @@ class Vocabulary:
         values = np.concatenate([guesses, np.frombuffer(b"".join(merged), np.int32)])
         sizes = np.fromiter(map(len, merged), np.int64, len(merged)) // values.itemsize
         both = Ragged(values, bounds_of(np.concatenate([np.ones(len(pieces), np.int64), sizes])))
-        return both.take(np.where(missed, len(pieces) + missed.cumsum() - 1, np.arange(len(pieces))))
+        merged_row = len(pieces) + missed.cumsum() - 1
+        return both.take(np.where(missed, merged_row, np.arange(len(pieces))))
 
     def _merge(self, piece: bytes) -> bytes:
         packed = array("i", merge_bytes(piece, self._ranks)).tobytes()
@@ -126,7 +127,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        self._vocabulary = spark.sparkContext.broadcast(vocabulary)
+        self._vocabulary = share(spark, vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":

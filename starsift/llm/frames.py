@@ -1,12 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import SLICE_BYTES, text_slices
+from starsift.llm.arrays import text_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,20 +24,30 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 
 def map_texts(
-    text: Column | str,
-    compute: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column computed from whole texts, which `compute` receives a slice at a time."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, text_slices(texts, slice_bytes))
+            yield from map(compute, text_slices(texts))
 
     return F.arrow_udf(in_slices, result_type)(text)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of fixed size together with its class, which executors need not have."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of `results` to `rows`, replacing any columns of the same names.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, named
 from starsift.llm.arrays import Ragged, lower_ascii, text_bytes, text_slices
-from starsift.llm.frames import map_texts
+from starsift.llm.frames import map_texts, share
 
 UNDETERMINED = "und"
 
@@ -115,7 +115,7 @@ def identify_languages(
     """
     verdict = named(lang_pred=UNDETERMINED, score=F.lit(0.0), ambiguous=True)
     if model is not None:
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = share(docs.sparkSession, model)
 
         def predict(texts: pa.Array) -> pa.Array:
             chances = shared.value.decode(_margins(texts, shared.value.gram_weights))
@@ -157,7 +157,7 @@ def _fit_bits(labelled: DataFrame, code: np.ndarray) -> np.ndarray:
 
 def _rate_bits(labelled: DataFrame, code: np.ndarray, gram_weights: np.ndarray) -> np.ndarray:
     """Each bit's accuracy on each language, scaled so that all languages have the same total."""
-    shared = labelled.sparkSession.sparkContext.broadcast(gram_weights)
+    shared = share(labelled.sparkSession, gram_weights)
 
     def signs(texts: pa.Array) -> pa.Array:
         found = np.sign(_margins(texts, shared.value)).astype(np.int32)

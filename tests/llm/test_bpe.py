@@ -2,6 +2,7 @@
 
 import os
 import struct
+import subprocess
 import sys
 import unicodedata
 from hashlib import sha256
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import bpe, queries
 from starsift.llm.arrays import list_values
+from starsift.llm.frames import share
 from tests.llm.samples import ODD_TEXTS, documents
 
 
@@ -43,12 +45,14 @@ def test_lowest_rank_merges_first_and_leftmost_on_ties():
 @settings(deadline=None, database=None)
 @given(st.lists(st.text() | st.text("a's'll \n\t\x1c\x85\xa0é1²<|>"), min_size=1))
 def test_any_text_gets_the_expected_ids(vocabulary, expected_ids, texts):
-    assert vocabulary.encode(pa.array(texts)).to_lists().to_pylist() == list(map(expected_ids, texts))
+    encoded = vocabulary.encode(pa.array(texts)).to_lists()
+    assert encoded.to_pylist() == list(map(expected_ids, texts))
 
 
 def test_every_assigned_character_splits_as_expected(vocabulary, expected_ids):
     characters = map(chr, range(sys.maxunicode))
-    text = "".join(f"{c}'s" for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs"))
+    assigned = (c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs"))
+    text = "'s".join(assigned)
     assert vocabulary.encode(pa.array([text])).values.tolist() == expected_ids(text)
 
 
@@ -58,6 +62,13 @@ def test_unknown_ids_are_refused(vocabulary, ids):
         vocabulary.decode(list_values(pa.array([ids], pa.list_(pa.int32()))))
 
 
+def test_a_shared_vocabulary_loads_where_the_library_is_not_installed(spark, vocabulary, tmp_path):
+    shared = share(spark, vocabulary)
+    load = f"import pickle; pickle.load(open({shared._path!r}, 'rb')).encode"
+    hide = "import sys; sys.modules['starsift'] = None"
+    subprocess.run([sys.executable, "-c", f"{hide}; {load}"], cwd=tmp_path, check=True)
+
+
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, "<|endoftext|>", "ab" * 20_000, "one two " * 300_000, None]
     docs = documents(spark, ((None, text) for text in texts)).withColumn("n_tokens", F.lit("old"))
