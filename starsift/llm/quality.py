@@ -32,6 +32,8 @@ KEEP_FROM = 0.3
 _SENTENCE_MARKS = ".,;:'\"()-"
 _BYTE_KINDS = {
     "capitals": string.ascii_uppercase,
+    "digits": string.digits,
+    "line_breaks": "\n",
     "sentence_marks": _SENTENCE_MARKS,
     "symbols": "".join(mark for mark in string.punctuation if mark not in _SENTENCE_MARKS),
 }
@@ -39,11 +41,11 @@ _KIND_OF_BYTE = np.array([[chr(b) in kind for kind in _BYTE_KINDS.values()] for
 _SHORT_WORD = 3
 
 # Shares are smoothed as if every text had this much more in it, so tiny texts are not outliers.
-_EXTRA_WORDS, _EXTRA_BYTES = 8, 40
+_EXTRA_WORDS, _EXTRA_BYTES = 8, 48
 
 STATISTICS = (
     "words",
-    "word_length",
+    "bytes_per_word",
     *_BYTE_KINDS,
     "short_words",
     "lone_symbols",
@@ -72,7 +74,7 @@ def _measure(column: pa.Array) -> pa.Array:
     owners, lengths, n_words = words.owners(), ends - starts, words.lengths + _EXTRA_WORDS
     lone = (lengths == 1) & _KIND_OF_BYTE[texts.values[starts], -1]
     short = (lengths <= _SHORT_WORD) & ~lone
-    n_bytes = np.bincount(owners, lengths, len(column)) + _EXTRA_BYTES
+    n_bytes = texts.lengths + _EXTRA_BYTES
     by_shape = (np.bincount(owners, shape, len(column)) for shape in (short, lone))
     by_kind = np.array([np.bincount(text, minlength=256) @ _KIND_OF_BYTE for text in texts.rows()])
     by_word = np.column_stack([*by_shape, [_repeats(row) for row in words.rows()]])
@@ -127,7 +129,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    examples: DataFrame, pooling: float = 0.5, sphering: float = 0.05
+    examples: DataFrame, pooling: float = 0.6, sphering: float = 0.05
 ) -> QualityModel:
     """Fit on all rows of `statistics` and `label`, where 1 is good and 0 is poor.
 
