@@ -158,7 +158,7 @@ def parse_turns(formatted: Column | str = "formatted") -> Column:
     return F.transform(F.filter(turns, lambda turn: turn != ""), parse)
 
 
-def masked_text(formatted: Column | str = "formatted", spans: Column | str = "loss_spans") -> Column:
+def masked_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column:
     """All text under the loss mask, unescaped."""
     texts = F.transform(spans, lambda s: F.substr(formatted, s["start"] + 1, s["length"]))
     return unescape(F.concat_ws("", texts))

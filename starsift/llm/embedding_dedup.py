@@ -28,7 +28,8 @@ def design_hash(
     """Enough blocks to keep unrelated vectors apart, and enough tables to reach `recall`."""
     blocks = max(2, math.ceil(math.log(max(n_vectors, 1), _CELLS_PER_BLOCK)))
     table = LatticeHash(1, blocks, probes, _STEP_AT_THRESHOLD / math.sqrt(2 - 2 * threshold), seed)
-    return replace(table, tables=math.ceil(math.log(1 - recall, 1 - table.meeting_chance(threshold))))
+    tables = math.log(1 - recall) / math.log(1 - table.meeting_chance(threshold))
+    return replace(table, tables=math.ceil(tables))
 
 
 def link_embeddings(
@@ -83,9 +84,10 @@ def _postings(items: DataFrame, lattice: LatticeHash) -> DataFrame:
                 alike = np.flatnonzero(vectors.lengths == length)
                 for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
                     cells = lattice.signatures(_unit_rows(vectors.take(rows), length))
-                    item, tag = (batch[name].to_numpy()[rows, None, None] for name in ("item", "tag"))
+                    item, tag = (batch[c].to_numpy()[rows, None, None] for c in ("item", "tag"))
                     columns = np.broadcast_arrays(item, cells ^ tag, np.arange(cells.shape[2]) == 0)
-                    yield pa.record_batch([c.ravel() for c in columns], ["item", "signature", "leads"])
+                    flat = [column.ravel() for column in columns]
+                    yield pa.record_batch(flat, ["item", "signature", "leads"])
 
     hashed = items.select("item", "tag", "values")
     return hashed.mapInArrow(hash_batches, "item long, signature long, leads boolean")

@@ -1,7 +1,7 @@
 """Corpus-wide lookups for very many small keys, such as every shingle of every document.
 
 One Spark row per key would cost several times the corpus in shuffle. Here documents are dealt into
-blocks at random. Each block sends its distinct keys to their shards in packed messages, and gets the
+blocks at random. Each block sends its distinct keys to their shards in packed messages and gets the
 answers back in the same order. However common a key is, a shard sees it once per block.
 """
 

@@ -89,7 +89,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     firsts = linked.groupBy("component").agg(F.min_by("row", rank).alias("first"))
     stays = (F.col("row") == F.col("first")).alias("stays")
     verdicts = linked.join(firsts, "component").select("row", stays)
-    judged = docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(verdicts, "row", "left")
+    keyed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
+    judged = keyed.join(verdicts, "row", "left")
     repeat = F.row_number().over(Window.partitionBy("row").orderBy("row"))
     kept = judged.withColumn("repeat", repeat).filter(
         F.isnull("stays") | (F.col("stays") & (F.col("repeat") == 1))
@@ -191,7 +192,8 @@ def _small_subsets(items: DataFrame, least: Fraction, boundary: int) -> DataFram
         return F.flatten(F.transform(prefix, with_earlier))
 
     signature = F.explode(let(_prefix(least, 2), subsets)).alias("signature")
-    return items.filter(F.col("size") < boundary).select("item", signature, F.lit(True).alias("leads"))
+    small = items.filter(F.col("size") < boundary)
+    return small.select("item", signature, F.lit(True).alias("leads"))
 
 
 def _large_lists(items: DataFrame, least: Fraction, boundary: int) -> DataFrame:

@@ -169,7 +169,8 @@ def _fit(
 
 def _token_hashes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     words = word_hashes(texts)
-    return Ragged(np.insert(words.values, words.bounds[1:], _END_HASH), bounds_of(words.lengths + 1))
+    ended = np.insert(words.values, words.bounds[1:], _END_HASH)
+    return Ragged(ended, bounds_of(words.lengths + 1))
 
 
 def _write_vocabulary(
@@ -214,7 +215,7 @@ def _encode(docs: DataFrame, training: Column, model: LanguageModel, n_blocks: i
         def conclude(ids: np.ndarray) -> pa.Table:
             doc_ids = pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64()))
             texts = pack([tokens.lengths, block["training"].to_numpy()])
-            columns = [block["block"][:1], doc_ids, pa.array([texts]), pa.array([pack([ids[ranks]])])]
+            columns = [block["block"][:1], doc_ids, [texts], [pack([ids[ranks]])]]
             return pa.table(columns, ["block", "doc_ids", "texts", "ids"])
 
         return Inquiry(tokens.values[firsts], [tokens.values[firsts]], conclude)
@@ -228,7 +229,9 @@ def _encode(docs: DataFrame, training: Column, model: LanguageModel, n_blocks: i
     return exchange(blocks, n_blocks, inquire, answer, _TOKEN_BLOCKS)
 
 
-def _trigrams(block: pa.Table | pa.RecordBatch, only_training: bool) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(
+    block: pa.Table | pa.RecordBatch, only_training: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """Each token of one token block between its neighbours, and where each text begins.
 
     The end token stands in for the missing neighbour of a text's first and last token.
@@ -258,7 +261,8 @@ def _with_spread_pairs(tokens: DataFrame, model: LanguageModel) -> LanguageModel
             np.add.at(counts, _common_pair(first[common], second[common]), 1)
         yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = tokens.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    partial = tokens.mapInArrow(count, "pair long, n long")
+    totals = partial.groupBy("pair").agg(F.sum("n").alias("n"))
     spread = sorted(totals.filter(F.col("n") > least).collect())
     pairs, counts = np.array(spread, np.int64).reshape(-1, 2).T
     return replace(model, spread_pairs=pairs, spread_counts=counts)

@@ -106,7 +106,8 @@ def _round_in_tree(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
         placed = units.withColumn("width", F.ceil(F.col("width") / fan_in)).withColumns(
             {"node": F.pmod(identity, "width"), "draw": F.xxhash64(identity) / 2.0**64 + 0.5}
         )
-        nodes = placed.groupBy("source", "node").applyInArrow(_round_node, placed.schema.toNullable())
+        by_node = placed.groupBy("source", "node")
+        nodes = by_node.applyInArrow(_round_node, placed.schema.toNullable())
         units = materialize(nodes.drop("node", "draw"))
         rising = (F.col("chance") > 0) & (F.col("chance") < 1) & (F.col("width") > 1)
         settled, units = settled.union(units.filter(~rising)), units.filter(rising)

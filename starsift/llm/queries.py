@@ -5,6 +5,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from starsift.llm import (
     repeats,
     search,
 )
-from starsift.llm.frames import fold, word_count
+from starsift.llm.frames import WORD, fold, word_count
 from starsift.scratch import materialize, work_area
 from starsift.sources.snapshot import table_path
 
@@ -30,6 +31,11 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 
+_WORDS_SQL = f"""(
+    SELECT doc_id, regexp_extract_all(lowered, '{WORD}') AS words
+    FROM (SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')
+          FROM documents) AS texts(doc_id, lowered))"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -67,6 +73,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, unnest(
+            [words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM {_WORDS_SQL} WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+    reach AS (
+        SELECT doc_id, doc_id AS other FROM documents
+        UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON r.other = l.doc_id)
+    SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+           min(other) AS component_id,
+           (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+    FROM reach r GROUP BY doc_id"""
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Format text messages, then read each conversation's turns and loss text back as digests.
 
@@ -108,6 +133,22 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return search.search(search.build_index(docs, area.path()), asked)
 
 
+SIMILAR_DOCUMENTS_SQL = f"""
+    WITH postings AS (
+        SELECT doc_id, size, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS holders
+        FROM (SELECT doc_id, len(words) AS size, unnest(words) AS word FROM {_WORDS_SQL})
+        GROUP BY doc_id, size, word),
+    corpus AS (SELECT count(*) AS n_docs, avg(len(words)) AS mean_size FROM {_WORDS_SQL}),
+    scores AS (
+        SELECT q.doc_id AS query_id, d.doc_id, round(sum(
+            ln(1 + ((SELECT n_docs FROM corpus) - d.holders + 0.5) / (d.holders + 0.5)) * d.n * 2.2
+            / (d.n + 1.2 * (0.25 + 0.75 * d.size / (SELECT mean_size FROM corpus)))), 9) AS score
+        FROM postings q JOIN postings d USING (word) WHERE q.doc_id % 100 = 0 GROUP BY 1, 2)
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT
+               AS rank, doc_id, score
+    FROM scores QUALIFY rank <= 10"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document."""
     docs = read_table(spark, data_dir, "documents")

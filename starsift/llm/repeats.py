@@ -10,7 +10,7 @@ the same anchor form a segment. The corpus's suffix array thus falls apart by an
 - the segments of a crowded anchor are first split among longer anchors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,7 +80,7 @@ def find_repeats(
 
 def remaining_bytes(text: Column | str = "text", spans: Column | str = "repeats") -> Column:
     """The bytes outside the spans, joined. A span can end inside a character."""
-    return _cut(text, spans, b"".join, pa.binary(), "binary")
+    return _cut(text, spans, b"".join, pa.binary())
 
 
 def remaining_text(text: Column | str = "text", spans: Column | str = "repeats") -> Column:
@@ -89,10 +89,10 @@ def remaining_text(text: Column | str = "text", spans: Column | str = "repeats")
     def join(parts: list[bytes]) -> str:
         return "".join(part.decode(errors="ignore") for part in parts)
 
-    return _cut(text, spans, join, pa.string(), "string")
+    return _cut(text, spans, join, pa.string())
 
 
-def _cut(text: Column | str, spans: Column | str, join, kind: pa.DataType, result_type: str) -> Column:
+def _cut(text: Column | str, spans: Column | str, join: Callable, kind: pa.DataType) -> Column:
     def outside(content: bytes, own_spans: list[dict]):
         edges = [0, *(edge for span in own_spans for edge in span.values()), len(content)]
         return join([content[start:end] for start, end in zip(edges[::2], edges[1::2])])
@@ -104,15 +104,15 @@ def _cut(text: Column | str, spans: Column | str, join, kind: pa.DataType, resul
                 rows = zip(some.cast(pa.binary()).to_pylist(), pending)
                 yield pa.array([None if row[0] is None else outside(*row) for row in rows], kind)
 
-    return F.arrow_udf(cut, result_type)(text, spans)
+    return F.arrow_udf(cut, str(kind))(text, spans)
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
     """Cut long texts into overlapping pieces, such that every window lies in exactly one."""
-    last_window = (F.octet_length("text") - window).cast("long")
+    last_window, overlap = (F.octet_length("text") - window).cast("long"), window - 1
     start = F.explode(F.sequence(F.lit(0), last_window, F.lit(_PIECE_BYTES))).alias("start")
     texts = docs.filter(last_window >= 0).select(row_key().alias("row"), "text")
-    content = F.col("text").cast("binary").substr(F.col("start") + 1, F.lit(_PIECE_BYTES + window - 1))
+    content = F.substring(F.col("text").cast("binary"), F.col("start") + 1, _PIECE_BYTES + overlap)
     return texts.select("*", start).select("row", "start", content.alias("content"))
 
 
@@ -217,7 +217,8 @@ class _Anchoring:
         symbols, middles = np.empty(bounds[-1], np.int64), bounds[:-1] + leads
         symbols[ranges(bounds[:-1], leads)] = contents.values[ranges(contents.bounds[:-1], leads)]
         symbols[middles] = 256 + pa.array(anchors).dictionary_encode().indices.to_numpy()
-        symbols[ranges(middles + 1, tails)] = contents.values[ranges(places + self.anchor_bytes, tails)]
+        after_anchors = ranges(places + self.anchor_bytes, tails)
+        symbols[ranges(middles + 1, tails)] = contents.values[after_anchors]
         symbols[bounds[1:] - 1] = -1 - np.arange(len(leads))
 
         edges = bounds[run_starts(segments["anchor"].to_numpy())]

@@ -103,8 +103,8 @@ def search(
             return top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
 
         scouted = best_hits(index.shards.filter(F.col("shard") % _SCOUTED == 0), weighted)
-        floors = scouted.filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        hits = best_hits(index.shards, weighted.join(floors, "query_id", "left").fillna({"floor": 0}))
+        kth = scouted.filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        hits = best_hits(index.shards, weighted.join(kth, "query_id", "left").fillna({"floor": 0}))
         return materialize(hits.select("query_id", "rank", "doc_id", "score"))
 
 
@@ -114,7 +114,8 @@ def _invert(block: pa.Table) -> pa.Table:
     order, numbers = np.lexsort((doc_ids, words.lengths)), np.empty(len(block), np.int64)
     numbers[order] = np.arange(len(block))
     firsts, keys = distinct_rows(words.values.view(np.int64))
-    keys, counts = np.unique(keys * len(block) + np.repeat(numbers, words.lengths), return_counts=True)
+    keys = keys * len(block) + np.repeat(numbers, words.lengths)
+    keys, counts = np.unique(keys, return_counts=True)
     whole = np.array([0, len(firsts)])
     return pa.table(
         {
@@ -156,15 +157,16 @@ def _weigh(queries: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
     idf = F.log1p((n_docs - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5)).alias("idf")
     pairs = F.sort_array(F.collect_set(F.struct("term", idf))).alias("pairs")
     grouped = asked.join(terms, "term").groupBy("query_id").agg(pairs)
-    return grouped.select("query_id", "pairs.term", "pairs.idf").toDF("query_id", "terms", "weights")
+    return grouped.selectExpr("query_id", "pairs.term AS terms", "pairs.idf AS weights")
 
 
 def _query_arrays(queries: pa.Table) -> dict[str, np.ndarray]:
     terms, bounds = list_values(queries["terms"])
     firsts, ranks = distinct_rows(terms)
-    own = {name: queries[name].to_numpy() for name in {"query_id", "floor"} & {*queries.column_names}}
+    per_query = queries.drop_columns(["terms", "weights"])
+    own = {name: per_query[name].to_numpy() for name in per_query.column_names}
     weights = list_values(queries["weights"]).values
-    return {"vocabulary": terms[firsts], "terms": ranks, "weights": weights, "bounds": bounds, **own}
+    return dict(own, vocabulary=terms[firsts], terms=ranks, weights=weights, bounds=bounds)
 
 
 def _run(shards: DataFrame, batch_files: list[str], weighting: _Bm25, k: int) -> DataFrame:

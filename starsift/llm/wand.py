@@ -83,7 +83,7 @@ class Shard:
         ]
 
     def scout(self, queries: list[Query], k: int) -> list[list[tuple]]:
-        """The exact scores of each query's k most promising documents, which need not be the best."""
+        """Exact scores of each query's k most promising documents, which need not be the best."""
 
         def hit(query: Query, doc: int) -> tuple:
             return self._score(query, self._seek(query.lists, doc), doc), self.doc_ids[doc]
@@ -127,7 +127,7 @@ class Shard:
         return [(score, -negated_id) for score, negated_id in heap]
 
     def _seek(self, lists: np.ndarray, doc: int) -> np.ndarray:
-        """Each list's first posting from `doc` on. An exhausted list's lies beyond all documents."""
+        """Each list's first posting from `doc` on; beyond all documents if there is none."""
         return np.searchsorted(self._keys, lists * self._stride + doc)
 
     def _block_bound(self, query: Query, cursors: np.ndarray, docs: np.ndarray, pivot: int):

@@ -26,7 +26,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
 
 
-def prose(rng: random.Random, n_words: int, syllables: str = "ka to mi ré su lon ba ß fe ny") -> str:
+def prose(rng: random.Random, n_words: int, syllables="ka to mi ré su lon ba ß fe ny") -> str:
     parts = syllables.split()
     words = ("".join(rng.choices(parts, k=rng.choice([1, 1, 2, 3, 4]))) for _ in range(n_words))
     return " ".join(words)

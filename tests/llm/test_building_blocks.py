@@ -70,7 +70,8 @@ def test_suffix_array_of_every_short_string():
     for size in range(8):
         for letters in product((1, 2, 3), repeat=size):
             text = [*letters, 0]
-            assert suffix_array(np.array(text))[0] == sorted(range(size + 1), key=lambda i: text[i:])
+            order, _ = suffix_array(np.array(text))
+            assert order == sorted(range(size + 1), key=lambda i: text[i:])
 
 
 @unhurried

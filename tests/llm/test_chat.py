@@ -18,8 +18,9 @@ def test_parts_become_placeholders_with_their_references_and_costs(spark):
         {"type": "audio", "uri": "b.wav", "seconds": 2.01},
     ]
     answered = [{"text": "R&D"}, {"type": "document", "uri": "c.pdf", "pages": 3}, {"text": "ok"}]
-    messages = spark.createDataFrame([(1, 1, "assistant", answered), (1, 0, "user", asked)], MESSAGES)
-    (row,) = chat.format_chats(messages.withColumns({"segment": F.lit(9), "start": F.lit(9)})).collect()
+    turns = [(1, 1, "assistant", answered), (1, 0, "user", asked)]
+    clashing = {"segment": F.lit(9), "start": F.lit(9)}
+    (row,) = chat.format_chats(spark.createDataFrame(turns, MESSAGES).withColumns(clashing)).take(2)
     assert row.formatted == (
         "<turn>user<body>😀 &lt;image>?<image><audio></turn>\n"
         "<turn>assistant<body>R&amp;D<document>ok</turn>\n"
@@ -36,7 +37,8 @@ def test_parts_become_placeholders_with_their_references_and_costs(spark):
 
 def test_missing_and_unknown_parts(spark):
     parts = [None, {"type": "image"}, {"type": "audio", "seconds": float("nan")}, {"type": "video"}]
-    messages = spark.createDataFrame([(None, None, None, None), (None, None, "user", parts)], MESSAGES)
+    turns = [(None, None, None, None), (None, None, "user", parts)]
+    messages = spark.createDataFrame(turns, MESSAGES)
     (row,) = chat.format_chats(messages).collect()
     assert row.formatted == "<turn><body></turn>\n<turn>user<body><image><audio><unknown></turn>\n"
     assert [attachment.n_tokens for attachment in row.attachments] == [256, 1, 1]
@@ -45,7 +47,7 @@ def test_missing_and_unknown_parts(spark):
 
 def test_hostile_conversations_read_back_exactly(spark):
     rng = random.Random(0)
-    bits = ["<turn>", "</turn>", "</turn>\n", "<body>", "&lt;", "&amp;", "&", "lt;", "\\", "\n", "é😀"]
+    bits = "<turn> </turn> </turn>\n <body> &lt; &amp; & lt; \\ \n é😀".split(" ")
     roles = ["user", "assistant", "assistant", "<body>"]
     rows = [
         (conversation, turn, rng.choice(roles), "".join(rng.choices(bits, k=rng.randrange(6))))

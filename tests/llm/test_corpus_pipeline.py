@@ -26,11 +26,14 @@ def corpus(spark, tmp_path_factory) -> str:
     texts += [prose(rng, 100).replace(" ", "$$$ ") for _ in JUNK]
     texts += [texts[0], edited(rng, texts[1], 1)]
     texts += [f"{prose(rng, 90)}:{QUOTE}", f"{QUOTE};{prose(rng, 90)}", QUOTE, *ODD_TEXTS]
-    rows = [(n, text, None, [None, "a", "b"][n % 3], text and len(text) or None) for n, text in enumerate(texts)]
+    sources = [None, "a", "b"]
+    rows = [(n, t, None, sources[n % 3], len(t) if t else None) for n, t in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[2], (None, None, None, None, None)], DOCUMENTS)
-    docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))).write.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in CLEAN)) for n in [*CLEAN, *JUNK]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -26,7 +26,8 @@ def turned(rng: np.random.Generator, vectors: np.ndarray, cosine: float) -> np.n
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(0)
     bases = unit(rng.normal(size=(1500, 64)))
-    vectors = np.vstack([bases, turned(rng, bases[:1000], 0.9301), turned(rng, bases[1000:], 0.9299)])
+    above, below = turned(rng, bases[:1000], 0.9301), turned(rng, bases[1000:], 0.9299)
+    vectors = np.vstack([bases, above, below])
     rows = spark.createDataFrame([(n, v.tolist(), 1) for n, v in enumerate(vectors)], VECTORS)
     n_links = np.array([row.n_links for row in sorted(link_embeddings(rows).collect())])
     assert n_links[:1000].mean() >= 0.98 and n_links.max() == 1 and not n_links[1000:1500].any()
@@ -44,7 +45,8 @@ def test_crowds_chains_and_copies_match_all_pairs(spark):
     linked = (cosines >= 0.93) & (labels[:, None] == labels)
     groups = groups_of(len(vectors), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, min(g), n == min(g)) for n, g in enumerate(groups)]
-    rows = spark.createDataFrame(zip(range(len(labels)), vectors.tolist(), labels.tolist()), VECTORS)
+    columns = range(len(labels)), vectors.tolist(), labels.tolist()
+    rows = spark.createDataFrame(zip(*columns), VECTORS)
     assert sorted(link_embeddings(rows, cell_items=16).collect()) == expected
 
 

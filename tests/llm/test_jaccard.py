@@ -21,7 +21,8 @@ def rows() -> list[tuple]:
     rng, texts = random.Random(1), ODD_TEXTS * 2
     for size in (5, 6, 8, 12, 20, 40, 90, 6000):
         base = prose(rng, size)
-        texts += [base, base.upper(), base + " x", "y z " + base, *(edited(rng, base, n) for n in (1, 3))]
+        texts += [base, base.upper(), base + " x", "y z " + base]
+        texts += [edited(rng, base, n_edits) for n_edits in (1, 3)]
     crowd, passage = prose(rng, 70), prose(rng, 60)
     texts += [edited(rng, crowd, rng.randrange(4)) for _ in range(120)]
     texts += [f"{passage} {prose(rng, rng.randrange(25))}" for _ in range(30)]
@@ -47,13 +48,15 @@ def brute_force(rows: list[tuple], threshold: float = 0.75, width: int = 5) -> l
     degrees = Counter(row for link in links for row in link)
     reached = ({rows[row][0] for row in group} - {None} for group in groups_of(len(rows), links))
     return [
-        (rows[i][0], len(sets[i]), min(ids, default=None), degrees[i]) for i, ids in enumerate(reached)
+        (rows[i][0], len(sets[i]), min(ids, default=None), degrees[i])
+        for i, ids in enumerate(reached)
     ]
 
 
 def joined(spark, rows, **options) -> Counter:
     found = jaccard.jaccard_join(documents(spark, rows).withColumn("twin", F.lit(1)), **options)
-    return Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id", "n_links").collect()))
+    columns = "doc_id", "n_shingles", "component_id", "n_links"
+    return Counter(map(tuple, found.select(*columns).collect()))
 
 
 @pytest.mark.parametrize("options", [{}, {"boundary": 62, "cell_items": 8}])
@@ -79,10 +82,16 @@ def test_one_row_of_each_group_stays(spark, rows):
 
 def test_a_crowd_costs_linear_work_without_link_counts(spark, monkeypatch):
     tiles, compare = [], linking._compare_tiles
-    monkeypatch.setattr(linking, "_compare_tiles", lambda *a: tiles.append(a[0].count()) or compare(*a))
+
+    def counting(pairs, *arguments):
+        tiles.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(linking, "_compare_tiles", counting)
     rng, base = random.Random(3), numbered(0, 200)
     docs = documents(spark, [(n, edited(rng, base, 2)) for n in range(900)])
-    assert [row.doc_id for row in jaccard.drop_near_duplicates(docs, cell_items=16).collect()] == [0]
+    kept = jaccard.drop_near_duplicates(docs, cell_items=16)
+    assert [row.doc_id for row in kept.collect()] == [0]
     # The crowd fills about 100 cells, which make 5,000 pairs.
     assert sum(tiles) < 300
 

@@ -31,7 +31,8 @@ def test_many_languages_mixed_text_and_text_without_letters(spark):
     model = language_id.fit_language_code(spark.createDataFrame(rows + unusable, EXAMPLES))
 
     texts = [*(prose(rng, 15, own) for own in sounds), prose(rng, 300_000, sounds[4]), "語"]
-    docs = documents(spark, enumerate([*texts, None, "", "1 + 2 😀"])).withColumn("score", F.lit("x"))
+    docs = documents(spark, enumerate([*texts, None, "", "1 + 2 😀"]))
+    docs = docs.withColumn("score", F.lit("replaced"))
     *known, foreign, null, empty, digits = language_id.identify_languages(docs, model).collect()
     assert [row.lang_pred for row in known] == [f"l{n}" for n in [*range(9), 4]]
     assert all(0.5 < row.score <= 1 and not row.ambiguous for row in known)

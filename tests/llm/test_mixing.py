@@ -14,7 +14,8 @@ DOCS = "doc_id long, source string, text string"
 
 def test_rounding_keeps_the_total_exactly_and_each_chance_on_average():
     rng = np.random.default_rng(0)
-    chances, masses = np.array([0.3, 0.9, 0.5, 0, 1, 0.2, 0.5, 0.7]), np.array([9, 1, 4, 3, 3, 0, 4, 20])
+    chances = np.array([0.3, 0.9, 0.5, 0, 1, 0.2, 0.5, 0.7])
+    masses = np.array([9, 1, 4, 3, 3, 0, 4, 20])
     trials = np.array([mixing.pivotal_round(chances, masses, rng.random(8)) for _ in range(20_000)])
     assert trials @ masses == pytest.approx(chances @ masses)
     assert (trials % 1 > 0).sum(axis=1).max() == 1
@@ -29,14 +30,15 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above(spark):
     # Of 1,500 words B can take 20 and then é 360. The two sources of weight 1 halve the rest.
     targets = {"B": 20, "a": 560, "b": 0, "é": 360, None: 560}
     assert {row.source: row.target for row in plan.collect()} == pytest.approx(targets)
-    assert Counter(row.doc_id for row in mixing.repeat_rows(plan).collect()) == {0: 2, 1: 1, 3: 2, 4: 1}
+    mixed = mixing.repeat_rows(plan).collect()
+    assert Counter(row.doc_id for row in mixed) == {0: 2, 1: 1, 3: 2, 4: 1}
 
 
 def test_a_deep_tree_meets_every_target_whatever_the_partitioning(spark):
     rng, sources = random.Random(0), ["hot"] * 6 + ["cold", None, "unweighted"]
     rows = [(n, rng.choice(sources), "w " * rng.randrange(40)) for n in range(600)]
     rows += [rows[0], rows[0], (None, "hot", "w w"), (None, None, None)]
-    weights = spark.createDataFrame([("hot", 5), ("cold", 1), (None, 1)], "source string, weight int")
+    weights = spark.createDataFrame([("hot", 5), ("cold", 1), (None, 1)], ["source", "weight"])
 
     def plan(ordered: list[tuple], partitions: int) -> list:
         docs = spark.createDataFrame(ordered, DOCS).repartition(partitions)

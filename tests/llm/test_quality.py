@@ -29,7 +29,9 @@ def test_unshrunk_scores_are_gaussian_posteriors(spark):
     assert model.probability(asked) == pytest.approx(good / (good + poor), abs=1e-5)
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1, 1], 0.75), ([0], 1 / 3), ([0, 1], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([1, 1], 0.75), ([0], 1 / 3), ([0, 1], 0.5)]
+)
 def test_too_few_examples_give_the_prior(spark, labels, score):
     rows = [([0.0] * len(quality.STATISTICS), label) for label in labels]
     model = quality.fit_quality_model(spark.createDataFrame(rows, EXAMPLES))
@@ -41,7 +43,7 @@ def test_too_few_examples_give_the_prior(spark, labels, score):
 def test_statistics_cover_the_end_of_a_very_long_text(spark):
     long = prose(random.Random(0), 400_000)
     docs = documents(spark, enumerate([None, "", long, long + " #"]), partitions=1)
-    null, empty, plain, marked = (row[0] for row in docs.select(quality.document_statistics()).collect())
+    (null,), (empty,), (plain,), (marked,) = docs.select(quality.document_statistics()).collect()
     symbols = quality.STATISTICS.index("symbols")
     assert null == empty and marked[symbols] > plain[symbols]
 
@@ -54,7 +56,8 @@ def test_held_out_accuracy(spark, snapshots):
 
 
 def test_held_out_labels_are_not_learnt(spark, snapshots):
-    docs, labels = (queries.read_table(spark, snapshots["sample"], n) for n in ("documents", "labels"))
+    docs = queries.read_table(spark, snapshots["sample"], "documents")
+    labels = queries.read_table(spark, snapshots["sample"], "labels")
     measured = docs.withColumn("statistics", quality.document_statistics())
     model = queries.learn_quality(measured, labels.filter(queries.held_out()))
     assert model.probability(np.ones((1, len(quality.STATISTICS)))) == pytest.approx(0.5)

@@ -65,7 +65,8 @@ def test_repeated_rows_null_ids_and_split_characters(spark):
 def test_digests_of_the_sample_corpus(spark, snapshots):
     docs = sorted(queries.read_table(spark, snapshots["sample"], "documents").collect())
     expected = [
-        (doc.doc_id, size := len(doc.text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc.doc_id, len(content), len(content) - len(kept), len(spans), sha256(kept).hexdigest())
         for doc, (spans, kept) in zip(docs, brute_force([doc.text for doc in docs], 200))
+        for content in [doc.text.encode()]
     ]
     assert sorted(queries.repeated_passages(spark, snapshots["sample"]).collect()) == expected

@@ -38,7 +38,8 @@ def test_shards_merge_into_the_exact_top_k(spark, tmp_path):
     texts += [texts[20]] * 40
     rng.shuffle(texts)
     rows = [*enumerate(texts), (3, texts[3]), (None, "left out")]
-    wanted = [*ODD_TEXTS, "left", *texts[:20], *(prose(rng, rng.randrange(1, 9)) for _ in range(20))]
+    short = [prose(rng, rng.randrange(1, 9)) for _ in range(20)]
+    wanted = [*ODD_TEXTS, "left", *texts[:20], *short]
     search.build_index(documents(spark, rows).withColumn("block", F.lit(1)), str(tmp_path))
     queries = documents(spark, [*enumerate(wanted), (3, wanted[3]), (None, "ka")])
     index = search.SearchIndex.load(spark, str(tmp_path))
@@ -59,7 +60,8 @@ def test_pruning_skips_most_documents_and_no_hit(n_terms):
     lists, docs = np.nonzero(impacts)
     postings, listed = Ragged(docs, bounds_of(np.bincount(lists))), impacts[lists, docs]
     shard = Shard(np.arange(4000), postings, listed, tiers=(2 * listed).astype(int))
-    query = Query(np.sort(rng.choice(np.unique(lists), n_terms, replace=False)), rng.random(n_terms))
+    terms = np.sort(rng.choice(np.unique(lists), n_terms, replace=False))
+    query = Query(terms, rng.random(n_terms))
     scores = query.weights @ impacts[query.lists]
     (hits,) = shard.search([query], np.zeros(1), 3)
     assert [doc for _, doc in sorted(hits)] == np.argsort(scores)[-3:].tolist()
