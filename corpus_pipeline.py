@@ -3,13 +3,18 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and all but
 the last return the columns that they were given. For nulls, ties and repeated rows, see the
 operator that a stage calls. An empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import bpe, jaccard, mixing, quality, queries, repeats
 from starsift.scratch import new_folder, work_area, write_table
+from starsift.session import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,17 +59,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each as Parquet in the shared folder.
 
-    Only the last stage's table is left there.
+    Only the last stage's table is kept: in the new folder `output`, if one is given.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     *earlier, (name, last) = STAGES
     with work_area(spark, "corpus") as area:
         for _, stage in earlier:
             docs = area.table(stage(spark, docs, sf_dir))
-        return write_table(last(spark, docs, sf_dir), new_folder(spark, name))
+        return write_table(last(spark, docs, sf_dir), output or new_folder(spark, name))
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -75,3 +80,15 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 def _unwrapped(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     changed["text"] = F.col("text")
     return rows.select([changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(session_builder("corpus").getOrCreate(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
