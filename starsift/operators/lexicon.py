@@ -31,6 +31,7 @@ FALSE_PLURALS = (
     "always besides does goods hers lens means news ours perhaps series sometimes species "
     "theirs towards yours"
 ).split()
+SINGULARS_PER_PLURAL = (0.1, 100)
 
 _DROPPED = "\0"
 
@@ -103,12 +104,12 @@ def _with_pairs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", text.word_ngrams(F.col("terms")))
 
 
-def plural_lemmas(reviews: DataFrame, min_reviews: int = 3, min_share: float = 0.1) -> DataFrame:
+def plural_lemmas(reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
     """Rows of (word, lemma) for the regular plurals in the reviews, as far as spelling can tell.
 
-    Both forms must occur in `min_reviews` reviews, the singular at least `min_share` times as often
-    as the plural. Of several possible singulars the commonest wins. A misspelling that is common
-    in both forms still passes.
+    Both forms must occur in `min_reviews` reviews, and neither may be so much rarer than the other
+    that it is likelier a typo. Of several possible singulars the commonest wins. A misspelling that
+    is common in both forms still passes.
     """
     word = F.col("word")
     words = F.explode(F.array_distinct(text.words(F.col("review"), MIN_TOKEN_LENGTH)))
@@ -124,7 +125,7 @@ def plural_lemmas(reviews: DataFrame, min_reviews: int = 3, min_share: float = 0
         counts.filter(~is_no_plural)
         .withColumn("lemma", F.explode(F.array_compact(F.array(*guesses))))
         .join(counts.toDF("lemma", "lemma_count"), "lemma")
-        .filter(F.col("lemma_count") / F.col("count") >= min_share)
+        .filter((F.col("lemma_count") / F.col("count")).between(*SINGULARS_PER_PLURAL))
         .groupBy("word")
         .agg(commonest)
     )

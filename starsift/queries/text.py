@@ -125,6 +125,6 @@ DERIVE_LEMMAS_SQL = f"""
     SELECT many.word, first(one.word ORDER BY one.n DESC, one.word) AS lemma
     FROM counts many JOIN endings ON ends_with(many.word, plural)
     JOIN counts one ON one.word = left(many.word, -length(plural)) || singular
-    WHERE 10 * one.n >= many.n AND many.word NOT IN {FALSE_PLURALS}
+    WHERE 10 * one.n >= many.n AND one.n <= 100 * many.n AND many.word NOT IN {FALSE_PLURALS}
       AND NOT regexp_matches(many.word, '({"|".join(SINGULAR_ENDINGS)})$')
     GROUP BY many.word"""
