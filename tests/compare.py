@@ -6,15 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starsift.sources.snapshot import TABLES, table_path
-
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement."""
     with duckdb.connect(config={"threads": 2}) as db:
-        for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                db.read_parquet(str(files)).create_view(path.stem)
         result = db.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -232,6 +232,14 @@ def test_each_job_gets_a_fresh_folder_in_the_shared_one(spark):
     assert scratch.new_folder(spark, "x") != scratch.new_folder(spark, "x")
 
 
+def test_a_work_area_removes_its_own_tables_even_after_an_error(spark):
+    with pytest.raises(Stop), scratch.work_area(spark, "x") as area:
+        (written,) = area.table(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, written)
+        raise Stop
+    assert not files.exists(spark, written)
+
+
 class TestSharedFolder:
     @staticmethod
     def choose(master: str, configured: str | None, in_use: str | None) -> tuple[str, list[str]]:
