@@ -159,6 +159,7 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
     so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begins_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
     n_quotes = delimited.quote_count(F.col("text")).alias("quotes")
+    unclosed = _if_unclosed(F.sum("quotes").over(whole_file))
     oversized = F.when(F.max("bytes").over(whole_file) > _LARGEST_RECORD_BYTES, "oversized_record")
     joints = (
         blocks.select("file_id", "block", n_quotes, F.octet_length("text").alias("bytes"))
