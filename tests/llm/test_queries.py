@@ -24,7 +24,7 @@ def test_query_matches_sql(spark, snapshots, query, statement):
 def one_blank_document(snapshots, tmp_path_factory) -> str:
     """A document that is null but for its id, with clashing extra columns, and no labels."""
     folder = tmp_path_factory.mktemp("blank")
-    for name, rows in {"documents": [{"doc_id": 7}], "labels": []}.items():
+    for name, rows in {"documents": [{"doc_id": 9}], "labels": []}.items():
         table = pa.Table.from_pylist(rows, pq.read_schema(f"{snapshots['sample']}/{name}.parquet"))
         for extra in ("score", "held_out", "size", "label", "block", "training", "row"):
             table = table.append_column(extra, pa.array(["extra"] * len(rows), pa.string()))
@@ -36,7 +36,7 @@ def one_blank_document(snapshots, tmp_path_factory) -> str:
     ("query", "expected"),
     [
         (queries.quality_scores, {"score": 0.5, "predicted": 1}),
-        (queries.near_duplicate_documents, {"n_shingles": 0, "component_id": 7, "n_links": 0}),
+        (queries.near_duplicate_documents, {"n_shingles": 0, "component_id": 9, "n_links": 0}),
         (queries.language_model_scores, {"n_tokens": 1, "n_known": 1, "train_tokens": 1}),
         (queries.source_mix, {"size": 0, "source_size": 0, "target": 0.0, "taken": 0}),
         (queries.repeated_passages, {"n_bytes": 0, "n_removed": 0, "n_spans": 0}),
