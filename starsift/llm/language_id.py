@@ -29,6 +29,9 @@ _EXHAUSTIVE_UP_TO = 6
 # The share of each side's n-gram distribution that is spread evenly over all buckets.
 _SMOOTHING = 0.05
 
+# Makes a text in one language all but certain, and leaves an even mix of two in doubt.
+_SHARPNESS = 2
+
 
 def codewords(n_languages: int) -> np.ndarray:
     """Rows of +1 and -1: every split of a few languages, or else the best of 100 random codes."""
@@ -58,7 +61,7 @@ def _grams(column: pa.Array) -> Ragged:
 
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Each bit's log odds, damped because overlapping n-grams are far from independent."""
+    """Each bit's log odds, from the mean over the n-grams, so that length adds no certainty."""
 
     def total(buckets: np.ndarray) -> np.ndarray:
         if len(buckets) > len(weights):
@@ -66,7 +69,7 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         return np.ones(len(buckets), np.float32) @ weights.take(buckets, axis=0)
 
     grams = _grams(texts)
-    return np.array([total(row) for row in grams.rows()]) / np.sqrt(grams.lengths)[:, None]
+    return _SHARPNESS * np.array([total(row) for row in grams.rows()]) / grams.lengths[:, None]
 
 
 @dataclass(frozen=True)

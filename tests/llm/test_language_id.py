@@ -31,12 +31,15 @@ def test_many_languages_mixed_text_and_text_without_letters(spark):
     model = language_id.fit_language_code(spark.createDataFrame(rows + unusable, EXAMPLES))
 
     texts = [*(prose(rng, 15, own) for own in sounds), prose(rng, 300_000, sounds[4]), "語"]
+    texts.append(" ".join(prose(rng, 5000, sounds[n]) for n in (1, 2)))
     docs = documents(spark, enumerate([*texts, None, "", "1 + 2 😀"]))
     docs = docs.withColumn("score", F.lit("replaced"))
-    *known, foreign, null, empty, digits = language_id.identify_languages(docs, model).collect()
+    identified = language_id.identify_languages(docs, model).collect()
+    *known, foreign, mixed, null, empty, digits = identified
     assert [row.lang_pred for row in known] == [f"l{n}" for n in [*range(9), 4]]
     assert all(0.5 < row.score <= 1 and not row.ambiguous for row in known)
     assert foreign.ambiguous and foreign.lang_pred in model.languages
+    assert mixed.ambiguous and mixed.lang_pred in ("l1", "l2")
     assert {(row.lang_pred, row.score) for row in (null, empty, digits)} == {("und", 0)}
 
 
