@@ -17,7 +17,8 @@ from tests.helpers import Stop
 @pytest.fixture(scope="session")
 def spark():
     builder = session_builder("starsift-tests").master("local[*]")
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = builder.config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
