@@ -63,10 +63,15 @@ def document_statistics(text: Column | str = "text") -> Column:
 
     A null text has the statistics of an empty one.
     """
-    return map_texts(text, _measure, "array<double>")
 
+    def as_lists(texts: pa.Array) -> pa.Array:
+        bounds = np.arange(len(texts) + 1) * len(STATISTICS)
+        return Ragged(_measure(texts).ravel(), bounds).to_lists()
 
-def _measure(column: pa.Array) -> pa.Array:
+    return map_texts(text, as_lists, "array<double>")
+
+
+def _measure(column: pa.Array) -> np.ndarray:
     texts = text_bytes(column)
     starts, ends = word_spans(texts)
     hashes = hash_spans(lower_ascii(texts.values), starts, ends)
@@ -80,8 +85,7 @@ def _measure(column: pa.Array) -> pa.Array:
     by_word = np.column_stack([*by_shape, [_repeats(row) for row in words.rows()]])
     shares = np.hstack([(by_kind + 0.5) / n_bytes[:, None], (by_word + 0.5) / n_words[:, None]])
     sizes = np.log1p([words.lengths, n_bytes / n_words]).T
-    table = np.hstack([sizes, np.arcsin(np.sqrt(shares))])
-    return Ragged(table.ravel(), np.arange(len(column) + 1) * len(STATISTICS)).to_lists()
+    return np.hstack([sizes, np.arcsin(np.sqrt(shares))])
 
 
 def _repeats(words: np.ndarray) -> tuple[int, int, int]:
@@ -127,6 +131,10 @@ class QualityModel:
 
         return F.arrow_udf(score_batch, "double")(statistics)
 
+    def score_text(self, text: Column | str) -> Column:
+        """The same from the text, in one step and so with one Python worker for each task."""
+        return map_texts(text, lambda texts: pa.array(self.probability(_measure(texts))), "double")
+
 
 def fit_quality_model(
     examples: DataFrame, pooling: float = 0.6, sphering: float = 0.05
@@ -159,7 +167,7 @@ def fit_quality_model(
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = KEEP_FROM) -> DataFrame:
     """The rows, unchanged, whose text scores at least `least`. Each row is judged on its own."""
-    return docs.filter(model.score(document_statistics("text")) >= least)
+    return docs.filter(model.score_text("text") >= least)
 
 
 def _class_moments(examples: DataFrame) -> np.ndarray:

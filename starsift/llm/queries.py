@@ -46,6 +46,11 @@ def held_out(which: int = 0) -> Column:
     return fold().eqNullSafe(which).alias("held_out")
 
 
+def measure_quality(docs: DataFrame) -> DataFrame:
+    """Every `doc_id` with its `statistics`, computed once."""
+    return materialize(docs.select("doc_id", quality.document_statistics().alias("statistics")))
+
+
 def learn_quality(measured: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Fit on the `statistics` of the labelled documents that are not held out."""
     known = labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
@@ -60,8 +65,7 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokeni
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether that is enough to keep it."""
-    docs = read_table(spark, data_dir, "documents")
-    measured = materialize(docs.select("doc_id", quality.document_statistics().alias("statistics")))
+    measured = measure_quality(read_table(spark, data_dir, "documents"))
     model = learn_quality(measured, read_table(spark, data_dir, "labels"))
     scored = measured.select("doc_id", held_out(), model.score("statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
