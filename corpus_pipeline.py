@@ -19,9 +19,8 @@ from starsift.session import session_builder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop the documents that the model rejects."""
-    measured = docs.select("doc_id", quality.document_statistics().alias("statistics"))
-    model = queries.learn_quality(measured, queries.read_table(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, model)
+    labels = queries.read_table(spark, sf_dir, "labels")
+    return quality.keep_good(docs, queries.learn_quality(queries.measure_quality(docs), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage of 200 bytes or more, and drop documents that this empties."""
     marked = repeats.find_repeats(_wrapped(docs, "doc_id"))
-    was_cut = (F.size("repeats") > 0).alias("was_cut")
-    cut = marked.select("others", was_cut, repeats.remaining_text().alias("text"))
-    n_chars = F.when(F.col("was_cut"), F.length("text")).otherwise(F.col("others.n_chars"))
-    return _unwrapped(cut.filter(~F.col("was_cut") | (F.col("text") != "")), docs, n_chars=n_chars)
+    first = F.get("repeats", 0)
+    left = marked.filter(F.isnull(first) | (first["end"] - first["start"] < F.octet_length("text")))
+    cut = left.withColumn("text", repeats.remaining_text())
+    n_chars = F.when(F.isnull(first), F.col("others.n_chars")).otherwise(F.length("text"))
+    return _unwrapped(cut, docs, n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
