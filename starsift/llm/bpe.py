@@ -2,11 +2,12 @@
 
 Text is split into pre-tokens by a pattern. A minimal perfect hash resolves those that are whole
 vocabulary entries, a batch at a time. The rest are merged from their bytes with a heap over a
-linked list. There are no special tokens, and no step shuffles. What is a letter or a number follows
-the Unicode version of the installed `regex` package.
+linked list. There are no special tokens, and no step shuffles. Characters added to Unicode after a
+fixed version count as neither letters nor numbers, so a newer `regex` package gives the same ids.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
@@ -26,6 +27,9 @@ from starsift.sources import files
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The version by which the tiktoken library tells letters and numbers from other characters.
+UNICODE_VERSION = "16.0"
+
 # Each worker remembers how it merged this many pre-tokens, of at most this many bytes.
 _REMEMBERED, _REMEMBERED_BYTES = 2**20, 32
 _IDS_PER_SLICE = 2**18
@@ -38,6 +42,12 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, _, rank in entries}
 
 
+def unassigned_characters(spark: SparkSession, version: str = UNICODE_VERSION) -> str:
+    """A character class of all that this Unicode version lacks, from the ICU tables in Spark."""
+    assigned = getattr(spark._jvm, "com.ibm.icu.text.UnicodeSet")(f"[:Age={version}:]")
+    return assigned.complement().toPattern(True)
+
+
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Join the neighbours that form the lowest-ranked token, leftmost first, while any do."""
     size, rank_of = len(piece), ranks.get
@@ -63,14 +73,17 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class Vocabulary:
-    """The lookup tables that tasks encode and decode with. A token's id is its rank."""
+    """The lookup tables that tasks encode and decode with. A token's id is its rank.
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    The pattern takes the characters of the class `unassigned` for symbols.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], unassigned: str, pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
         by_id = {rank: token for token, rank in ranks.items()}
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._unassigned = regex.compile(pattern), re.compile(unassigned)
         self._tokens = text_bytes(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
         ids = np.fromiter(by_id, np.int32)
         keys = _hashes(self._tokens)[ids]
@@ -79,7 +92,7 @@ class Vocabulary:
         self._merged: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
-        split = [self._pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
+        split = [self._split(text or "") for text in texts.to_pylist()]
         pieces = pa.array(split, pa.list_(pa.string()))
         distinct = pieces.values.dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary).take(distinct.indices.to_numpy())
@@ -91,6 +104,12 @@ class Vocabulary:
         content = self._tokens.take(ids.values)
         return Ragged(content.values, content.bounds[ids.bounds])
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not self._unassigned.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        masked = self._unassigned.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         content = text_bytes(pieces)
         guesses = self._id_in_slot[self._hash.slots(_hashes(content))]
@@ -131,7 +150,8 @@ class Tokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
-        return cls(spark, Vocabulary(read_ranks(spark, path), pattern))
+        ranks = read_ranks(spark, path)
+        return cls(spark, Vocabulary(ranks, unassigned_characters(spark), pattern))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text."""

@@ -4,8 +4,8 @@ import os
 import struct
 import subprocess
 import sys
-import unicodedata
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -26,8 +26,8 @@ def ranks(spark) -> dict[bytes, int]:
 
 
 @pytest.fixture(scope="module")
-def vocabulary(ranks) -> bpe.Vocabulary:
-    return bpe.Vocabulary(ranks)
+def vocabulary(spark, ranks) -> bpe.Vocabulary:
+    return bpe.Vocabulary(ranks, bpe.unassigned_characters(spark))
 
 
 @pytest.fixture(scope="module")
@@ -49,11 +49,12 @@ def test_any_text_gets_the_expected_ids(vocabulary, expected_ids, texts):
     assert encoded.to_pylist() == list(map(expected_ids, texts))
 
 
-def test_every_assigned_character_splits_as_expected(vocabulary, expected_ids):
-    characters = map(chr, range(sys.maxunicode))
-    assigned = (c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs"))
-    text = "'s".join(assigned)
-    assert vocabulary.encode(pa.array([text])).values.tolist() == expected_ids(text)
+def test_every_code_point_splits_as_expected(vocabulary, expected_ids):
+    surrogates = range(0xD800, 0xE000)
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if code not in surrogates)
+    texts = [f"{"'s".join(some)}'s" for some in batched(characters, 256)]
+    encoded = vocabulary.encode(pa.array(texts)).to_lists().to_pylist()
+    assert not [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != expected_ids(text)]
 
 
 @pytest.mark.parametrize("ids", [[-1], [10**6], [None]])
