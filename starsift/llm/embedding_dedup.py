@@ -1,7 +1,6 @@
 """Near-duplicate embeddings: candidates from E8 lattice hashing, each verified by its cosine."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -10,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.functions.expressions import named
-from starsift.llm.arrays import Ragged, list_values
+from starsift.llm.arrays import Ragged, distinct_rows, list_values, mix
+from starsift.llm.exchange import BLOCK_BYTES, Inquiry, exchange, in_blocks
 from starsift.llm.lattice import LatticeHash
 from starsift.llm.linking import CELL_ITEMS, collapse_twins, link_items, with_links
 from starsift.scratch import materialize, work_area
@@ -65,7 +66,8 @@ def link_embeddings(
     with work_area(vectors.sparkSession, "embeddings") as area:
         items = collapse_twins(rows, area).withColumn("twins_link", F.lit(True))
         largest = items.groupBy("tag").count().agg(F.max("count")).first()[0] or 0
-        postings = _postings(items, design_hash(largest, threshold, recall, seed=seed))
+        lattice = design_hash(largest, threshold, recall, seed=seed)
+        postings = area.table(shared_postings(items, lattice, _count_blocks(items, lattice)))
         compare = partial(_compare_vectors, threshold=threshold)
         links = link_items(items, postings, compare, area, count_links, cell_items)
         found = with_links(rows.select("id", "twin"), links)
@@ -74,23 +76,56 @@ def link_embeddings(
         return materialize(found.select(F.col("id").alias("vec_id"), *counts, "component_id", kept))
 
 
-def _postings(items: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """A vector leads the list of its own cell and visits those of the cells that it probes."""
+def shared_postings(items: DataFrame, lattice: LatticeHash, n_blocks: int) -> DataFrame:
+    """A vector leads the list of its own cell and visits those of the cells that it probes.
 
-    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = list_values(batch["values"])
-            for length in np.unique(vectors.lengths):
-                alike = np.flatnonzero(vectors.lengths == length)
-                for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
-                    cells = lattice.signatures(_unit_rows(vectors.take(rows), length))
-                    item, tag = (batch[c].to_numpy()[rows, None, None] for c in ("item", "tag"))
-                    columns = np.broadcast_arrays(item, cells ^ tag, np.arange(cells.shape[2]) == 0)
-                    flat = [column.ravel() for column in columns]
-                    yield pa.record_batch(flat, ["item", "signature", "leads"])
+    Nearly all of these lists hold one vector, or only visitors. Blocks of vectors therefore first
+    ask which cells can pair two, at a few bytes a cell, and only those postings become rows. Cells
+    are asked for by half of their name, which can only let more postings through.
+    """
 
-    hashed = items.select("item", "tag", "values")
-    return hashed.mapInArrow(hash_batches, "item long, signature long, leads boolean")
+    def inquire(block: pa.Table) -> Inquiry:
+        block = block.sort_by("item")
+        cells = _signatures(block, lattice)
+        firsts, ranks = distinct_rows(cells.ravel())
+        names, places = cells.ravel()[firsts], ranks.reshape(cells.shape)
+        is_led = np.zeros(len(names), np.int64)
+        is_led[places[:, :, 0]] = 1
+
+        def conclude(can_pair: np.ndarray) -> pa.Table:
+            row, table, probe = np.nonzero(can_pair[places])
+            columns = [block["item"].take(row), cells[row, table, probe].view(np.int64), probe == 0]
+            return pa.table(columns, ["item", "signature", "leads"])
+
+        return Inquiry(names, [names >> 32, np.minimum(np.bincount(ranks), 2), is_led], conclude)
+
+    def answer(
+        shard: int, names: np.ndarray, counts: np.ndarray, is_led: np.ndarray
+    ) -> list[np.ndarray]:
+        _, ranks = distinct_rows(names)
+        can_pair = (np.bincount(ranks, counts) > 1) & (np.bincount(ranks, is_led) > 0)
+        return [can_pair[ranks].astype(np.int64)]
+
+    blocks = in_blocks(items.select("item", "tag", "values"), n_blocks, "item")
+    return exchange(blocks, n_blocks, inquire, answer, "item long, signature long, leads boolean")
+
+
+def _count_blocks(items: DataFrame, lattice: LatticeHash) -> int:
+    """Enough blocks that the vectors and signatures of each take about `BLOCK_BYTES`."""
+    numbers = F.size("values") + lattice.tables * (1 + lattice.probes)
+    n_bytes = 8 * (items.agg(F.sum(numbers)).first()[0] or 0)
+    return max(math.ceil(n_bytes / BLOCK_BYTES), settings.shuffle_partitions(items.sparkSession))
+
+
+def _signatures(block: pa.Table, lattice: LatticeHash) -> np.ndarray:
+    """The cells of every row, by table and probe, named apart for each `tag`."""
+    vectors = list_values(block["values"])
+    cells = np.empty((len(block), lattice.tables, 1 + lattice.probes), np.int64)
+    for length in np.unique(vectors.lengths):
+        alike = np.flatnonzero(vectors.lengths == length)
+        for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
+            cells[rows] = lattice.signatures(_unit_rows(vectors.take(rows), length))
+    return mix((cells ^ block["tag"].to_numpy()[:, None, None]).view(np.uint64))
 
 
 def _unit_rows(vectors: Ragged, width: int) -> np.ndarray:

@@ -1,12 +1,12 @@
 """Lattice hashing against all pairs."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from starsift.llm.embedding_dedup import design_hash, link_embeddings
+from starsift.llm.embedding_dedup import design_hash, link_embeddings, shared_postings
 from tests.llm.samples import groups_of
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -50,6 +50,25 @@ def test_crowds_chains_and_copies_match_all_pairs(spark):
     assert sorted(link_embeddings(rows, cell_items=16).collect()) == expected
 
 
+def test_exactly_the_lists_that_can_pair_two_vectors_become_rows(spark):
+    def lists_of(postings) -> list[list[tuple]]:
+        lists = defaultdict(list)
+        for item, signature, leads in postings:
+            lists[signature].append((item, leads))
+        return sorted(map(sorted, lists.values()))
+
+    rng, lattice = np.random.default_rng(2), design_hash(400, 0.93, 0.995)
+    bases = unit(rng.normal(size=(350, 64)))
+    vectors = np.vstack([bases, turned(rng, bases[:50], 0.95)])
+    cells = lattice.signatures(vectors)
+    every = lists_of((n, cell, probe == 0) for (n, _, probe), cell in np.ndenumerate(cells))
+    expected = [own for own in every if len(own) > 1 and any(leads for _, leads in own)]
+    rows = [(n, 0, vector.tolist()) for n, vector in enumerate(vectors)]
+    items = spark.createDataFrame(rows, "item long, tag long, values array<double>")
+    assert lists_of(shared_postings(items, lattice, n_blocks=5).collect()) == expected
+    assert 50 <= len(expected) < len(every) / 20
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
