@@ -13,7 +13,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
@@ -84,17 +84,17 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Rows come back unchanged. Rows without links all stay, so also those without words.
     """
     found = jaccard_join(docs, count_links=False, **options)
-    linked = found.filter(F.isnotnull("component")).select("doc_id", "row", "component").distinct()
+    linked = found.filter(F.isnotnull("component")).groupBy("doc_id", "row", "component").count()
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row")
     firsts = linked.groupBy("component").agg(F.min_by("row", rank).alias("first"))
-    stays = (F.col("row") == F.col("first")).alias("stays")
-    verdicts = linked.join(firsts, "component").select("row", stays)
+    stays = F.col("row") == F.col("first")
+    surplus = linked.join(firsts, "component").filter(~stays | (F.col("count") > 1))
+    surplus = materialize(surplus.select("row", stays.alias("stays_once")))
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
-    judged = keyed.join(verdicts, "row", "left")
-    repeat = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    kept = judged.withColumn("repeat", repeat).filter(
-        F.isnull("stays") | (F.col("stays") & (F.col("repeat") == 1))
-    )
+    kept = keyed.join(surplus, "row", "left_anti")
+    if not (repeated := surplus.filter("stays_once")).isEmpty():
+        # An aggregate, so each task passes on one copy however often a row is repeated.
+        kept = kept.union(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
     return kept.select("doc.*")
 
 

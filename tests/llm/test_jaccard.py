@@ -78,6 +78,8 @@ def test_one_row_of_each_group_stays(spark, rows):
     expected[-5, "twice over"] = 1
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == expected
+    # A window would gather all repeats of a row in one task.
+    assert "Window" not in kept._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_a_crowd_costs_linear_work_without_link_counts(spark, monkeypatch):
