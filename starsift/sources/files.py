@@ -36,7 +36,11 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     if not system.exists(location):
         return []
     wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location, wanted))
+    # Joined in the JVM, as a call per entry would slow a stream down with every folder it adds.
+    entries = system.listStatus(location, wanted)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def subfolders(spark: SparkSession, folder: str) -> set[str]:

@@ -227,6 +227,16 @@ class TestTable:
         assert table.exists() and table.read().isEmpty() and table.read().schema == PAIRS
 
 
+def test_a_listing_keeps_odd_names_as_they_are(spark, tmp_path):
+    assert files.children(spark, str(tmp_path)) == []
+    names = sorted(["1 a, b", "2%20", "_c", "line\nbreak", "é#?[x]"])
+    for name in names:
+        (tmp_path / name).touch()
+    assert files.children(spark, str(tmp_path)) == names
+    assert files.children(spark, str(tmp_path), "[0-9]*") == ["1 a, b", "2%20"]
+    assert files.children(spark, str(tmp_path / "_c")) == ["_c"]
+
+
 def test_each_job_gets_a_fresh_folder_in_the_shared_one(spark):
     assert scratch.new_folder(spark, "x").startswith(scratch.shared_folder(spark))
     assert scratch.new_folder(spark, "x") != scratch.new_folder(spark, "x")
