@@ -93,6 +93,10 @@ class Table:
         """A number that grows with every write; 0 if the table does not exist."""
         return max((int(change.number) for change in _current(self._spark, self._path)), default=0)
 
+    def n_parts(self) -> int:
+        """How many folders a read has to open."""
+        return len(_current(self._spark, self._path))
+
     def written_since(self, version: int = 0) -> DataFrame:
         """The rows that later writes hold, including those that an upsert has since replaced."""
         later = (c for c in _current(self._spark, self._path) if int(c.number) > version)

@@ -74,30 +74,35 @@ def daily_sentiment(run: StreamRun, scored_dir: str, output_dir: str) -> Streami
     return run.start_stateful(days, daily_sentiment_table(run.spark, output_dir).upsert)
 
 
+def _summed(complaints: DataFrame) -> DataFrame:
+    by_theme = complaints.groupBy(*_DAY.names, "identified_theme")
+    return by_theme.agg(F.sum("n_reviews").alias("n_reviews"))
+
+
 def spike_alerts(complaints: DataFrame) -> DataFrame:
     """From partial counts by bank, day and theme: each day's total, prior week and verdict."""
-    commonest = F.min_by("identified_theme", F.struct(-F.col("n"), "identified_theme"))
+    commonest = F.min_by("identified_theme", F.struct(-F.col("n_reviews"), "identified_theme"))
     calendar = Window.partitionBy("bank").orderBy(F.unix_date("review_date"))
     n_prior = F.coalesce(F.sum("n_negative").over(calendar.rangeBetween(-PRIOR_DAYS, -1)), F.lit(0))
     today = F.col("n_negative")
     jumped = PRIOR_DAYS * today >= SPIKE_FACTOR * F.col("n_prior")
     return (
-        complaints.groupBy(*_DAY.names, "identified_theme")
-        .agg(F.sum("n_reviews").alias("n"))
+        _summed(complaints)
         .groupBy(*_DAY.names)
-        .agg(F.sum("n").alias("n_negative"), commonest.alias("top_theme"))
+        .agg(F.sum("n_reviews").alias("n_negative"), commonest.alias("top_theme"))
         .withColumn("n_prior", n_prior)
         .withColumn("is_spike", (today >= SPIKE_MIN_COMPLAINTS) & jumped)
     )
 
 
 def negative_spikes(
-    run: StreamRun, scored_dir: str, output_dir: str, theme_model: DataFrame
+    run: StreamRun, scored_dir: str, output_dir: str, theme_model: DataFrame, fold_every: int = 16
 ) -> StreamingQuery:
     """Keep an alert table of the days on which a bank's complaints jump, and the theme behind it.
 
     Each batch appends its own counts to a table, and the days that it touches are judged again
-    from that table. A late review so corrects its own day and the week after it.
+    from that table. A late review so corrects its own day and the week after it. Once the table is
+    in `fold_every` parts they are summed into one, so it grows with the days and not the batches.
     """
     complaints = Table(run.spark, f"{output_dir}/daily_complaints", DAILY_COMPLAINTS)
     alerts, matcher = alerts_table(run.spark, output_dir), ThemeMatcher(theme_model)
@@ -112,6 +117,8 @@ def negative_spikes(
         context = complaints.read().join(days_around(added, PRIOR_DAYS), _DAY.names, "left_semi")
         affected = spike_alerts(context).join(days_around(added, 0), _DAY.names, "left_semi")
         alerts.upsert(affected, tag)
+        if complaints.n_parts() >= fold_every:
+            complaints.replace(_summed(complaints.read()))
 
     negative = in_segments(run.read_stage(scored_dir, schemas.SCORED), [NEGATIVE])
     return run.start(negative.select(*_DAY.names, "review").dropna(subset="review_date"), handle)

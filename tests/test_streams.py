@@ -119,6 +119,23 @@ def test_late_complaints_call_off_a_spike(spark, run, folders, land):
     assert verdicts_after(9, 1) == [True, True, True]
 
 
+def test_complaints_are_folded_without_loss_even_if_a_fold_is_stopped(
+    spark, tmp_path, folders, land, stop_before_commit
+):
+    run = StreamRun(spark, str(tmp_path / "checkpoint"), max_files=1)
+    complaint = dict(bank="Alder", sentiment_label="NEGATIVE", review_date=date(2025, 1, 1))
+    for count in (1, 2, 4):
+        land(schemas.SCORED, *[complaint] * count)
+    no_themes = frame(spark, schemas.THEME_MODEL)
+    stop_before_commit("-replace")
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        monitors.negative_spikes(run, *folders, no_themes, fold_every=2).awaitTermination()
+    monitors.negative_spikes(run, *folders, no_themes, fold_every=2).awaitTermination()
+    counts = Table(spark, f"{folders[1]}/daily_complaints", monitors.DAILY_COMPLAINTS)
+    assert counts.n_parts() == 1 and column(counts.read(), "n_reviews", "bank") == [7]
+    assert column(monitors.alerts_table(spark, folders[1]).read(), "n_negative", "bank") == [7]
+
+
 def test_term_that_rises_late_keeps_its_early_counts(spark, tmp_path, folders, land):
     run = StreamRun(spark, str(tmp_path / "checkpoint"), interval="100 milliseconds", max_files=1)
     for batch in (["fee", "fee", "slow"], ["slow", "slow", None]):
