@@ -8,6 +8,7 @@ fixed version count as neither letters nor numbers, so a newer `regex` package g
 
 import base64
 import re
+import sys
 from array import array
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
@@ -45,7 +46,9 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 def unassigned_characters(spark: SparkSession, version: str = UNICODE_VERSION) -> str:
     """A character class of all that this Unicode version lacks, from the ICU tables in Spark."""
     assigned = getattr(spark._jvm, "com.ibm.icu.text.UnicodeSet")(f"[:Age={version}:]")
-    return assigned.complement().toPattern(True)
+    # A negated class settles common characters in one lookup. ICU lists the assigned ranges, and
+    # not their gaps, only without the last code point, which is no character anyway.
+    return "[^" + assigned.remove(sys.maxunicode).toPattern(True).removeprefix("[")
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
