@@ -10,19 +10,26 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant
 from starsift.llm import (
     bpe,
+    centroids,
     chat,
     embedding_dedup,
     jaccard,
     language_id,
     language_model,
     mixing,
+    pii,
     quality,
     repeats,
     search,
+    vector_codes,
 )
 from starsift.llm.frames import WORD, fold, word_count
+from starsift.llm.integer_vectors import digest, long_sum
+from starsift.llm.pii_rules import CERTAIN_KINDS
+from starsift.operators.joins import lookup_join
 from starsift.scratch import materialize, work_area
 from starsift.sources.snapshot import table_path
 
@@ -30,6 +37,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
+EMBEDDING_DIMENSIONS = 64
 
 _WORDS_SQL = f"""(
     SELECT doc_id, regexp_extract_all(lowered, '{WORD}') AS words
@@ -199,3 +207,114 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_language_code(docs.filter(~held_out()))
     predicted = language_id.identify_languages(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out(), "lang_pred", "score", "ambiguous")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster out of eight, its squared distance, and how tight the clusters are."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = centroids.cluster_embeddings(rows, EMBEDDING_DIMENSIONS)
+    inertia = dict(found.members.rollup("cluster").agg(long_sum("distance")).collect())
+    per_cluster = constant([inertia.get(n) for n in range(len(found.centroids))], "array<long>")
+    digests = constant(list(map(digest, found.centroids)), "array<string>")
+    return found.members.select(
+        "*",
+        per_cluster[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(inertia.get(None)).cast("long").alias("inertia"),
+        digests[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def _quantized_sql(scale: int) -> str:
+    return f"""(
+        SELECT vec_id, label, [floor({scale} * x::DOUBLE)::BIGINT FOR x IN embedding] AS v
+        FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
+
+
+def _k_means_sql(updates: int) -> str:
+    """Steps from `points(vec_id, part, v)` and `means0(part, cell, mean)` to `assigned`."""
+
+    def nearest(step: int) -> str:
+        return f"""
+            SELECT *, list_sum([(v[i] - mean[i]) * (v[i] - mean[i])
+                                FOR i IN range(1, len(v) + 1)])::BIGINT AS distance
+            FROM points JOIN means{step} USING (part)
+            QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, cell) = 1"""
+
+    steps = (
+        f"""means{step + 1} AS MATERIALIZED (
+            SELECT part, cell, coalesce(moved, mean) AS mean FROM means{step} LEFT JOIN (
+                SELECT part, cell, list(x ORDER BY place) AS moved FROM (
+                    SELECT part, cell, place, floor(sum(x) / count(*))::BIGINT AS x
+                    FROM (SELECT part, cell, unnest(v) AS x, generate_subscripts(v, 1) AS place
+                          FROM ({nearest(step)})) GROUP BY ALL)
+                GROUP BY ALL) USING (part, cell))"""
+        for step in range(updates)
+    )
+    return f"{', '.join(steps)}, assigned AS ({nearest(updates)})"
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+    WITH points AS MATERIALIZED (
+        SELECT vec_id, 0 AS part, v FROM {_quantized_sql(1024)} WHERE len(v) = 64),
+    means0 AS (
+        SELECT part, row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cell, v AS mean
+        FROM points QUALIFY cell < 8),
+    {_k_means_sql(10)}
+    SELECT vec_id, cell::INT AS cluster, distance,
+           (sum(distance) OVER (PARTITION BY cell))::BIGINT AS cluster_inertia,
+           (sum(distance) OVER ())::BIGINT AS inertia,
+           sha256(array_to_string(mean, ',')) AS centroid_sha256
+    FROM assigned"""
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    certain = F.filter("pii", lambda span: span["certain"])
+    return pii.find_pii(docs, pii.fit_pii_model(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of eight bytes, with what it loses and what its whole label loses."""
+    rows = read_table(spark, data_dir, "embeddings")
+    books = vector_codes.fit_codebooks(rows)
+    # Inside a struct, null labels match one another in a join.
+    columns = "vec_id", "code", "error", F.struct("label").alias("group")
+    coded = materialize(vector_codes.encode_vectors(rows, books).select(*columns))
+    per_label = materialize(coded.groupBy("group").agg(long_sum("error").alias("label_error")))
+    return lookup_join(coded, per_label, ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+COMPRESSED_EMBEDDINGS_SQL = f"""
+    WITH points AS MATERIALIZED (
+        SELECT vec_id, label, part, v[part * len(v) // 8 + 1:(part + 1) * len(v) // 8] AS v
+        FROM (SELECT *, unnest(range(8)) AS part FROM {_quantized_sql(4096)})),
+    means0 AS (
+        SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS cell, v AS mean
+        FROM points QUALIFY cell < 16),
+    {_k_means_sql(6)}
+    SELECT vec_id, string_agg(printf('%02x', cell), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error,
+           (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+           (SELECT sha256(string_agg(array_to_string(mean, ','), ',' ORDER BY part, cell))
+            FROM means6) AS codebooks_sha256
+    FROM assigned GROUP BY vec_id, label"""

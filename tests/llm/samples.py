@@ -1,8 +1,10 @@
 """Small corpora for the tests. All of their text is made up."""
 
+import math
 import random
 import re
 import string
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,36 @@ def groups_of(n_rows: int, links: list[tuple[int, int]]) -> list[set[int]]:
             for row in groups[right]:
                 groups[row] = groups[left]
     return groups
+
+
+def embeddings(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
+    """Rows of (vec_id, embedding, label)."""
+    schema = "vec_id long, embedding array<double>, label int"
+    return spark.createDataFrame(list(rows), schema).coalesce(partitions)
+
+
+def whole_numbers(vector: list | None, scale: int) -> list[int] | None:
+    """The quantised vector, or None if it cannot be used."""
+    if vector is None or not all(x is not None and math.isfinite(x) for x in vector):
+        return None
+    return [math.floor(scale * x) for x in vector]
+
+
+def plain_k_means(points: list[list[int]], means: list[list[int]], updates: int) -> tuple:
+    """By brute force, each point's (squared distance, cluster) and the final means."""
+
+    def nearest(point: list[int]) -> tuple[int, int]:
+        gaps = (sum((a - b) ** 2 for a, b in zip(point, mean)) for mean in means)
+        return min((gap, number) for number, gap in enumerate(gaps))
+
+    for _ in range(updates):
+        clusters = [[] for _ in means]
+        for point in points:
+            clusters[nearest(point)[1]].append(point)
+        moved = ([sum(column) // len(own) for column in zip(*own)] for own in clusters)
+        means = [new or old for new, old in zip(moved, means)]
+    return list(map(nearest, points)), means
+
+
+def joined_digest(values) -> str:
+    return sha256(",".join(map(str, values)).encode()).hexdigest()

@@ -13,8 +13,10 @@ from tests.compare import assert_matches_sql
     [
         (queries.near_duplicate_documents, queries.NEAR_DUPLICATE_DOCUMENTS_SQL),
         (queries.similar_documents, queries.SIMILAR_DOCUMENTS_SQL),
+        (queries.embedding_clusters, queries.EMBEDDING_CLUSTERS_SQL),
+        (queries.compressed_embeddings, queries.COMPRESSED_EMBEDDINGS_SQL),
     ],
-    ids=["near_duplicate_documents", "similar_documents"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_sql(spark, snapshots, query, statement):
     assert_matches_sql(query(spark, snapshots["sample"]), statement, snapshots["sample"])
