@@ -126,6 +126,12 @@ def _append(spark, args):
     return collect.append_new_reviews(spark, args.pages, args.raw, registry, locale)
 
 
+@_command("audit-files", "files output reports")
+def _audit_files(spark, args):
+    """Tell which CSV files are damaged, wrongly encoded, empty, broken or copies."""
+    return collect.audit_files(spark, args.files, args.output)
+
+
 @_command("import", "files raw quarantine reports")
 def _import(spark, args):
     """Replace the raw stage with the records of CSV files from elsewhere."""

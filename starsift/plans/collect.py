@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.functions.expressions import fingerprint
-from starsift.operators import feeds, quality, sketches
+from starsift.operators import feeds, file_audit, quality, sketches
 from starsift.operators.feeds import REVIEWS_PER_APP, Locale
 from starsift.operators.ordering import next_number, number_rows
 from starsift.plans.result import JobResult
 from starsift.sources import review_files
 from starsift.sources.pages import read_pages
-from starsift.sources.stages import read_stage, write_stage
+from starsift.sources.stages import read_stage, write_report, write_stage
 from starsift.sources.table import Table, save_version
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,13 @@ def count_distinct_ids(batch: DataFrame, summaries_dir: str) -> JobResult:
     return JobResult(sketches.distinct_id_estimates(summaries.read()))
 
 
+def audit_files(spark: SparkSession, files_dir: str, verdicts_dir: str) -> JobResult:
+    """Write a verdict on everything in a folder of CSV files, with its path, and load nothing."""
+    judged = file_audit.verdicts(review_files.folder_blocks(spark, files_dir))
+    written = write_report(judged.withColumnRenamed("file_id", "path"), verdicts_dir)
+    return JobResult(written, {"statuses": file_audit.status_totals(written)})
+
+
 def _set_aside(pieces: DataFrame, quarantine_dir: str) -> DataFrame:
     return save_version(review_files.rejected_files(pieces), quarantine_dir)
 

@@ -9,12 +9,14 @@ MAX_BROADCAST_BYTES = "spark.starsift.maxBroadcastBytes"
 MAX_INLINE_ENTRIES = "spark.starsift.maxInlineEntries"
 HOT_KEY_ROWS = "spark.starsift.hotKeyRows"
 FILE_BLOCK_BYTES = "spark.starsift.fileBlockBytes"
+MAX_RECORD_BYTES = "spark.starsift.maxRecordBytes"
 
 _DEFAULTS = {
     MAX_BROADCAST_BYTES: 64 * 2**20,
     MAX_INLINE_ENTRIES: 50_000,
     HOT_KEY_ROWS: 25_000,
     FILE_BLOCK_BYTES: 2**20,
+    MAX_RECORD_BYTES: 2**28,
 }
 
 

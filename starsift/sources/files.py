@@ -43,10 +43,9 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def subfolders(spark: SparkSession, folder: str) -> set[str]:
-    system, location = _locate(spark, folder)
-    entries = system.listStatus(location)
-    return {entry.getPath().getName() for entry in entries if entry.isDirectory()}
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

@@ -3,15 +3,24 @@
 Parsing gives *pieces*: runs of one file's records, with the file's `header`, the `first_row` index
 of the run and the file's `fault`, if it has one. A small file is one piece and is parsed where it
 is read. A large one is cut into blocks of lines that are parsed all over the cluster.
+
+A file's fault is the first of these that applies:
+
+- `subfolder`, `not_csv`, `hidden_name`: it is no `.csv` or `.csv.gz` file that Spark would open.
+- `unreadable`: its bytes cannot all be read and unpacked.
+- `bad_encoding`: they are not UTF-8.
+- `empty`: there is no header.
+- `open_quote`: the number of double quotes is odd.
+- `oversized_record`: quotes enclose more than a task could hold, as two stray ones can.
+- `long_record`: a record has more fields than the header.
 """
 
-import hashlib
 import re
+from codecs import BOM_UTF8
 from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +33,7 @@ from starsift.operators.joins import lookup_join
 from starsift.operators.loading import generated_id
 from starsift.operators.tagging import NO_THEME
 from starsift.scratch import materialize
-from starsift.sources import files
+from starsift.sources import files, raw_files
 
 # The header names under which a load file may bring each column, in order of preference.
 BANK_HEADERS = ("bank", "bank_name", "source_bank")
@@ -41,73 +50,62 @@ _FILE = ["file_id", "file_name"]
 _CSV_GLOB = "{*.[cC][sS][vV],*.[cC][sS][vV].gz}"
 _CSV_NAME = re.compile(r"(?s).*\.(?i:csv)(\.gz)?")
 _HIDDEN_FROM_SPARK = re.compile(r"(?s)\..*|_[^=]*")
-_TYPICAL_LINE_BYTES = 256
-
-# Two stray quotes turn all between them into one field, which no task could hold beyond some size.
-_LARGEST_RECORD_BYTES = 2**28
+_EMPTY = "empty"
 
 
 def parse_bodies(bodies: DataFrame) -> DataFrame:
     """The pieces of files that are given as rows of (file_id, file_name, body)."""
     block_bytes = settings.limit(bodies.sparkSession, settings.FILE_BLOCK_BYTES)
-    text = delimited.without_byte_order_mark(F.col("body"))
-    is_large = F.octet_length("body") > block_bytes
-    file = [*_FILE, F.sha2("body", 256).alias("digest")]
-    pieces = _parse_whole(bodies.filter(~is_large).select(*file, text.alias("text")))
-    large = bodies.filter(is_large)
-    if large.isEmpty():
-        return pieces
-    blocks = F.posexplode(delimited.line_blocks(text, block_bytes)).alias("block", "text")
-    return pieces.unionByName(_parse_blocks(large.select(*file, blocks)))
+    body = F.coalesce("body", F.lit(""))
+    is_whole = (F.octet_length(body) <= block_bytes) | ~F.is_valid_utf8(body)
+    texts = F.when(is_whole, F.array(body)).otherwise(delimited.line_blocks(body, block_bytes))
+    blocks = bodies.select(
+        *_FILE,
+        F.posexplode(texts.cast("array<binary>")).alias("block", "content"),
+        is_whole.alias("is_whole"),
+        F.lit(None).cast("string").alias("fault"),
+    )
+    return parse_blocks(blocks)
 
 
 def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of a folder's UTF-8 `.csv` and `.csv.gz` files. A file's id is its path.
-
-    Whatever else the folder holds becomes a piece with a fault, so that nothing goes unnoticed.
-    """
-    names = files.children(spark, files.require(spark, folder))
-    if not any(map(_CSV_NAME.fullmatch, names)):
+    """The pieces of everything in a folder. It is an error if there is no CSV file at all."""
+    if not files.children(spark, files.require(spark, folder), _CSV_GLOB):
         raise FileNotFoundError(f"No CSV files in {folder}")
-    block_bytes = settings.limit(spark, settings.FILE_BLOCK_BYTES)
-    is_large = F.col("_metadata.file_size") > block_bytes
-    file = [F.col("_metadata.file_path").alias("file_id"), "_metadata.file_name"]
-
-    def read(**options) -> DataFrame:
-        return spark.read.text(folder, pathGlobFilter=_CSV_GLOB, **options)
-
-    text = delimited.without_byte_order_mark(F.col("value")).alias("text")
-    small = read(wholetext=True).filter(~is_large)
-    pieces = _parse_whole(small.select(*file, F.sha2("value", 256).alias("digest"), text))
-    pieces = pieces.unionByName(_unread(spark, folder, names), allowMissingColumns=True)
-    lines = read(lineSep="\n").filter(is_large)
-    if lines.isEmpty():
-        return pieces
-
-    lines_per_block = max(1, block_bytes // _TYPICAL_LINE_BYTES)
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    block = F.struct("file_block_start", F.col("line_no") - F.col("line_no") % lines_per_block)
-    blocks = (
-        lines.select(*file, "_metadata.file_block_start", line_no, "value")
-        .groupBy(*_FILE, block.alias("block"))
-        .agg(_concat_in_order(F.concat("value", F.lit("\n")), "line_no").alias("text"))
-    )
-    unhashed = blocks.withColumn("digest", F.lit(None).cast("string"))
-    return pieces.unionByName(_parse_blocks(unhashed))
+    return parse_blocks(folder_blocks(spark, folder))
+
 
+def folder_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The `raw_files` blocks of a folder's `.csv` and `.csv.gz` files. A file's id is its URI.
 
-def _unread(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    home, folders = files.full_uri(spark, folder), files.subfolders(spark, folder)
+    Every entry that gave no block is added with a fault, so that nothing goes unnoticed. Only those
+    entries are looked at one by one.
+    """
+    names = [n for n in files.children(spark, folder) if n not in files.MARKERS]
+    blocks = raw_files.read_blocks(spark, folder, _CSV_GLOB)
+    home = folder if files.is_folder(spark, folder) else f"{folder}/.."
 
-    def fault(name: str) -> str | None:
-        if name in folders:
+    def fault(name: str) -> str:
+        if files.is_folder(spark, path := f"{home}/{name}"):
             return "subfolder"
         if not _CSV_NAME.fullmatch(name):
-            return None if name in files.MARKERS else "not_csv"
-        return "hidden_name" if _HIDDEN_FROM_SPARK.fullmatch(name) else None
+            return "not_csv"
+        if _HIDDEN_FROM_SPARK.fullmatch(name):
+            return "hidden_name"
+        is_plain = files.exists(spark, path) and not name.endswith(raw_files.GZIPPED)
+        is_blank = is_plain and files.size(spark, path) in (0, len(BOM_UTF8))
+        return _EMPTY if is_blank else raw_files.UNREADABLE
+
+    listing = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    unread, uri = listing.subtract(blocks.select("file_name")), files.full_uri(spark, home)
+    rows = [(f"{uri}/{quote(n)}", n, [0], b"", True, fault(n)) for (n,) in unread.collect()]
+    return blocks.union(spark.createDataFrame(rows, blocks.schema)) if rows else blocks
+
 
-    rows = [(f"{home}/{quote(name)}", name, fault(name)) for name in names if fault(name)]
-    return spark.createDataFrame(rows, "file_id string, file_name string, fault string").coalesce(1)
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """The pieces of files that are given as `raw_files` blocks."""
+    pieces, cut = _parse_whole(blocks.filter("is_whole")), blocks.filter("NOT is_whole")
+    return pieces if cut.isEmpty() else pieces.unionByName(_parse_cut(cut))
 
 
 def _concat_in_order(text: Column, order: str) -> Column:
@@ -120,8 +118,9 @@ def _widest(records: str) -> Column:
 
 
 def _as_pieces(parsed: DataFrame) -> DataFrame:
-    """From a run's `records`, the number `before` it, and its file's header, widest, misquoted."""
-    fault = F.coalesce("misquoted", F.when(F.col("widest") > F.size("header"), "overlong_record"))
+    """From a run's `records`, the number `before` it, and its file's header, widest and fault."""
+    too_wide = F.when(F.col("widest") > F.size("header"), "long_record")
+    fault = F.coalesce("fault", F.when(F.isnull("header"), _EMPTY), too_wide)
     without_header = F.slice("records", 2, F.size("records"))
     return parsed.select(
         *_FILE,
@@ -133,49 +132,61 @@ def _as_pieces(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _if_unclosed(n_quotes: Column) -> Column:
-    return F.when(n_quotes % 2 == 1, "unclosed_quote")
+def _text() -> Column:
+    return F.col("content").cast("string")
 
 
-def _sound_records() -> Column:
-    return F.when(F.isnull("misquoted"), delimited.split_records(F.col("text")))
+def _unparsable(is_utf8: Column, n_quotes: Column) -> Column:
+    return F.when(~is_utf8, "bad_encoding").when(n_quotes % 2 == 1, "open_quote")
 
 
-def _parse_whole(texts: DataFrame) -> DataFrame:
+def _sound_records(text: Column) -> Column:
+    return F.when(F.isnull("fault"), delimited.split_records(text))
+
+
+def _parse_whole(blocks: DataFrame) -> DataFrame:
+    text = _text()
+    fault = F.coalesce("fault", _unparsable(F.is_valid_utf8(text), delimited.quote_count(text)))
     layout = {"header": F.get("records", 0), "widest": _widest("records"), "before": F.lit(0)}
-    checked = texts.withColumn("misquoted", _if_unclosed(delimited.quote_count(F.col("text"))))
-    parsed = checked.withColumn("records", _sound_records())
+    checked = blocks.withColumns({"fault": fault, "digest": F.sha2("content", 256)})
+    parsed = checked.withColumn("records", _sound_records(delimited.without_byte_order_mark(text)))
     return materialize(_as_pieces(parsed.withColumns(layout)))
 
 
-def _parse_blocks(blocks: DataFrame) -> DataFrame:
-    """Parse files given as ordered blocks of whole lines. Only counts are gathered per file.
+def _parse_cut(blocks: DataFrame) -> DataFrame:
+    """Parse files of several blocks. Only counts are gathered per file.
 
     A block that follows an odd number of quotes begins inside a field, and is joined to the one
     before it. Every piece then holds whole records and can be parsed on its own.
     """
-    blocks = materialize(blocks)
     whole_file = Window.partitionBy("file_id")
     so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begins_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    n_quotes = delimited.quote_count(F.col("text")).alias("quotes")
-    unclosed = _if_unclosed(F.sum("quotes").over(whole_file))
-    oversized = F.when(F.max("bytes").over(whole_file) > _LARGEST_RECORD_BYTES, "oversized_record")
+    largest = settings.limit(blocks.sparkSession, settings.MAX_RECORD_BYTES)
+    fault = _unparsable(F.every("is_utf8").over(whole_file), F.sum("quotes").over(whole_file))
+    fault = fault.when(F.max("bytes").over(whole_file) > largest, "oversized_record")
+    measured = blocks.select(
+        "file_id",
+        "block",
+        F.is_valid_utf8(_text()).alias("is_utf8"),
+        delimited.quote_count(_text()).alias("quotes"),
+        F.length("content").alias("bytes"),
+    )
     joints = (
-        blocks.select("file_id", "block", n_quotes, F.octet_length("text").alias("bytes"))
-        .withColumn("begins_piece", begins_record)
+        measured.withColumn("begins_piece", begins_record)
         .withColumn("piece", F.count_if("begins_piece").over(so_far))
         .withColumn("bytes", F.sum("bytes").over(Window.partitionBy("file_id", "piece")))
-        .withColumn("misquoted", F.coalesce(unclosed, oversized))
-        .withColumn("begins_piece", F.col("begins_piece") | F.isnotnull("misquoted"))
-        .withColumn("piece", F.count_if("begins_piece").over(so_far))
+        .withColumn("fault", fault)
+        .withColumn("piece", F.count_if(F.col("begins_piece") | F.isnotnull("fault")).over(so_far))
+        .select("file_id", "block", "piece", "fault")
     )
-    text = _concat_in_order(F.col("text"), "block")
+    text = F.col("text")
+    unmarked = F.when(F.col("piece") == 1, delimited.without_byte_order_mark(text)).otherwise(text)
     pieces = materialize(
-        blocks.join(joints, ["file_id", "block"])
-        .groupBy(*_FILE, "digest", "piece", "misquoted")
-        .agg(text.alias("text"))
-        .withColumn("records", _sound_records())
+        lookup_join(blocks.drop("fault"), materialize(joints), ["file_id", "block"])
+        .groupBy(*_FILE, "piece", "fault")
+        .agg(_concat_in_order(F.when(F.isnull("fault"), _text()), "block").alias("text"))
+        .withColumn("records", _sound_records(unmarked))
         .drop("text")
     )
     first_record = F.get("records", 0)
@@ -186,14 +197,24 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
         _widest("records").alias("width"),
         F.array_size("records").alias("count"),
     )
+    holding_records = F.when(F.col("count") > 0, F.col("piece"))
     layout = shapes.select(
         "file_id",
         "piece",
-        F.first("first", ignorenulls=True).over(whole_file.orderBy("piece")).alias("header"),
+        F.min_by("first", holding_records).over(whole_file).alias("header"),
         F.max("width").over(whole_file).alias("widest"),
         (F.sum("count").over(whole_file.orderBy("piece")) - F.col("count")).alias("before"),
     )
-    return _as_pieces(pieces.join(layout, ["file_id", "piece"]))
+    return _as_pieces(pieces.join(_with_digests(materialize(layout), blocks), ["file_id", "piece"]))
+
+
+def _with_digests(layout: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the `digest` of the files without ids, which is computed only if a query selects it."""
+    without_ids = layout.filter(~F.array_contains("header", "review_id")).select("file_id")
+    wanted = lookup_join(blocks, materialize(without_ids.distinct()), ["file_id"])
+    # The aggregate shows Spark that the join adds no rows, so that it can be left out.
+    hashed = raw_files.digests(wanted).groupBy("file_id").agg(F.max("digest").alias("digest"))
+    return layout.join(hashed, "file_id", "left")
 
 
 def rejected_files(pieces: DataFrame) -> DataFrame:
@@ -201,13 +222,13 @@ def rejected_files(pieces: DataFrame) -> DataFrame:
     return pieces.filter(F.isnotnull("fault")).select(*_FILE, "fault").distinct()
 
 
-def _names_a_bank() -> Column:
+def names_a_bank() -> Column:
     return F.arrays_overlap("header", F.lit(list(BANK_HEADERS)))
 
 
 def files_without_bank(pieces: DataFrame) -> DataFrame:
     """The sound files that cannot be loaded because their header has no bank column."""
-    return pieces.filter(F.isnull("fault") & ~_names_a_bank()).select(*_FILE, "header").distinct()
+    return pieces.filter(F.isnull("fault") & ~names_a_bank()).select(*_FILE, "header").distinct()
 
 
 def _records(pieces: DataFrame, **headers: tuple[str, ...]) -> DataFrame:
@@ -264,39 +285,16 @@ def scored_reviews(pieces: DataFrame) -> DataFrame:
     return reviews.withColumn("sentiment_score", parse_number(F.col("sentiment_score")))
 
 
-def _hash_files(uris: pa.Array) -> pa.Array:
-    def sha256(uri: str) -> str:
-        system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with system.open_input_stream(path) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
-
-    return pa.array(map(sha256, uris.to_pylist()), pa.string())
-
-
-def _with_digests(pieces: DataFrame) -> DataFrame:
-    """Hash the files without ids that were too large to be read whole, each as one stream."""
-    unhashed = pieces.filter(F.isnull("digest") & ~F.array_contains("header", "review_id"))
-    if unhashed.isEmpty():
-        return pieces
-    uris = unhashed.select("file_id").distinct()
-    spread = uris.repartition(settings.shuffle_partitions(pieces.sparkSession))
-    hashed = spread.withColumn("streamed", F.arrow_udf(_hash_files, "string")("file_id"))
-    joined = lookup_join(pieces, materialize(hashed), ["file_id"], "left")
-    return joined.withColumn("digest", F.coalesce("digest", "streamed"))
-
-
 def load_rows(pieces: DataFrame, ids_by_content: bool = False) -> DataFrame:
     """The records in the fact table's terms, from the files that have a bank column.
 
     A default stands in for a column that the file lacks, never for a missing value. The default id
     holds the row's index and, with `ids_by_content`, the SHA-256 of its file.
     """
-    place = [F.col("row_index")]
-    if ids_by_content:
-        pieces, place = _with_digests(pieces), [F.col("digest"), *place]
+    place = map(F.col, ["digest", "row_index"] if ids_by_content else ["row_index"])
     own_names = ("review_id", "rating", "sentiment_label", "sentiment_score", "identified_theme")
     records = _records(
-        pieces.filter(_names_a_bank()),
+        pieces.filter(names_a_bank()),
         bank_name=BANK_HEADERS,
         review_text=TEXT_HEADERS,
         review_date=DATE_HEADERS,

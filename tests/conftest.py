@@ -1,6 +1,7 @@
 """One local session for all tests, and the snapshots that they read."""
 
 import os
+import uuid
 from functools import cache
 
 import pytest
@@ -79,6 +80,15 @@ def table_rows(spark, snapshots):
     return cache(lambda table, snapshot: read_table(spark, snapshots[snapshot], table).collect())
 
 
+@pytest.fixture
+def remote(spark, tmp_path) -> str:
+    """A URI of `tmp_path` that only Spark's own readers can open."""
+    host = f"test-{uuid.uuid4().hex}"
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set(f"fs.viewfs.mounttable.{host}.link./data", tmp_path.as_uri())
+    return f"viewfs://{host}/data"
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make the next commit to a path holding the given text fail, after its data is written."""

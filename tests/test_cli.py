@@ -77,6 +77,7 @@ def test_files_from_elsewhere_can_be_imported_or_loaded(spark, run, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.csv").write_text("review,bank\nfine,Alder\nlost,Nowhere\nslow,Birch\n")
     (tmp_path / "files" / "b.csv").write_text("date,review\r\n2024-05-06 07:08,late\r\n")
+    assert "no_bank" in run("audit-files")
     run("import")
     raw = read_stage(spark, str(tmp_path / "raw"), schemas.RAW)
     assert sorted(raw.select("ingest_seq", "review", "review_date").collect()) == [

@@ -157,9 +157,8 @@ def test_every_entry_of_a_folder_is_read_or_reported(spark, configure, tmp_path,
     assert faults == {"_c.csv": "hidden_name", "notes.txt": "not_csv", "older": "subfolder"}
 
 
-def test_stray_quotes_far_apart_reject_the_file(spark, configure, monkeypatch):
-    configure({settings.FILE_BLOCK_BYTES: 20})
-    monkeypatch.setattr(review_files, "_LARGEST_RECORD_BYTES", 100)
+def test_stray_quotes_far_apart_reject_the_file(spark, configure):
+    configure({settings.FILE_BLOCK_BYTES: 20, settings.MAX_RECORD_BYTES: 100})
     # This file is deliberately corrupted, and made up for the test.
     body = 'bank\n5"\n' + "Alder\n" * 50 + '6"\n'
     bodies = spark.createDataFrame([(1, "stray", body)], schemas.FILES)
@@ -173,8 +172,8 @@ def test_broken_files_are_named_with_their_fault(spark):
     rows = [(n, *file) for n, file in enumerate(bodies.items())]
     table = spark.createDataFrame(rows, schemas.FILES)
     rejected = review_files.rejected_files(review_files.parse_bodies(table))
-    assert column(rejected, "file_name", "file_id") == ["cut", "wide"]
-    assert column(rejected, "fault", "file_id") == ["unclosed_quote", "overlong_record"]
+    assert column(rejected, "file_name", "file_id") == ["cut", "wide", "void"]
+    assert column(rejected, "fault", "file_id") == ["open_quote", "long_record", "empty"]
 
 
 class TestTable:
