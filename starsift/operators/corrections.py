@@ -1,4 +1,4 @@
-"""Corrections to stored facts."""
+"""Corrections to stored facts. Given their `n_buckets`, a step leaves them where they are."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,20 +7,20 @@ from starsift import schemas
 from starsift.functions.ratios import percent
 from starsift.functions.values import parse_day, valid_rating
 from starsift.models.sentiment import SentimentModel
-from starsift.operators.joins import prefilter
+from starsift.operators.joins import into_buckets, prefilter
 from starsift.operators.quality import count_by
 from starsift.operators.sentiment import score_reviews
 from starsift.operators.tagging import ThemeMatcher
 
 
-def gaps_to_fill(facts: DataFrame, raw: DataFrame) -> DataFrame:
+def gaps_to_fill(facts: DataFrame, raw: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """The ids that gain stars or a date from their first raw copy, with both values and flags."""
     donors = raw.groupBy("review_id").agg(
         F.min_by(valid_rating(F.col("rating")), "ingest_seq").alias("raw_rating"),
         F.min_by(parse_day(F.col("review_date")), "ingest_seq").alias("raw_date"),
     )
     incomplete = facts.filter("rating IS NULL OR review_date IS NULL")
-    filled = incomplete.join(donors, "review_id").select(
+    filled = incomplete.join(into_buckets(donors, "review_id", n_buckets), "review_id").select(
         "review_id",
         F.coalesce("rating", "raw_rating").alias("rating"),
         F.coalesce("review_date", "raw_date").alias("review_date"),
@@ -30,10 +30,10 @@ def gaps_to_fill(facts: DataFrame, raw: DataFrame) -> DataFrame:
     return filled.filter("rating_filled OR date_filled")
 
 
-def backfilled(facts: DataFrame, gaps: DataFrame) -> DataFrame:
+def backfilled(facts: DataFrame, gaps: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """The whole facts for `gaps_to_fill`."""
     concerned = prefilter(facts, gaps, "review_id").drop("rating", "review_date")
-    return concerned.join(gaps, "review_id")
+    return concerned.join(into_buckets(gaps, "review_id", n_buckets), "review_id")
 
 
 def is_unlabelled() -> Column:

@@ -29,6 +29,14 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
+def into_buckets(batch: DataFrame, key: str, n_buckets: int | None) -> DataFrame:
+    """Partition a batch like a bucketed table, so that joining the two moves only the batch.
+
+    Left to itself, Spark shuffles whichever side has fewer partitions.
+    """
+    return batch.repartition(n_buckets, key) if n_buckets else batch
+
+
 def _mark_possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_may_match` from a bitmap of the batch's key hashes, sized to the broadcast limit."""
     budget = settings.limit(batch.sparkSession, settings.MAX_BROADCAST_BYTES)

@@ -1,6 +1,7 @@
 """Turning themed reviews into facts under the star schema's constraints.
 
 Parquet enforces no keys, checks or lengths, so they are checked here before anything is written.
+Given the `n_buckets` in which the stored facts lie, a step leaves these where they are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from starsift import schemas
 from starsift.functions.expressions import digest, names_where
 from starsift.functions.values import is_rating
 from starsift.operators.feeds import STORE
-from starsift.operators.joins import lookup_join, salted_join
+from starsift.operators.joins import into_buckets, lookup_join, salted_join
 from starsift.operators.ordering import first_per_key, last_per_key, next_number, number_rows
 
 # The most characters that each bounded text column of the star schema holds.
@@ -113,16 +114,28 @@ def first_facts(screened: DataFrame, *extra: str) -> DataFrame:
     return _stamped(firsts, *extra)
 
 
-def new_facts(screened: DataFrame, stored: DataFrame, *extra: str) -> DataFrame:
+def new_facts(
+    screened: DataFrame, stored: DataFrame, *extra: str, n_buckets: int | None = None
+) -> DataFrame:
     """The facts to insert. A stored review wins, and within the batch the first sound row."""
-    return first_facts(screened, *extra).join(stored, "review_id", "left_anti")
+    return not_stored(first_facts(screened, *extra), stored, n_buckets)
 
 
-def changed_facts(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def not_stored(distinct: DataFrame, stored: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Of rows with one review_id each, those whose id no stored fact has."""
+    # Spark would move an anti join below the repartitioning, and shuffle the facts after all.
+    marks = stored.select("review_id", F.lit(True).alias("_stored"))
+    marked = into_buckets(distinct, "review_id", n_buckets).join(marks, "review_id", "left")
+    return marked.filter(F.isnull("_stored")).select(*distinct.columns)
+
+
+def changed_facts(
+    screened: DataFrame, stored: DataFrame, n_buckets: int | None = None
+) -> DataFrame:
     """The facts to merge, with `outcome` 'inserted' or 'updated'. The last sound row wins.
 
     An updated fact keeps its source and created_at. Rows that would change nothing are left out,
-    which is told from a digest, so that no stored text is shuffled.
+    which is told from a digest, so that no stored text is sorted or shuffled.
     """
     lasts = _stamped(last_per_key(_candidate_facts(screened), ["review_id"], ["ingest_seq"]))
     values = digest(*(n for n in schemas.FACTS.names if n not in ("review_id", *_KEPT_ON_UPDATE)))
@@ -132,7 +145,8 @@ def changed_facts(screened: DataFrame, stored: DataFrame) -> DataFrame:
     is_new = F.isnull("kept")
     kept = {n: F.when(is_new, F.col(n)).otherwise(F.col("kept")[n]) for n in _KEPT_ON_UPDATE}
     return (
-        lasts.join(before, "review_id", "left")
+        into_buckets(lasts, "review_id", n_buckets)
+        .join(before, "review_id", "left")
         .filter(~values.eqNullSafe(F.col("old_values")))
         .withColumns({**kept, "outcome": F.when(is_new, "inserted").otherwise("updated")})
         .drop("old_values", "kept")

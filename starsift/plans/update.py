@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from starsift.models.sentiment import SentimentModel
-from starsift.operators import cleaning, feeds
+from starsift.operators import cleaning, feeds, loading
 from starsift.operators.feeds import Locale
-from starsift.operators.joins import prefilter
 from starsift.operators.quality import rows_in_and_out
 from starsift.operators.sentiment import score_reviews
 from starsift.operators.tagging import ThemeMatcher
 from starsift.plans.result import JobResult
-from starsift.plans.warehouse import load_banks, load_facts
+from starsift.plans.warehouse import load_banks, load_facts, stored_facts
 from starsift.scratch import materialize
 from starsift.sources.pages import read_pages
 from starsift.sources.warehouse import Warehouse
@@ -30,8 +29,7 @@ def update_from_pages(
     """
     landed = feeds.current_reviews(read_pages(warehouse.spark, pages_dir), registry, locale)
     cleaned = materialize(cleaning.clean(feeds.as_raw_stage(landed)))
-    stored = prefilter(warehouse.reviews.read(), cleaned, "review_id")
-    unseen = cleaned.join(stored, "review_id", "left_anti")
+    unseen = loading.not_stored(cleaned, *stored_facts(warehouse))
     themed = materialize(ThemeMatcher(theme_model).tag(score_reviews(unseen, sentiment_model)))
 
     new_banks = load_banks(warehouse, registry).rows

@@ -2,7 +2,7 @@
 
 Each change to a table is one all-or-nothing write, so a job that stops loses nothing and a job that
 runs twice changes nothing the second time. Unless it says otherwise, a job returns the rows that it
-added or changed.
+added or changed. A batch is brought to the buckets of the stored facts, which are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,20 @@ def load_banks(warehouse: Warehouse, registry: DataFrame) -> JobResult:
     return JobResult(warehouse.banks.append(loading.new_banks(registry, warehouse.banks.read())))
 
 
+def stored_facts(warehouse: Warehouse) -> tuple[DataFrame, int | None]:
+    """The facts and their number of buckets, after any compaction that has become due."""
+    warehouse.reviews.tidy()
+    return warehouse.reviews.read(), warehouse.reviews.n_buckets()
+
+
+def _merge(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Write changed facts beside the stored ones, if there are any, and return them."""
+    changes = materialize(changes)
+    if not changes.isEmpty():
+        warehouse.reviews.upsert(changes)
+    return changes
+
+
 def _has_unknown_bank() -> Column:
     return F.array_contains("violations", loading.UNKNOWN_BANK)
 
@@ -83,12 +97,13 @@ def load_facts(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
     invalid = refused.filter(~_has_unknown_bank())
     if strict and (n_invalid := invalid.count()):
         raise ValueError(f"{n_invalid} rows break the fact table's constraints; see the quarantine")
-    stored = prefilter(warehouse.reviews.read(), batch, "review_id")
+    stored, n_buckets = stored_facts(warehouse)
     if set(ORIGIN) <= set(batch.columns):
-        inserted = materialize(loading.new_facts(screened, stored, *ORIGIN))
+        inserted = materialize(loading.new_facts(screened, stored, *ORIGIN, n_buckets=n_buckets))
         warehouse.reviews.append(inserted)
     else:
-        inserted = warehouse.reviews.append(loading.new_facts(screened, stored))
+        absent = loading.new_facts(screened, stored, n_buckets=n_buckets)
+        inserted = warehouse.reviews.append(absent)
     return JobResult(inserted, {"load_counts": _load_counts(batch, refused, inserted)})
 
 
@@ -142,35 +157,30 @@ def upsert_facts(warehouse: Warehouse, batch: DataFrame) -> JobResult:
     """Merge a themed batch, so that edited or rescored reviews replace their stored versions."""
     screened = loading.screen(batch, warehouse.banks.read())
     _set_aside(screened, warehouse.quarantine)
-    stored = prefilter(warehouse.reviews.read(), batch, "review_id")
-    changes = materialize(loading.changed_facts(screened, stored))
-    warehouse.reviews.merge(changes)
+    changes = _merge(warehouse, loading.changed_facts(screened, *stored_facts(warehouse)))
     return JobResult(changes, {"outcomes": count_by(changes, "outcome")})
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame) -> JobResult:
     """Restore missing stars and dates of stored facts from the raw stage."""
-    facts = warehouse.reviews.read()
-    gaps = materialize(corrections.gaps_to_fill(facts, raw))
-    changes = materialize(corrections.backfilled(facts, gaps))
-    warehouse.reviews.merge(changes)
+    facts, n_buckets = stored_facts(warehouse)
+    gaps = materialize(corrections.gaps_to_fill(facts, raw, n_buckets))
+    changes = _merge(warehouse, corrections.backfilled(facts, gaps, n_buckets))
     return JobResult(changes, {"filled": count_by(gaps, "rating_filled", "date_filled")})
 
 
 def rescore(warehouse: Warehouse, model: SentimentModel) -> JobResult:
     """Score the stored facts that lack a label or a confidence."""
-    facts = warehouse.reviews.read()
-    changes = materialize(corrections.rescored(facts, model))
-    warehouse.reviews.merge(changes, others=facts.filter(~corrections.is_unlabelled()))
+    facts, _ = stored_facts(warehouse)
+    changes = _merge(warehouse, corrections.rescored(facts, model))
     return JobResult(changes, {"new_labels": count_by(changes, "sentiment_label")})
 
 
 def retheme(warehouse: Warehouse, theme_model: DataFrame) -> JobResult:
     """Tag all stored facts with another theme model, and report how they move between themes."""
-    facts, matcher = warehouse.reviews.read(), ThemeMatcher(theme_model)
-    retagged = corrections.retagged(facts, matcher)
-    changes = materialize(retagged.filter("moved").select(*schemas.FACTS.names))
-    warehouse.reviews.merge(changes, others=retagged.filter("NOT moved"))
+    (facts, _), matcher = stored_facts(warehouse), ThemeMatcher(theme_model)
+    moved = corrections.retagged(facts, matcher).filter("moved")
+    changes = _merge(warehouse, moved.select(*schemas.FACTS.names))
     return JobResult(changes, {"moves": corrections.theme_moves(facts, matcher)})
 
 

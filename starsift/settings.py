@@ -10,6 +10,8 @@ MAX_INLINE_ENTRIES = "spark.starsift.maxInlineEntries"
 HOT_KEY_ROWS = "spark.starsift.hotKeyRows"
 FILE_BLOCK_BYTES = "spark.starsift.fileBlockBytes"
 MAX_RECORD_BYTES = "spark.starsift.maxRecordBytes"
+BUCKET_BYTES = "spark.starsift.bucketBytes"
+CATALOG_DATABASE = "spark.starsift.catalogDatabase"
 
 _DEFAULTS = {
     MAX_BROADCAST_BYTES: 64 * 2**20,
@@ -17,6 +19,7 @@ _DEFAULTS = {
     HOT_KEY_ROWS: 25_000,
     FILE_BLOCK_BYTES: 2**20,
     MAX_RECORD_BYTES: 2**28,
+    BUCKET_BYTES: 2**28,
 }
 
 

@@ -48,8 +48,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with the scheme, host and folders that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and host that Spark would assume for it."""
+    """The `absolute` path, escaped as in a URI."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toString()
 

@@ -14,38 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.expressions import fingerprint
-from starsift.operators.joins import fits_broadcast, without_keys
+from starsift.operators.joins import without_keys
 from starsift.operators.ordering import last_per_key
 from starsift.sources import files
 
-_REPLACE, _APPEND, _UPSERT, _DROP = "replace", "append", "upsert", "drop"
-_CHANGE = re.compile(rf"\d{{8}}-({_REPLACE}|{_APPEND}|{_UPSERT}|{_DROP})")
+_KINDS = REPLACE, COMPACT, APPEND, UPSERT, DROP = "replace compact append upsert drop".split()
+FULL_VERSIONS = (REPLACE, COMPACT)
+
+_CHANGE = re.compile(rf"\d{{8}}-({'|'.join(_KINDS)})")
 _UPSERTS_BETWEEN_CHECKS = 8
 
 
-class _Change(NamedTuple):
+class Change(NamedTuple):
     """A subfolder, named like 00000003-append-TAG."""
 
     folder: str
+    name: str
     number: str
     kind: str
     tag: str | None = None
 
 
-def _changes(spark: SparkSession, path: str) -> list[_Change]:
+def _changes(spark: SparkSession, path: str) -> list[Change]:
     """Every change that was ever begun, oldest first."""
     names = filter(_CHANGE.match, files.children(spark, path, "[0-9]*"))
-    return [_Change(f"{path}/{name}", *name.split("-", 2)) for name in names]
+    return [Change(f"{path}/{name}", name, *name.split("-", 2)) for name in names]
 
 
-def _current(spark: SparkSession, path: str) -> list[_Change]:
+def _current(spark: SparkSession, path: str) -> list[Change]:
     """The finished changes since the table was last replaced or dropped, oldest first."""
     current = []
     for change in reversed(_changes(spark, path)):
         if files.is_finished(spark, change.folder):
-            if change.kind != _DROP:
+            if change.kind != DROP:
                 current.append(change)
-            if change.kind in (_REPLACE, _DROP):
+            if change.kind in (*FULL_VERSIONS, DROP):
                 break
     return current[::-1]
 
@@ -61,7 +64,7 @@ class Table:
         self._spark, self._path, self._schema, self._key = spark, path, schema, list(key)
 
     def exists(self) -> bool:
-        return bool(_current(self._spark, self._path))
+        return bool(self._current())
 
     def read(self, flag_newest: str | None = None) -> DataFrame:
         """The rows as they stand now. Later changes do not affect the returned frame.
@@ -69,7 +72,7 @@ class Table:
         `flag_newest` names an extra column that marks the rows written by the last change. After
         a compaction, that is all of them.
         """
-        current = _current(self._spark, self._path)
+        current = self._current()
         if not current:
             return self._no_rows().withColumns({flag_newest: F.lit(False)} if flag_newest else {})
 
@@ -80,9 +83,9 @@ class Table:
             in_table = F.substring_index("_metadata.file_path", "/", -2)
             return self._scan(folders).withColumn("_change", F.substring_index(in_table, "-", 1))
 
-        rows = scan(_REPLACE, _APPEND)
-        if n_upserts := sum(change.kind == _UPSERT for change in current):
-            upserts = scan(_UPSERT)
+        rows = scan(*FULL_VERSIONS, APPEND)
+        if n_upserts := sum(change.kind == UPSERT for change in current):
+            upserts = scan(UPSERT)
             latest = last_per_key(upserts, self._key, ["_change"]) if n_upserts > 1 else upserts
             rows = latest.unionByName(without_keys(rows, upserts, self._key))
         if flag_newest:
@@ -91,15 +94,21 @@ class Table:
 
     def version(self) -> int:
         """A number that grows with every write; 0 if the table does not exist."""
-        return max((int(change.number) for change in _current(self._spark, self._path)), default=0)
+        return max((int(change.number) for change in self._current()), default=0)
+
+    def generation(self) -> int:
+        """A number that changes whenever keys may have left the table: by a drop or a replace."""
+        restarts = (c for c in reversed(self._changes()) if c.kind in (REPLACE, DROP))
+        finished = (c for c in restarts if files.is_finished(self._spark, c.folder))
+        return next((int(change.number) for change in finished), 0)
 
     def n_parts(self) -> int:
         """How many folders a read has to open."""
-        return len(_current(self._spark, self._path))
+        return len(self._current())
 
     def written_since(self, version: int = 0) -> DataFrame:
         """The rows that later writes hold, including those that an upsert has since replaced."""
-        later = (c for c in _current(self._spark, self._path) if int(c.number) > version)
+        later = (c for c in self._current() if int(c.number) > version)
         return self._scan([change.folder for change in later])
 
     def create(self) -> None:
@@ -109,71 +118,70 @@ class Table:
     def drop(self) -> None:
         """Make the table cease to exist, if it does."""
         if self.exists():
-            changes = _changes(self._spark, self._path)
-            files.mark_finished(self._spark, self._next_folder(changes, _DROP, None))
+            self._commit(self._next_folder(self._changes(), DROP, None))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return self._write(rows, _REPLACE, tag)
+        return self._write(rows, REPLACE, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows. In a table with a key, their keys must be new."""
-        return self._write(rows, _APPEND, tag)
+        return self._write(rows, APPEND, tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add or replace rows, one per key. Compacts once upserts outweigh the other rows."""
-        written = self._write(rows, _UPSERT, tag)
-        current = _current(self._spark, self._path)
-        upserts = [change for change in current if change.kind == _UPSERT]
-        if upserts and len(upserts) % _UPSERTS_BETWEEN_CHECKS == 0:
-            if 2 * self._bytes(upserts) >= self._bytes(current):
-                self.compact()
+        written = self._write(rows, UPSERT, tag)
+        current = self._current()
+        n_upserts = sum(change.kind == UPSERT for change in current)
+        if n_upserts % _UPSERTS_BETWEEN_CHECKS == 0 and self._is_mostly_upserts(current):
+            self.compact()
         return written
 
-    def merge(self, rows: DataFrame, others: DataFrame | None = None) -> None:
-        """Upsert, or rewrite the table at once if readers could not broadcast the replaced keys.
-
-        `others` are the rows that stay, from a caller who can tell them without a join.
-        """
-        pending = [c.folder for c in _current(self._spark, self._path) if c.kind == _UPSERT]
-        if rows.isEmpty():
-            return
-        if fits_broadcast(self._scan(pending).select(*self._key).union(rows.select(*self._key))):
-            self.upsert(rows)
-            return
-        if others is None:
-            others = without_keys(self.read(), rows, self._key)
-        self.replace(others.select(*self._schema.names).union(rows.select(*self._schema.names)))
-
     def compact(self) -> None:
         """Rewrite the table as one folder, which counts only if it reads back the same rows."""
-        self._write(self.read(), _REPLACE, None, verify=True)
+        self._write(self.read(), COMPACT, None, verify=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. Removing them is left to the table's owner."""
-        current = _current(self._spark, self._path)
+        current = self._current()
         oldest = current[0].number if current else ""
-        changes = _changes(self._spark, self._path)
+        changes = self._changes()
         return [change.folder for change in changes if change.number < oldest]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None, verify=False) -> DataFrame:
-        changes = _changes(self._spark, self._path)
+        changes = self._changes()
         for change in changes:
             if tag and change.tag == tag and files.is_finished(self._spark, change.folder):
                 return self._scan([change.folder])
         folder = self._next_folder(changes, kind, tag)
         rows = rows.select(*self._schema.names).to(self._schema)
-        rows.write.parquet(folder)
+        self._store(rows, folder, kind)
         written = self._scan([folder])
         if verify and written.agg(fingerprint()).first() != rows.agg(fingerprint()).first():
             raise OSError(f"{folder} does not read back as it was written, and stays unused")
-        files.mark_finished(self._spark, folder)
+        self._commit(folder)
         return written
 
-    def _next_folder(self, changes: list[_Change], kind: str, tag: str | None) -> str:
+    def _store(self, rows: DataFrame, folder: str, kind: str) -> None:
+        rows.write.parquet(folder)
+
+    def _commit(self, folder: str) -> None:
+        files.mark_finished(self._spark, folder)
+
+    def _next_folder(self, changes: list[Change], kind: str, tag: str | None) -> str:
         number = int(changes[-1].number) + 1 if changes else 1
         return f"{self._path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
 
-    def _bytes(self, changes: list[_Change]) -> int:
+    def _changes(self) -> list[Change]:
+        return _changes(self._spark, self._path)
+
+    def _current(self) -> list[Change]:
+        return _current(self._spark, self._path)
+
+    def _is_mostly_upserts(self, current: list[Change]) -> bool:
+        upserts = [change for change in current if change.kind == UPSERT]
+        return bool(upserts) and 2 * self._bytes(upserts) >= self._bytes(current)
+
+    def _bytes(self, changes: list[Change]) -> int:
         return sum(files.size(self._spark, change.folder) for change in changes)
 
     def _scan(self, folders: list[str]) -> DataFrame:

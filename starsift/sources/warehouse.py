@@ -3,18 +3,20 @@
 from pyspark.sql import SparkSession
 
 from starsift import schemas
-from starsift.sources.table import Table
+from starsift.sources.catalog_table import CatalogTable
 
 
 class Warehouse:
-    """The three tables under one folder."""
+    """The three tables under one folder. The facts are bucketed by review id."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.banks = Table(spark, f"{folder}/banks", schemas.BANKS, ["bank_id"])
-        self.reviews = Table(spark, f"{folder}/reviews", schemas.FACTS, ["review_id"])
-        self.quarantine = Table(spark, f"{folder}/quarantine", schemas.QUARANTINE)
+        self.banks = CatalogTable(spark, f"{folder}/banks", schemas.BANKS, ["bank_id"])
+        self.reviews = CatalogTable(
+            spark, f"{folder}/reviews", schemas.FACTS, ["review_id"], bucketed=True
+        )
+        self.quarantine = CatalogTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
 
     @classmethod
     def existing(cls, spark: SparkSession, folder: str) -> "Warehouse":
@@ -23,3 +25,17 @@ class Warehouse:
         if not (warehouse.banks.exists() and warehouse.reviews.exists()):
             raise FileNotFoundError(f"No warehouse at {folder}; reset or refresh it first")
         return warehouse
+
+    def attach(self, database: str | None = None) -> None:
+        """Let SQL read the tables as `banks`, `reviews` and `quarantine`. No row is read for it.
+
+        The names are temporary views of this session, or lasting ones in `database`. They follow
+        every write that is made under the same catalog. After a write from elsewhere they go on
+        showing the rows as they were, until the warehouse is attached again.
+        """
+        prefix = f"VIEW {database}." if database else "TEMPORARY VIEW "
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        tables = {"banks": self.banks, "reviews": self.reviews, "quarantine": self.quarantine}
+        for name, table in tables.items():
+            self.spark.sql(f"CREATE OR REPLACE {prefix}{name} AS SELECT * FROM {table.view()}")

@@ -80,6 +80,20 @@ def table_rows(spark, snapshots):
     return cache(lambda table, snapshot: read_table(spark, snapshots[snapshot], table).collect())
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """Every frame that is checkpointed during the test."""
+    frames, kind = [], type(spark.range(0))
+    original = kind.checkpoint
+
+    def recording(rows):
+        frames.append(rows.select("*"))
+        return original(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", recording)
+    return frames
+
+
 @pytest.fixture
 def remote(spark, tmp_path) -> str:
     """A URI of `tmp_path` that only Spark's own readers can open."""

@@ -163,7 +163,7 @@ def test_change_is_atomic_limited_to_its_columns_and_repeatable(space, stop_befo
 
 
 @pytest.mark.parametrize("name", ["upsert", "backfill", "rescore", "retheme"])
-def test_a_large_change_is_folded_in_as_it_is_written(spark, snapshots, space, request, name):
+def test_a_large_change_needs_no_rewrite_or_shuffle(spark, snapshots, space, request, name):
     (change, _), small = CHANGES[name], Workspace(spark, snapshots["awkward"]).stored_warehouse()
     change(small, space)
     expected, large = small.reviews.read().drop("created_at").collect(), space.stored_warehouse()
@@ -171,6 +171,7 @@ def test_a_large_change_is_folded_in_as_it_is_written(spark, snapshots, space, r
     change(large, space)
     facts = large.reviews.read()
     assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+    assert large.reviews.n_parts() == 2 and not large.reviews.superseded_folders()
     assert_same_rows(facts.drop("created_at").collect(), expected)
 
 

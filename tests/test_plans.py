@@ -71,20 +71,6 @@ def shuffled_columns(rows) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
 
 
-@pytest.fixture
-def checkpointed(spark, monkeypatch) -> list:
-    """Every frame that is checkpointed during the test."""
-    frames, kind = [], type(spark.range(0))
-    original = kind.checkpoint
-
-    def recording(rows):
-        frames.append(rows.select("*"))
-        return original(rows)
-
-    monkeypatch.setattr(kind, "checkpoint", recording)
-    return frames
-
-
 def test_mean_ratings_read_two_columns(spark, snapshots):
     star = map(Workspace(spark, snapshots["awkward"]).table, ("stored_reviews", "stored_banks"))
     assert "struct<bank_id:bigint,rating:int>" in physical(warehouse_reports.mean_ratings(*star))
