@@ -50,7 +50,7 @@ ATTACHED = record(
     sentiment_score=DOUBLE,
 )
 _FIRST_COPIES = record(review_id=STRING, ingest_seq=LONG, bank=STRING, rating=INT)
-_IDS = record(review_id=STRING)
+_IDS = record(review_id=STRING, generation=INT)
 
 
 def current_reviews_table(spark: SparkSession, folder: str) -> Table:
@@ -69,9 +69,9 @@ def attached_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/attached", ATTACHED)
 
 
-def _beside_counts(rows: DataFrame, counted: DataFrame) -> DataFrame:
+def _beside_counts(rows: DataFrame, counted: DataFrame, *scope: str) -> DataFrame:
     """A stream of the rows and, for each id that a batch adds to `counted`, its `n_seen` so far."""
-    totals = counted.groupBy("review_id").agg(F.count("*").alias("n_seen"))
+    totals = counted.groupBy("review_id", *scope).agg(F.count("*").alias("n_seen"))
     return rows.unionByName(totals, allowMissingColumns=True)
 
 
@@ -167,28 +167,39 @@ def attach_logits(
 def load_reviews(run: StreamRun, themed_dir: str, warehouse: Warehouse) -> StreamingQuery:
     """Feed the fact table from landing themed reviews, with all stored ids kept in the state.
 
-    The stream takes note of the banks, and of facts that other jobs wrote, each time it starts.
-    Other jobs must not write to the warehouse while it runs.
+    The stream takes note of the banks, and of facts that other jobs wrote, each time it starts. Ids
+    count per generation of the table, so those that a reset removed can be loaded again. Other jobs
+    must not write to the warehouse while it runs; a reset in that time stops it with an error.
     """
+    facts, generation = warehouse.reviews, warehouse.reviews.generation()
     screened = loading.screen(run.read_stage(themed_dir, schemas.THEMED), warehouse.banks.read())
-    sound_ids = screened.filter(loading.is_sound()).select("review_id")
+    sound_ids = screened.filter(loading.is_sound()).select("review_id", F.lit(generation))
+    is_replay = run.stopped_in_batch()
 
     def handle(batch: DataFrame, tag: str) -> None:
-        is_count = F.isnotnull("n_seen")
+        nonlocal is_replay
+        if facts.generation() != generation:
+            raise RuntimeError(f"{warehouse.folder} was reset; start the stream again")
+        is_count, tag = F.isnotnull("n_seen"), f"{tag}-{generation}"
         warehouse.quarantine.append(refused_rows(batch.filter(~is_count)), tag)
-        unseen = _newcomers(batch.filter(is_count | loading.is_sound()))
-        warehouse.reviews.append(loading.first_facts(unseen), tag)
+        counts = is_count & (F.col("generation") == generation)
+        unseen = loading.first_facts(_newcomers(batch.filter(counts | loading.is_sound())))
+        if is_replay:
+            # A replay has the input of its first attempt, which lacks the ids stored since then.
+            unseen, is_replay = loading.not_stored(unseen, facts.read(), facts.n_buckets()), False
+        facts.append(unseen, tag)
 
-    counted = sound_ids.union(_stored_ids(run, warehouse.reviews))
-    return run.start_stateful(_beside_counts(screened, counted), handle)
+    counted = _stored_ids(run, facts, generation).union(sound_ids)
+    return run.start_stateful(_beside_counts(screened, counted, "generation"), handle)
 
 
-def _stored_ids(run: StreamRun, facts: Table) -> DataFrame:
+def _stored_ids(run: StreamRun, facts: Table, generation: int) -> DataFrame:
     """A stream of the table's ids. Each start lands those that were written since the last one."""
     landing, versions = (f"{run.checkpoint_dir}/{name}" for name in ("ids.parquet", "id_versions"))
     landed = max(map(int, files.children(run.spark, versions)), default=-1)
     version = facts.version()
     if version > landed:
-        write_stage(facts.written_since(landed), landing, _IDS, "append")
+        written = facts.written_since(landed).withColumn("generation", F.lit(generation))
+        write_stage(written, landing, _IDS, "append")
         files.mark_finished(run.spark, f"{versions}/{version}")
     return replace(run, max_files=None).read_stage(landing, _IDS)

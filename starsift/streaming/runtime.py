@@ -46,6 +46,12 @@ class StreamRun:
         """Store pages, as they land."""
         return self._read(folder, schemas.PAGES, "json", pages.READ_OPTIONS)
 
+    def stopped_in_batch(self) -> bool:
+        """Whether the last run began a batch that it did not finish, which comes first again."""
+        logs = (f"{self.checkpoint_dir}/{log}" for log in ("offsets", "commits"))
+        begun, done = (map(int, files.children(self.spark, log, "[0-9]*")) for log in logs)
+        return max(begun, default=-1) > max(done, default=-1)
+
     def start_stateful(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "update"
     ) -> StreamingQuery:

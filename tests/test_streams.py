@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, odd batch boundaries and stops in the middle of a batch."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,9 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starsift import schemas
 from starsift.operators.lexicon import Lexicon
+from starsift.plans import warehouse as jobs
 from starsift.queries import streams
 from starsift.queries.catalog import QUERIES, sql_for
 from starsift.queries.workspace import Workspace
+from starsift.sources.catalog_table import CatalogTable
 from starsift.sources.pages import land_pages
 from starsift.sources.stages import read_stage, write_stage
 from starsift.sources.table import Table
@@ -23,7 +26,7 @@ from starsift.streaming import ingest, monitors
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import StreamRun
 from tests.compare import assert_matches_sql
-from tests.helpers import column, frame
+from tests.helpers import column, frame, registry
 
 
 @pytest.fixture
@@ -170,6 +173,57 @@ def test_a_restart_takes_note_of_facts_that_others_wrote(spark, snapshots, run,
     assert warehouse.reviews.read().filter("review_text = 'again'").isEmpty()
 
 
+class TestLoadingAfterOtherJobs:
+    @pytest.fixture
+    def warehouse(self, spark, tmp_path):
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        jobs.reset(warehouse, registry(spark, "Alder"))
+        return warehouse
+
+    @pytest.fixture
+    def load(self, run, folders, land, warehouse):
+        """Land reviews, given as id and text, resume the stream and list the facts."""
+
+        def resume(**texts: str) -> list[tuple]:
+            if texts:
+                land(schemas.THEMED, *self.reviews(**texts))
+            ingest.load_reviews(run, folders[0], warehouse).awaitTermination()
+            return sorted(warehouse.reviews.read().select("review_id", "review_text").collect())
+
+        return resume
+
+    @staticmethod
+    def reviews(**texts: str) -> list[dict]:
+        return [dict(review_id=key, review=text, bank="Alder") for key, text in texts.items()]
+
+    def test_ids_count_against_the_table_as_it_stands(self, spark, tmp_path, land, warehouse, load):
+        assert load(a="1", b="1") == [("a", "1"), ("b", "1")]
+        jobs.reset(warehouse, registry(spark, "Alder"))
+        assert load(a="2") == [("a", "2")]
+        land(schemas.THEMED, *self.reviews(c="batch"), folder=str(tmp_path / "themed"))
+        jobs.refresh(warehouse, str(tmp_path / "themed"), registry(spark, "Alder"))
+        assert load(a="3", c="3") == [("a", "3"), ("c", "batch")]
+        jobs.compact(warehouse)
+        assert load(a="4", b="4") == [("a", "3"), ("b", "4"), ("c", "batch")]
+
+    def test_a_replay_skips_what_was_loaded_since(self, spark, warehouse, load, stop_before_commit):
+        stop_before_commit("/reviews/")
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            load(a="stream", b="stream")
+        jobs.load_facts(warehouse, frame(spark, schemas.THEMED, self.reviews(a="batch")))
+        assert load() == [("a", "batch"), ("b", "stream")]
+
+    def test_a_reset_stops_a_running_stream(self, spark, run, folders, land, warehouse, load):
+        load(a="1")
+        query = ingest.load_reviews(replace(run, interval="1 second"), folders[0], warehouse)
+        query.processAllAvailable()
+        jobs.reset(warehouse, registry(spark, "Alder"))
+        land(schemas.THEMED, *self.reviews(a="2"))
+        with pytest.raises(StreamingQueryException, match="was reset"):
+            query.awaitTermination(60)
+        assert load() == [("a", "2")]
+
+
 class TestThirtyBatches:
     """A batch must not read the tables that earlier batches wrote, nor write their rows again."""
 
@@ -180,9 +234,10 @@ class TestThirtyBatches:
         return StreamRun(spark, str(tmp_path / "checkpoint"), max_files=1, partitions=1)
 
     @pytest.fixture
-    def table_reads(self, monkeypatch) -> list[Table]:
-        tables, read = [], Table.read
-        monkeypatch.setattr(Table, "read", lambda table: tables.append(table) or read(table))
+    def table_reads(self, monkeypatch) -> set[Table]:
+        tables = set()
+        for kind in (CatalogTable, Table):
+            monkeypatch.setattr(kind, "read", lambda t, read=kind.read: tables.add(t) or read(t))
         return tables
 
     def land_all(self, folder: Path, schema, rows_of_batch) -> str:
@@ -212,7 +267,7 @@ class TestThirtyBatches:
         warehouse.banks.replace(frame(spark, schemas.BANKS, [{"bank_id": 1, "bank_name": "Alder"}]))
         warehouse.reviews.replace(frame(spark, schemas.FACTS, [{"review_id": "r0"}]))
         ingest.load_reviews(run, landing, warehouse).awaitTermination()
-        assert table_reads == [warehouse.banks]
+        assert table_reads == {warehouse.banks}
         assert (warehouse.reviews.read().count(), warehouse.quarantine.read().count()) == (31, 30)
         for name in ("reviews", "quarantine"):
             self.assert_even_writes(f"{warehouse.folder}/{name}")
