@@ -21,6 +21,7 @@ from starsift.operators.quality import MIN_REVIEWS_PER_BANK
 from starsift.operators.themes import N_THEMES
 from starsift.plans import clean, collect, end_to_end, publish, score, themes, training, warehouse
 from starsift.plans.result import JobResult
+from starsift.plans.sql import CHECKS, run_sql
 from starsift.plans.update import update_from_pages
 from starsift.queries.catalog import QUERIES
 from starsift.session import session_builder
@@ -67,6 +68,8 @@ _OPTIONS = {
     "strict": {"help": "stop at an invalid row", "action": "store_true", "default": False},
     "interval": {"help": "such as '1 minute'; without it, catch up and stop", "default": None},
     "max-files": {"help": "most files in one batch", "type": int, "default": None},
+    "statement": {"help": "a query; may be given again", "action": "append", "default": None},
+    "database": {"help": "catalog database in which to name the tables"},
     "reports": {"help": "also write the reports to this folder, in full", "default": None},
 }
 _STREAM = "checkpoint interval max-files"
@@ -304,6 +307,20 @@ def _verify(spark, args):
     return JobResult(checks, {"checks": checks})
 
 
+@_command("sql", "warehouse statement reports")
+def _sql(spark, args):
+    """Run SQL queries on the tables banks, reviews and quarantine; by default, five checks."""
+    given = {f"statement_{n}": text for n, text in enumerate(args.statement or [], 1)}
+    return run_sql(_stored(spark, args), given or CHECKS)
+
+
+@_command("attach", "warehouse database")
+def _attach(spark, args):
+    """Name the warehouse's tables in a database, for every tool that shares Spark's metastore."""
+    _stored(spark, args).attach(args.database)
+    return JobResult(spark.sql(f"SHOW VIEWS IN {args.database}").filter("NOT isTemporary"))
+
+
 @_command("compact", "warehouse reports")
 def _compact(spark, args):
     """Fold all changes into the fact table, and list the folders that it no longer needs."""

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import loading
-from starsift.operators.joins import lookup_join, without_keys
+from starsift.operators.joins import into_buckets, lookup_join
 from starsift.operators.ordering import last_per_key
 from starsift.plans import warehouse as jobs
 from starsift.plans.end_to_end import run_all_stages
 from starsift.plans.publish import publish
+from starsift.plans.sql import run_checks
 from starsift.plans.update import update_from_pages
 from starsift.queries import sql
 from starsift.queries.collection import CURRENT_RECORDS
 from starsift.queries.exchange import FILE_ROWS_WITH_CONTENT_IDS
 from starsift.queries.workspace import Workspace
+from starsift.sources.catalog_table import CatalogTable
 from starsift.sources.database import embedded_database
-from starsift.sources.table import Table
 from starsift.streaming.replay import in_waves
 
 _STORED_SCORE = "try_cast(sentiment_score::VARCHAR AS DECIMAL(5, 4))"
@@ -47,9 +48,10 @@ _SEEDED_BANKS = """
     FROM bank_apps"""
 
 
-def _with_notes(table: Table, changes: DataFrame, **unchanged: str | bool | None) -> DataFrame:
+def _with_notes(table: CatalogTable, changes: DataFrame, **unchanged: object) -> DataFrame:
     """The facts just after a change, with the changes' extra columns and their values elsewhere."""
-    others = without_keys(table.read(), changes, ["review_id"])
+    changed = into_buckets(changes.select("review_id"), "review_id", table.n_buckets())
+    others = table.read().join(changed, "review_id", "left_anti")
     notes = {name: F.lit(value) for name, value in unchanged.items()}
     return others.withColumns(notes).unionByName(changes)
 
@@ -148,7 +150,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that loading the themed batch would insert, without writing them."""
     space = Workspace(spark, data_dir)
     screened = loading.screen(space.table("themed_reviews"), space.table("stored_banks"))
-    return loading.new_facts(screened, space.table("stored_reviews")).drop("created_at")
+    stored, n_buckets = jobs.stored_facts(space.stored_warehouse())
+    return loading.new_facts(screened, stored, n_buckets=n_buckets).drop("created_at")
 
 
 INSERT_IF_ABSENT_SQL = f"""
@@ -258,6 +261,47 @@ UPSERT_REVIEW_FACTS_SQL = f"""
     UNION ALL SELECT *, 'unchanged' FROM old ANTI JOIN changed USING (review_id)"""
 
 
+def query_warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five checks in plain SQL on `banks` and `reviews`, before and after a batch is merged in."""
+    space = Workspace(spark, data_dir)
+    warehouse = space.stored_warehouse()
+    before = run_checks(warehouse).select(F.lit("before").alias("phase"), "*")
+    jobs.upsert_facts(warehouse, space.table("themed_reviews"))
+    return before.union(run_checks(warehouse).select(F.lit("after"), "*"))
+
+
+QUERY_WAREHOUSE_SQL_SQL = f"""
+    WITH facts AS MATERIALIZED (
+        SELECT 'before' AS phase, * EXCLUDE (created_at) FROM stored_reviews
+        UNION ALL SELECT 'after', * EXCLUDE (outcome) FROM ({UPSERT_REVIEW_FACTS_SQL})),
+    by_bank AS (
+        FROM (SELECT *, unnest(['before', 'after']) AS phase FROM stored_banks)
+        LEFT JOIN facts USING (phase, bank_id)),
+    audit AS (
+        SELECT phase, count(review_id) AS total_reviews,
+               sum((review_text IS NULL)::INT) FILTER (review_id NOT NULL) AS null_review_text,
+               sum((sentiment_label IS NULL)::INT) FILTER (review_id NOT NULL) AS null_sentiment,
+               sum((bank_id IS NULL)::INT) FILTER (review_id NOT NULL) AS null_bank_id
+        FROM (SELECT unnest(['before', 'after']) AS phase) LEFT JOIN facts USING (phase)
+        GROUP BY phase),
+    lines AS (
+        SELECT phase, 'reviews_per_bank' AS check_name, bank_name AS item,
+               count(review_id) AS figure
+        FROM by_bank GROUP BY ALL
+        UNION ALL
+        SELECT phase, 'avg_rating', bank_name, {sql.ratio("sum(rating)", "count(rating)", 20, 2)}
+        FROM by_bank WHERE rating IS NOT NULL GROUP BY ALL
+        UNION ALL SELECT phase, 'sentiment', sentiment_label, count(*) FROM facts GROUP BY ALL
+        UNION ALL SELECT phase, 'top_theme', identified_theme, count(*) FROM facts GROUP BY ALL
+        UNION ALL SELECT phase, 'null_audit', item, figure::BIGINT
+        FROM audit UNPIVOT INCLUDE NULLS (figure FOR item IN (COLUMNS(* EXCLUDE phase))))
+    SELECT phase, check_name, row_number() OVER (
+               PARTITION BY phase, check_name
+               ORDER BY if(check_name IN ('reviews_per_bank', 'null_audit'), 0, figure) DESC, item
+           )::INT AS row_no, item, figure::DECIMAL(20, 2) AS figure
+    FROM lines QUALIFY check_name <> 'top_theme' OR row_no <= 5"""
+
+
 def backfill_ratings_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact's stars and date after missing ones have been restored from the raw stage."""
     space = Workspace(spark, data_dir)

@@ -60,6 +60,8 @@ def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
     for name in (*upkeep.split(), "verify", "export"):
         run(name)
     assert facts.read().count() == n_facts
+    assert "total_reviews" in run("sql") and "quarantine" in run("attach", "--database", "default")
+    assert f"{n_facts}!" in run("sql", "--statement", "SELECT count(*) || '!' FROM reviews")
     assert "mean_absolute_error" in run("predict-ratings", "--held-out-from", "2025-03-11")
 
     with embedded_database(spark, str(tmp_path / "database")) as database:
