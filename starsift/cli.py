@@ -68,6 +68,7 @@ _OPTIONS = {
     "strict": {"help": "stop at an invalid row", "action": "store_true", "default": False},
     "interval": {"help": "such as '1 minute'; without it, catch up and stop", "default": None},
     "max-files": {"help": "most files in one batch", "type": int, "default": None},
+    "bad-lines": {"help": "folder for lines that are no pages (RAW-bad-lines)", "default": None},
     "statement": {"help": "a query; may be given again", "action": "append", "default": None},
     "database": {"help": "catalog database in which to name the tables"},
     "reports": {"help": "also write the reports to this folder, in full", "default": None},
@@ -115,18 +116,18 @@ def _stream(spark: SparkSession, args: Namespace) -> StreamRun:
     return StreamRun(spark, args.checkpoint, args.interval, args.max_files)
 
 
-@_command("collect", "pages raw registry lang country target reports")
+@_command("collect", "pages raw registry lang country target bad-lines reports")
 def _collect(spark, args):
     """Replace the raw stage with each registered app's newest reviews."""
-    registry, locale = _registry(spark, args), Locale(args.lang, args.country)
-    return collect.collect_reviews(spark, args.pages, args.raw, registry, locale, args.target)
+    wanted = _registry(spark, args), Locale(args.lang, args.country), args.target
+    return collect.collect_reviews(spark, args.pages, args.raw, *wanted, args.bad_lines)
 
 
-@_command("append", "pages raw registry lang country reports")
+@_command("append", "pages raw registry lang country bad-lines reports")
 def _append(spark, args):
     """Add the reviews not collected before to the raw stage."""
     registry, locale = _registry(spark, args), Locale(args.lang, args.country)
-    return collect.append_new_reviews(spark, args.pages, args.raw, registry, locale)
+    return collect.append_new_reviews(spark, args.pages, args.raw, registry, locale, args.bad_lines)
 
 
 @_command("audit-files", "files output reports")

@@ -82,7 +82,7 @@ def newest_per_app(
     )
     newest_first = [F.desc_nulls_last("posted_at"), "page_id", "record_pos"]
     return top_per_group(current, ["app_id"], newest_first, target, "feed_rank").select(
-        "app_id", "feed_rank", "review_id", "review", "rating", "review_date", "source"
+        "app_id", "feed_rank", "review_id", "review", "rating", "review_date", "source", "page_id"
     )
 
 

@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.expressions import fingerprint
 from starsift.operators import feeds, file_audit, quality, sketches
 from starsift.operators.feeds import REVIEWS_PER_APP, Locale
 from starsift.operators.ordering import next_number, number_rows
-from starsift.plans.result import JobResult
+from starsift.plans.result import JobResult, observed_counts
 from starsift.sources import review_files
-from starsift.sources.pages import read_pages
+from starsift.sources.pages import bad_lines, good_pages, screen_folder
 from starsift.sources.stages import read_stage, write_report, write_stage
 from starsift.sources.table import Table, save_version
 
@@ -22,6 +23,22 @@ def _volumes(reviews: DataFrame) -> dict[str, DataFrame]:
     return {"per_bank": quality.value_counts(reviews, "bank"), "total": quality.count_by(reviews)}
 
 
+def salvage_pages(spark: SparkSession, pages_dir: str, quarantine_dir: str) -> JobResult:
+    """The good pages of a landing folder. Its bad lines become the quarantine's newest version."""
+    screened, lines = screen_folder(spark, pages_dir), Observation()
+    counts = F.count_if(F.isnull("fault")).alias("n_good"), F.count("fault").alias("n_bad")
+    quarantined = save_version(bad_lines(screened.observe(lines, *counts)), quarantine_dir)
+    if n_bad := lines.get["n_bad"]:
+        log.warning("%d lines in %s are no pages; see %s", n_bad, pages_dir, quarantine_dir)
+    lost = quarantined.groupBy("page_id").agg(F.count("*").alias("n_lines"))
+    reports = {"lines": observed_counts(spark, lines), "lost_pages": lost}
+    return JobResult(good_pages(screened), reports)
+
+
+def _beside(raw_dir: str) -> str:
+    return f"{raw_dir.rstrip('/')}-bad-lines"
+
+
 def collect_reviews(
     spark: SparkSession,
     pages_dir: str,
@@ -29,19 +46,29 @@ def collect_reviews(
     registry: DataFrame,
     locale: Locale = Locale(),
     target: int = REVIEWS_PER_APP,
+    quarantine_dir: str | None = None,
 ) -> JobResult:
     """Replace the raw stage with the `target` newest reviews of each registered app.
 
     ingest_seq follows the registry and then each feed. If no review is found, an earlier raw
-    stage is left as it is.
+    stage is left as it is. Bad lines go to the quarantine, by default `<raw_dir>-bad-lines`.
     """
-    newest = feeds.newest_per_app(read_pages(spark, pages_dir), locale, target)
-    collected = feeds.union_feeds(newest, registry)
+    pages = salvage_pages(spark, pages_dir, quarantine_dir or _beside(raw_dir))
+    collected = feeds.union_feeds(feeds.newest_per_app(pages.rows, locale, target), registry)
     if collected.isEmpty():
-        log.warning("No reviews found in %s; nothing was written", pages_dir)
+        log.warning("No reviews found in %s; the raw stage was not written", pages_dir)
     else:
         write_stage(feeds.as_raw_stage(collected), raw_dir, schemas.RAW)
-    return JobResult(collected, _volumes(collected))
+    return JobResult(collected, {**pages.reports, **_volumes(collected)})
+
+
+def page_outcomes(collection: JobResult) -> DataFrame:
+    """From `collect_reviews`: each collected review with its page, and each page that was lost."""
+    place = ["page_id", "bank", "feed_rank", "registry_pos"]
+    review = ["review_id", "review", "rating", "review_date", "source"]
+    collected = collection.rows.select(F.lit("collected").alias("outcome"), *place, *review)
+    lost = collection.reports["lost_pages"].withColumn("outcome", F.lit("quarantined"))
+    return collected.unionByName(lost, allowMissingColumns=True)
 
 
 def append_new_reviews(
@@ -50,22 +77,26 @@ def append_new_reviews(
     raw_dir: str,
     registry: DataFrame,
     locale: Locale = Locale(),
+    quarantine_dir: str | None = None,
 ) -> JobResult:
     """Append the reviews whose ids the raw stage lacks, continuing its order, and return them."""
     raw = read_stage(spark, raw_dir, schemas.RAW)
-    unseen = feeds.unseen_reviews(read_pages(spark, pages_dir), registry, raw, locale)
+    pages = salvage_pages(spark, pages_dir, quarantine_dir or _beside(raw_dir))
+    unseen = feeds.unseen_reviews(pages.rows, registry, raw, locale)
     numbered = number_rows(unseen, ["sighting"], "ingest_seq", next_number(raw, "ingest_seq"))
     appended = feeds.as_raw_stage(numbered)
     if not appended.isEmpty():
         write_stage(appended, raw_dir, schemas.RAW, "append")
-    return JobResult(appended, _volumes(appended))
+    return JobResult(appended, {**pages.reports, **_volumes(appended)})
 
 
-def flatten_pages(spark: SparkSession, pages_dir: str, registry: DataFrame) -> JobResult:
+def flatten_pages(
+    spark: SparkSession, pages_dir: str, registry: DataFrame, quarantine_dir: str
+) -> JobResult:
     """List every landed record with its origin, and the apps that the registry lacks."""
-    pages = read_pages(spark, pages_dir)
-    reports = {"unregistered_apps": feeds.unregistered_apps(pages, registry)}
-    return JobResult(feeds.flatten_pages(pages, registry), reports)
+    pages = salvage_pages(spark, pages_dir, quarantine_dir)
+    reports = {**pages.reports, "unregistered_apps": feeds.unregistered_apps(pages.rows, registry)}
+    return JobResult(feeds.flatten_pages(pages.rows, registry), reports)
 
 
 def count_distinct_ids(batch: DataFrame, summaries_dir: str) -> JobResult:

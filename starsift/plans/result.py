@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.sources.stages import write_report
 
@@ -26,3 +27,13 @@ class JobResult:
                 for name, report in self.reports.items()
             }
         return JobResult(self.rows, {name: task.result() for name, task in saving.items()})
+
+
+def observed_counts(spark: SparkSession, counts: Observation) -> DataFrame:
+    """A report of one row from counts that were taken during a write. A null count is 0.
+
+    Observe rows after the last shuffle only. There Spark counts each partition once, however often
+    its task is retried, which it does not promise for earlier stages.
+    """
+    figures = (F.lit(count or 0).cast("long").alias(name) for name, count in counts.get.items())
+    return spark.range(1, numPartitions=1).select(*figures)

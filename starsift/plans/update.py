@@ -8,10 +8,10 @@ from starsift.operators.feeds import Locale
 from starsift.operators.quality import rows_in_and_out
 from starsift.operators.sentiment import score_reviews
 from starsift.operators.tagging import ThemeMatcher
+from starsift.plans.collect import salvage_pages
 from starsift.plans.result import JobResult
 from starsift.plans.warehouse import load_banks, load_facts, stored_facts
 from starsift.scratch import materialize
-from starsift.sources.pages import read_pages
 from starsift.sources.warehouse import Warehouse
 
 
@@ -25,9 +25,11 @@ def update_from_pages(
 ) -> JobResult:
     """Add new banks, then clean, score, tag and load the reviews that are not stored yet.
 
-    Stored facts stay as they are, even if their review was edited since. Returns the new facts.
+    Stored facts stay as they are, even if their review was edited since. Lines that are no pages go
+    to `bad_lines` in the warehouse's folder. Returns the new facts.
     """
-    landed = feeds.current_reviews(read_pages(warehouse.spark, pages_dir), registry, locale)
+    pages = salvage_pages(warehouse.spark, pages_dir, f"{warehouse.folder}/bad_lines")
+    landed = feeds.current_reviews(pages.rows, registry, locale)
     cleaned = materialize(cleaning.clean(feeds.as_raw_stage(landed)))
     unseen = loading.not_stored(cleaned, *stored_facts(warehouse))
     themed = materialize(ThemeMatcher(theme_model).tag(score_reviews(unseen, sentiment_model)))
@@ -36,4 +38,4 @@ def update_from_pages(
     loaded = load_facts(warehouse, themed)
     stages = {"landed": landed, "cleaned": cleaned, "enriched": themed, "loaded": loaded.rows}
     reports = {"new_banks": new_banks, "stage_rows": rows_in_and_out(stages), **loaded.reports}
-    return JobResult(loaded.rows, reports)
+    return JobResult(loaded.rows, {**pages.reports, **reports})

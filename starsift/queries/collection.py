@@ -35,7 +35,8 @@ CONFORM_REVIEWS_SQL = f"SELECT * FROM {_RECORDS}"
 def flatten_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record with its page, position and bank, read from JSON files."""
     space = Workspace(spark, data_dir)
-    flattened = collect.flatten_pages(spark, space.landed_pages(), space.table("bank_apps"))
+    registry, quarantine_dir = space.table("bank_apps"), space.output("quarantine")
+    flattened = collect.flatten_pages(spark, space.landed_pages(), registry, quarantine_dir)
     return space.report(flattened).rows
 
 
@@ -47,7 +48,7 @@ FLATTEN_REVIEW_PAGES_SQL = f"""
 
 def newest_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 newest US English reviews of every app, registered or not."""
-    return feeds.newest_per_app(read_table(spark, data_dir, "review_pages"))
+    return feeds.newest_per_app(read_table(spark, data_dir, "review_pages")).drop("page_id")
 
 
 NEWEST_PER_APP_SQL = f"""

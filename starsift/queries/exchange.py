@@ -8,19 +8,19 @@ from starsift.queries import sql
 from starsift.queries.workspace import Workspace
 from starsift.sources.stages import read_stage, write_stage
 
-_FILE_RECORDS = r"""(
+CSV_RECORDS = r"""(
     WITH lines AS (
         SELECT file_id, unnest(found) AS line, generate_subscripts(found, 1) AS place
         FROM (SELECT file_id, regexp_extract_all(
                   regexp_replace(body, '^\x{feff}', ''), '(?:[^"\n]|"[^"]*")*\n?') AS found
-              FROM review_files WHERE len(string_split(body, '"')) % 2 = 1)),
-    records AS (
-        SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY place) - 2 AS row_index,
-               [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
-                FOR f IN regexp_extract_all(bare || ',', '((?:[^",]|"[^"]*")*),', 1)] AS fields
-        FROM (SELECT *, regexp_replace(line, '\r?\n$', '') AS bare FROM lines) WHERE bare <> '')
+              FROM review_files WHERE len(string_split(body, '"')) % 2 = 1))
+    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY place) - 2 AS row_index,
+           [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(bare || ',', '((?:[^",]|"[^"]*")*),', 1)] AS fields
+    FROM (SELECT *, regexp_replace(line, '\r?\n$', '') AS bare FROM lines) WHERE bare <> '')"""
+_FILE_RECORDS = f"""(
     SELECT *, first(fields) OVER (PARTITION BY file_id ORDER BY row_index) AS header
-    FROM records
+    FROM {CSV_RECORDS}
     QUALIFY row_index >= 0 AND max(len(fields)) OVER (PARTITION BY file_id) = len(header))"""
 
 

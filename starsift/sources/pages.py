@@ -1,20 +1,95 @@
-"""Store responses, landed as JSON lines with one page on each line."""
+"""Store responses, landed as JSON lines with one page on each line.
 
-from pyspark.sql import DataFrame, SparkSession
+A crawler also lands error messages and responses that broke off. Each line is therefore judged on
+its own, and a bad one gives no records, however much of it can be read. Its fault is one of:
+
+- `bad_encoding`: it is not UTF-8.
+- `not_json`: it is not exactly one complete JSON object.
+- `wrong_type`: a value does not have its field's type. Nulls and unknown fields are no fault.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsift import schemas
 from starsift.sources import files
 
-READ_OPTIONS = {"mode": "FAILFAST"}
+BAD_LINES = schemas.record(
+    file=schemas.STRING, line=schemas.STRING, fault=schemas.STRING, page_id=schemas.LONG
+)
+WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+_STRICT = {
+    "columnNameOfCorruptRecord": "corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_NAMED_PAGE = r'\bpage(?:_id"\s*:\s*| )(-?\d+)'
+
+
+def _with_open_strings(kind: T.DataType) -> T.DataType:
+    """The type with variants for strings, as Spark would take any JSON value for a string."""
+    if isinstance(kind, T.StructType):
+        return schemas.record(**{field.name: _with_open_strings(field.dataType) for field in kind})
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_open_strings(kind.elementType))
+    return T.VariantType() if kind == schemas.STRING else kind
+
+
+def _has_false_string(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return reduce(or_, (_has_false_string(value[f.name], f.dataType) for f in kind))
+    if isinstance(kind, T.ArrayType):
+        return F.exists(value, lambda element: _has_false_string(element, kind.elementType))
+    if kind == schemas.STRING:
+        return ~F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.lit(False)
+
+
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """From Spark's text source, batch or stream: each `line`, its `file`, `page` and `fault`."""
+    # Spark's parser ignores whatever follows the first value. So the line is put in a list, before
+    # a seal that it cannot forge, and counts only if the seal comes out second and last.
+    line, seal = F.col("line"), F.xxhash64("line")
+    sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"page_id":'), seal, F.lit("}]}"))
+    items = T.ArrayType(_with_open_strings(schemas.PAGES))
+    parsed = F.from_json(sealed, schemas.record(items=items, corrupt=schemas.STRING), _STRICT)
+
+    page, is_sealed = F.get("items", 0), F.get("items", 1)["page_id"] == seal
+    is_one_object = (F.size("items") == 2) & is_sealed & page.isNotNull()
+    fault = (
+        F.when(~F.is_valid_utf8(line), "bad_encoding")
+        .when(~is_one_object.eqNullSafe(True), "not_json")
+        .when(F.isnotnull("corrupt") | _has_false_string(page, schemas.PAGES), "wrong_type")
+    )
+    # No filter is pushed through a generator, so each line is parsed once.
+    return (
+        lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+        .select("file", "line", F.inline_outer(F.array(parsed)))
+        .select("file", "line", page.cast(schemas.PAGES).alias("page"), fault.alias("fault"))
+    )
+
+
+def screen_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`screen_lines` for the files that have landed so far. A missing folder is an error."""
+    return screen_lines(spark.read.text(files.require(spark, folder)))
+
+
+def good_pages(screened: DataFrame) -> DataFrame:
+    return screened.filter(F.isnull("fault")).select("page.*")
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read landed pages. A missing folder or a malformed line is an error."""
-    reader = spark.read.schema(schemas.PAGES).options(**READ_OPTIONS)
-    return reader.json(files.require(spark, folder))
+def bad_lines(screened: DataFrame) -> DataFrame:
+    """Rows of `BAD_LINES`. `page_id` is the page to fetch again, if the line names one."""
+    line = F.make_valid_utf8("line")
+    named = F.regexp_extract(line, _NAMED_PAGE, 1).try_cast("long").alias("page_id")
+    return screened.filter(F.isnotnull("fault")).select("file", line.alias("line"), "fault", named)
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Add pages to a landing folder."""
-    writer = pages.select(*schemas.PAGES.names).write.mode("append")
-    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+    pages.select(*schemas.PAGES.names).write.options(**WRITE_OPTIONS).json(folder, "append")

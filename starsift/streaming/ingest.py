@@ -22,7 +22,7 @@ from starsift.operators.sentiment import label_logits, score_reviews
 from starsift.operators.tagging import ThemeMatcher
 from starsift.plans.warehouse import refused_rows
 from starsift.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from starsift.sources import files
+from starsift.sources import files, pages
 from starsift.sources.stages import write_stage
 from starsift.sources.table import Table
 from starsift.sources.warehouse import Warehouse
@@ -57,6 +57,10 @@ def current_reviews_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/current_reviews", CURRENT_REVIEWS, ["bank", "review_id"])
 
 
+def bad_lines_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/bad_lines", pages.BAD_LINES)
+
+
 def cleaned_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/cleaned", schemas.CLEANED)
 
@@ -85,22 +89,29 @@ def _newcomers(batch: DataFrame) -> DataFrame:
 def collect_pages(
     run: StreamRun, pages_dir: str, output_dir: str, registry: DataFrame, locale: Locale = Locale()
 ) -> StreamingQuery:
-    """Keep each review's freshest version. A page that lands late never replaces a fresher one."""
+    """Keep each review's freshest version. A page that lands late never replaces a fresher one.
+
+    Lines that are no pages are added to a table of their own, and the stream goes on.
+    """
     table, review = current_reviews_table(run.spark, output_dir), ["app_id", "review_id"]
+    screened = run.read_pages(pages_dir)
     records = (
-        feeds.page_records(feeds.in_locale(run.read_pages(pages_dir), locale))
+        feeds.page_records(feeds.in_locale(pages.good_pages(screened), locale))
         .filter(F.isnotnull("review_id"))
         .withColumn("stamp", feeds.freshness())
     )
     freshest = records.groupBy(*review).agg(F.max("stamp").alias("stamp"))
 
     def handle(batch: DataFrame, tag: str) -> None:
+        if not (bad := batch.filter(F.isnotnull("fault"))).isEmpty():
+            bad_lines_table(run.spark, output_dir).append(bad, tag)
         # A record outranks its own stamp, so a bare stamp only wins against stale records.
-        is_record = F.isnotnull("page_id")
-        winners = last_per_key(batch, review, ["stamp", is_record]).filter(is_record)
+        good, is_record = batch.filter(F.isnull("fault")), F.isnotnull("page_id")
+        winners = last_per_key(good, review, ["stamp", is_record]).filter(is_record)
         table.upsert(lookup_join(winners, registry.select("app_id", "bank"), ["app_id"]), tag)
 
-    return run.start_stateful(records.unionByName(freshest, allowMissingColumns=True), handle)
+    passing = records.unionByName(pages.bad_lines(screened), allowMissingColumns=True)
+    return run.start_stateful(passing.unionByName(freshest, allowMissingColumns=True), handle)
 
 
 def clean_reviews(run: StreamRun, raw_dir: str, output_dir: str) -> StreamingQuery:

@@ -13,6 +13,8 @@ from starsift.sources import files, pages, stages
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+_LINES = schemas.record(value=schemas.STRING)
+
 # These jobs never forget a key, so their state belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,8 +45,8 @@ class StreamRun:
         return self._read(folder, schema, *stages.read_format(folder))
 
     def read_pages(self, folder: str) -> DataFrame:
-        """Store pages, as they land."""
-        return self._read(folder, schemas.PAGES, "json", pages.READ_OPTIONS)
+        """The lines of store pages, screened as they land."""
+        return pages.screen_lines(self._read(folder, _LINES, "text", {}))
 
     def stopped_in_batch(self) -> bool:
         """Whether the last run began a batch that it did not finish, which comes first again."""

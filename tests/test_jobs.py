@@ -58,7 +58,8 @@ def test_second_append_adds_nothing(spark, space):
 
 
 def test_unregistered_apps_are_reported(spark, space):
-    result = collect.flatten_pages(spark, space.landed_pages(), space.table("bank_apps"))
+    apps = space.table("bank_apps")
+    result = collect.flatten_pages(spark, space.landed_pages(), apps, space.output("quarantine"))
     unregistered = result.reports["unregistered_apps"]
     assert column(unregistered, "app_id", "app_id") == ["APP.A", "app.unknown"]
 

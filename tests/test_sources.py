@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift import schemas, scratch, settings
 from starsift.functions.values import MISSING_MARKERS
 from starsift.sources import files, review_files
-from starsift.sources.pages import land_pages, read_pages
+from starsift.sources.pages import good_pages, land_pages, screen_folder
 from starsift.sources.snapshot import read_table
 from starsift.sources.stages import hand_over, read_edited, read_stage, write_stage
 from starsift.sources.table import Table
@@ -90,7 +90,7 @@ def test_stage_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_missing_input_is_a_clear_error(spark, tmp_path):
-    readers = (read_pages, review_files.parse_folder, Warehouse.existing)
+    readers = (screen_folder, review_files.parse_folder, Warehouse.existing)
     for read in (*readers, lambda session, path: read_stage(session, path, PAIRS)):
         with pytest.raises(FileNotFoundError, match="absent"):
             read(spark, str(tmp_path / "absent"))
@@ -119,7 +119,7 @@ def test_files_are_parsed_as_the_csv_module_parses_them(rows_of, table_rows, sna
 def test_pages_land_and_read_back_unchanged(spark, snapshots, tmp_path):
     pages = read_table(spark, snapshots["awkward"], "review_pages")
     land_pages(pages, str(tmp_path))
-    assert_same_rows(read_pages(spark, str(tmp_path)).collect(), pages.collect())
+    assert_same_rows(good_pages(screen_folder(spark, str(tmp_path))).collect(), pages.collect())
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 600])
