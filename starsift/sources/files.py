@@ -1,11 +1,13 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _FINISHED = "_FINISHED"
@@ -24,8 +26,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str) -> str:
-    """Return the path, or raise FileNotFoundError if nothing is there."""
-    if not exists(spark, path):
+    """Return the path, or raise FileNotFoundError if nothing is there or can be `recovered`."""
+    if not recovered(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
     return path
 
@@ -101,24 +103,68 @@ def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, location = _locate(spark, own_path)
+    system.delete(location, True)
 
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """A draft path that takes the folder's place if the block succeeds.
 
-    What was there before is not deleted, but kept beside the folder, under `REPLACED`.
+    What was there before is not deleted, but kept beside the folder, under `REPLACED`. Moving it
+    there decides the matter: a stop before that leaves the old folder, and after it the finished
+    draft stays, to be `recovered` by whoever next wants the folder.
     """
-    system, location = _locate(spark, folder)
-    parent, name = system.makeQualified(location).getParent().toString(), location.getName()
-    with temporary_folder(spark, f"{parent}/_{name}") as draft:
+    parent, name = _parent_and_name(spark, folder)
+    draft = f"{parent}/_{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    retired = _retired(parent, name, draft)
+    try:
         yield draft
         mark_finished(spark, draft)
-        if system.exists(location):
-            _move(spark, folder, f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}")
+        if recovered(spark, folder):
+            _move(spark, folder, retired)
+        _promote(spark, draft, folder)
+    except BaseException:
+        if not exists(spark, retired):
+            _remove(spark, draft)
+        raise
+
+
+def recovered(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists, once a replacement that stopped halfway has been completed."""
+    if exists(spark, folder):
+        return True
+    parent, name = _parent_and_name(spark, folder)
+    is_draft = re.compile(rf"_{re.escape(name)}-\d+T\d+-[0-9a-f]{{32}}").fullmatch
+    drafts = [f"{parent}/{n}" for n in children(spark, f"{parent}/", "_*") if is_draft(n)]
+    for draft in reversed(drafts):
+        if is_finished(spark, draft) and exists(spark, _retired(parent, name, draft)):
+            _promote(spark, draft, folder)
+            break
+    return exists(spark, folder)
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    parent, _, name = absolute(spark, path).rpartition("/")
+    return parent, name
+
+
+def _retired(parent: str, name: str, draft: str) -> str:
+    """Where the folder that this draft replaces is kept."""
+    return f"{parent}/{REPLACED}/{draft.removeprefix(f'{parent}/_{name}-')}-{name}"
+
+
+def _promote(spark: SparkSession, draft: str, folder: str) -> None:
+    """Move the draft into place. A reader and the writer may both try, and either may be first."""
+    try:
         _move(spark, draft, folder)
+    except (OSError, Py4JJavaError):
+        if exists(spark, draft) or not is_finished(spark, folder):
+            raise
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

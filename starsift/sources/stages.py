@@ -107,6 +107,7 @@ def write_stage(rows: DataFrame, path: str, schema: StructType, mode: str = "ove
     if mode == "overwrite":
         _replace(rows, path, _is_parquet(path))
     else:
+        files.recovered(rows.sparkSession, path)
         _writer(rows, _is_parquet(path)).save(path, mode=mode)
         files.mark_finished(rows.sparkSession, path)
 

@@ -5,6 +5,7 @@ import gzip
 import io
 import itertools
 from hashlib import sha256
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -53,6 +54,70 @@ def test_a_failed_write_leaves_the_old_stage_and_no_draft(spark, tmp_path, name)
     assert column(read_stage(spark, str(kept), schemas.SCORED), "review") == ["a", "b"]
 
 
+class TestStoppedReplacement:
+    @pytest.fixture
+    def path(self, spark, tmp_path) -> str:
+        write_stage(texts(spark, ["old"]), str(tmp_path / "stage (1)"), schemas.SCORED)
+        return str(tmp_path / "stage (1)")
+
+    @pytest.fixture
+    def replace_until(self, spark, monkeypatch, path):
+        """Replace the stage, stopping before a move. A job that is `killed` removes nothing."""
+
+        def replace(moves: int, killed: bool = True) -> None:
+            allowed = iter([files._move] * moves)
+            with monkeypatch.context() as patch, pytest.raises(Stop):
+                patch.setattr(files, "_move", lambda *args: next(allowed, stop)(*args))
+                if killed:
+                    patch.setattr(files, "_remove", stop)
+                write_stage(texts(spark, ["new"]), path, schemas.SCORED)
+
+        def stop(*_) -> None:
+            raise Stop
+
+        return replace
+
+    @staticmethod
+    def reviews(spark, path: str) -> list[str]:
+        return column(read_stage(spark, path, schemas.SCORED), "review", "review")
+
+    @pytest.mark.parametrize("killed", [False, True])
+    @pytest.mark.parametrize(("moves", "expected"), [(0, "old"), (1, "new")])
+    def test_the_next_read_gives_a_stage(self, spark, path, replace_until, moves, killed, expected):
+        replace_until(moves, killed)
+        assert files.exists(spark, path) == (moves == 0)
+        assert self.reviews(spark, path) == [expected]
+
+    def test_the_next_append_adds_to_the_new_stage(self, spark, path, replace_until):
+        replace_until(1)
+        write_stage(texts(spark, ["added"]), path, schemas.SCORED, "append")
+        assert self.reviews(spark, path) == ["added", "new"]
+
+    def test_the_next_replacement_keeps_both_stages(self, spark, tmp_path, path, replace_until):
+        replace_until(1)
+        write_stage(texts(spark, ["newest"]), path, schemas.SCORED)
+        stages = [*map(str, sorted((tmp_path / files.REPLACED).iterdir())), path]
+        assert [self.reviews(spark, stage) for stage in stages] == [["old"], ["new"], ["newest"]]
+
+    def test_an_abandoned_draft_never_comes_back(self, spark, tmp_path, path, replace_until):
+        replace_until(0)
+        Path(path).rename(tmp_path / "archived")
+        with pytest.raises(FileNotFoundError):
+            self.reviews(spark, path)
+
+    def test_a_reader_may_overtake_a_living_writer(self, spark, path, monkeypatch):
+        move, seen = files._move, []
+
+        def move_then_read(session, source: str, target: str) -> None:
+            move(session, source, target)
+            if files.REPLACED in target:
+                seen.extend(self.reviews(spark, path))
+
+        monkeypatch.setattr(files, "_move", move_then_read)
+        write_stage(texts(spark, ["new"]), path, schemas.SCORED)
+        assert seen == self.reviews(spark, path) == ["new"]
+
+
 @pytest.mark.parametrize("left_behind", ["", "_temporary", f"part-00000-{'0' * 36}-c000.csv"])
 def test_an_unfinished_stage_is_refused(spark, tmp_path, left_behind):
     (tmp_path / left_behind).touch()
