@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.functions.values import MISSING_MARKERS
+from starsift.functions.values import MISSING_MARKERS, parse_day
 from starsift.operators import cleaning, quality
-from starsift.plans.result import JobResult
+from starsift.plans.result import JobResult, observed_counts
 from starsift.scratch import materialize
 from starsift.sources.stages import hand_over, read_stage
 
@@ -25,44 +25,43 @@ def clean_reviews(
 ) -> JobResult:
     """Replace the cleaned stage, and warn if any bank has too few reviews for analysis.
 
-    The raw stage is read and shuffled once: counting each id's copies while choosing its first
-    is enough to account for every row. All reports come from one summary without text.
+    The text is read, shuffled and written once. Each id's copies are counted while its first is
+    chosen, so watching the rows on their way to the stage accounts for every raw row. The other
+    reports come from one summary of the stage as it was written.
     """
     raw = cleaning.mark_missing(read_stage(spark, raw_dir, schemas.RAW), markers)
-    distinct = materialize(cleaning.first_copies(raw, count_as="copies"))
+    funnel = Observation()
+    distinct = cleaning.first_copies(raw, count_as="copies").observe(funnel, *_funnel_counts())
     cleaned = hand_over(cleaning.tidy(distinct), cleaned_dir, schemas.CLEANED)
 
-    summary = materialize(_summarize(distinct))
-    survivors = cleaning.drop_incomplete(summary)
-    per_bank = survivors.groupBy("bank").agg(F.sum("n_reviews").alias("n_reviews"))
+    summary = materialize(_summarize(cleaned))
+    per_bank = summary.groupBy("bank").agg(F.sum("n_reviews").alias("n_reviews"))
     low_volume = materialize(quality.low_volume_banks(per_bank, min_per_bank))
     if n_low := low_volume.count():
         some = [row.bank for row in low_volume.orderBy("shortfall", "bank").take(3)]
         log.warning("%d banks have fewer than %d reviews, such as %s", n_low, min_per_bank, some)
 
     reports = {
-        "funnel": _funnel(summary),
+        "funnel": observed_counts(spark, funnel),
         "low_volume_banks": low_volume,
-        "quality": quality.quality_report(survivors, F.col("n_reviews")),
+        "quality": quality.quality_report(summary, F.col("n_reviews")),
     }
     return JobResult(cleaned, reports)
 
 
-def _summarize(distinct: DataFrame) -> DataFrame:
-    """Count the rows that look alike once ids and text are blanked and dates are days."""
-    blanked = {name: F.when(F.isnotnull(name), "") for name in ("review_id", "review", "source")}
-    outline = cleaning.normalize_dates(distinct).withColumns(blanked)
-    alike = outline.groupBy(*quality.REPORTED_COLUMNS)
-    return alike.agg(F.count("*").alias("n_reviews"), F.sum("copies").alias("copies"))
+def _summarize(cleaned: DataFrame) -> DataFrame:
+    """Count the rows that look alike once ids are blanked. Text is never null, and not read."""
+    blanked = {name: F.when(F.isnotnull(name), "") for name in ("review_id", "source")}
+    outline = cleaned.withColumns({**blanked, "review": F.lit("")})
+    return quality.count_by(outline, *quality.REPORTED_COLUMNS)
 
 
-def _funnel(summary: DataFrame) -> DataFrame:
-    n, kept = F.col("n_reviews"), cleaning.is_complete()
-    amounts = {
-        "n_loaded": F.col("copies"),
-        "n_duplicate": F.col("copies") - n,
-        "n_incomplete": F.when(~kept, n),
-        "n_kept": F.when(kept, n),
-        "n_undated": F.when(kept & F.isnull("review_date"), n),
-    }
-    return summary.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).fillna(0)
+def _funnel_counts() -> list[Column]:
+    kept = cleaning.is_complete()
+    return [
+        F.sum("copies").alias("n_loaded"),
+        F.sum(F.col("copies") - 1).alias("n_duplicate"),
+        F.count_if(~kept).alias("n_incomplete"),
+        F.count_if(kept).alias("n_kept"),
+        F.count_if(kept & parse_day(F.col("review_date")).isNull()).alias("n_undated"),
+    ]

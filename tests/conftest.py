@@ -14,10 +14,12 @@ from starsift.sources.snapshot import read_table
 from tests import awkward
 from tests.helpers import Stop
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = session_builder("starsift-tests").master("local[*]")
+    builder = session_builder("starsift-tests").master(f"local[*,{TASK_ATTEMPTS}]")
     options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = builder.config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

@@ -7,9 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.operators import cleaning
 from starsift.operators.keywords import global_keywords
 from starsift.operators.tagging import RESULT_COLUMNS
 from starsift.plans import clean, collect, end_to_end, score, themes
@@ -76,6 +78,28 @@ def test_cleaning_accounts_for_every_row_and_warns(spark, space, rows_of, caplog
     assert "fewer than 400" in caplog.text
 
 
+def test_cleaning_writes_text_once_and_counts_a_retried_task_once(
+    spark, space, checkpointed, monkeypatch, tmp_path
+):
+    def reports() -> dict[str, list]:
+        job = clean.clean_reviews(spark, space.table_path("raw_reviews"), space.output("cleaned"))
+        return {name: rows.collect() for name, rows in job.reports.items()}
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("made up for the test")
+
+    undisturbed, tidy = reports(), cleaning.tidy
+    kept = [rows.select("review").collect() for rows in checkpointed if "review" in rows.columns]
+    assert not any(row.review for rows in kept for row in rows)
+    monkeypatch.setattr(cleaning, "tidy", lambda r: tidy(r.mapInArrow(fail_once, r.schema)))
+    for name, rows in reports().items():
+        assert_same_rows(rows, undisturbed[name])
+    assert (tmp_path / "failed").exists()
+
+
 def test_theme_job_reports_themes_shares_and_small_banks(spark, space):
     folders = space.table_path("scored_reviews"), space.output("themed"), space.output("model")
     result = themes.discover_and_assign_themes(spark, *folders, space.table("lexicon"), 3, False)
