@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.operators import typos
 from starsift.operators.dictionary import Dictionary
 from starsift.scratch import materialize
 
@@ -108,27 +109,30 @@ def plural_lemmas(reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
     """Rows of (word, lemma) for the regular plurals in the reviews, as far as spelling can tell.
 
     Both forms must occur in `min_reviews` reviews, and neither may be so much rarer than the other
-    that it is likelier a typo. Of several possible singulars the commonest wins. A misspelling that
-    is common in both forms still passes.
+    that it is likelier a typo. Of several possible singulars the commonest wins. A plural is given
+    up if it is one slip away from a far commoner word that is not its singular, as `hows` is from
+    `shows` and `trnasfers` from `transfers`.
     """
     word = F.col("word")
-    words = F.explode(F.array_distinct(text.words(F.col("review"), MIN_TOKEN_LENGTH)))
-    counts = reviews.select(words.alias("word")).groupBy("word").count()
-    counts = materialize(counts.filter(F.col("count") >= min_reviews))
+    counts = typos.word_counts(reviews, MIN_TOKEN_LENGTH)
+    counts = materialize(counts.filter(F.col("n_reviews") >= min_reviews))
     is_no_plural = word.isin(FALSE_PLURALS) | word.rlike(f"({'|'.join(SINGULAR_ENDINGS)})$")
     guesses = (
         F.when(word.endswith(plural), F.regexp_replace(word, f"{plural}$", singular))
         for plural, singular in PLURAL_ENDINGS.items()
     )
     commonest = F.min_by("lemma", F.struct(-F.col("lemma_count"), "lemma")).alias("lemma")
-    return (
+    plurals = (
         counts.filter(~is_no_plural)
         .withColumn("lemma", F.explode(F.array_compact(F.array(*guesses))))
         .join(counts.toDF("lemma", "lemma_count"), "lemma")
-        .filter((F.col("lemma_count") / F.col("count")).between(*SINGULARS_PER_PLURAL))
+        .filter((F.col("lemma_count") / F.col("n_reviews")).between(*SINGULARS_PER_PLURAL))
         .groupBy("word")
         .agg(commonest)
     )
+    slips = typos.commoner_neighbours(counts).select(word.alias("typo"), "neighbour")
+    is_typo = (word == F.col("typo")) & (F.col("neighbour") != F.col("lemma"))
+    return plurals.join(slips, is_typo, "left_anti")
 
 
 def starter_lexicon(reviews: DataFrame) -> DataFrame:

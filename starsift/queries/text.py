@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.operators import typos
 from starsift.operators.lexicon import (
     FALSE_PLURALS,
+    MIN_TOKEN_LENGTH,
     PLURAL_ENDINGS,
     SINGULAR_ENDINGS,
     plural_lemmas,
 )
 from starsift.queries import sql
 from starsift.queries.workspace import Workspace
+from starsift.scratch import materialize
 
 _WORDS = f"regexp_extract_all({sql.letters_only('review')}, '[a-z]+')"
 _TOKENS = f"""flatten([
@@ -111,20 +114,39 @@ def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_NGRAMS_SQL = f"SELECT ingest_seq, terms FROM {SURFACE_TERMS}"
 
 
+def misspelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that are likely typos, each with the far commoner word that was probably meant."""
+    counts = typos.word_counts(Workspace(spark, data_dir).corpus(), MIN_TOKEN_LENGTH)
+    return typos.corrections(materialize(counts))
+
+
+_WORD_COUNTS = f"""(
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(list_distinct({_WORDS})) AS word FROM scored_reviews)
+    WHERE length(word) >= 3 GROUP BY word)"""
+_SLIPS = f"""(
+    SELECT rare.word, rare.n, common.word AS meant, common.n AS n_meant
+    FROM {_WORD_COUNTS} rare JOIN {_WORD_COUNTS} common ON common.n >= 25 * rare.n
+    WHERE damerau_levenshtein(rare.word, common.word) = 1
+      AND greatest(length(rare.word), length(common.word)) <= 64)"""
+MISSPELLED_WORDS_SQL = f"""
+    SELECT DISTINCT ON (word) word, n AS n_reviews, meant AS correction, n_meant AS n_correct
+    FROM {_SLIPS} ORDER BY n_meant DESC, meant"""
+
+
 def derive_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lemma table learnt from the reviews themselves: each regular plural with its singular."""
     return plural_lemmas(Workspace(spark, data_dir).corpus())
 
 
 DERIVE_LEMMAS_SQL = f"""
-    WITH counts AS (
-        SELECT word, count(*) AS n
-        FROM (SELECT unnest(list_distinct({_WORDS})) AS word FROM scored_reviews)
-        WHERE length(word) >= 3 GROUP BY word HAVING n >= 3),
-    endings(plural, singular) AS (VALUES {", ".join(map(str, PLURAL_ENDINGS.items()))})
-    SELECT many.word, first(one.word ORDER BY one.n DESC, one.word) AS lemma
-    FROM counts many JOIN endings ON ends_with(many.word, plural)
-    JOIN counts one ON one.word = left(many.word, -length(plural)) || singular
-    WHERE 10 * one.n >= many.n AND one.n <= 100 * many.n AND many.word NOT IN {FALSE_PLURALS}
-      AND NOT regexp_matches(many.word, '({"|".join(SINGULAR_ENDINGS)})$')
-    GROUP BY many.word"""
+    WITH counts AS (FROM {_WORD_COUNTS} WHERE n >= 3),
+    endings(plural, singular) AS (VALUES {", ".join(map(str, PLURAL_ENDINGS.items()))}),
+    plurals AS (
+        SELECT many.word, first(one.word ORDER BY one.n DESC, one.word) AS lemma
+        FROM counts many JOIN endings ON ends_with(many.word, plural)
+        JOIN counts one ON one.word = left(many.word, -length(plural)) || singular
+        WHERE 10 * one.n >= many.n AND one.n <= 100 * many.n AND many.word NOT IN {FALSE_PLURALS}
+          AND NOT regexp_matches(many.word, '({"|".join(SINGULAR_ENDINGS)})$')
+        GROUP BY many.word)
+    FROM plurals p ANTI JOIN {_SLIPS} s ON p.word = s.word AND meant <> lemma"""

@@ -2,12 +2,13 @@
 
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift import schemas, settings
-from starsift.operators import cleaning, edits, feeds, joins, keywords, ordering, tfidf
+from starsift.operators import cleaning, edits, feeds, joins, keywords, ordering, tfidf, typos
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.lexicon import Lexicon, plural_lemmas, starter_lexicon
 from starsift.operators.tagging import ThemeMatcher
@@ -70,6 +71,27 @@ def test_only_well_attested_plurals_get_a_lemma(spark):
     assert lemmas == {"fees": "fee", "branches": "branch", "apps": "app"}
 
 
+def test_slips_of_commoner_words_are_no_plurals(spark):
+    # These misspellings are made up for the test.
+    slips = "ates ate eays eay hows trnasfers trnasfer apps"
+    common = "rates days shows how transfers transfer app feel"
+    reviews = texts(spark, [slips] * 3 + [common] * 80 + ["fees fee branches branch"] * 20)
+    expected = {"fees": "fee", "branches": "branch", "apps": "app", "transfers": "transfer"}
+    assert dict(plural_lemmas(reviews).collect()) == expected
+
+
+def test_the_join_on_remainders_finds_exactly_the_words_one_slip_away(spark):
+    def slips(word: str) -> set[str]:
+        cuts = [(word[:n], word[n:]) for n in range(len(word) + 1)]
+        changed = {a + new + b[gone:] for a, b in cuts for new in ("", *"abc") for gone in (0, 1)}
+        return changed | {a + b[:2][::-1] + b[2:] for a, b in cuts}
+
+    words = {"".join(word) for size in range(1, 6) for word in product("abc", repeat=size)}
+    counts = spark.createDataFrame([(word, 1) for word in words], "word string, n_reviews long")
+    found = typos.commoner_neighbours(counts, ratio=1).select("word", "neighbour").collect()
+    assert sorted(found) == sorted((a, b) for a in words for b in slips(a) & words if a != b)
+
+
 def test_keyword_scores_count_empty_reviews(spark, lexicon_table):
     reviews = texts(spark, ["good good app", "slow the app", ""])
     ranked = keywords.surface_keywords(reviews, Lexicon(lexicon_table)).orderBy("term_rank")
