@@ -32,6 +32,22 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
 
 
+def tally(ascending: Column) -> Column:
+    """A sorted array as (item, count): each distinct element and the length of its run."""
+
+    def runs(items: Column) -> Column:
+        def from_ends(ends: Column) -> Column:
+            def run(end: Column, i: Column) -> Column:
+                return named(item=items[end], count=end - F.coalesce(F.get(ends, i - 1), F.lit(-1)))
+
+            return F.transform(ends, run)
+
+        ends = F.transform(items, lambda item, i: F.when(~item.eqNullSafe(F.get(items, i + 1)), i))
+        return let(F.array_compact(ends), from_ends)
+
+    return let(ascending, runs)
+
+
 def digest(*values: Column | str) -> Column:
     """Sixteen bytes that stand for the values in a comparison. Nulls count, and where they are."""
     # JSON would cut timestamps to milliseconds, so their full value goes into a hash beside it.

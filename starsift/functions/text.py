@@ -85,11 +85,6 @@ def char_ngrams(text: Column, sizes: Sequence[int] = GRAM_SIZES) -> Column:
     return F.concat(*(F.regexp_extract_all(text, pattern, 1) for pattern in patterns))
 
 
-def occurrences(items: Column, item: Column) -> Column:
-    """How often an array holds the item."""
-    return F.size(items) - F.size(F.array_remove(items, item))
-
-
 def has_whole_word(text: Column, phrase: Column) -> Column:
     """Whether the phrase occurs somewhere with no a-z letter directly before or after it."""
     escaped = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")

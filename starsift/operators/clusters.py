@@ -1,9 +1,9 @@
 """Clustering whole tables: all reviews by their words, and all terms by their spelling."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let, named
+from starsift.functions.expressions import tally
 from starsift.functions.text import char_ngrams
 from starsift.operators import tfidf
 from starsift.operators.joins import lookup_join
@@ -37,12 +37,12 @@ def review_clusters(reviews: DataFrame, lexicon: Lexicon, k: int = N_THEMES) ->
     A review without any vocabulary term stays outside, in cluster 0.
     """
     corpus = lexicon.with_base_terms(reviews.select("ingest_seq", "review"))
-    weighted = tfidf.with_weights(corpus, tfidf.fit(corpus, []), [])
-    n_terms = F.size("weights")
+    weighted = tfidf.weigh(corpus, "ingest_seq")
+    n_terms, vector = F.size("weights"), F.arrays_zip("weights.term", "weights.weight").cast(VECTOR)
     vectors = materialize(weighted.select("ingest_seq", "weights")).select(
         "ingest_seq",
         n_terms.alias("n_terms"),
-        F.when(n_terms > 0, F.col("weights").cast(VECTOR)).alias("vector"),
+        F.when(n_terms > 0, vector).alias("vector"),
     )
     clustering = fit_kmeans(vectors, k)
     members = lookup_join(clustering.members, materialize(_cluster_names(clustering)), ["cluster"])
@@ -51,29 +51,13 @@ def review_clusters(reviews: DataFrame, lexicon: Lexicon, k: int = N_THEMES) ->
     return clustered.select("ingest_seq", "n_terms", "cluster_id", theme, "sq_distance")
 
 
-def _tally(ascending: Column) -> Column:
-    """A sorted array as (feature, value): each distinct element and the length of its run."""
-    run_ends = F.transform(
-        ascending, lambda item, i: F.when(~item.eqNullSafe(F.get(ascending, i + 1)), i)
-    )
-
-    def runs(ends: Column) -> Column:
-        def run(end: Column, i: Column) -> Column:
-            length = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
-            return named(feature=ascending[end], value=length.cast("double"))
-
-        return F.transform(ends, run)
-
-    return let(F.array_compact(run_ends), runs)
-
-
 def term_families(
     reviews: DataFrame, lexicon: Lexicon, k: int = 20, min_reviews: int = 5
 ) -> DataFrame:
     """Cluster every term in regular use by its character n-grams, so variants fall together."""
     counts = tfidf.term_counts(lexicon.with_surface_terms(reviews), [])
     in_use = counts.filter(F.isnotnull("term") & (F.col("n_reviews") >= min_reviews))
-    vector = let(F.sort_array(char_ngrams(F.col("term"))), _tally).alias("vector")
+    vector = tally(F.sort_array(char_ngrams(F.col("term")))).cast(VECTOR).alias("vector")
     terms = materialize(in_use.select("term", "n_reviews", vector))
     clustered = _with_clusters(terms, fit_kmeans(terms, k).members)
     return clustered.select("term", "n_reviews", "cluster_id", "sq_distance")

@@ -3,8 +3,9 @@
 A corpus is the rows that agree in the `groups` columns, which must not be null; without groups it
 is the whole table. Each row brings its terms as the array `terms`.
 
-Fitting takes two passes and shuffles no review. The first counts terms, combined inside each task
-and spread by term. The second hands each row its corpus's small vocabulary and weighs it in place.
+The text is tokenised once, into sparse count vectors. Fitting then takes two passes over these and
+shuffles none of them. The first adds up the counts, combined inside each task and spread by term.
+The second hands each vector its corpus's small vocabulary and weighs it in place.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import constant, let, named
-from starsift.functions.text import occurrences
+from starsift.functions.expressions import constant, let, named, tally
 from starsift.operators.joins import lookup_join
 from starsift.operators.ordering import top_per_group
 from starsift.scratch import materialize
@@ -25,18 +25,33 @@ VOCABULARY_SIZE = 50
 SCORE_PLACES = 12
 
 
+def count_vectors(corpus: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, each row's distinct `terms`, and `repeats`: a map of the counts above 1.
+
+    The repeated terms come first, in the order of the map.
+    """
+    terms = F.col("terms")
+    repeated = F.filter(tally(F.sort_array(terms)), lambda run: run["count"] > 1)
+    repeats = F.when(F.size("distinct") < F.size(terms), F.map_from_entries(repeated))
+    in_order = F.coalesce(F.array_union(F.map_keys("repeats"), "distinct"), "distinct")
+    counted = corpus.withColumn("distinct", F.array_distinct(terms)).withColumn("repeats", repeats)
+    return counted.select(*columns, in_order.alias("terms"), "repeats")
+
+
 def term_counts(corpus: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each term's occurrences and the number of rows holding it.
 
     Every row also holds the null term once, so that term's counts are the size of the corpus.
     """
-    in_order = F.sort_array(F.array_append("terms", F.lit(None).cast("string")))
-    listed = corpus.select(*groups, in_order.alias("terms"))
-    exploded = listed.select("*", F.posexplode_outer("terms").alias("place", "term"))
-    repeat = F.col("term") == F.get("terms", F.col("place") - 1)
-    return exploded.groupBy(*groups, "term").agg(
-        F.count("*").alias("n_occurrences"), (F.count("*") - F.count_if(repeat)).alias("n_reviews")
-    )
+    return _totals(count_vectors(corpus, *groups), groups)
+
+
+def _totals(vectors: DataFrame, groups: Sequence[str]) -> DataFrame:
+    held = F.posexplode_outer(F.array_append("terms", F.lit(None).cast("string")))
+    cells = vectors.select(*groups, "repeats", held.alias("place", "term"))
+    count = F.coalesce(F.get(F.map_values("repeats"), "place"), F.lit(1))
+    totals = F.sum(count).alias("n_occurrences"), F.count("*").alias("n_reviews")
+    return cells.groupBy(*groups, "term").agg(*totals)
 
 
 def most_frequent(counts: DataFrame, groups: Sequence[str], size: int) -> DataFrame:
@@ -92,27 +107,32 @@ def _unit_length(entries: Column) -> Column:
     return let(F.sqrt(squares), scaled)
 
 
-def with_weights(corpus: DataFrame, fitted: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add `corpus_size` and `weights`: the row's unit vector as (term, weight), in term order.
+def _with_weights(vectors: DataFrame, fitted: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add `corpus_size` and `weights`: a unit vector of (term, count, weight), in term order.
 
     With groups, the rows of a corpus that has no vocabulary get null.
     """
-    terms, known = F.col("terms"), F.col("known")
 
-    def weigh(term: Column) -> Column:
-        idf = F.element_at("idfs", F.array_position(known, term).cast("int"))
-        return named(term=term, weight=occurrences(terms, term) * idf)
+    def cell(term: Column) -> Column:
+        count = F.coalesce(F.try_element_at("repeats", term), F.lit(1))
+        idf = F.element_at("idfs", F.array_position("known", term).cast("int"))
+        return named(term=term, count=count, weight=count * idf)
+
+    weights = let(F.transform(F.array_intersect("known", "terms"), cell), _unit_length)
+    return _with_model(vectors, fitted, groups).withColumn("weights", weights).drop("known", "idfs")
+
 
-    weights = let(F.transform(F.array_intersect(known, terms), weigh), _unit_length)
-    return _with_model(corpus, fitted, groups).withColumn("weights", weights).drop("known", "idfs")
+def weigh(corpus: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Each row's key and `weights`, its unit vector over one corpus-wide vocabulary."""
+    vectors = materialize(count_vectors(corpus, key))
+    fitted = vocabulary(_totals(vectors, []), [], size)
+    return _with_weights(vectors, fitted, []).select(key, "weights")
 
 
 def weight_matrix(corpus: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The non-zero cells of the row-by-term matrix over one corpus-wide vocabulary."""
-    weighted = with_weights(corpus, fit(corpus, [], size), [])
-    cells = weighted.select(key, "terms", F.inline_outer("weights")).dropna(subset="term")
-    count = occurrences(F.col("terms"), F.col("term")).cast("bigint")
-    return cells.select(key, "term", count.alias("n_occurrences"), "weight")
+    cells = weigh(corpus, key, size).select(key, F.inline_outer("weights")).dropna(subset="term")
+    return cells.select(key, "term", F.col("count").cast("long").alias("n_occurrences"), "weight")
 
 
 class Ranking(NamedTuple):
@@ -126,8 +146,8 @@ class Ranking(NamedTuple):
 
 def top_keywords(corpus: DataFrame, ranking: Ranking) -> DataFrame:
     """Rows of the ranking's groups, `term`, `term_rank` and `score`."""
-    groups, corpus = ranking.groups, _slim(corpus, ranking.groups)
-    scored = _with_scores(corpus, term_counts(corpus, groups), ranking, "scores")
+    groups, vectors = ranking.groups, _stored_vectors(corpus, ranking.groups)
+    scored = _with_scores(vectors, _totals(vectors, groups), ranking, "scores")
     # The outer form keeps Spark from weighing each row twice, once just to skip empty ones.
     return _best(scored.select(*groups, F.inline_outer("scores")), ranking)
 
@@ -135,31 +155,32 @@ def top_keywords(corpus: DataFrame, ranking: Ranking) -> DataFrame:
 def top_keywords_together(corpus: DataFrame, *rankings: Ranking) -> list[DataFrame]:
     """`top_keywords` for several rankings of the same rows, in the same two passes."""
     groups = list(dict.fromkeys(name for ranking in rankings for name in ranking.groups))
-    corpus, counts = _slim(corpus, groups), materialize(term_counts(corpus, groups))
+    vectors = _stored_vectors(corpus, groups)
+    counts = materialize(_totals(vectors, groups))
     totals = [F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews")]
     names = [f"scores_{index}" for index in range(len(rankings))]
     for name, ranking in zip(names, rankings):
         rolled_up = counts.groupBy(*ranking.groups, "term").agg(*totals)
-        corpus = _with_scores(corpus, rolled_up, ranking, name)
-    each = corpus.select(*groups, F.posexplode_outer(F.array(*names)).alias("ranking", "scores"))
+        vectors = _with_scores(vectors, rolled_up, ranking, name)
+    each = vectors.select(*groups, F.posexplode_outer(F.array(*names)).alias("ranking", "scores"))
     cells = each.select(*groups, "ranking", F.inline_outer("scores"))
     sums = materialize(cells.groupBy(*groups, "ranking", "term").agg(F.sum("score").alias("score")))
     return [_best(sums.filter(F.col("ranking") == index), r) for index, r in enumerate(rankings)]
 
 
-def _slim(corpus: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _stored_vectors(corpus: DataFrame, groups: Sequence[str]) -> DataFrame:
     """ingest_seq stays so that equal reviews are spread, should the vocabularies need a join."""
-    return corpus.select("ingest_seq", *groups, "terms")
+    return materialize(count_vectors(corpus, "ingest_seq", *groups))
 
 
-def _with_scores(corpus: DataFrame, counts: DataFrame, ranking: Ranking, name: str) -> DataFrame:
+def _with_scores(vectors: DataFrame, counts: DataFrame, ranking: Ranking, name: str) -> DataFrame:
     """Add what the row gives to the mean weight of each of its terms."""
     fitted = vocabulary(counts, ranking.groups, ranking.vocabulary_size)
     supported = fitted.filter(F.col("corpus_size") >= ranking.min_reviews)
     size = F.col("corpus_size")
     scores = F.transform("weights", lambda cell: named(term=cell.term, score=cell.weight / size))
-    weighted = with_weights(corpus, supported, ranking.groups)
-    return weighted.select(*corpus.columns, scores.alias(name))
+    weighted = _with_weights(vectors, supported, ranking.groups)
+    return weighted.select(*vectors.columns, scores.alias(name))
 
 
 def _best(cells: DataFrame, ranking: Ranking) -> DataFrame:

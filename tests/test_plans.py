@@ -35,8 +35,8 @@ def test_cleaning_combines_copies_before_its_only_shuffle(spark, snapshots):
 @pytest.mark.parametrize(
     "name", ["global_keywords", "bank_keywords", "tfidf_weights", "emerging_complaints"]
 )
-def test_keyword_pass_tokenises_once_and_shuffles_no_review(plan_of, name):
-    plan = plan_of(name)
+def test_keyword_pass_tokenises_once_and_shuffles_no_review(plan_of, checkpointed, name):
+    plan = plan_of(name) + "".join(map(physical, checkpointed))
     assert plan.count("regexp_extract_all") == 1
     assert not re.search(r"hashpartitioning\([^)]*ingest_seq|Python|Cartesian|NestedLoop", plan)
 
@@ -92,9 +92,9 @@ def test_quotes_are_ranked_without_their_text(spark, snapshots, beyond_limits, c
     assert "quote" in shuffled_columns(ranking) and "review_text" not in shuffled_columns(ranking)
 
 
-def test_theme_job_tokenises_twice_and_tags_once(spark, snapshots, checkpointed):
+def test_theme_job_tokenises_once_and_tags_once(spark, snapshots, checkpointed):
     space = Workspace(spark, snapshots["awkward"])
     folders = space.table_path("scored_reviews"), space.output("themed"), space.output("model")
     result = themes.discover_and_assign_themes(spark, *folders, space.table("lexicon"))
     plans = "".join(map(physical, [*checkpointed, result.rows, *result.reports.values()]))
-    assert plans.count("lower(") == 2 and "Contains(" not in plans
+    assert plans.count("lower(") == 1 and "Contains(" not in plans
