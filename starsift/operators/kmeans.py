@@ -2,17 +2,23 @@
 
 MLlib's k-means starts from rows drawn partition by partition, so its clusters change with the
 layout of the input, and it may leave clusters empty. Here every vector starts in a cluster chosen
-by its hash, so the first means already rest on all rows. The means stay a table throughout.
+by its hash, so the first means already rest on all rows.
+
+Means that are measured to be small are broadcast, and a pass shuffles nothing but their sums.
+Larger ones stay a table, and meet the points' components by feature.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import fits_broadcast, lookup_join, salted_join
 from starsift.operators.ordering import top_per_group
 from starsift.scratch import materialize, work_area
 
@@ -41,7 +47,8 @@ def fit_kmeans(rows: DataFrame, k: int, seed: int = 42) -> Clustering:
     cluster is empty and almost no row is nearer to another cluster's mean. Each pass lowers the sum
     of squared distances, so that point is always reached.
     """
-    points = materialize(rows.groupBy("vector").agg(F.count("*").alias("copies"))).dropna()
+    distinct = rows.groupBy("vector").agg(F.count("*").alias("copies"))
+    points = materialize(distinct.withColumn("point", F.monotonically_increasing_id())).dropna()
     k = max(1, min(k, points.count()))
     points = points.withColumn("cluster", F.pmod(F.hash(F.lit(seed), "vector"), F.lit(k)))
     with work_area(rows.sparkSession, "kmeans") as area:
@@ -52,7 +59,7 @@ def fit_kmeans(rows: DataFrame, k: int, seed: int = 42) -> Clustering:
             empty = [cluster for cluster in range(k) if sizes and cluster not in sizes]
             misplaced = measured.filter("nearest != cluster").agg(F.sum("copies")).first()[0] or 0
             if not empty and misplaced <= MAX_MISPLACED_SHARE * sum(sizes.values()):
-                return Clustering(materialize(measured.drop("copies", "nearest")), means)
+                return Clustering(materialize(measured.drop("point", "copies", "nearest")), means)
             points = _regrouped(measured, empty)
 
 
@@ -64,27 +71,50 @@ def _means(points: DataFrame, sizes: list[int | None]) -> DataFrame:
     """An empty cluster has null for its size, its means and all distances to it."""
 
     def share(cluster: int) -> Column:
-        return F.when(F.col("cluster") == cluster, F.col("value") * F.col("copies")).otherwise(0)
+        return F.when(F.col("cluster") == cluster, F.col("amount")).otherwise(0)
 
     cells = points.select("cluster", "copies", F.inline("vector"))
-    totals = cells.groupBy("feature").agg(_per_cluster(len(sizes), share).alias("total"))
+    sums = cells.groupBy("feature", "cluster").agg(F.sum(F.expr("value * copies")).alias("amount"))
+    totals = sums.groupBy("feature").agg(_per_cluster(len(sizes), share).alias("total"))
     divisors = constant(sizes, "array<long>")
     mean = F.zip_with("total", divisors, lambda total, size: F.round(total / size, _MEAN_PLACES))
     return totals.select("feature", mean.alias("mean"))
 
 
-def _with_distances(points: DataFrame, means: DataFrame, k: int) -> DataFrame:
-    """Add `sq_distance` and the `nearest` cluster, which on a tie is the point's own."""
+def _distances_by_broadcast(points: DataFrame, means: DataFrame, k: int) -> DataFrame:
+    table = means.toPandas()
+    matrix = np.array(table["mean"].tolist(), float).reshape(-1, k)
+    shared = points.sparkSession.sparkContext.broadcast((pd.Index(table["feature"]), matrix.T))
+
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        features, centres = shared.value
+        norms = (centres**2).sum(axis=1)
+        for vectors in batches:
+            names, values = (part.to_numpy(False) for part in vectors.flatten().flatten())
+            rows, places = vectors.value_parent_indices().to_numpy(), features.get_indexer(names)
+            terms = (values * (values - 2 * centre[places]) for centre in centres)
+            gaps = np.stack([np.bincount(rows, term) for term in terms], axis=1) + norms
+            flat = pa.array(gaps.ravel(), from_pandas=True)
+            yield pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * k, flat)
+
+    return points.withColumn("distances", F.arrow_udf(measure, "array<double>")("vector"))
+
+
+def _distances_by_join(points: DataFrame, means: DataFrame, k: int) -> DataFrame:
     mean, value = F.col("mean"), F.col("value")
     squares = means.agg(_per_cluster(k, lambda c: mean[c] * mean[c]))
     norms = constant(squares.first()[0], "array<double>")
-    cells = lookup_join(points.select("*", F.inline("vector")), means, ["feature"])
-    products = cells.groupBy(*points.columns).agg(
-        _per_cluster(k, lambda c: value * mean[c]).alias("dots"), F.sum(value * value).alias("norm")
-    )
-    distances = F.zip_with("dots", norms, lambda dot, norm: F.col("norm") - 2 * dot + norm)
+    cells = salted_join(points.select("point", F.inline("vector")), means, ["feature"])
+    gaps = _per_cluster(k, lambda c: value * (value - 2 * mean[c]))
+    distances = F.zip_with(gaps, norms, lambda gap, norm: gap + norm).alias("distances")
+    return points.join(cells.groupBy("point").agg(distances), "point")
+
+
+def _with_distances(points: DataFrame, means: DataFrame, k: int) -> DataFrame:
+    """Add `sq_distance` and the `nearest` cluster, which on a tie is the point's own."""
+    measure = _distances_by_broadcast if fits_broadcast(means) else _distances_by_join
     rounded = F.transform("distances", lambda distance: F.rint(distance * 10**_DISTANCE_PLACES))
-    measured = products.withColumn("distances", distances).withColumn("rounded", rounded)
+    measured = measure(points, means, k).withColumn("rounded", rounded)
     own, least = F.col("cluster"), F.array_min("rounded")
     other = F.array_position("rounded", least).cast("int") - 1
     return measured.select(
@@ -99,7 +129,7 @@ def _regrouped(measured: DataFrame, empty: list[int]) -> DataFrame:
     cluster = F.col("nearest")
     if empty:
         order = [F.round("sq_distance", _DISTANCE_PLACES).desc(), "vector"]
-        farthest = top_per_group(measured, [], order, len(empty), "place").select("vector", "place")
-        measured = lookup_join(measured, materialize(farthest), ["vector"], "left")
+        farthest = top_per_group(measured, [], order, len(empty), "place").select("point", "place")
+        measured = lookup_join(measured, materialize(farthest), ["point"], "left")
         cluster = F.coalesce(F.get(F.lit(empty), F.col("place") - 1), cluster)
-    return measured.select("vector", "copies", cluster.alias("cluster"))
+    return measured.select("vector", "copies", "point", cluster.alias("cluster"))
