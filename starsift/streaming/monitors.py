@@ -4,6 +4,8 @@ None uses a watermark, because a review that comes months late still has to corr
 Only counts are kept between batches, and each batch writes just the figures that it changed.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,22 +16,23 @@ from starsift.functions.ratios import exact_mean
 from starsift.functions.sentiment import LABELS, NEGATIVE, label_counts
 from starsift.functions.values import valid_rating
 from starsift.operators import tfidf
-from starsift.operators.joins import prefilter
 from starsift.operators.keywords import with_bank
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.quality import count_by
 from starsift.operators.sentiment import in_segments
 from starsift.operators.tagging import ThemeMatcher
 from starsift.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, record
-from starsift.scratch import materialize
+from starsift.sources import files
+from starsift.sources.stages import write_stage
 from starsift.sources.table import Table
-from starsift.streaming.runtime import StreamRun
+from starsift.streaming.runtime import Relay, StreamRun
 
 # A spike is a day with at least this many complaints, and this many times the prior days' mean.
 SPIKE_MIN_COMPLAINTS = 5
 SPIKE_FACTOR = 3
 PRIOR_DAYS = 7
 
+_COUNTS = ("n_occurrences", "n_reviews")
 _DAY = record(bank=STRING, review_date=DATE)
 _TERM = record(bank=STRING, term=STRING)
 DAILY_SENTIMENT = record(
@@ -130,36 +133,38 @@ def bank_vocabulary(
     output_dir: str,
     lexicon: Lexicon,
     size: int = tfidf.VOCABULARY_SIZE,
-) -> StreamingQuery:
+) -> Relay:
     """Keep every bank's term counts, vocabulary and IDF current without rereading old reviews.
 
-    Each batch adds its counts to the written ones. Counts only grow, so a bank's new top terms are
-    among its old ones and those just counted.
+    One query counts the terms of each batch, where a lexicon of any size can be applied. The other
+    adds these counts up in its state, and so touches only the terms that a batch holds. Counts only
+    grow, so a bank's new top terms are among its old ones and those just counted.
     """
     counts = term_counts_table(run.spark, output_dir)
     vocabulary = vocabulary_table(run.spark, output_dir)
-    sizes = Table(run.spark, f"{output_dir}/bank_sizes", TERM_COUNTS, ["bank"])
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        added = materialize(tfidf.term_counts(lexicon.with_surface_terms(batch), ["bank"]))
-        is_term = F.isnotnull("term")
-        changed = counts.upsert(_raised(counts, added.filter(is_term)), tag)
-        changed = changed.union(sizes.upsert(_raised(sizes, added.filter(~is_term)), tag))
-        leaders = tfidf.most_frequent(changed, ["bank"], size).select(*TERM_COUNTS.names)
-        banks = changed.filter(F.isnull("term")).select("bank")
+    increments = f"{output_dir}/term_increments"
+
+    def pass_on(batch: DataFrame, tag: str) -> None:
+        # The folder appears all at once, so a replayed batch is never passed on a second time.
+        if not files.exists(run.spark, folder := f"{increments}/batch-{tag}.parquet"):
+            added = tfidf.term_counts(lexicon.with_surface_terms(batch), ["bank"])
+            write_stage(added, folder, TERM_COUNTS)
+
+    def handle(totals: DataFrame, tag: str) -> None:
+        counts.upsert(totals.filter(F.isnotnull("term")), tag)
+        leaders = tfidf.most_frequent(totals, ["bank"], size).select(*TERM_COUNTS.names)
+        banks = totals.filter(F.isnull("term")).select("bank")
         incumbents = vocabulary.read().join(banks, "bank", "left_semi").select(*TERM_COUNTS.names)
-        newest = (F.max(name).alias(name) for name in ("n_occurrences", "n_reviews"))
+        newest = (F.max(name).alias(name) for name in _COUNTS)
         contenders = leaders.union(incumbents).groupBy(*_TERM.names).agg(*newest)
         vocabulary.upsert(tfidf.vocabulary(contenders, ["bank"], size), tag)
 
-    reviews = with_bank(run.read_stage(scored_dir, schemas.SCORED))
-    return run.start(reviews.select("bank", "review"), handle)
-
-
-def _raised(counts: Table, added: DataFrame) -> DataFrame:
-    """The new totals of the terms that a batch counted."""
-    before = prefilter(counts.read(), added, *_TERM.names)
-    both = added.withColumn("is_added", F.lit(True)).unionByName(before, allowMissingColumns=True)
-    totals = (F.sum(name).alias(name) for name in ("n_occurrences", "n_reviews"))
-    summed = both.groupBy(*_TERM.names).agg(*totals, F.max("is_added").alias("is_added"))
-    return summed.filter("is_added")
+    reviews = with_bank(run.read_stage(scored_dir, schemas.SCORED)).select("bank", "review")
+    counting = replace(run, checkpoint_dir=f"{run.checkpoint_dir}/counting")
+    files.mark_finished(run.spark, increments)
+    feeder = counting.start(reviews, pass_on)
+    if not run.interval:
+        feeder.awaitTermination()
+    added = replace(run, max_files=None).read_stages(increments, "batch-*.parquet", TERM_COUNTS)
+    totals = added.groupBy(*_TERM.names).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return Relay(feeder, run.start_stateful(totals, handle))

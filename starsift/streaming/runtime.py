@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift import schemas, settings
@@ -42,11 +42,18 @@ class StreamRun:
 
     def read_stage(self, folder: str, schema: StructType) -> DataFrame:
         """The files of a stage, as they land."""
-        return self._read(folder, schema, *stages.read_format(folder))
+        reader = self._reader(schema, *stages.read_format(folder))
+        return reader.load(files.require(self.spark, folder))
+
+    def read_stages(self, parent: str, pattern: str, schema: StructType) -> DataFrame:
+        """The files of all stages in a folder whose names match a glob pattern, as they land."""
+        reader = self._reader(schema, *stages.read_format(pattern))
+        return reader.load(f"{files.require(self.spark, parent)}/{pattern}")
 
     def read_pages(self, folder: str) -> DataFrame:
         """The lines of store pages, screened as they land."""
-        return pages.screen_lines(self._read(folder, _LINES, "text", {}))
+        reader = self._reader(_LINES, "text", {})
+        return pages.screen_lines(reader.load(files.require(self.spark, folder)))
 
     def stopped_in_batch(self) -> bool:
         """Whether the last run began a batch that it did not finish, which comes first again."""
@@ -86,11 +93,9 @@ class StreamRun:
         with settings.overridden(self.spark, options):
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
-    def _read(self, folder: str, schema: StructType, form: str, options: Mapping) -> DataFrame:
+    def _reader(self, schema: StructType, form: str, options: Mapping) -> DataStreamReader:
         reader = self.spark.readStream.schema(schema).format(form).options(**options)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.load(files.require(self.spark, folder))
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
 
 @dataclass(frozen=True)
@@ -100,6 +105,14 @@ class Relay:
     first: StreamingQuery
     second: StreamingQuery
 
+    @property
+    def isActive(self) -> bool:
+        return self.first.isActive and self.second.isActive
+
+    def processAllAvailable(self) -> None:
+        self.first.processAllAvailable()
+        self.second.processAllAvailable()
+
     def awaitTermination(self) -> None:
         """Wait until the second has ended. A failure of either stops both and is raised."""
         try:
