@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant
 from starsift.llm.arrays import text_slices
 from starsift.llm.frames import map_texts, share
 from starsift.llm.pii_labelers import KINDS, LABELERS, candidates
 from starsift.llm.pii_rules import Span, certain_spans
 from starsift.llm.weak_supervision import Example, SpanClassifier, fit_classifier, fit_label_model
-from starsift.operators.ordering import top_per_group
 from starsift.scratch import work_area
 
 PiiModel = Mapping[str, SpanClassifier]
@@ -27,6 +27,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,score:double,certain:boolean
 
 _SPAN_TYPES = (pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.bool_())
 _SPANS = pa.list_(pa.struct(zip(Span._fields, _SPAN_TYPES)))
+_SIZES = "map<string,long>"
 _VOTED = "kind string, votes array<int>, traits array<string>, n long"
 _VOTED_TYPES = (pa.string(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.int64())
 
@@ -50,8 +51,9 @@ def fit_pii_model(docs: DataFrame, examples_per_kind: int = 10_000) -> PiiModel:
     """Learn a classifier for each kind of personal data from the column `text` alone.
 
     Reliabilities rest on every candidate of every text; with four labelers, a kind has at most 81
-    patterns of votes to collect. Only the classifiers are fitted on a sample: of each kind's
-    distinct candidates, the `examples_per_kind` with the least hashes.
+    patterns of votes to collect. Only the classifiers are fitted on a sample, drawn by hash: about
+    `examples_per_kind` of each kind's distinct candidates, and in all never more than that number
+    times the number of kinds.
 
     Null text is empty, and repeated rows each count. A kind without candidates, as every kind of an
     empty table, keeps its labelers' prior reliabilities.
@@ -59,10 +61,12 @@ def fit_pii_model(docs: DataFrame, examples_per_kind: int = 10_000) -> PiiModel:
     with work_area(docs.sparkSession, "pii") as area:
         voted = docs.select("text").mapInArrow(_vote, _VOTED)
         distinct = area.table(voted.groupBy("kind", "votes", "traits").agg(F.sum("n").alias("n")))
-        patterns = sorted(distinct.groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect())
-        lot = [F.xxhash64("votes", "traits"), "votes", "traits"]
-        drawn = top_per_group(distinct, ["kind"], lot, examples_per_kind, "place")
-        sample = sorted(drawn.select("kind", "votes", "traits").collect())
+        sizes = F.sum("n").alias("n"), F.count("*").alias("n_distinct")
+        patterns = sorted(distinct.groupBy("kind", "votes").agg(*sizes).collect())
+        per_kind = {kind: sum(p.n_distinct for p in patterns if p.kind == kind) for kind in KINDS}
+        lot = F.pmod(F.xxhash64("votes", "traits"), constant(per_kind, _SIZES)[F.col("kind")])
+        drawn = distinct.select("kind", "votes", "traits").filter(lot < examples_per_kind)
+        sample = drawn.orderBy(lot, *drawn.columns).take(examples_per_kind * len(KINDS))
 
     def fit(kind: str) -> SpanClassifier:
         own = [row for row in patterns if row.kind == kind]
