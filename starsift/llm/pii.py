@@ -52,8 +52,8 @@ def fit_pii_model(docs: DataFrame, examples_per_kind: int = 10_000) -> PiiModel:
 
     Reliabilities rest on every candidate of every text; with four labelers, a kind has at most 81
     patterns of votes to collect. Only the classifiers are fitted on a sample, drawn by hash: about
-    `examples_per_kind` of each kind's distinct candidates, and in all never more than that number
-    times the number of kinds.
+    `examples_per_kind` of each kind's distinct candidates, and in all never more than twice that
+    number times the number of kinds.
 
     Null text is empty, and repeated rows each count. A kind without candidates, as every kind of an
     empty table, keeps its labelers' prior reliabilities.
@@ -66,7 +66,7 @@ def fit_pii_model(docs: DataFrame, examples_per_kind: int = 10_000) -> PiiModel:
         per_kind = {kind: sum(p.n_distinct for p in patterns if p.kind == kind) for kind in KINDS}
         lot = F.pmod(F.xxhash64("votes", "traits"), constant(per_kind, _SIZES)[F.col("kind")])
         drawn = distinct.select("kind", "votes", "traits").filter(lot < examples_per_kind)
-        sample = drawn.orderBy(lot, *drawn.columns).take(examples_per_kind * len(KINDS))
+        sample = sorted(drawn.take(2 * examples_per_kind * len(KINDS)))
 
     def fit(kind: str) -> SpanClassifier:
         own = [row for row in patterns if row.kind == kind]
