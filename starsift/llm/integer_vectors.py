@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from functools import reduce
 from hashlib import sha256
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ _TOTAL = pa.struct({"cell": pa.int32(), "n": pa.int64(), "sums": pa.list_(pa.dec
 
 def is_finite_vector(vector: str) -> Column:
     """Whether a vector is there and holds no null, NaN or infinity."""
-    return F.forall(vector, lambda x: F.abs(x) < float("inf")).eqNullSafe(True)
+    # Unlike a lambda, these searches are compiled. One that fails beside a null gives null.
+    found = (F.array_contains(vector, F.lit(name).cast("float")) for name in ("nan", "inf", "-inf"))
+    return reduce(or_, found).eqNullSafe(False)
 
 
 def quantize(values: np.ndarray | list, scale: int) -> np.ndarray:

@@ -53,11 +53,11 @@ class Codebooks:
         return max(n_parts * width, n_entries)
 
     def search(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By part and row, the parts and their nearest entries; and each row's squared error."""
+        """By part and row: the parts, their nearest entries and the squared distances to these."""
         n_parts, _, width = self.entries.shape
         parts = _cut(vectors, n_parts, width, self.scale)
         indexes, distances, _ = zip(*map(nearest_entries, parts, self.entries))
-        return parts, np.stack(indexes), np.stack(distances).sum(axis=0, dtype=object)
+        return parts, np.stack(indexes), np.stack(distances)
 
 
 def _cut(vectors: pa.Array, n_parts: int, width: int, scale: int) -> np.ndarray:
@@ -135,7 +135,8 @@ def encode_vectors(rows: DataFrame, books: Codebooks) -> DataFrame:
         for vectors in in_slices(batches, shared.value.values_per_row):
             if not n_entries or list_values(vectors).lengths.max() > n_parts * width:
                 raise ValueError("The codebooks were not fitted on vectors as long as these")
-            _, indexes, errors = shared.value.search(vectors)
+            _, indexes, distances = shared.value.search(vectors)
+            errors = distances.sum(axis=0, dtype=object)
             codes = Ragged(indexes.T.astype(np.uint8).ravel(), bounds_of([n_parts] * len(vectors)))
             columns = [codes.to_binary(), integer_vectors.as_longs(errors)]
             yield pa.StructArray.from_arrays(columns, ["code", "error"])

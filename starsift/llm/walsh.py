@@ -42,23 +42,23 @@ def walsh_hadamard(rows: np.ndarray) -> np.ndarray:
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> Nearest:
     """The entry nearest to each part, on a tie the one of lower index.
 
-    The entry with the closest sum of components sets the mark. Every other entry is given up as
-    soon as its running total shows that it cannot beat the best so far.
+    The entry that is closest at sequency 0 sets the mark. Every other entry is given up
+    as soon as its running total exceeds the best so far, that is, when it has no room left.
     """
     length = padded_length(parts.shape[1])
     waves, book = map(walsh_hadamard, widened(parts, entries, squares=length * length))
-    opening = (waves[0] - book[0][:, None]) ** 2
+    opening = (waves[0] - book[0, :, None]) ** 2
     guess = opening.argmin(axis=0)
-    best, least = guess.copy(), ((waves - book[:, guess]) ** 2).sum(axis=0)
+    best, least = guess.copy(), ((waves - book.take(guess, axis=1)) ** 2).sum(axis=0)
     n_terms = opening.size + (length - 1) * len(parts)
     for entry, totals in enumerate(opening):
-        allowed = np.where(entry < best, least, least - 1)
-        alive = np.flatnonzero((totals <= allowed) & (guess != entry))
-        totals = totals[alive]
+        (alive,) = ((totals <= least) & (guess != entry)).nonzero()
+        room = (least - totals).take(alive)
         for sequency in range(1, length):
             n_terms += len(alive)
-            totals = totals + (waves[sequency, alive] - book[sequency, entry]) ** 2
-            hopeful = np.flatnonzero(totals <= allowed[alive])
-            alive, totals = alive[hopeful], totals[hopeful]
-        best[alive], least[alive] = entry, totals
+            room -= (waves[sequency].take(alive) - book[sequency, entry]) ** 2
+            (hopeful,) = (room >= 0).nonzero()
+            alive, room = alive.take(hopeful), room.take(hopeful)
+        least[alive] -= room
+        best[alive[(room > 0) | (entry < best[alive])]] = entry
     return Nearest(best, least // length, n_terms)
