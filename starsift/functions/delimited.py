@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+_END_OF_RECORD = r'\A[^"]*+"(?:[^"\n]++|"[^"]*+")*+(?:\n|\z)'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 
 
@@ -40,6 +41,11 @@ def split_records(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields)
 
 
+def rest_of_record(text: Column) -> Column:
+    """Of text that begins inside quotes, all up to the end of that record; '' if it goes on."""
+    return F.regexp_extract(text, _END_OF_RECORD, 0)
+
+
 def line_blocks(text: Column, size: int) -> Column:
     """The text cut into runs of whole lines, each of about `size` characters."""
     return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}+[^\n]*+\n?"), 0)

@@ -17,7 +17,7 @@ _DEFAULTS = {
     MAX_BROADCAST_BYTES: 64 * 2**20,
     MAX_INLINE_ENTRIES: 50_000,
     HOT_KEY_ROWS: 25_000,
-    FILE_BLOCK_BYTES: 2**20,
+    FILE_BLOCK_BYTES: 2**17,
     MAX_RECORD_BYTES: 2**28,
     BUCKET_BYTES: 2**28,
 }

@@ -46,6 +46,7 @@ _LONGEST_LINE = "mapreduce.input.linerecordreader.line.maxlength"
 _SCANNED = "file_id string, file_name string, block array<long>, content binary, size long"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _INFLATED_BYTES = 2**20
+_TASK_BYTES = 2**24
 
 
 def read_blocks(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -65,7 +66,9 @@ def read_blocks(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
         F.concat_ws(" ", *place).alias("split"), F.col("value").cast("binary").alias("line")
     )
     cut = partial(_cut, block_bytes=settings.limit(spark, settings.FILE_BLOCK_BYTES), most=longest)
-    return _accounted(materialize(own.mapInArrow(cut, _SCANNED)))
+    # Opening small files takes many tasks, but once they are read, their bytes decide.
+    tasks = max(spark.sparkContext.defaultParallelism, files.size(spark, folder) // _TASK_BYTES)
+    return _accounted(materialize(own.mapInArrow(cut, _SCANNED)).coalesce(tasks))
 
 
 def _runs(batches: Iterable[pa.RecordBatch], ending: bytes) -> Iterator[tuple[object, Iterator]]:

@@ -153,15 +153,14 @@ def _parse_whole(blocks: DataFrame) -> DataFrame:
     return materialize(_as_pieces(parsed.withColumns(layout)))
 
 
-def _parse_cut(blocks: DataFrame) -> DataFrame:
-    """Parse files of several blocks. Only counts are gathered per file.
+def _joints(blocks: DataFrame) -> DataFrame:
+    """For each block: whether it begins `inside` quotes, whether it `begins_piece`, and which.
 
-    A block that follows an odd number of quotes begins inside a field, and is joined to the one
-    before it. Every piece then holds whole records and can be parsed on its own.
+    A block is inside quotes after an odd number of them. It still begins a piece, with whatever
+    follows that record, unless the record outlasts it. Only counts are gathered per file.
     """
     whole_file = Window.partitionBy("file_id")
     so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begins_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
     largest = settings.limit(blocks.sparkSession, settings.MAX_RECORD_BYTES)
     fault = _unparsable(F.every("is_utf8").over(whole_file), F.sum("quotes").over(whole_file))
     fault = fault.when(F.max("bytes").over(whole_file) > largest, "oversized_record")
@@ -170,25 +169,42 @@ def _parse_cut(blocks: DataFrame) -> DataFrame:
         "block",
         F.is_valid_utf8(_text()).alias("is_utf8"),
         delimited.quote_count(_text()).alias("quotes"),
+        (delimited.rest_of_record(_text()) != "").alias("would_end_record"),
         F.length("content").alias("bytes"),
     )
-    joints = (
-        measured.withColumn("begins_piece", begins_record)
+    return (
+        measured.withColumn("inside", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
+        .withColumn("begins_piece", ~F.col("inside") | F.col("would_end_record"))
         .withColumn("piece", F.count_if("begins_piece").over(so_far))
         .withColumn("bytes", F.sum("bytes").over(Window.partitionBy("file_id", "piece")))
-        .withColumn("fault", fault)
-        .withColumn("piece", F.count_if(F.col("begins_piece") | F.isnotnull("fault")).over(so_far))
-        .select("file_id", "block", "piece", "fault")
+        .select("file_id", "block", "inside", "begins_piece", "piece", fault.alias("fault"))
+    )
+
+
+def _whole_records(blocks: DataFrame) -> DataFrame:
+    """Each `piece` with its `text`. Only the ends of records that were cut in two are shuffled."""
+    placed = lookup_join(blocks.drop("fault"), materialize(_joints(blocks)), ["file_id", "block"])
+    text, inside, begins = _text(), F.col("inside"), F.col("begins_piece")
+    ending = F.when(begins, delimited.rest_of_record(text)).otherwise(text)
+    endings = (
+        placed.filter(inside & F.isnull("fault"))
+        .groupBy("file_id", (F.col("piece") - begins.cast("int")).alias("piece"))
+        .agg(_concat_in_order(ending, "block").alias("ending"))
     )
-    text = F.col("text")
-    unmarked = F.when(F.col("piece") == 1, delimited.without_byte_order_mark(text)).otherwise(text)
-    pieces = materialize(
-        lookup_join(blocks.drop("fault"), materialize(joints), ["file_id", "block"])
-        .groupBy(*_FILE, "piece", "fault")
-        .agg(_concat_in_order(F.when(F.isnull("fault"), _text()), "block").alias("text"))
-        .withColumn("records", _sound_records(unmarked))
-        .drop("text")
+    own = (
+        F.when(inside, F.substr(text, F.length(ending) + 1))
+        .when(F.col("piece") == 1, delimited.without_byte_order_mark(text))
+        .otherwise(text)
     )
+    mended = lookup_join(placed.filter(begins), materialize(endings), ["file_id", "piece"], "left")
+    return mended.select(*_FILE, "piece", "fault", F.concat_ws("", own, "ending").alias("text"))
+
+
+def _parse_cut(blocks: DataFrame) -> DataFrame:
+    """Parse files of several blocks piece by piece, then tell each piece of its file's shape."""
+    whole_file = Window.partitionBy("file_id")
+    parsed = _whole_records(blocks).withColumn("records", _sound_records(F.col("text")))
+    pieces = materialize(parsed.drop("text"))
     first_record = F.get("records", 0)
     shapes = pieces.select(
         "file_id",
