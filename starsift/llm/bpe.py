@@ -145,7 +145,8 @@ def _equal_rows(left: Ragged, right: Ragged) -> np.ndarray:
 class Tokenizer:
     """Column functions for one vocabulary, whose size does not depend on the corpus.
 
-    A null text is empty, and every row is encoded on its own.
+    A null text is empty, every row is encoded on its own, and an empty table stays empty. A very
+    long text is encoded whole by one task, in memory of up to some 30 times its size.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):

@@ -106,7 +106,9 @@ def format_chats(
 
     Every row is a turn, repeated rows too. Equal turn numbers are ordered by role and content, and
     null ones come last, in the null segment. A null role, text or list of parts is empty, a part
-    without a type is text, and a null `conv_id` is a conversation. Other columns are ignored.
+    without a type is text, and a null `conv_id` is a conversation. Other columns are ignored. An
+    empty table gives no rows. Texts are never cut. Rows with the same turn number, or with none,
+    always share one segment, so number the turns of a very long conversation.
     """
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
     in_segment = Window.partitionBy("conv_id", "segment")

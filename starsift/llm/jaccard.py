@@ -55,7 +55,8 @@ def jaccard_join(
     the Jaccard similarity of their sets is at least `threshold`. `component_id` is the least id
     that links lead to, and null only if all those ids are. A repeated row links with its repeats.
     For such ids, `row` (see `row_key`) and `component` (a number, or null without links) tell rows
-    and groups apart. Other columns of `docs` are ignored.
+    and groups apart. Other columns of `docs` are ignored, and an empty table gives no rows. A very
+    long text is shingled whole by one task, in memory of up to some 30 times its size.
 
     `count_links=False` leaves out `n_links`, and with it all work that grows with the square of a
     crowd of near copies. `boundary` overrides the choice by cost and cannot change the result.

@@ -114,7 +114,8 @@ def identify_languages(
 
     A row is ambiguous if the best probability leads by less than `min_lead`, and a tie goes to the
     first language by code point. Text that is null or has no letter is `UNDETERMINED`, ambiguous
-    and scored 0, as is all text without a model.
+    and scored 0, as is all text without a model. Repeated rows get equal results, and an empty
+    table stays empty. A very long text is read whole, in memory of up to some 30 times its size.
     """
     verdict = named(lang_pred=UNDETERMINED, score=F.lit(0.0), ambiguous=True)
     if model is not None:

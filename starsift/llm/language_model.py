@@ -132,7 +132,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the model's and `base_score` that of its unigrams alone. A null text is one end
     token. Ids may be null or recur, and other columns are ignored. A model without training texts
-    knows only the unknown word, and so scores everything 0.
+    knows only the unknown word, and so scores everything 0. An empty table gives no rows. A very
+    long text is scored whole by one task, in memory of up to some 30 times its size.
     """
     # With a multiple of the model's shards, several tasks share the questions to each of them.
     n_blocks = model.n_shards * math.ceil(count_blocks(docs) / model.n_shards)
@@ -146,7 +147,9 @@ def fit_and_score(
 ) -> DataFrame:
     """`score_texts` under a temporary model of the `training` rows, with its `train_tokens`.
 
-    Texts are turned into ids only once, for both steps.
+    Texts are turned into ids only once, for both steps. A training text is scored against its own
+    counts and so looks far likelier than a held-out one. To filter by score, compare rows of one
+    kind only, or fit on other texts.
     """
     with work_area(docs.sparkSession, "language-model") as area:
         model, tokens = _fit(docs, training.eqNullSafe(True), area.path(), priors, area)

@@ -44,7 +44,11 @@ def plan_mix(
 
     Null is a source and an id like any other, and a null size is 0. A source without a positive
     weight or without words gets no copies. Rows equal in id, source and size are rounded together.
-    Columns named like the four results are replaced.
+    Columns named like the four results are replaced, and an empty table stays empty. A very long
+    text is only counted, and is taken whole or not at all.
+
+    Each source's last fraction goes to the nearest whole, which keeps the source closest to its
+    target but is biased: a source of one document at the rate 0.4 is never taken.
     """
     size = F.coalesce((word_count("text") if size is None else size).cast("long"), F.lit(0))
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": size}

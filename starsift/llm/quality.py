@@ -61,7 +61,8 @@ _LEAST_VARIANCE = 1e-4
 def document_statistics(text: Column | str = "text") -> Column:
     """The `STATISTICS` of a whole text: sizes as logarithms, shares as arcsines of their roots.
 
-    A null text has the statistics of an empty one.
+    A null text has the statistics of an empty one. A very long text is measured whole by one task,
+    in memory of up to some 30 times its size.
     """
 
     def as_lists(texts: pa.Array) -> pa.Array:

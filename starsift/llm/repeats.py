@@ -53,7 +53,8 @@ def find_repeats(
 
     A byte is repeated if it lies in a string of `min_bytes` bytes that also starts anywhere else,
     in the same text or another. All occurrences count, so a repeated row is repeated whole. A null
-    text has no spans, and ids may be null or recur.
+    text has no spans, and ids may be null or recur. An empty table stays empty. A very long text
+    is searched whole, in overlapping pieces that different tasks handle.
 
     An anchor can take `spread` places in a window, and is crowded beyond `crowd` different
     segments. Neither changes the result.

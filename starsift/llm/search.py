@@ -61,7 +61,8 @@ def build_index(docs: DataFrame, folder: str) -> SearchIndex:
     """Index all words of every `text`, with A-Z in lower case, in a new `folder`.
 
     A null text is an empty document, a repeated row is a document each time, and a row without a
-    `doc_id` is left out. Other columns are ignored.
+    `doc_id` is left out. Other columns are ignored, and an empty table gives an index without hits.
+    A very long text is indexed whole by one task, in memory of up to some 30 times its size.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").filter(F.isnotnull("doc_id"))
     # Every query visits every shard, so there are no more than memory and the cores call for.

@@ -69,3 +69,13 @@ def test_an_empty_corpus_stays_empty(spark, corpus, tmp_path):
         queries.read_table(spark, corpus, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.isEmpty() and "token_ids" in tokens.columns
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, corpus, tmp_path):
+    long = prose(random.Random(2), 300_000)
+    rows = [(1, long, None, "a", 0), (2, f"{long} !", None, "a", 0)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read_table(spark, corpus, "labels").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    decoded = tokens.select("doc_id", queries.load_tokenizer(spark).decode("token_ids")).collect()
+    assert {(doc_id, content.decode() == long) for doc_id, content in decoded} == {(1, True)}

@@ -15,7 +15,9 @@ PRIORS = (20.0, 3.0)
 END = " "
 
 
-def counted_scorer(training: list[str | None]):
+def counted_scorer(training: list[str | None], priors: tuple[float, float] = PRIORS, stored=float):
+    """`stored` is applied to the probabilities that the trie keeps in one byte."""
+
     def grams(text: str | None) -> list[tuple]:
         tokens = [END, *words_of(text), END]
         return [tuple(tokens[max(0, i - 2) : i + 1]) for i in range(1, len(tokens))]
@@ -27,8 +29,10 @@ def counted_scorer(training: list[str | None]):
     def probability(gram: tuple) -> float:
         if len(gram) == 1:
             return (counts[gram] + 0.5) / (len(seen) + 0.5 * (n_words + 1))
-        prior = PRIORS[len(gram) - 2]
-        return (counts[gram] + prior * probability(gram[1:])) / (counts[gram[:-1]] + prior)
+        prior = priors[len(gram) - 2]
+        own, backoff = (part / (counts[gram[:-1]] + prior) for part in (counts[gram], prior))
+        backoff = stored(backoff) if len(gram) == 3 else backoff
+        return stored(own) + backoff * probability(gram[1:])
 
     def score(text: str | None) -> tuple:
         own = grams(text)

@@ -49,3 +49,20 @@ def one_blank_document(snapshots, tmp_path_factory) -> str:
 def test_a_blank_document_has_a_result(spark, one_blank_document, query, expected):
     (row,) = query(spark, one_blank_document).collect()
     assert row.asDict().items() >= expected.items()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_scores,
+        queries.near_duplicate_documents,
+        queries.source_mix,
+        queries.repeated_passages,
+        queries.token_digests,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, snapshots, tmp_path, query):
+    for name in ("documents.parquet", "labels.parquet"):
+        schema = pq.read_schema(f"{snapshots['sample']}/{name}")
+        pq.write_table(schema.empty_table(), tmp_path / name)
+    assert query(spark, str(tmp_path)).collect() == []
