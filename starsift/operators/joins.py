@@ -92,7 +92,8 @@ def salted_join(
         marked = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
         return marked.drop("_key").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    one_salt = F.pmod(F.xxhash64(*hashable), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salts(rows).withColumn("_salt", one_salt).drop("_salts")
     copies = with_salts(table).withColumn("_salt", every_salt).drop("_salts")

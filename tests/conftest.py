@@ -18,9 +18,10 @@ TASK_ATTEMPTS = 2
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = session_builder("starsift-tests").master(f"local[*,{TASK_ATTEMPTS}]")
     options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    options["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("catalog"))
     session = builder.config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -236,8 +236,12 @@ class TestThirtyBatches:
     @pytest.fixture
     def table_reads(self, monkeypatch) -> set[Table]:
         tables = set()
+
+        def recorded(read):
+            return lambda table, *options: tables.add(table) or read(table, *options)
+
         for kind in (CatalogTable, Table):
-            monkeypatch.setattr(kind, "read", lambda t, read=kind.read: tables.add(t) or read(t))
+            monkeypatch.setattr(kind, "read", recorded(kind.read))
         return tables
 
     def land_all(self, folder: Path, schema, rows_of_batch) -> str:
