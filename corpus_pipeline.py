@@ -1,8 +1,8 @@
 """From raw documents to tokens for training: filter, deduplicate twice, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and all but
-the last return the columns that they were given. For nulls, ties and repeated rows, see the
-operator that a stage calls. An empty table stays empty.
+the last return the columns that they were given, whatever their names. An empty table stays empty.
+No text is too long to be handled whole, but a task may need 30 times its size in memory.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -18,18 +18,27 @@ from starsift.session import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop the documents that the model rejects."""
+    """Learn quality from the labelled documents, and drop the documents that the model rejects.
+
+    Null text is judged as empty, and each repeat of a row on its own. Without labels all rows stay.
+    """
     labels = queries.read_table(spark, sf_dir, "labels")
     return quality.keep_good(docs, queries.learn_quality(queries.measure_quality(docs), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A repeated row stays once, a null id counts as the greatest, and all rows without words stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage of 200 bytes or more, and drop documents that this empties."""
+    """Cut out every repeated passage of 200 bytes or more, and drop documents that this empties.
+
+    Null and empty texts stay. A row that is still repeated is such a passage, if it is that long.
+    """
     marked = repeats.find_repeats(_wrapped(docs, "doc_id"))
     first = F.get("repeats", 0)
     left = marked.filter(F.isnull(first) | (first["end"] - first["start"] < F.octet_length("text")))
@@ -39,14 +48,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. A repeat keeps its `doc_id`."""
+    """Drop or repeat documents until each source has its share. A repeat keeps its `doc_id`.
+
+    Null is a source like any other, null text has no words, and repeated rows share their fate.
+    """
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     plan = mixing.plan_mix(_wrapped(docs, "doc_id", "source"), weights, queries.MIX_BUDGET)
     return _unwrapped(mixing.repeat_rows(plan), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`."""
+    """Replace each text by its `token_ids` and `n_tokens`. Null has no tokens; repeats stay."""
     return bpe.tokenize(docs, queries.load_tokenizer(spark)).drop("text")
 
 
