@@ -3,6 +3,8 @@
 A crawler also lands error messages and responses that broke off. Each line is therefore judged on
 its own, and a bad one gives no records, however much of it can be read. Its fault is one of:
 
+- `unreadable`: its gzip archive is cut off or damaged here. Earlier lines are judged like any
+  other, though no checksum vouches for them. Later ones are lost, so fetch the file again.
 - `bad_encoding`: it is not UTF-8.
 - `not_json`: it is not exactly one complete JSON object.
 - `wrong_type`: a value does not have its field's type. Nulls and unknown fields are no fault.
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift import schemas
-from starsift.sources import files
+from starsift.sources import files, raw_files
 
 BAD_LINES = schemas.record(
     file=schemas.STRING, line=schemas.STRING, fault=schemas.STRING, page_id=schemas.LONG
@@ -51,7 +53,7 @@ def _has_false_string(value: Column, kind: T.DataType) -> Column:
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
-    """From Spark's text source, batch or stream: each `line`, its `file`, `page` and `fault`."""
+    """From `raw_files.read_lines`, batch or stream: each `line`, its `file`, `page` and `fault`."""
     # Spark's parser ignores whatever follows the first value. So the line is put in a list, before
     # a seal that it cannot forge, and counts only if the seal comes out second and last.
     line, seal = F.col("line"), F.xxhash64("line")
@@ -62,21 +64,19 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     page, is_sealed = F.get("items", 0), F.get("items", 1)["page_id"] == seal
     is_one_object = (F.size("items") == 2) & is_sealed & page.isNotNull()
     fault = (
-        F.when(~F.is_valid_utf8(line), "bad_encoding")
+        F.when(F.col("breaks_off"), raw_files.UNREADABLE)
+        .when(~F.is_valid_utf8(line), "bad_encoding")
         .when(~is_one_object.eqNullSafe(True), "not_json")
         .when(F.isnotnull("corrupt") | _has_false_string(page, schemas.PAGES), "wrong_type")
     )
     # No filter is pushed through a generator, so each line is parsed once.
-    return (
-        lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-        .select("file", "line", F.inline_outer(F.array(parsed)))
-        .select("file", "line", page.cast(schemas.PAGES).alias("page"), fault.alias("fault"))
-    )
+    read = lines.select("*", F.inline_outer(F.array(parsed)))
+    return read.select("file", "line", page.cast(schemas.PAGES).alias("page"), fault.alias("fault"))
 
 
 def screen_folder(spark: SparkSession, folder: str) -> DataFrame:
     """`screen_lines` for the files that have landed so far. A missing folder is an error."""
-    return screen_lines(spark.read.text(files.require(spark, folder)))
+    return screen_lines(raw_files.read_lines(spark.read, files.require(spark, folder)))
 
 
 def good_pages(screened: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift import schemas, settings
 from starsift.operators.joins import lookup_join
@@ -33,15 +34,17 @@ GZIPPED = ".gz"
 
 _AS_STORED = {
     "lineSep": "\n",
-    "ignoreCorruptFiles": True,
-    "ignoreMissingFiles": True,
-    # Without this, a subfolder named like `day=1` would hide all files beside it.
-    "recursiveFileLookup": True,
     "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
     "io.compress.passthrough.extension": GZIPPED,
     # The same option, as Hadoop's shaded client spells it.
     "org.apache.hadoop.shaded.io.compress.passthrough.extension": GZIPPED,
 }
+_EVERY_FILE = {
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
+    # Without this, a subfolder named like `day=1` would hide all files beside it.
+    "recursiveFileLookup": True,
+}
 _LONGEST_LINE = "mapreduce.input.linerecordreader.line.maxlength"
 _SCANNED = "file_id string, file_name string, block array<long>, content binary, size long"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -57,7 +60,7 @@ def read_blocks(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     absent: those that it hides, cannot open, or finds nothing in but a byte-order mark.
     """
     longest = settings.limit(spark, settings.MAX_RECORD_BYTES)
-    reader = spark.read.options(**_AS_STORED, **{_LONGEST_LINE: longest})
+    reader = spark.read.options(**_AS_STORED, **_EVERY_FILE, **{_LONGEST_LINE: longest})
     lines = reader.text(files.require(spark, folder), pathGlobFilter=pattern)
     path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
     depth = urlparse(files.full_uri(spark, folder)).path.rstrip("/").count("/") + 1
@@ -71,6 +74,52 @@ def read_blocks(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return _accounted(materialize(own.mapInArrow(cut, _SCANNED)).coalesce(tasks))
 
 
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Each `line` of a folder with its `file`, in batch or as a stream, past any damaged gzip.
+
+    Such an archive gives the whole lines that come out before the damage shows, and then one row
+    that `breaks_off`, with what there is of the next. So does one at a line longer than
+    `MAX_RECORD_BYTES`. Lines end in LF or CRLF. Only gzipped files pass through Python.
+    """
+    stored = reader.options(**_AS_STORED).load(folder, "text")
+    file, line = F.col("_metadata.file_path"), F.col("value").cast("binary").alias("line")
+    is_archive = F.col("_metadata.file_name").endswith(GZIPPED)
+    most = settings.limit(stored.sparkSession, settings.MAX_RECORD_BYTES)
+    lines = (
+        stored.filter(is_archive)
+        .select(F.concat_ws(" ", "_metadata.file_size", file).alias("archive"), line)
+        .mapInArrow(partial(_unpack, most=most), "file string, line binary, breaks_off boolean")
+        .union(stored.filter(~is_archive).select(file, line, F.lit(False)))
+    )
+    length = F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int")
+    return lines.withColumn("line", F.substr("line", F.lit(1), length).cast("string"))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    for archive, chunks in _runs(batches, b"\n"):
+        stored, uri = archive.split(" ", 1)
+        for number, (lines, breaks_off) in enumerate(_split(_inflated(chunks, int(stored)), most)):
+            if not number:
+                lines[0] = lines[0].removeprefix(BOM_UTF8)
+            columns = [[uri] * len(lines), pa.array(lines, pa.binary()), [breaks_off] * len(lines)]
+            yield pa.record_batch(columns, ["file", "line", "breaks_off"])
+
+
+def _split(chunks: Iterable[bytes | None], most: int) -> Iterator[tuple[list[bytearray], bool]]:
+    """Runs of lines, each with whether it is the remnant at a fault."""
+    rest = bytearray()
+    for chunk in chunks:
+        if chunk is None or len(rest) > most:
+            yield [rest], True
+            return
+        rest += chunk
+        if b"\n" in chunk:
+            *lines, rest = rest.split(b"\n")
+            yield lines, False
+    if rest:
+        yield [rest], False
+
+
 def _runs(batches: Iterable[pa.RecordBatch], ending: bytes) -> Iterator[tuple[object, Iterator]]:
     """From rows of (key, bytes), each run of one key with its bytes, `ending` after every row."""
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift import schemas, settings
-from starsift.sources import files, pages, stages
+from starsift.sources import files, pages, raw_files, stages
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -53,7 +53,7 @@ class StreamRun:
     def read_pages(self, folder: str) -> DataFrame:
         """The lines of store pages, screened as they land."""
         reader = self._reader(_LINES, "text", {})
-        return pages.screen_lines(reader.load(files.require(self.spark, folder)))
+        return pages.screen_lines(raw_files.read_lines(reader, files.require(self.spark, folder)))
 
     def stopped_in_batch(self) -> bool:
         """Whether the last run began a batch that it did not finish, which comes first again."""

@@ -1,12 +1,15 @@
 """Landing folders with lines that are no pages. Every line is made up, and many are broken."""
 
+import gzip
 import json
+from codecs import BOM_UTF8
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starsift import schemas
+from starsift import schemas, settings
 from starsift.plans import collect
 from starsift.plans.update import update_from_pages
 from starsift.queries.workspace import Workspace
@@ -149,3 +152,51 @@ def test_the_stream_goes_on_even_across_a_stop(spark, tmp_path, landing, stop_be
     current = ingest.current_reviews_table(spark, output).read()
     assert column(current, "page_id", "page_id") == [1, 5, 6]
     assert_quarantined_once(ingest.bad_lines_table(spark, output).read(), landing)
+
+
+SALVAGED = [1, 2, 3, 4, 6, *range(100, 12_000)]
+BROKEN_OFF = [("cut off.json.gz", "unreadable", 5), ("no-archive.json.gz", "unreadable", None)]
+
+
+@pytest.fixture
+def archives(tmp_path) -> Path:
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    two_members = BOM_UTF8 + f"{page(1)}\r\n{page(2)}\n".encode(), page(3).encode()
+    contents = {
+        "sound.json.gz": b"".join(map(gzip.compress, two_members)),
+        "large.json.gz": gzip.compress("\n".join(map(page, range(100, 12_000))).encode()),
+        "cut off.json.gz": gzip.compress(f"{page(4)}\n{page(5)}\n".encode(), 0)[:-40],
+        "no-archive.json.gz": page(7).encode(),
+        "nothing.json.gz": gzip.compress(b""),
+        "plain.json": page(6).encode(),
+    }
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return folder
+
+
+def faults_by_file(quarantine) -> list[tuple]:
+    return sorted((Path(unquote(r.file)).name, r.fault, r.page_id) for r in quarantine.collect())
+
+
+def test_a_damaged_archive_gives_its_whole_lines_and_a_fault(spark, tmp_path, archives, remote):
+    salvaged = collect.salvage_pages(spark, f"{remote}/{archives.name}", str(tmp_path / "refused"))
+    assert column(salvaged.rows, "page_id", "page_id") == SALVAGED
+    assert faults_by_file(load_latest(spark, str(tmp_path / "refused"))) == BROKEN_OFF
+
+
+def test_an_endless_line_in_an_archive_is_a_fault(spark, tmp_path, configure):
+    configure({settings.MAX_RECORD_BYTES: 1000})
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(f"{page(1)}\n{'x' * 2**23}".encode()))
+    screened = pages.screen_folder(spark, str(tmp_path))
+    assert column(pages.good_pages(screened), "page_id", "page_id") == [1]
+    assert faults_by_file(pages.bad_lines(screened)) == [("a.json.gz", "unreadable", None)]
+
+
+def test_the_stream_goes_on_past_a_damaged_archive(spark, tmp_path, archives):
+    run, output = StreamRun(spark, str(tmp_path / "checkpoint")), str(tmp_path / "tables")
+    ingest.collect_pages(run, str(archives), output, registry(spark, "Alder")).awaitTermination()
+    current = ingest.current_reviews_table(spark, output).read()
+    assert column(current, "page_id", "page_id") == SALVAGED
+    assert faults_by_file(ingest.bad_lines_table(spark, output).read()) == BROKEN_OFF
