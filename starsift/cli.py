@@ -242,8 +242,14 @@ def _load_banks(spark, args):
 def _validate(spark, args):
     """Quarantine the rows of a batch that a load would not insert, without loading it."""
     batch = read_stage(spark, args.themed, schemas.THEMED)
-    facts, banks = _star(spark, args)
-    return warehouse.validate_batch(batch, banks, facts, _stored(spark, args).quarantine)
+    return warehouse.validate(_stored(spark, args), batch)
+
+
+@_command("preview-load", "warehouse themed reports")
+def _preview_load(spark, args):
+    """Count, per bank, the rows of a batch that a load would insert, skip or refuse."""
+    batch = read_stage(spark, args.themed, schemas.THEMED)
+    return warehouse.preview_load(_stored(spark, args), batch)
 
 
 @_command("load", "warehouse themed strict reports")

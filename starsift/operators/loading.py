@@ -121,11 +121,16 @@ def new_facts(
     return not_stored(first_facts(screened, *extra), stored, n_buckets)
 
 
+def _mark_stored(rows: DataFrame, stored: DataFrame, n_buckets: int | None) -> DataFrame:
+    """Add `_stored`: true if a stored fact has the row's review_id, else null."""
+    # Spark would move a semi or anti join below the repartitioning, and shuffle the facts too.
+    marks = stored.select("review_id", F.lit(True).alias("_stored"))
+    return into_buckets(rows, "review_id", n_buckets).join(marks, "review_id", "left")
+
+
 def not_stored(distinct: DataFrame, stored: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Of rows with one review_id each, those whose id no stored fact has."""
-    # Spark would move an anti join below the repartitioning, and shuffle the facts after all.
-    marks = stored.select("review_id", F.lit(True).alias("_stored"))
-    marked = into_buckets(distinct, "review_id", n_buckets).join(marks, "review_id", "left")
+    marked = _mark_stored(distinct, stored, n_buckets)
     return marked.filter(F.isnull("_stored")).select(*distinct.columns)
 
 
@@ -153,16 +158,16 @@ def changed_facts(
     )
 
 
-def with_key_conflicts(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def with_key_conflicts(
+    screened: DataFrame, stored: DataFrame, n_buckets: int | None = None
+) -> DataFrame:
     """Extend `violations` by 'repeated_id' and 'stored_id', which depend on other rows."""
-    ids = (
-        screened.groupBy("review_id")
-        .agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies"))
-        .join(stored.select("review_id", F.lit(True).alias("is_stored")), "review_id", "left")
-        .filter("copies > 1 OR is_stored")
+    per_id = screened.groupBy("review_id").agg(
+        F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies")
     )
+    ids = _mark_stored(per_id, stored, n_buckets).filter("copies > 1 OR _stored")
     conflicts = names_where(
-        {"repeated_id": F.col("ingest_seq") > F.col("first_seq"), "stored_id": F.col("is_stored")}
+        {"repeated_id": F.col("ingest_seq") > F.col("first_seq"), "stored_id": F.col("_stored")}
     )
     return (
         salted_join(screened, ids, ["review_id"], "left")
@@ -171,7 +176,9 @@ def with_key_conflicts(screened: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_outcomes(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def load_outcomes(
+    screened: DataFrame, stored: DataFrame, n_buckets: int | None = None
+) -> DataFrame:
     """What a load would do with each bank's rows. Every row has exactly one outcome."""
     bank = ["bank", "bank_id"]
     per_id = (
@@ -179,9 +186,8 @@ def load_outcomes(screened: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("review_id", *bank)
         .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("ingest_seq"))
     )
-    already = per_id.join(stored, "review_id", "left_semi")
-    firsts = first_per_key(per_id, ["review_id"], ["ingest_seq"])
-    inserted = firsts.join(stored, "review_id", "left_anti")
+    already = _mark_stored(per_id, stored, n_buckets).filter("_stored")
+    inserted = not_stored(first_per_key(per_id, ["review_id"], ["ingest_seq"]), stored, n_buckets)
 
     sound, known = F.col("sound"), F.isnotnull("bank_id")
     n_stored, n_inserted = F.coalesce(F.sum("copies"), F.lit(0)), F.count("ingest_seq")

@@ -120,16 +120,33 @@ def load_files(warehouse: Warehouse, pieces: DataFrame, quarantine_dir: str) ->
 
 
 def validate_batch(
-    batch: DataFrame, banks: DataFrame, facts: DataFrame, quarantine: Table
+    batch: DataFrame,
+    banks: DataFrame,
+    facts: DataFrame,
+    quarantine: Table,
+    n_buckets: int | None = None,
 ) -> JobResult:
     """Without loading, quarantine every row that breaks a constraint, and list each violation."""
-    stored = prefilter(facts, batch, "review_id")
-    screened = loading.with_key_conflicts(loading.screen(batch, banks), stored)
+    stored = facts if n_buckets else prefilter(facts, batch, "review_id")
+    screened = loading.with_key_conflicts(loading.screen(batch, banks), stored, n_buckets)
     refused = _set_aside(screened, quarantine)
     violation = F.explode("violations").alias("violation")
     return JobResult(refused.select("ingest_seq", violation, "review_id"))
 
 
+def validate(warehouse: Warehouse, batch: DataFrame) -> JobResult:
+    """`validate_batch` against the warehouse as it stands."""
+    banks, facts = warehouse.banks.read(), warehouse.reviews
+    return validate_batch(batch, banks, facts.read(), warehouse.quarantine, facts.n_buckets())
+
+
+def preview_load(warehouse: Warehouse, batch: DataFrame) -> JobResult:
+    """Count what a load would do with each bank's rows, and change nothing in the warehouse."""
+    screened, facts = loading.screen(batch, warehouse.banks.read()), warehouse.reviews
+    outcomes = materialize(loading.load_outcomes(screened, facts.read(), facts.n_buckets()))
+    return JobResult(outcomes, {"load_outcomes": outcomes})
+
+
 def number_batch(batch: DataFrame, banks: DataFrame) -> JobResult:
     """Give a batch row-number ids, then keep the rows of known banks and report the others."""
     resolved = loading.resolve_banks(loading.with_generated_ids(batch), banks)

@@ -57,7 +57,7 @@ def test_from_pages_to_a_published_warehouse(spark, run, tmp_path):
     assert "accuracy" in run("train", *trained, "--held-out-from", "2025-03-11")
     run("run", *trained)
     upkeep = "tag reset load-banks validate load upsert backfill rescore retheme compact summarize"
-    for name in (*upkeep.split(), "verify", "export"):
+    for name in (*upkeep.split(), "preview-load", "verify", "export"):
         run(name)
     assert facts.read().count() == n_facts
     assert "total_reviews" in run("sql") and "quarantine" in run("attach", "--database", "default")

@@ -49,6 +49,8 @@ def shuffles_stored_facts(rows) -> bool:
 
 JOBS = {
     "load": lambda w, s: jobs.load_facts(w, s.table("themed_reviews")),
+    "validate": lambda w, s: jobs.validate(w, s.table("themed_reviews")),
+    "preview": lambda w, s: jobs.preview_load(w, s.table("themed_reviews")),
     "upsert": lambda w, s: jobs.upsert_facts(w, s.table("themed_reviews")),
     "backfill": lambda w, s: jobs.backfill(w, s.table("raw_reviews")),
     "pages": lambda w, s: update_from_pages(
@@ -79,6 +81,15 @@ def test_a_job_never_shuffles_the_stored_facts(
     assert not any("Bucketed: false" in plan for plan in joins)
 
 
+def test_a_preview_changes_nothing_and_foretells_the_load(space, warehouse):
+    batch = space.table("themed_reviews")
+    foretold = jobs.preview_load(warehouse, batch).rows.collect()
+    assert warehouse.reviews.version() == 1 and not warehouse.quarantine.exists()
+    counts = jobs.load_facts(warehouse, batch).reports["load_counts"].first()
+    for name in ("n_rows", "n_inserted", "n_invalid", "n_unknown_bank"):
+        assert sum(bank[name] for bank in foretold) == counts[name] > 0
+
+
 def test_without_the_buckets_count_the_facts_would_be_shuffled(space, warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 13})
     ids = space.table("themed_reviews").select("review_id").distinct().withColumn("n", F.rand())
