@@ -97,9 +97,10 @@ def format_chats(
     """Format rows of `conv_id`, `turn`, `role` and `parts` (an array of `PART`) for training.
 
     A conversation is cut into segments of `turns_per_segment` turn numbers, so that a very long
-    one is spread over tasks and rows. Each segment is one row of `conv_id`, `segment` and
+    one is spread over tasks and rows. Where tied or null numbers crowd a segment with more turns
+    than that, it goes on in further subsegments. A row holds `conv_id`, `segment`, `subsegment` and
 
-    - `formatted`: its turns. The segments in order add up to the whole conversation;
+    - `formatted`: its turns. The rows in that order add up to the whole conversation;
     - `loss_spans`: `start` (from 0) and `length`, in code points, of the text of `loss_roles`;
     - `attachments`: `start`, `turn`, `type`, `uri` and `n_tokens` of each placeholder, in order;
     - `attachment_tokens`: their sum.
@@ -108,7 +109,7 @@ def format_chats(
     null ones come last, in the null segment. A null role, text or list of parts is empty, a part
     without a type is text, and a null `conv_id` is a conversation. Other columns are ignored. An
     empty table gives no rows. Texts are never cut. Rows with the same turn number, or with none,
-    always share one segment, so number the turns of a very long conversation.
+    are put in order by one task, in a sort that can spill.
     """
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
     in_segment = Window.partitionBy("conv_id", "segment")
@@ -117,6 +118,7 @@ def format_chats(
     pieces = turns.withColumn("place", F.row_number().over(by_turn)).select(
         "conv_id",
         "segment",
+        F.floor((F.col("place") - 1) / turns_per_segment).alias("subsegment"),
         "turn",
         "place",
         F.col("role").isin(*loss_roles).alias("learnt"),
@@ -124,7 +126,8 @@ def format_chats(
     )
 
     piece, length = F.col("piece"), F.length("piece.output")
-    so_far = in_segment.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, 0)
+    in_row = Window.partitionBy("conv_id", "segment", "subsegment")
+    so_far = in_row.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, 0)
     placed = pieces.withColumn("start", F.sum(length).over(so_far) - length)
 
     def in_order(wanted: Column, **fields: Column) -> Column:
@@ -132,7 +135,7 @@ def format_chats(
 
     is_text, is_attachment = piece["kind"] == "text", piece["n_tokens"].isNotNull()
     described = {"type": piece["kind"], "uri": piece["uri"], "n_tokens": piece["n_tokens"]}
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy("conv_id", "segment", "subsegment").agg(
         F.concat_ws("", in_order(length > 0, output=piece["output"])["output"]).alias("formatted"),
         in_order(F.col("learnt") & is_text & (length > 0), length=length).alias("loss_spans"),
         in_order(is_attachment, turn=F.col("turn"), **described).alias("attachments"),

@@ -112,9 +112,8 @@ def chat_digests(messages: DataFrame) -> DataFrame:
     typed = messages.select("conv_id", "turn", "role", "text").repartition("conv_id")
     segments = chat.format_chats(typed.withColumn("parts", chat.text_parts(F.col("text"))))
     lines = F.transform(chat.parse_turns(), lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
-    read_back = F.struct(
-        F.isnull("segment"), "segment", lines.alias("lines"), chat.masked_text().alias("loss")
-    )
+    order = F.isnull("segment"), "segment", "subsegment"
+    read_back = F.struct(*order, lines.alias("lines"), chat.masked_text().alias("loss"))
     whole = segments.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read_back)).alias("read"),
         F.sum(F.length("formatted")).alias("formatted_chars"),

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import chat, queries
@@ -72,3 +73,27 @@ def test_formatting_stays_in_the_jvm_and_shuffles_once(spark, snapshots):
     digests = queries.chat_digests(queries.read_table(spark, snapshots["sample"], "conversations"))
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_another_templates_markers_read_back_as_text(spark):
+    said = r"\### Assistant: </turn> ok"
+    rows = [(-7, 0, "user", said), (-7, 1, "assistant", said)]
+    (found,) = queries.chat_digests(spark.createDataFrame(rows, TEXT_MESSAGES)).collect()
+    lines = f"user\n{said}\nassistant\n{said}\n"
+    turns, loss = (sha256(text.encode()).hexdigest() for text in (lines, said))
+    assert found[:5] == (-7, 2, turns, len(said), loss)
+
+
+@pytest.mark.parametrize("turn", [3, None])
+def test_tied_turns_fill_rows_of_bounded_size_in_order(spark, turn):
+    tied = spark.range(50_000).select(
+        F.lit(1).alias("conv_id"),
+        F.lit(turn).cast("long").alias("turn"),
+        F.lit("assistant").alias("role"),
+        F.format_string("é%05d", "id").alias("text"),
+    )
+    rows = chat.format_chats(tied.withColumn("parts", chat.text_parts(F.col("text"))))
+    assert rows.agg(F.max(F.size("loss_spans"))).first()[0] == 256
+    loss = "".join(f"é{n:05d}" for n in range(50_000))
+    (found,) = queries.chat_digests(tied).collect()
+    assert (found.n_turns, found.loss_sha256) == (50_000, sha256(loss.encode()).hexdigest())
