@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.llm.arrays import run_starts
 
 BLOCK_BYTES = 8 * 2**20
+BLOCKS_PER_TASK = 8
 FAN_OUT = 512
 MESSAGES = "target long, source long, payload binary"
 
@@ -49,6 +50,17 @@ def in_blocks(rows: DataFrame, n_blocks: int, *spread_by: str) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64(*spread_by), F.lit(n_blocks)))
 
 
+def by_number(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a number below `n_groups`, as an `int`, and deal the groups to tasks in turn.
+
+    Hashing would give tasks uneven shares, and a fixed number of partitions ever larger ones.
+    """
+    least = min(n_groups, settings.shuffle_partitions(rows.sparkSession))
+    n_tasks = max(least, math.ceil(n_groups / BLOCKS_PER_TASK))
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_tasks, number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Routing:
     """Brings rows of integers from numbered sources to `n_targets` targets, in `MESSAGES`.
@@ -117,9 +129,10 @@ def exchange(
         answers[:, _stable_order(inquiry.routes % routing.n_targets)] = by_shard
         return inquiry.conclude(*answers)
 
-    asked = routing.deliver(blocks.groupBy("block").applyInArrow(ask, MESSAGES))
-    replies = routing.deliver(asked.groupBy("target").applyInArrow(reply, MESSAGES))
-    return blocks.groupBy("block").cogroup(replies.groupBy("target")).applyInArrow(conclude, schema)
+    by_block = by_number(blocks, "block", n_blocks)
+    asked = routing.deliver(by_block.applyInArrow(ask, MESSAGES))
+    replies = routing.deliver(by_number(asked, "target", n_blocks).applyInArrow(reply, MESSAGES))
+    return by_block.cogroup(by_number(replies, "target", n_blocks)).applyInArrow(conclude, schema)
 
 
 def _divided(messages: DataFrame, span: int) -> DataFrame:

@@ -50,7 +50,7 @@ from starsift.sources import files
 PRIORS = (10_000.0, 1_000.0)
 
 _END_HASH = 0
-_TOKEN_BLOCKS = "block long, doc_ids array<long>, texts binary, ids binary"
+_TOKEN_BLOCKS = "block int, doc_ids array<long>, texts binary, ids binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # A pair is spread if it makes up more than one in this many of all pairs, so no more can be.

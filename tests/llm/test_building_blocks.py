@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift.llm import elias_fano, exchange
 from starsift.llm.array_files import map_arrays, write_arrays
@@ -132,3 +133,24 @@ def test_answers_find_their_way_back_through_relays(spark, monkeypatch):
     blocks = spark.createDataFrame(sorted(rows), "block long, key long")
     found = exchange.exchange(blocks, 20, inquire, count_blocks, "key long, blocks long").collect()
     assert sorted(found) == sorted((key, sum(key == k for _, k in rows)) for _, key in rows)
+
+
+@pytest.mark.parametrize(("n_blocks", "n_tasks"), [(3, 3), (16, 8), (160, 20)])
+def test_tasks_get_equal_and_bounded_shares_of_blocks(spark, n_blocks, n_tasks):
+    blocks = exchange.by_number(spark.range(n_blocks), "id", n_blocks)
+    placed = blocks.applyInArrow(lambda block: block, "id int")
+    shares = placed.groupBy(F.spark_partition_id()).count().collect()
+    assert [count for _, count in shares] == [n_blocks // n_tasks] * n_tasks
+
+
+def test_placed_blocks_are_not_shuffled_again(spark):
+    def inquire(block: pa.Table) -> Inquiry:
+        ids = np.sort(block["id"].to_numpy())
+        return Inquiry(ids, [ids], lambda echoed: pa.table({"id": echoed}))
+
+    blocks = exchange.in_blocks(spark.range(9), 160, "id")
+    found = exchange.exchange(blocks, 160, inquire, lambda shard, ids: [ids], "id long")
+    plan = found._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == 4 and "hashpartitioning" not in plan.toString()
+    assert sorted(row.id for row in found.collect()) == list(range(9))
+    assert "ReusedExchange" in plan.toString()
