@@ -7,6 +7,7 @@ number of rounds grows only with the logarithm of a component's size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import salted_join
 from starsift.scratch import WorkArea
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame, area: WorkArea) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the least of its neighbourhood."""
     least = edges.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("least"))
-    moved = edges.join(least, "component", "left")
+    moved = salted_join(edges, least, ["component"], "left")
     return moved.select("node", F.coalesce("least", "component").alias("component"))
 
 

@@ -3,7 +3,8 @@
 Shingles are ordered from rare to common by their counts in the whole corpus. Two similar sets must
 then meet among their first few shingles. Small sets enumerate the two-element subsets of that
 prefix and meet on equal subsets. Large sets scan the inverted lists of its single elements. The
-size that divides them is the one with the least estimated cost. Candidates are verified exactly.
+size that divides them is the one with the least estimated cost. Candidates are gathered in cells of
+bounded size, where a scan of their full inverted lists counts every overlap exactly.
 """
 
 from fractions import Fraction
@@ -22,13 +23,14 @@ from starsift.llm.arrays import (
     bounds_of,
     distinct_rows,
     mix,
-    run_lengths,
+    ranges,
     run_starts,
     word_hashes,
 )
 from starsift.llm.exchange import Inquiry, count_blocks, exchange, in_blocks
 from starsift.llm.frames import row_key
 from starsift.llm.linking import CELL_ITEMS, collapse_twins, link_items, with_links
+from starsift.operators.joins import salted_join
 from starsift.scratch import materialize, work_area
 
 # An element is a shingle's hash, with the logarithm of its corpus count above these bits.
@@ -37,7 +39,7 @@ _HASH_BITS = 57
 # Shuffling one signature costs about as much as scanning this many entries of a list.
 _SIGNATURE_COST = 64
 
-_COLUMNS_AT_ONCE = 4096
+_ENTRIES_AT_ONCE = 2**20
 
 
 def jaccard_join(
@@ -89,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row")
     firsts = linked.groupBy("component").agg(F.min_by("row", rank).alias("first"))
     stays = F.col("row") == F.col("first")
-    surplus = linked.join(firsts, "component").filter(~stays | (F.col("count") > 1))
+    surplus = salted_join(linked, firsts, ["component"]).filter(~stays | (F.col("count") > 1))
     surplus = materialize(surplus.select("row", stays.alias("stays_once")))
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
     kept = keyed.join(surplus, "row", "left_anti")
@@ -211,16 +213,34 @@ def _large_lists(items: DataFrame, least: Fraction, boundary: int) -> DataFrame:
 def _compare_sets(
     left: Ragged, left_sizes: np.ndarray, right: Ragged, right_sizes: np.ndarray, least: Fraction
 ) -> np.ndarray:
-    """Count all overlaps as products of incidence matrices, a few thousand elements at a time."""
-    elements = np.concatenate([left.values, right.values])
-    order = np.argsort(elements)
-    firsts = run_starts(elements[order])
-    columns = np.repeat(np.arange(len(firsts)) % _COLUMNS_AT_ONCE, run_lengths(firsts, len(order)))
-    rows = np.concatenate([left.owners(), right.owners() + len(left_sizes)])[order]
-    overlaps = np.zeros((len(left_sizes), len(right_sizes)), np.int64)
-    for start, end in pairwise([*firsts[::_COLUMNS_AT_ONCE], len(order)]):
-        incidence = np.zeros((sum(overlaps.shape), columns[end - 1] + 1), np.float32)
-        incidence[rows[start:end], columns[start:end]] = 1
-        ours, theirs = incidence[: len(left_sizes)], incidence[len(left_sizes) :]
-        overlaps += (ours @ theirs.T).astype(np.int64)
-    return _similar(overlaps, left_sizes[:, None] + right_sizes, least)
+    return _similar(count_overlaps(left, right), left_sizes[:, None] + right_sizes, least)
+
+
+def count_overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """The overlap of every left set with every right one, by scanning the right's inverted lists.
+
+    The list of an element that most sets hold names the sets that lack it instead. Near copies thus
+    cost what they differ in, not what they share.
+    """
+    n_left, n_right = len(left.lengths), len(right.lengths)
+    _, elements = distinct_rows(np.concatenate([left.values, right.values]))
+    owners = np.concatenate([left.owners(), n_left + right.owners()])
+    is_common = 2 * np.bincount(elements) > n_left + n_right
+    common, held = np.flatnonzero(is_common), is_common[elements]
+    lacks = np.ones((n_left + n_right, len(common)), bool)
+    lacks[owners[held], is_common.cumsum()[elements[held]] - 1] = False
+    n_lacking, (lackers, lacked) = lacks.sum(axis=1), np.nonzero(lacks)
+    overlaps = len(common) - n_lacking[:n_left, None] - n_lacking[n_left:]
+
+    elements = np.concatenate([elements[~held], common[lacked]])
+    owners = np.concatenate([owners[~held], lackers])
+    is_left = owners < n_left
+    scanners, wanted, listed = owners[is_left], elements[is_left], elements[~is_left]
+    lengths = np.bincount(listed, minlength=len(is_common))
+    lists = Ragged(owners[~is_left][np.argsort(listed)] - n_left, bounds_of(lengths))
+    firsts = run_starts(lengths[wanted].cumsum() // _ENTRIES_AT_ONCE)
+    for start, end in pairwise([*firsts, len(wanted)]):
+        met = lists.take(wanted[start:end])
+        pairs = np.repeat(scanners[start:end] * n_right, met.lengths) + met.values
+        overlaps += np.bincount(pairs, minlength=overlaps.size).reshape(overlaps.shape)
+    return overlaps

@@ -5,10 +5,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import jaccard, linking
+from starsift.llm.arrays import list_values
 from tests.llm.samples import ODD_TEXTS, documents, edited, groups_of, prose, words_of
 
 
@@ -103,3 +105,16 @@ def test_common_elements_move_the_boundary_up(spark, magnitude, boundary):
     sets = [(size, [(magnitude << 57) + n for n in range(size)]) for size in (2, 40, 400)]
     items = spark.createDataFrame(sets, "size long, values array<long>")
     assert jaccard.choose_boundary(items, Fraction(3, 4)) == boundary
+
+
+@pytest.mark.parametrize("entries_at_once", [3, 2**20])
+def test_list_scans_count_every_overlap(monkeypatch, entries_at_once):
+    monkeypatch.setattr(jaccard, "_ENTRIES_AT_ONCE", entries_at_once)
+    rng = random.Random(4)
+    for _ in range(300):
+        shares = [rng.choice([0.1, 0.5, 0.9, 1]) for _ in range(rng.randrange(12))]
+        sets = [[n for n, p in enumerate(shares) if rng.random() < p] for _ in range(12)]
+        left, right = sets[: rng.randint(1, 6)], sets[rng.randrange(12) :]
+        sides = (list_values(pa.array(side, pa.list_(pa.int64()))) for side in (left, right))
+        expected = [[len({*ours} & {*theirs}) for theirs in right] for ours in left]
+        assert jaccard.count_overlaps(*sides).tolist() == expected
