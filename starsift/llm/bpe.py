@@ -158,9 +158,14 @@ class Tokenizer:
         return cls(spark, Vocabulary(ranks, unassigned_characters(spark), pattern))
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of a whole text."""
+        """The token ids of a whole text. Equal texts in one slice of rows are encoded once."""
         shared = self._vocabulary
-        return map_texts(text, lambda texts: shared.value.encode(texts).to_lists(), "array<int>")
+
+        def encode_distinct(texts: pa.Array) -> pa.Array:
+            distinct = texts.fill_null("").dictionary_encode()
+            return shared.value.encode(distinct.dictionary).to_lists().take(distinct.indices)
+
+        return map_texts(text, encode_distinct, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. A null list is empty; an unknown id is an error."""
