@@ -4,7 +4,7 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input
 the last return the columns that they were given, whatever their names. An empty table stays empty.
 No text is too long to be handled whole, but a task may need 30 times its size in memory.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--run-dir DIR]
 """
 
 import argparse
@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import bpe, jaccard, mixing, quality, queries, repeats
-from starsift.scratch import new_folder, work_area, write_table
+from starsift.llm.frames import attach, row_key, word_count
+from starsift.operators.joins import prefilter
+from starsift.scratch import materialize, new_folder, work_area, write_table
 from starsift.session import session_builder
+from starsift.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null text is judged as empty, and each repeat of a row on its own. Without labels all rows stay.
     """
     labels = queries.read_table(spark, sf_dir, "labels")
-    return quality.keep_good(docs, queries.learn_quality(queries.measure_quality(docs), labels))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    labelled = prefilter(docs.select(doc_id, "text"), labels.select(doc_id), "doc_id")
+    return quality.keep_good(docs, queries.learn_quality(queries.measure_quality(labelled), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +57,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other, null text has no words, and repeated rows share their fate.
     """
-    weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
-    plan = mixing.plan_mix(_wrapped(docs, "doc_id", "source"), weights, queries.MIX_BUDGET)
-    return _unwrapped(mixing.repeat_rows(plan), docs)
+    keys, size = {"row": row_key(), "source": F.col("source")}, word_count("text").alias("size")
+    sized = materialize(docs.select("doc_id", "source", row_key().alias("row"), size))
+    weights = mixing.cycled_weights(sized, queries.SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(sized, weights, queries.MIX_BUDGET, size=F.col("size"))
+    copies = plan.groupBy(*keys).agg(F.max("copies").alias("copies"))
+    planned = attach(_wrapped(docs, "doc_id", "source"), copies, keys)
+    return _unwrapped(mixing.repeat_rows(planned), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +80,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, run_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to `documents`, writing each as Parquet in the shared folder.
 
-    Only the last stage's table is kept: in the new folder `output`, if one is given.
+    Only the last stage's table is kept: in the new folder `output`, if one is given. With a
+    `run_dir` the others stay there, and calling again with the same folders resumes at the first
+    unfinished stage. A run on other tables takes new folders.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
+    if run_dir:
+        return _resume(spark, docs, sf_dir, run_dir, output)
     *earlier, (name, last) = STAGES
     with work_area(spark, "corpus") as area:
         for _, stage in earlier:
@@ -84,6 +99,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         return write_table(last(spark, docs, sf_dir), output or new_folder(spark, name))
 
 
+def _resume(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, run_dir: str, output: str | None
+) -> DataFrame:
+    folders = [f"{run_dir}/{name}" for name, _ in STAGES]
+    resuming = True
+    for folder, (_, stage) in zip([*folders[:-1], output or folders[-1]], STAGES):
+        resuming = resuming and files.is_finished(spark, folder)
+        if not resuming:
+            with files.replacing(spark, folder) as draft:
+                write_table(stage(spark, docs, sf_dir), draft)
+        docs = spark.read.parquet(folder)
+    return docs
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The text and what else an operator reads, with the `others` safe from its output columns."""
     return docs.select("text", *needed, F.struct("*").dropFields("text").alias("others"))
@@ -98,8 +127,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the tokens")
+    parser.add_argument("--run-dir", help="folder that keeps finished stages, to resume from")
     args = parser.parse_args()
-    run(session_builder("corpus").getOrCreate(), args.tables, args.output)
+    run(session_builder("corpus").getOrCreate(), args.tables, args.output, args.run_dir)
 
 
 if __name__ == "__main__":
