@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starsift.llm import queries
 from starsift.scratch import materialize
+from tests.helpers import Stop
 from tests.llm.samples import ODD_TEXTS, edited, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -79,3 +80,27 @@ def test_a_very_long_text_passes_every_stage_whole(spark, corpus, tmp_path):
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     decoded = tokens.select("doc_id", queries.load_tokenizer(spark).decode("token_ids")).collect()
     assert {(doc_id, content.decode() == long) for doc_id, content in decoded} == {(1, True)}
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(
+    spark, corpus, tmp_path, monkeypatch, stop_before_commit
+):
+    started, names = [], [name for name, _ in corpus_pipeline.STAGES]
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(names[doc_id])
+            return docs.filter(~F.col("doc_id").eqNullSafe(doc_id))
+
+        return stage
+
+    stages = [(name, dropping(place)) for place, name in enumerate(names)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    folders = str(tmp_path / "encoded"), str(tmp_path / "run")
+    stop_before_commit("_encoded")
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, corpus, *folders)
+    assert not (tmp_path / "encoded").exists()
+    resumed = corpus_pipeline.run(spark, corpus, *folders).collect()
+    assert started == [*names, "tokens"]
+    assert Counter(resumed) == Counter(corpus_pipeline.run(spark, corpus).collect())
