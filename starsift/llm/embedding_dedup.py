@@ -13,22 +13,38 @@ from starsift import settings
 from starsift.functions.expressions import named
 from starsift.llm.arrays import Ragged, distinct_rows, list_values, mix
 from starsift.llm.exchange import BLOCK_BYTES, Inquiry, exchange, in_blocks
-from starsift.llm.lattice import LatticeHash
+from starsift.llm.lattice import ROUNDING_VARIANCE, LatticeHash
 from starsift.llm.linking import CELL_ITEMS, collapse_twins, link_items, with_links
 from starsift.scratch import materialize, work_area
 
 # Two vectors at the threshold differ by this much per lattice coordinate. One block then tells
-# apart about this many unrelated vectors.
+# apart about this many vectors that are at right angles.
 _STEP_AT_THRESHOLD, _CELLS_PER_BLOCK = 0.22, 200
+_MOST_BLOCKS = 5
 _VECTORS_AT_ONCE = 1024
 
+# How many vectors are read to see how close unrelated ones lie.
+SAMPLED_VECTORS = 256
+
 
 def design_hash(
-    n_vectors: int, threshold: float, recall: float, probes: int = 8, seed: int = 0
+    n_vectors: int,
+    threshold: float,
+    recall: float,
+    probes: int = 8,
+    seed: int = 0,
+    usual_cosine: float = 0.0,
 ) -> LatticeHash:
-    """Enough blocks to keep unrelated vectors apart, and enough tables to reach `recall`."""
-    blocks = max(2, math.ceil(math.log(max(n_vectors, 1), _CELLS_PER_BLOCK)))
-    table = LatticeHash(1, blocks, probes, _STEP_AT_THRESHOLD / math.sqrt(2 - 2 * threshold), seed)
+    """Enough blocks to keep unrelated vectors apart, and enough tables to reach `recall`.
+
+    Vectors with a higher `usual_cosine` fall into fewer cells of a block, and so need more blocks.
+    Centring them would not help, since the lattice is shifted at random anyway.
+    """
+    scale = _STEP_AT_THRESHOLD / math.sqrt(2 - 2 * threshold)
+    narrowing = 1 - usual_cosine * scale**2 / (scale**2 + ROUNDING_VARIANCE)
+    cells = max(2, _CELLS_PER_BLOCK * narrowing**4)
+    blocks = min(max(2, math.ceil(math.log(max(n_vectors, 1), cells))), _MOST_BLOCKS)
+    table = LatticeHash(1, blocks, probes, scale, seed)
     tables = math.log(1 - recall) / math.log(1 - table.meeting_chance(threshold))
     return replace(table, tables=math.ceil(tables))
 
@@ -45,12 +61,13 @@ def link_embeddings(
 
     Two rows with the same label link if their cosine, in double precision, is at least `threshold`.
     A pair right at the threshold is found with probability `recall`, and a closer one more surely.
-    `component_id` is the least id that links lead to, and the rows with that id are `kept`.
+    `component_id` is the least id that links lead to, and the rows with that id are `kept`. The
+    hash is fitted to `SAMPLED_VECTORS` of the largest label, which affects cost but not recall.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or holds a
     null or non-finite number. Vectors of different lengths never link. A repeated row links with
-    its repeats, a null id counts as the greatest, and other columns are ignored. For `count_links`
-    see `link_items`.
+    its repeats, a null id counts as the greatest, and other columns are ignored. An empty table
+    gives no rows. For `count_links` see `link_items`.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")
@@ -65,17 +82,33 @@ def link_embeddings(
     )
     with work_area(vectors.sparkSession, "embeddings") as area:
         items = collapse_twins(rows, area).withColumn("twins_link", F.lit(True))
-        largest = items.groupBy("tag").count().agg(F.max("count")).first()[0] or 0
-        lattice = design_hash(largest, threshold, recall, seed=seed)
+        by_size = items.groupBy("tag").count().orderBy(F.desc("count"), "tag")
+        tag, largest = by_size.first() or (0, 0)
+        usual = _usual_cosine(items.filter(F.col("tag") == tag), threshold)
+        lattice = design_hash(largest, threshold, recall, seed=seed, usual_cosine=usual)
         postings = area.table(shared_postings(items, lattice, _count_blocks(items, lattice)))
         compare = partial(_compare_vectors, threshold=threshold)
-        links = link_items(items, postings, compare, area, count_links, cell_items)
+        links = link_items(
+            items, postings, compare, area, count_links, cell_items, meet_by_chance=True
+        )
         found = with_links(rows.select("id", "twin"), links)
         counts = ["n_links"] if count_links else []
         kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
         return materialize(found.select(F.col("id").alias("vec_id"), *counts, "component_id", kept))
 
 
+def _usual_cosine(items: DataFrame, threshold: float) -> float:
+    """The median, but at least 0, over sampled pairs more than twice as far apart as a link."""
+    sample = items.orderBy("twin").limit(SAMPLED_VECTORS).select("values").collect()
+    if not sample:
+        return 0.0
+    vectors = list_values(pa.array([values for (values,) in sample]))
+    units = _unit_rows(vectors, vectors.lengths.max())
+    cosines = units @ units.T
+    unrelated = cosines[1 - cosines > 4 * (1 - threshold)]
+    return max(0.0, float(np.median(unrelated))) if len(unrelated) else 0.0
+
+
 def shared_postings(items: DataFrame, lattice: LatticeHash, n_blocks: int) -> DataFrame:
     """A vector leads the list of its own cell and visits those of the cells that it probes.
 

@@ -13,6 +13,9 @@ import numpy as np
 
 _TRIAL_PAIRS = 4000
 
+# The mean squared error, per coordinate, of rounding to E8.
+ROUNDING_VARIANCE = 929 / 12960
+
 
 def _roots() -> np.ndarray:
     """The 240 shortest vectors of E8, which lead to the cells that share a face with the origin."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import Ragged, list_values
 from starsift.llm.components import connected_components
+from starsift.operators.joins import salted_join
 from starsift.scratch import WorkArea
 
 # (values and tags of the left items, values and tags of the right items) -> matrix of links
@@ -52,18 +53,23 @@ def link_items(
     area: WorkArea,
     count_links: bool = True,
     cell_items: int = CELL_ITEMS,
+    meet_by_chance: bool = False,
 ) -> DataFrame:
     """`twin`, `component`, its least `component_id` and `n_links`, for items that have links.
 
     `items` also says in `twins_link` whether an item's own rows link with each other. `postings`
     has `item`, `signature` and `leads`; two items are candidates if they share a signature and one
-    of them leads there.
+    of them leads there. If unrelated items `meet_by_chance`, as under a random hash, one meeting
+    does not put two items into a cell: each stays alone and is compared with its candidates only.
 
     Counting links has to compare all cells of a crowd of near copies with each other. Without the
     counts, a crowd is first joined along a tree of its cells and then compared only with outsiders.
     """
     members = area.table(_on_shared_lists(postings))
-    leaders = members.groupBy("item").agg(F.min("least").alias("family"))
+    if meet_by_chance:
+        leaders = _frequent_companions(members, crowd=cell_items // 4)
+    else:
+        leaders = members.groupBy("item").agg(F.min("least").alias("family"))
     room = ((1 + F.size("values") / _VALUES_PER_ITEM) / cell_items).alias("room")
     families = area.table(leaders.join(items.select("item", room), "item"))
     crowds = families.select("item", F.col("item").alias("root")).limit(0)
@@ -84,42 +90,62 @@ def link_items(
     linked = placed.filter(F.isnotnull("component") | (F.col("own_links") > 0))
     linked = area.table(linked.withColumn("component", F.coalesce("component", "item")))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = salted_join(linked, names, ["component"])
     if not count_links:
-        return linked.join(names, "component").select("twin", "component", "component_id")
+        return named.select("twin", "component", "component_id")
     counts = found.groupBy("item").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("own_links")).alias("n_links")
-    counted = linked.join(counts, "item", "left").join(names, "component")
-    return counted.select("twin", "component", "component_id", n_links)
+    return named.join(counts, "item", "left").select("twin", "component", "component_id", n_links)
 
 
 def with_links(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Give each row the result of its item. A row without links is a component of its own."""
-    joined = rows.filter(F.isnotnull("twin")).join(links, "twin", "left")
+    joined = salted_join(rows.filter(F.isnotnull("twin")), links, ["twin"], "left")
     every = joined.unionByName(rows.filter(F.isnull("twin")), allowMissingColumns=True)
     every = every.withColumn("component_id", F.coalesce("component_id", "id"))
     return every.fillna({"n_links": 0}) if "n_links" in links.columns else every
 
 
 def _on_shared_lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists that can pair two items, with the `least` item of the list.
+    """The postings of lists that can pair two items, with the list's `least` item and `length`.
 
-    Similar items share many lists, so only one of the lists with the same members is kept.
+    Similar items share many lists, so only one of the `n_lists` with the same members is kept.
     """
     lists = postings.groupBy("signature").agg(
         F.min("item").alias("least"),
         F.max("item").alias("greatest"),
+        F.count("*").alias("length"),
         F.max("leads").alias("is_led"),
         F.bit_xor(F.xxhash64("item", "leads")).alias("digest"),
     )
     useful = lists.filter(F.col("is_led") & (F.col("least") < F.col("greatest")))
-    kept = useful.groupBy("least", "digest").agg(F.min("signature").alias("signature"))
+    kept = useful.groupBy("least", "length", "digest").agg(
+        F.min("signature").alias("signature"), F.count("*").alias("n_lists")
+    )
     return postings.join(kept.drop("digest"), "signature")
 
 
+def _frequent_companions(members: DataFrame, crowd: int) -> DataFrame:
+    """Each item's `family`: the least item of several lists that it leads, or else itself.
+
+    An item whose lists hold a `crowd` has too many candidates to meet alone, and joins the least.
+    """
+    n_led = F.when(F.col("leads"), F.col("n_lists"))
+    met = members.groupBy("item", "least").agg(
+        F.sum(n_led).alias("meetings"), F.sum(n_led * F.col("length")).alias("entries")
+    )
+    companion = F.min(F.when(F.col("meetings") > 1, F.col("least")))
+    of_crowd = F.when(F.sum("entries") >= crowd, F.min("least"))
+    return met.groupBy("item").agg(F.coalesce(of_crowd, companion, "item").alias("family"))
+
+
 def _in_cells(families: DataFrame) -> DataFrame:
     """Deal each family's items into as many cells as they need."""
-    sizes = families.groupBy("family").agg(F.ceil(F.sum("room")).alias("n_cells"))
-    dealt = families.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("item"), "n_cells"))
+    sizes = families.groupBy("family").agg(
+        F.ceil(F.sum("room")).alias("n_cells"), (F.count("*") == 1).alias("alone")
+    )
+    sized = salted_join(families, sizes, ["family"])
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64("item"), "n_cells"))
     return dealt.withColumn("cell", F.xxhash64("family", "part"))
 
 
@@ -144,11 +170,11 @@ def _tiles(members: DataFrame, cells: DataFrame) -> DataFrame:
     listed = members.join(cells, "item").groupBy("signature", side, "cell")
     here = listed.agg(F.max("leads").alias("leads"))
     there = here.toDF("signature", "other_side", "other", "other_leads")
-    sides = there.select("signature", "other_side").distinct()
-    facing = here.join(sides, "signature").filter(F.col("side") < F.col("other_side"))
+    sides = there.groupBy("signature", "other_side").agg(F.max("other_leads").alias("side_leads"))
+    facing = here.join(sides, "signature").filter("side < other_side AND (leads OR side_leads)")
     pairs = facing.join(there, ["signature", "other_side"])
     led = pairs.filter(F.col("leads") | F.col("other_leads")).select("cell", "other")
-    return led.union(cells.filter(~F.col("connected")).select("cell", "cell")).distinct()
+    return led.union(cells.filter("NOT (connected OR alone)").select("cell", "cell")).distinct()
 
 
 def _compare_tiles(

@@ -4,8 +4,10 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from starsift.llm import embedding_dedup
 from starsift.llm.embedding_dedup import design_hash, link_embeddings, shared_postings
 from tests.llm.samples import groups_of
 
@@ -33,7 +35,26 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert n_links[:1000].mean() >= 0.98 and n_links.max() == 1 and not n_links[1000:1500].any()
 
 
-def test_crowds_chains_and_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("usual_cosine", [0.0, 0.5])
+def test_unrelated_vectors_cost_a_few_cosines_each(spark, monkeypatch, usual_cosine):
+    cosines, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare_vectors
+
+    def counting(*tile, threshold):
+        linked = compare(*tile, threshold)
+        cosines.add(linked.size)
+        return linked
+
+    monkeypatch.setattr(embedding_dedup, "_compare_vectors", counting)
+    rng = np.random.default_rng(3)
+    bases = turned(rng, unit(np.ones((6000, 64))), math.sqrt(usual_cosine))
+    vectors = np.vstack([bases, turned(rng, bases[:300], 0.9301)])
+    rows = spark.createDataFrame([(n, v.tolist(), 1) for n, v in enumerate(vectors)], VECTORS)
+    copies = link_embeddings(rows).filter("vec_id = component_id + 6000")
+    assert copies.count() >= 0.98 * 300
+    assert 300 <= cosines.value <= 20 * len(vectors)
+
+
+def test_crowds_chains_and_copies_match_all_pairs(spark, beyond_limits):
     rng = np.random.default_rng(1)
     chain = [unit(rng.normal(size=(1, 32)))]
     for _ in range(30):
