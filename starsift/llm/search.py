@@ -3,12 +3,14 @@
 Documents are dealt to shards at random. Every shard scores with the whole corpus's document
 frequencies and mean length, so the shards' best hits merge into the exact result. Queries reach the
 shards in batches of bounded size, as files in the shared folder.
+
+Shards are searched in two waves. A query's k-th best score in the small first wave is a threshold
+that every final hit must reach, and lets the second wave skip most postings.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from starsift.llm.arrays import (
     positions_in,
     word_hashes,
 )
-from starsift.llm.exchange import count_blocks, in_blocks, pack, unpack
+from starsift.llm.exchange import by_number, count_blocks, in_blocks, pack, unpack
 from starsift.llm.frames import map_texts
 from starsift.llm.wand import Query, Shard
 from starsift.operators.ordering import top_per_group
@@ -39,10 +41,9 @@ _SHARDS = (
     "docs binary, postings binary"
 )
 _HITS = pa.schema({"query_id": pa.int64(), "score": pa.float64(), "doc_id": pa.int64()})
-_QUERIES_AT_ONCE = 64
 
-# One shard in this many is scouted first, to give all searches a threshold to start from.
-_SCOUTED = 4
+# The first wave takes one shard in this many.
+_FIRST_WAVE = 8
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,9 @@ def build_index(docs: DataFrame, folder: str) -> SearchIndex:
     rows = docs.select(F.col("doc_id").cast("long"), "text").filter(F.isnotnull("doc_id"))
     # Every query visits every shard, so there are no more than memory and the cores call for.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    blocks = in_blocks(rows, count_blocks(rows, "text", SHARD_BYTES, cores), "doc_id", "text")
-    shards = write_table(blocks.groupBy("block").applyInArrow(_invert, _SHARDS), f"{folder}/shards")
+    n_shards = count_blocks(rows, "text", SHARD_BYTES, cores)
+    blocks = by_number(in_blocks(rows, n_shards, "doc_id", "text"), "block", n_shards)
+    shards = write_table(blocks.applyInArrow(_invert, _SHARDS), f"{folder}/shards")
     counts = shards.select(F.inline(F.arrays_zip("terms", "doc_counts"))).toDF("term", "n")
     terms = counts.groupBy("term").agg(F.sum("n").alias("doc_count"))
     return SearchIndex(shards, write_table(terms, f"{folder}/terms"))
@@ -86,7 +88,8 @@ def search(
 
     Each distinct word of a query counts once, with idf = ln(1 + (N - n + 0.5) / (n + 0.5)). Ties go
     to the lower `doc_id`. Only documents that share a word with the query are hits, so a null text
-    has none. Rows with the same id are one query, and rows without one are skipped.
+    has none. Rows with the same id are one query, and rows without one are skipped. A very long
+    query is used whole, other columns are ignored, and no queries give no rows.
     """
     totals = index.shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
     n_docs, n_words = (total or 1 for total in totals)
@@ -96,16 +99,21 @@ def search(
         n_terms = weighted.agg(F.sum(F.size("terms"))).first()[0] or 1
         n_batches = math.ceil(n_terms / batch_terms)
 
-        def best_hits(shards: DataFrame, asked: DataFrame) -> DataFrame:
+        def hits_in(shards: DataFrame, asked: DataFrame) -> DataFrame:
             folder = files.full_uri(queries.sparkSession, area.path())
             batch = F.pmod(F.xxhash64("query_id"), F.lit(n_batches))
             write_shards(asked.withColumn("shard", batch), n_batches, _query_arrays, folder)
-            hits = _run(shards, [f"{folder}/{n}" for n in range(n_batches)], weighting, k)
+            return _run(shards, [f"{folder}/{n}" for n in range(n_batches)], weighting, k)
+
+        def best(hits: DataFrame) -> DataFrame:
             return top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
 
-        scouted = best_hits(index.shards.filter(F.col("shard") % _SCOUTED == 0), weighted)
-        kth = scouted.filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        hits = best_hits(index.shards, weighted.join(kth, "query_id", "left").fillna({"floor": 0}))
+        goes_first = F.col("shard") % _FIRST_WAVE == 0
+        first = area.table(best(hits_in(index.shards.filter(goes_first), weighted)))
+        kth = first.filter(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        with_floors = weighted.join(kth, "query_id", "left").fillna({"floor": 0})
+        second = hits_in(index.shards.filter(~goes_first), with_floors)
+        hits = best(second.unionByName(first.drop("rank")))
         return materialize(hits.select("query_id", "rank", "doc_id", "score"))
 
 
@@ -120,7 +128,7 @@ def _invert(block: pa.Table) -> pa.Table:
     whole = np.array([0, len(firsts)])
     return pa.table(
         {
-            "shard": block["block"][:1],
+            "shard": block["block"][:1].cast(pa.int64()),
             "n_docs": [len(block)],
             "n_words": [len(words.values)],
             "terms": Ragged(words.values[firsts].view(np.int64), whole).to_lists(),
@@ -143,7 +151,7 @@ class _Bm25:
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
         postings = Ragged(docs, bounds_of(list_values(row["doc_counts"]).values))
         impacts = counts * (self.k1 + 1) / (counts + damping[docs])
-        return Shard(doc_ids, postings, impacts, tiers=(2 * np.log2(counts)).astype(np.uint8))
+        return Shard(doc_ids, postings, impacts)
 
 
 def _weigh(queries: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
@@ -171,13 +179,13 @@ def _query_arrays(queries: pa.Table) -> dict[str, np.ndarray]:
 
 
 def _run(shards: DataFrame, batch_files: list[str], weighting: _Bm25, k: int) -> DataFrame:
-    """Every shard's hits for every query. Queries that have no `floor` yet are only scouted."""
+    """Every shard's best hits for every query, of those that reach its `floor` if it has one."""
 
     def run_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
             shard, terms = weighting.open(row), list_values(row["terms"]).values
             for queries in map(map_arrays, batch_files):
-                if hits := [hit for hit in _hits(shard, terms, queries, k) if hit[1] > 0]:
+                if hits := list(_hits(shard, terms, queries, k)):
                     yield pa.record_batch(list(zip(*hits)), _HITS)
 
     return shards.mapInArrow(run_shards, "query_id long, score double, doc_id long")
@@ -187,11 +195,6 @@ def _hits(shard: Shard, terms: np.ndarray, batch: dict[str, np.ndarray], k: int)
     lists = positions_in(terms, batch["vocabulary"])[batch["terms"]]
     bounds = bounds_of(lists >= 0)[batch["bounds"]]
     columns = (Ragged(column[lists >= 0], bounds).rows() for column in (lists, batch["weights"]))
-    for some in batched(enumerate(map(Query, *columns)), _QUERIES_AT_ONCE):
-        rows, queries = map(list, zip(*some))
-        if "floor" in batch:
-            found = shard.search(queries, batch["floor"][rows], k)
-        else:
-            found = shard.scout(queries, k)
-        for query_id, hits in zip(batch["query_id"][rows], found):
-            yield from ((query_id, *hit) for hit in hits)
+    floors = batch.get("floor", np.zeros(len(batch["query_id"])))
+    for query_id, query, floor in zip(batch["query_id"], map(Query, *columns), floors):
+        yield from ((query_id, *hit) for hit in shard.search(query, floor, k))

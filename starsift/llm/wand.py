@@ -1,28 +1,44 @@
 """Exact BM25 top-k in one shard of an inverted index, by block-max WAND (Ding and Suel, 2011).
 
-Blocks are fixed ranges of documents. With hundreds of query terms the cursors of plain WAND stop at
-almost every document, so long queries first sum their block maxima in bulk, and the cursors then
-skip to the documents that this leaves alive (Dimopoulos, Nepomnyachiy and Suel, 2013). For that
-sum a block has one maximum per tier of postings, which is much tighter than its overall maximum.
+Long lists whose maxima together stay under the threshold cannot make a hit by themselves, so their
+cursors lag behind, and the other lists lead. A document of the leading lists is a pivot if the
+lagging lists' maxima could lift it to the threshold. The maxima of the pivot's own block are tried
+next, and only if these suffice too do the lagging cursors skip to it. Each posting read replaces
+its block's maximum in the pivot's bound, and the pivot is given up as soon as that falls short.
+
+Each of these steps is taken for all pivots of a query at once, as an array operation. Queries of
+every length take the same steps.
 """
 
-from heapq import heappush, heappushpop
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from starsift.llm.arrays import Ragged, ranges, run_lengths, run_starts
+from starsift.llm.arrays import Ragged, ranges, run_starts
 
-BLOCK_DOCS = 16
-LONG_QUERY = 8
+# A block is a range of documents, of which one byte tells those that a list holds.
+BLOCK_DOCS = 8
 
-# Scores are rounded so that equal ones tie whatever the order of their terms. Bounds are summed in
+# Lists with more than one document in this many are worth skipping in, and are cut into blocks.
+_LONG_FROM = 32
+
+# The lagging lists' maxima fill at most this share of the threshold. More would spare further
+# postings, but make a pivot of almost every document.
+_LAGGING_SHARE = 0.8
+
+# A search without a threshold takes one from its rarest lists, reading this many postings a hit.
+_SEED_POSTINGS = 256
+_TRIED_PER_HIT = 3
+
+# Pivots are tested again after this many skips of a cursor.
+_SEEKS_AT_ONCE = 2**11
+_SCORED_AT_ONCE = 2**18
+
+# Scores are rounded so that equal ones tie whatever the order of their terms. Maxima are stored in
 # single precision, so they are given some headroom.
 _DECIMALS = 9
-_HEADROOM = 1.0005
-
-# Lists with more than one document in this many are also laid out densely, for the bulk sums.
-_DENSE_FROM = 24
+_HEADROOM = 1.000001
 
 
 class Query(NamedTuple):
@@ -31,124 +47,156 @@ class Query(NamedTuple):
     lists: np.ndarray
     weights: np.ndarray
 
+    def part(self, chosen: np.ndarray | slice) -> "Query":
+        return Query(self.lists[chosen], self.weights[chosen])
+
+
+class _Pivots(NamedTuple):
+    """Documents, the part of their scores that is known, and the most that the rest can add."""
+
+    docs: np.ndarray
+    known: np.ndarray
+    unread: np.ndarray
+
+    def part(self, chosen: np.ndarray) -> "_Pivots":
+        return _Pivots(self.docs[chosen], self.known[chosen], self.unread[chosen])
+
+    def reaching(self, needed: float) -> "_Pivots":
+        return self.part(self.known + self.unread >= needed)
+
+
+@dataclass
+class Effort:
+    """What a shard's searches have cost. Every skip of a cursor counts as a posting read."""
+
+    postings_read: int = 0
+    pivots: int = 0
+    pivots_skipped: int = 0
+
+
+class _Blocks:
+    """The maximum, first posting and documents of each block, in one row per long list."""
+
+    def __init__(self, postings: Ragged, ceilings: np.ndarray, n_docs: int):
+        lengths = postings.lengths
+        long = np.flatnonzero(lengths * _LONG_FROM > n_docs)
+        self.row_of = np.full(len(lengths), -1)
+        self.row_of[long] = np.arange(len(long))
+        shape = (len(long), n_docs // BLOCK_DOCS + 1)
+        self.maxima = np.zeros(shape, np.float32)
+        self._firsts, self._held = np.zeros(shape, np.int32), np.zeros(shape, np.uint8)
+
+        at = ranges(postings.bounds[long], lengths[long])
+        blocks, places = np.divmod(postings.values[at], BLOCK_DOCS)
+        cells = np.repeat(np.arange(len(long)) * shape[1], lengths[long]) + blocks
+        starts = run_starts(cells)
+        self.maxima.put(cells[starts], np.maximum.reduceat(ceilings[at], starts))
+        self._firsts.put(cells[starts], at[starts])
+        self._held.put(cells[starts], np.add.reduceat(1 << places, starts))
+
+    def seek(self, lists: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each list and document: whether it has a posting, where, and its block's maximum."""
+        cells = self.row_of[lists, None] * self.maxima.shape[1] + docs // BLOCK_DOCS
+        held, bit = self._held.take(cells), (1 << docs % BLOCK_DOCS).astype(np.uint8)
+        at = self._firsts.take(cells) + np.bitwise_count(held & (bit - 1))
+        return held & bit > 0, at, self.maxima.take(cells)
+
 
 class Shard:
-    """Posting lists of (document number, impact, tier), with the maxima of lists and blocks."""
-
-    def __init__(
-        self, doc_ids: np.ndarray, postings: Ragged, impacts: np.ndarray, tiers: np.ndarray
-    ):
-        self.doc_ids, self.n_evaluated = doc_ids, 0
-        self._postings, self._impacts = postings, impacts
-        # All lists lie in one ascending array of keys, so one search moves any number of cursors.
-        self._stride = (len(doc_ids) // BLOCK_DOCS + 1) * BLOCK_DOCS
-        self._keys = np.append(postings.owners() * self._stride + postings.values, 2**62)
-        blocks = self._keys // BLOCK_DOCS
-        ceilings = (np.append(impacts, 0) * _HEADROOM).astype(np.float32)
+    """Non-empty posting lists of (document number, impact), with the maxima of lists and blocks."""
+
+    def __init__(self, doc_ids: np.ndarray, postings: Ragged, impacts: np.ndarray):
+        self.doc_ids, self.effort = doc_ids, Effort()
+        self._postings, self._impacts, self._lengths = postings, impacts, postings.lengths
+        # All lists lie in one ascending array of keys, so one search finds a document in them all.
+        self._keys = postings.owners() * len(doc_ids) + postings.values
+        ceilings = (impacts * _HEADROOM).astype(np.float32)
         self._list_maxima = np.maximum.reduceat(ceilings, postings.bounds[:-1])
-        self._block_maxima = _run_maxima(blocks, ceilings)
-        self._tier_maxima = np.zeros_like(ceilings)
-        for tier in np.flatnonzero(np.bincount(tiers)):
-            own = np.flatnonzero(tiers == tier)
-            self._tier_maxima[own] = _run_maxima(blocks[own], ceilings[own])
-
-        self._lengths = postings.lengths
-        long = np.flatnonzero(self._lengths * _DENSE_FROM > len(doc_ids))
-        self._dense_row = np.full(len(self._lengths), -1, np.int32)
-        self._dense_row[long] = np.arange(len(long))
-        self._dense = np.zeros((len(long), len(doc_ids)), np.float32)
-        at = ranges(postings.bounds[long], self._lengths[long])
-        rows = np.repeat(np.arange(len(long)), self._lengths[long])
-        self._dense[rows, postings.values[at]] = self._tier_maxima[at]
-
-    def bounds(self, queries: list[Query]) -> np.ndarray:
-        """For each query and document, the sum of the block maxima of the lists that hold it."""
-        # Short lists have the row -1, which gathers their weights in a spare last column.
-        dense_weights = np.zeros((len(queries), len(self._dense) + 1), np.float32)
-        sums = np.empty((len(queries), len(self.doc_ids)), np.float32)
-        for place, (lists, weights) in enumerate(queries):
-            rows = self._dense_row[lists]
-            dense_weights[place, rows], short = weights, lists[rows < 0]
-            at = ranges(self._postings.bounds[short], self._lengths[short])
-            parts = self._tier_maxima[at] * np.repeat(weights[rows < 0], self._lengths[short])
-            sums[place] = np.bincount(self._postings.values[at], parts, len(self.doc_ids))
-        return sums + dense_weights[:, :-1] @ self._dense
-
-    def search(self, queries: list[Query], floors: np.ndarray, k: int) -> list[list[tuple]]:
-        """Each query's best k hits, as (score, doc id), of those that score its floor or more."""
-        bounds = iter(self.bounds([query for query in queries if len(query.lists) > LONG_QUERY]))
-        return [
-            self._wand(query, floor, k, next(bounds) if len(query.lists) > LONG_QUERY else None)
-            for query, floor in zip(queries, floors)
-        ]
-
-    def scout(self, queries: list[Query], k: int) -> list[list[tuple]]:
-        """Exact scores of each query's k most promising documents, which need not be the best."""
-
-        def hit(query: Query, doc: int) -> tuple:
-            return self._score(query, self._seek(query.lists, doc), doc), self.doc_ids[doc]
-
-        k = min(k, len(self.doc_ids))
-        promising = np.argpartition(self.bounds(queries), -k)[:, -k:]
-        return [[hit(query, doc) for doc in docs] for query, docs in zip(queries, promising)]
-
-    def _wand(self, query: Query, threshold: float, k: int, bounds: np.ndarray | None) -> list:
-        lists, weights = query
-        bases, maxima = lists * self._stride, weights * self._list_maxima[lists]
-        alive = None if bounds is None else np.flatnonzero(bounds >= _just_under(threshold))
-        cursors, heap, target = self._postings.bounds[lists], [], 0
-        while True:
-            needed = _just_under(threshold)
-            if alive is not None:
-                alive = alive[(alive >= target) & (bounds[alive] >= needed)]
-                if not len(alive):
-                    break
-                target = alive[0]
-            behind = np.flatnonzero(self._keys[cursors] - bases < target)
-            cursors[behind] = self._seek(lists[behind], target)
-
-            # No document before the pivot can reach the threshold, even with every list's maximum.
-            docs = self._keys[cursors] - bases
-            order = np.argsort(docs)
-            enough = np.searchsorted(np.cumsum(maxima[order]), needed)
-            if enough == len(lists) or (pivot := docs[order[enough]]) >= len(self.doc_ids):
-                break
-
-            if self._block_bound(query, cursors, docs, pivot) < needed:
-                target = docs[docs > pivot].min(initial=pivot - pivot % BLOCK_DOCS + BLOCK_DOCS)
-            elif docs[order[0]] < pivot:
-                target = pivot
-            else:
-                score, target = self._score(query, cursors, pivot), pivot + 1
-                if score >= threshold:
-                    keep = heappush if len(heap) < k else heappushpop
-                    keep(heap, (score, -int(self.doc_ids[pivot])))
-                    threshold = heap[0][0] if len(heap) == k else threshold
-        return [(score, -negated_id) for score, negated_id in heap]
-
-    def _seek(self, lists: np.ndarray, doc: int) -> np.ndarray:
-        """Each list's first posting from `doc` on; beyond all documents if there is none."""
-        return np.searchsorted(self._keys, lists * self._stride + doc)
-
-    def _block_bound(self, query: Query, cursors: np.ndarray, docs: np.ndarray, pivot: int):
-        """The most that the lists up to the pivot can give to any document of the pivot's block."""
-        start, front = pivot - pivot % BLOCK_DOCS, np.flatnonzero(docs <= pivot)
-        lists, at, lagging = query.lists[front], cursors[front], docs[front] < start
-        at[lagging] = self._seek(lists[lagging], start)
-        inside = self._keys[at] - lists * self._stride < start + BLOCK_DOCS
-        return query.weights[front] @ (self._block_maxima[at] * inside)
-
-    def _score(self, query: Query, cursors: np.ndarray, doc: int) -> float:
-        self.n_evaluated += 1
-        holding = self._keys[cursors] == query.lists * self._stride + doc
-        parts = query.weights[holding] * self._impacts[cursors[holding]]
-        return round(float(parts.sum()), _DECIMALS)
-
-
-def _run_maxima(blocks: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    starts = run_starts(blocks)
-    return np.repeat(np.maximum.reduceat(ceilings, starts), run_lengths(starts, len(blocks)))
+        self._blocks = _Blocks(postings, ceilings, len(doc_ids))
+
+    def search(self, query: Query, floor: float, k: int) -> list[tuple[float, int]]:
+        """The best k hits, as (score, doc id), of those that score `floor` or more."""
+        if not len(query.lists):
+            return []
+        needed = _just_under(floor or self._first_threshold(query, k))
+        leading, lagging, headway = self._split(query, needed)
+        sums = self._read(leading)
+        docs = np.flatnonzero(sums > max(needed - headway, 0))
+        block_bounds = lagging.weights @ self._blocks.maxima[self._blocks.row_of[lagging.lists]]
+        pivots = _Pivots(docs, sums[docs], block_bounds[docs // BLOCK_DOCS]).reaching(needed)
+
+        # The likeliest pivots are scored ahead, so that the others meet a higher threshold.
+        if len(pivots.docs) > 2 * _TRIED_PER_HIT * k:
+            tried = self._catch_up(lagging, pivots.part(_likeliest(pivots.known, k)), needed)
+            needed = max(needed, _just_under(_kth_best(tried.known, k)))
+            pivots = pivots.reaching(needed)
+        self.effort.pivots += len(docs)
+        self.effort.pivots_skipped += len(docs) - len(pivots.docs)
+
+        scored = self._catch_up(lagging, pivots, needed)
+        best = scored.reaching(_just_under(_kth_best(scored.known, k))).docs
+        scores, doc_ids = self._scores(query, best), self.doc_ids[best]
+        order = np.lexsort((doc_ids, -scores))[: min(k, np.count_nonzero(scores >= floor))]
+        return list(zip(scores[order].tolist(), doc_ids[order].tolist()))
+
+    def _first_threshold(self, query: Query, k: int) -> float:
+        """A score that k documents reach, from those that do best in the rarest lists, or 0."""
+        lengths = self._lengths[query.lists]
+        order = np.argsort(lengths)
+        n_rare = np.searchsorted(np.cumsum(lengths[order]), _SEED_POSTINGS * k)
+        sums = self._read(query.part(order[: max(n_rare, 1)]))
+        docs = np.flatnonzero(sums)
+        return _kth_best(self._scores(query, docs[_likeliest(sums[docs], k)]), k)
+
+    def _split(self, query: Query, needed: float) -> tuple[Query, Query, float]:
+        """The leading lists, the lagging ones from rare to common, and the most that these add."""
+        maxima = query.weights * self._list_maxima[query.lists]
+        long = np.flatnonzero(self._blocks.row_of[query.lists] >= 0)
+        order = long[np.argsort(maxima[long] / self._lengths[query.lists[long]])]
+        lagging = order[maxima[order].cumsum() < _LAGGING_SHARE * needed]
+        leads = np.ones(len(maxima), bool)
+        leads[lagging] = False
+        return query.part(leads), query.part(lagging[::-1]), maxima[lagging].sum()
+
+    def _read(self, query: Query) -> np.ndarray:
+        """What these lists give to each document, reading them from end to end."""
+        lengths = self._lengths[query.lists]
+        at = ranges(self._postings.bounds[query.lists], lengths)
+        self.effort.postings_read += len(at)
+        parts = self._impacts.take(at) * query.weights.repeat(lengths)
+        return np.bincount(self._postings.values.take(at), parts)
+
+    def _catch_up(self, lagging: Query, pivots: _Pivots, needed: float) -> _Pivots:
+        """The pivots that reach `needed`, fully scored by skipping the lagging cursors to them."""
+        while len(lagging.lists) and len(pivots.docs):
+            step = _SEEKS_AT_ONCE // len(pivots.docs) + 1
+            some, lagging = lagging.part(np.s_[:step]), lagging.part(np.s_[step:])
+            held, at, maxima = self._blocks.seek(some.lists, pivots.docs)
+            self.effort.postings_read += at.size
+            known = pivots.known + some.weights @ (self._impacts.take(at, mode="clip") * held)
+            unread = pivots.unread - some.weights @ maxima
+            pivots = _Pivots(pivots.docs, known, unread).reaching(needed)
+        return pivots
+
+    def _scores(self, query: Query, docs: np.ndarray) -> np.ndarray:
+        """Whole scores, summed in term order so that a text has the same one in every shard."""
+        self.effort.postings_read += len(query.lists) * len(docs)
+        scores, step = np.empty(len(docs)), _SCORED_AT_ONCE // len(query.lists) + 1
+        for start in range(0, len(docs), step):
+            keys = query.lists[:, None] * len(self.doc_ids) + docs[start : start + step]
+            at = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
+            parts = query.weights[:, None] * self._impacts[at] * (self._keys[at] == keys)
+            scores[start : start + step] = parts.cumsum(axis=0)[-1]
+        return scores.round(_DECIMALS)
+
+
+def _likeliest(sums: np.ndarray, k: int) -> np.ndarray:
+    return np.sort(np.argsort(sums)[-_TRIED_PER_HIT * k :])
+
+
+def _kth_best(scores: np.ndarray, k: int) -> float:
+    return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
 
 
 def _just_under(score: float) -> float:
-    return score - 10.0**-_DECIMALS
+    return score * (1 - 1e-12) - 2 * 10.0**-_DECIMALS

@@ -53,16 +53,45 @@ def test_an_index_without_words_has_no_hits(spark, tmp_path, rows):
     assert search.search(index, documents(spark, [(1, "ka")]).toDF("query_id", "text")).isEmpty()
 
 
-@pytest.mark.parametrize("n_terms", [1, 4, 8, 40])
-def test_pruning_skips_most_documents_and_no_hit(n_terms):
-    rng = np.random.default_rng(n_terms)
-    impacts = rng.uniform(1, 2.2, (60, 4000)) * (rng.random((60, 4000)) < rng.random((60, 1)) ** 2)
+def test_no_queries_give_no_hits(spark, tmp_path):
+    index = search.build_index(documents(spark, [(1, "ka")]), str(tmp_path))
+    assert search.search(index, documents(spark, []).toDF("query_id", "text")).isEmpty()
+
+
+def shard_of(impacts: np.ndarray, doc_ids: np.ndarray) -> Shard:
+    """From a matrix of terms by documents, in which every term occurs."""
     lists, docs = np.nonzero(impacts)
-    postings, listed = Ragged(docs, bounds_of(np.bincount(lists))), impacts[lists, docs]
-    shard = Shard(np.arange(4000), postings, listed, tiers=(2 * listed).astype(int))
-    terms = np.sort(rng.choice(np.unique(lists), n_terms, replace=False))
-    query = Query(terms, rng.random(n_terms))
-    scores = query.weights @ impacts[query.lists]
-    (hits,) = shard.search([query], np.zeros(1), 3)
-    assert [doc for _, doc in sorted(hits)] == np.argsort(scores)[-3:].tolist()
-    assert shard.n_evaluated < 20 + np.count_nonzero(scores) / 3
+    return Shard(doc_ids, Ragged(docs, bounds_of(np.bincount(lists))), impacts[lists, docs])
+
+
+@pytest.mark.parametrize("n_terms", [8, 40, 200, 1000])
+def test_queries_of_any_length_skip_blocks_and_no_hit(n_terms):
+    rng, n_docs = np.random.default_rng(n_terms), 8000
+    shares = np.minimum(0.9, 12 / np.arange(1, 2001))
+    impacts = rng.uniform(1, 2.2, (2000, n_docs)) * (rng.random((2000, n_docs)) < shares[:, None])
+    shard, n_postings = shard_of(impacts, np.arange(n_docs)), 0
+    for _ in range(10):
+        terms = np.sort(rng.choice(2000, n_terms, replace=False, p=shares / shares.sum()))
+        query = Query(terms, -np.log(shares[terms]))
+        scores = query.weights @ impacts[terms]
+        hits = shard.search(query, 0, 3)
+        assert [doc for _, doc in sorted(hits)] == np.argsort(scores)[-3:].tolist()
+        n_postings += np.count_nonzero(impacts[terms])
+    assert shard.effort.postings_read < 0.75 * n_postings
+    assert shard.effort.pivots_skipped > 0.2 * shard.effort.pivots
+
+
+@pytest.mark.parametrize("n_docs", [1, 7, 8, 9, 300])
+def test_ties_at_the_floor_are_kept_and_go_to_the_lower_id(n_docs):
+    rng = np.random.default_rng(n_docs)
+    for _ in range(100):
+        held = rng.random((12, n_docs)) < rng.random((12, 1))
+        impacts = rng.integers(1, 3, held.shape) * held
+        impacts[np.arange(12), rng.integers(n_docs, size=12)] = 1
+        doc_ids, terms = rng.permutation(n_docs), np.flatnonzero(rng.random(12) < 0.5)
+        query = Query(terms, rng.integers(1, 4, len(terms)) / 2)
+        scores = query.weights @ impacts[terms]
+        floor, k = rng.choice([0, rng.choice(scores), scores.max()]), rng.integers(1, 12)
+        ranked = sorted(zip(-scores, doc_ids))[:k]
+        wanted = [(-score, doc_id) for score, doc_id in ranked if score and -score >= floor]
+        assert shard_of(impacts.astype(float), doc_ids).search(query, floor, k) == wanted
