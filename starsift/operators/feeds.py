@@ -1,5 +1,8 @@
 """From store responses, landed as pages of records, to review rows."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +22,23 @@ class Locale(NamedTuple):
     country: str = "us"
 
 
+def is_in_locale(locale: Locale) -> Column:
+    return (F.col("lang") == locale.lang) & (F.col("country") == locale.country)
+
+
 def in_locale(pages: DataFrame, locale: Locale) -> DataFrame:
-    return pages.filter((F.col("lang") == locale.lang) & (F.col("country") == locale.country))
+    return pages.filter(is_in_locale(locale))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per non-null record, in the raw stage's terms, with its page and list position."""
-    origin = ["page_id", "app_id", "lang", "country", "fetched_at"]
-    records = pages.select(*origin, F.posexplode("reviews").alias("record_pos", "record"))
-    return records.filter(F.col("record").isNotNull()).select(
+def page_records(pages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null record, in the raw stage's terms, with its page and list position.
+
+    The `carried` columns are passed on, and a row with a value in them stays even without a record.
+    """
+    origin = ["page_id", "app_id", "lang", "country", "fetched_at", *carried]
+    explode = F.posexplode_outer if carried else F.posexplode
+    records = pages.select(*origin, explode("reviews").alias("record_pos", "record"))
+    return records.filter(reduce(or_, map(F.isnotnull, ["record", *carried]))).select(
         *origin,
         "record_pos",
         "record.review_id",

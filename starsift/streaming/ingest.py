@@ -94,23 +94,28 @@ def collect_pages(
     Lines that are no pages are added to a table of their own, and the stream goes on.
     """
     table, review = current_reviews_table(run.spark, output_dir), ["app_id", "review_id"]
-    screened = run.read_pages(pages_dir)
-    records = (
+    screened, has_id = run.read_pages(pages_dir), F.isnotnull("review_id")
+    freshest = (
         feeds.page_records(feeds.in_locale(pages.good_pages(screened), locale))
-        .filter(F.isnotnull("review_id"))
+        .filter(has_id)
+        .groupBy(*review)
+        .agg(F.max(feeds.freshness()).alias("stamp"))
+    )
+    # Each branch of a stream reads and parses every line, so records and bad lines share one.
+    passing = (
+        feeds.page_records(pages.pages_and_faults(screened), pages.FAULT_COLUMNS)
+        .filter((feeds.is_in_locale(locale) & has_id) | F.isnotnull("fault"))
         .withColumn("stamp", feeds.freshness())
     )
-    freshest = records.groupBy(*review).agg(F.max("stamp").alias("stamp"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        if not (bad := batch.filter(F.isnotnull("fault"))).isEmpty():
+        if not (bad := pages.bad_lines(batch)).isEmpty():
             bad_lines_table(run.spark, output_dir).append(bad, tag)
         # A record outranks its own stamp, so a bare stamp only wins against stale records.
         good, is_record = batch.filter(F.isnull("fault")), F.isnotnull("page_id")
         winners = last_per_key(good, review, ["stamp", is_record]).filter(is_record)
         table.upsert(lookup_join(winners, registry.select("app_id", "bank"), ["app_id"]), tag)
 
-    passing = records.unionByName(pages.bad_lines(screened), allowMissingColumns=True)
     return run.start_stateful(passing.unionByName(freshest, allowMissingColumns=True), handle)
 
 

@@ -154,6 +154,49 @@ def test_the_stream_goes_on_even_across_a_stop(spark, tmp_path, landing, stop_be
     assert_quarantined_once(ingest.bad_lines_table(spark, output).read(), landing)
 
 
+def test_the_stream_finds_bad_lines_without_a_pass_of_their_own(spark, tmp_path, landing):
+    run, output = StreamRun(spark, str(tmp_path / "checkpoint")), str(tmp_path / "tables")
+    query = ingest.collect_pages(run, str(landing), output, registry(spark, "Alder"))
+    query.awaitTermination()
+    n_lines = len((landing / "a.json").read_text().splitlines())
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * n_lines
+    assert_quarantined_once(ingest.bad_lines_table(spark, output).read(), landing)
+
+
+def test_the_stream_keeps_odd_pages_apart_from_bad_lines(spark, tmp_path, landing):
+    twice = [None, {}, {"review_id": "a"}, {"review_id": "a", "content": "lower down"}]
+    good = [
+        *[page(1, reviews=twice)] * 2,
+        page(2, reviews=[{"review_id": "", "content": ""}, {"content": "no id"}]),
+        page(3, reviews=[]),
+        page(4, reviews=None),
+        page(5, reviews=twice, lang="fr"),
+        page(6, reviews=twice, country=None),
+        page(7, app_id=None),
+        page(None),
+        "{}",
+    ]
+    # These are fresher and have readable records, but must neither add nor displace any.
+    faulty = [page(8, reviews=twice, page_no="x"), page(9, lang="fr", page_no="x")]
+    latin = page(10, reviews=twice, next_token="é").encode("latin-1")
+    (landing / "a.json").write_bytes("\n".join([*good, *faulty, "", ""]).encode() + latin)
+    run, output = StreamRun(spark, str(tmp_path / "checkpoint")), str(tmp_path / "tables")
+    ingest.collect_pages(run, str(landing), output, registry(spark, "Alder")).awaitTermination()
+
+    current = ingest.current_reviews_table(spark, output).read()
+    kept = current.select("review_id", "review", "page_id").collect()
+    assert_same_rows(kept, [("a", None, 1), ("", "", 2)])
+    assert_same_rows(
+        ingest.bad_lines_table(spark, output).read().drop("file").collect(),
+        [
+            (faulty[0], "wrong_type", 8),
+            (faulty[1], "wrong_type", 9),
+            ("", "not_json", None),
+            (latin.decode(errors="replace"), "bad_encoding", 10),
+        ],
+    )
+
+
 SALVAGED = [1, 2, 3, 4, 6, *range(100, 12_000)]
 BROKEN_OFF = [("cut off.json.gz", "unreadable", 5), ("no-archive.json.gz", "unreadable", None)]
 
