@@ -179,6 +179,16 @@ def test_history_is_thinned_out_however_large_the_batch(spark, configure):
     assert column(joins.without_keys(history, batch, ["id"]), "id", "id") == list(range(9_900))
 
 
+@pytest.mark.parametrize("n_rows", [0, 1])
+def test_a_batch_is_not_read_unless_there_is_history(spark, n_rows):
+    n_read = spark.sparkContext.accumulator(0)
+    keys = spark.sparkContext.parallelize([(0,), (0,), (None,)]).map(lambda r: n_read.add(1) or r)
+    history = spark.createDataFrame([(0,), (1,), (1,), (None,)] * n_rows, "id long")
+    kept = joins.without_keys(history, keys.toDF("id long"), ["id"])
+    assert bool(n_read.value) == bool(n_rows)
+    assert column(kept, "id", "id") == [None, 1, 1] * n_rows
+
+
 def test_a_hot_bank_of_identical_reviews_is_spread(spark, configure, beyond_limits, monkeypatch):
     configure({"spark.sql.adaptive.enabled": False, settings.HOT_KEY_ROWS: 20})
     joined = []
