stream_clean_reviews: write each batch without caching it first

Symptom: Every batch was copied into the cache, text included, counted, and read back with one count row per id, although a single write was its only user.
Evidence: On 900,000 raw rows the plans held 6 cache scans, which read back 156 MB; 21 stages ran, and half of the rows in the main shuffle were counts.
Fix: The batch flows straight into the write, joined by a small shuffle of counts for repeated ids only. A replayed batch that the table already holds is still computed whole, so seen ids survive a stop.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 778 -> 555 s, shuffle 1.71 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 2944 -> 2174 s, shuffle 10.25 -> 8.85 GB, spill 1.73 -> 0.00 GB, read 20.50 -> 11.24 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 683 -> 640 s, shuffle 1.71 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -106,6 +106,11 @@ class Table:
         """How many folders a read has to open."""
         return len(self._current())
 
+    def has_tag(self, tag: str) -> bool:
+        """Whether a write under the tag is committed, so that another would not read its rows."""
+        tagged = (change for change in self._changes() if change.tag == tag)
+        return any(files.is_finished(self._spark, change.folder) for change in tagged)
+
     def written_since(self, version: int = 0) -> DataFrame:
         """The rows that later writes hold, including those that an upsert has since replaced."""
         later = (c for c in self._current() if int(c.number) > version)

@@ -73,16 +73,25 @@ def attached_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/attached", ATTACHED)
 
 
-def _beside_counts(rows: DataFrame, counted: DataFrame, *scope: str) -> DataFrame:
-    """A stream of the rows and, for each id that a batch adds to `counted`, its `n_seen` so far."""
+def _beside_counts(
+    rows: DataFrame, counted: DataFrame, *scope: str, cached: bool = True
+) -> DataFrame:
+    """A stream of the rows and, for each id that a batch adds to `counted`, its `n_seen` so far.
+
+    Only repeated ids get a count. Unless batches are `cached`, these few are shuffled on, or the
+    tasks that update the state would need memory to sort for `_newcomers` as well.
+    """
     totals = counted.groupBy("review_id", *scope).agg(F.count("*").alias("n_seen"))
-    return rows.unionByName(totals, allowMissingColumns=True)
+    repeats = totals.filter(F.col("n_seen") > 1)
+    if not cached:
+        repeats = repeats.repartition(*repeats.columns)
+    return rows.unionByName(repeats, allowMissingColumns=True)
 
 
 def _newcomers(batch: DataFrame) -> DataFrame:
     """From a batch of `_beside_counts`, the first row of each id whose every sighting is in it."""
     first = F.min_by(F.struct(*batch.drop("n_seen").columns), "ingest_seq").alias("first")
-    is_new = (F.count("ingest_seq") == F.max("n_seen")).alias("is_new")
+    is_new = (F.count("ingest_seq") == F.coalesce(F.max("n_seen"), F.lit(1))).alias("is_new")
     return batch.groupBy("review_id").agg(first, is_new).filter("is_new").select("first.*")
 
 
@@ -131,7 +140,7 @@ def clean_reviews(run: StreamRun, raw_dir: str, output_dir: str) -> StreamingQue
     def handle(batch: DataFrame, tag: str) -> None:
         table.append(cleaning.tidy(_newcomers(batch)), tag)
 
-    return run.start_stateful(_beside_counts(raw, raw), handle)
+    return run.start_stateful(_beside_counts(raw, raw, cached=False), handle, only_into=table)
 
 
 def enrich_reviews(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas, settings
 from starsift.sources import files, pages, raw_files, stages
+from starsift.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -62,18 +63,29 @@ class StreamRun:
         return max(begun, default=-1) > max(done, default=-1)
 
     def start_stateful(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "update"
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "update",
+        only_into: Table | None = None,
     ) -> StreamingQuery:
-        """Like `start`, for a stream with state, which must be computed whole and only once."""
+        """Like `start`, for a stream with state, which must be computed whole and only once.
 
-        def handle_cached(batch: DataFrame, tag: str) -> None:
+        Each batch is cached for that. If all that `handle` does is one write of the whole batch
+        to the table `only_into`, the cache is needed only for a replay that the table will skip.
+        """
+
+        def handle_whole(batch: DataFrame, tag: str) -> None:
+            if only_into and not only_into.has_tag(tag):
+                handle(batch, tag)
+                return
             batch.persist().count()
             try:
                 handle(batch, tag)
             finally:
                 batch.unpersist()
 
-        return self.start(stream, handle_cached, mode)
+        return self.start(stream, handle_whole, mode)
 
     def start(self, stream: DataFrame, handle: BatchHandler, mode="update") -> StreamingQuery:
         """Call `handle(rows, tag)` with each batch's new or updated rows.

@@ -106,6 +106,32 @@ def test_id_that_lands_out_of_order_is_still_written_once(spark, run, folders, l
     assert column(read_stage(spark, f"{folders[1]}/cleaned", schemas.CLEANED), "ingest_seq") == [5]
 
 
+def test_cleaning_caches_no_batch_and_counts_only_repeats(spark, run, folders, land, monkeypatch):
+    newcomers, cached = ingest._newcomers, []
+    monkeypatch.setattr(ingest, "_newcomers", lambda b: cached.append(b.is_cached) or newcomers(b))
+    land(schemas.RAW, *({"review_id": key, "review": "ok", "rating": 4} for key in "abcb"))
+    ingest.clean_reviews(run, *folders).awaitTermination()
+    assert cached == [False]
+    raw = read_stage(spark, folders[0], schemas.RAW)
+    counts = ingest._beside_counts(raw, raw, cached=False).dropna(subset="n_seen")
+    assert counts.select("review_id", "n_seen").collect() == [("b", 2)]
+
+
+def test_cleaning_settles_odd_ids_across_batches(spark, run, folders, land):
+    batches = [
+        [(2, "twice", "late"), (1, "twice", "a"), (3, "N/A", "b"), (4, "no text", None)],
+        [],
+        [(5, None, "late"), (6, "no text", "late"), (7, "copy", " "), (7, "copy", " ")],
+        [(8, "twice", "late"), (9, "copy", "late"), (10, "once", "c"), (None, "no place", "d")],
+    ]
+    names = ("ingest_seq", "review_id", "review")
+    for batch in batches:
+        land(schemas.RAW, *(dict(zip(names, row), rating=4) for row in batch))
+        ingest.clean_reviews(run, *folders).awaitTermination()
+    kept = sorted(ingest.cleaned_table(spark, folders[1]).read().select(*names).collect())
+    assert kept == [(1, "twice", "a"), (3, None, "b"), (7, "copy", ""), (10, "once", "c")]
+
+
 def test_late_complaints_call_off_a_spike(spark, run, folders, land):
     def verdicts_after(day, count):
         complaint = dict(bank="Alder", sentiment_label="NEGATIVE", review_date=date(2025, 1, day))
