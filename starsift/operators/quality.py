@@ -15,9 +15,13 @@ MIN_REVIEWS_PER_BANK = 400
 REPORTED_COLUMNS = ("review_id", "review", "rating", "review_date", "bank", "source")
 
 
-def count_by(reviews: DataFrame, *columns: str) -> DataFrame:
-    """Rows per combination of values, with null as a value; the total if no column is given."""
-    return reviews.groupBy(*columns).agg(F.count("*").alias("n_reviews"))
+def count_by(reviews: DataFrame, *columns: str, weight: str | None = None) -> DataFrame:
+    """Rows per combination of values, with null as a value; the total if no column is given.
+
+    `weight` names a column that says how many reviews each row stands for.
+    """
+    n_reviews = F.sum(weight) if weight else F.count("*")
+    return reviews.groupBy(*columns).agg(n_reviews.alias("n_reviews"))
 
 
 def value_counts(reviews: DataFrame, column: str) -> DataFrame:
@@ -25,10 +29,11 @@ def value_counts(reviews: DataFrame, column: str) -> DataFrame:
     return count_by(reviews.dropna(subset=column), column).orderBy(F.desc("n_reviews"), column)
 
 
-def shares(reviews: DataFrame, column: str, rank: str) -> DataFrame:
+def shares(reviews: DataFrame, column: str, rank: str, weight: str | None = None) -> DataFrame:
     """Each non-null value's rows, its percentage of all rows and its rank by frequency."""
     total = F.sum("n_reviews").over(Window.partitionBy())
-    counted = count_by(reviews, column).withColumn("pct", percent(F.col("n_reviews"), total))
+    counted = count_by(reviews, column, weight=weight)
+    counted = counted.withColumn("pct", percent(F.col("n_reviews"), total))
     return rank_summary(counted.dropna(subset=column), [F.desc("n_reviews"), column], rank)
 
 

@@ -39,9 +39,9 @@ def score_reviews(
     return label_logits(model.with_logits(reviews, text), neutral_below)
 
 
-def label_shares(scored: DataFrame) -> DataFrame:
-    """Count, percentage and rank of each label."""
-    return shares(scored, "sentiment_label", "label_rank")
+def label_shares(scored: DataFrame, weight: str | None = None) -> DataFrame:
+    """Count, percentage and rank of each label. See `count_by` for `weight`."""
+    return shares(scored, "sentiment_label", "label_rank", weight)
 
 
 def labels_by_bank(scored: DataFrame) -> DataFrame:

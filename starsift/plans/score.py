@@ -1,12 +1,14 @@
 """The scoring job: cleaned stage in, scored stage and label reports out."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.functions.sentiment import NEUTRAL_BELOW
+from starsift.functions.expressions import named
+from starsift.functions.sentiment import LABELS, NEUTRAL_BELOW, label_counts
 from starsift.models.sentiment import SentimentModel
 from starsift.operators import sentiment
-from starsift.plans.result import JobResult
+from starsift.plans.result import JobResult, observed_counts
 from starsift.sources.stages import hand_over, read_stage, spread
 
 
@@ -17,12 +19,25 @@ def score_sentiment(
     model: SentimentModel,
     neutral_below: float = NEUTRAL_BELOW,
 ) -> JobResult:
-    """Replace the scored stage with every cleaned review, its label and its confidence."""
+    """Replace the scored stage with every cleaned review, its label and its confidence.
+
+    The labels are counted on their way to the stage, so only the report by bank reads it again.
+    """
     cleaned = spread(read_stage(spark, cleaned_dir, schemas.CLEANED))
     labelled = sentiment.score_reviews(cleaned, model, neutral_below=neutral_below)
-    scored = hand_over(labelled, scored_dir, schemas.SCORED)
+    totals = Observation()
+    unlabelled = F.count_if(F.isnull("sentiment_label")).alias("n_unlabelled")
+    watched = labelled.observe(totals, *label_counts(*LABELS), unlabelled)
+    scored = hand_over(watched, scored_dir, schemas.SCORED)
     reports = {
-        "labels": sentiment.label_shares(scored),
+        "labels": sentiment.label_shares(_per_label(observed_counts(spark, totals)), "n_reviews"),
         "labels_by_bank": sentiment.labels_by_bank(scored),
     }
     return JobResult(scored, reports)
+
+
+def _per_label(totals: DataFrame) -> DataFrame:
+    """From one row of counts, a row for each label that was given, with null as a label."""
+    names = {label: f"n_{label.lower()}" for label in LABELS} | {None: "n_unlabelled"}
+    lines = (named(sentiment_label=label, n_reviews=F.col(name)) for label, name in names.items())
+    return totals.select(F.inline(F.array(*lines))).filter(F.col("n_reviews") > 0)

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.operators import cleaning
+from starsift.operators import cleaning, sentiment
 from starsift.operators.keywords import global_keywords
 from starsift.operators.tagging import RESULT_COLUMNS
 from starsift.plans import clean, collect, end_to_end, score, themes
@@ -78,6 +78,27 @@ def test_cleaning_accounts_for_every_row_and_warns(spark, space, rows_of, caplog
     assert "fewer than 400" in caplog.text
 
 
+class ModelOfStars:
+    """Takes the stars for the margin, and so has no usable output for a review without them."""
+
+    def with_logits(self, rows, text):
+        return rows.selectExpr("*", "array(3.0D, double(rating)) AS logits")
+
+
+@pytest.mark.parametrize("stars", [[5, 5, 1, 3, None, 4], [1, None, 5], [None], []])
+def test_scoring_reads_its_stage_for_one_report_only(spark, tmp_path, stars):
+    cleaned_dir, banks = str(tmp_path / "cleaned.parquet"), ["Alder", None, ""] * 2
+    rows = [{"review_id": "same", "rating": n, "bank": bank} for n, bank in zip(stars, banks)]
+    write_stage(frame(spark, schemas.CLEANED, rows), cleaned_dir, schemas.CLEANED)
+    result = score.score_sentiment(spark, cleaned_dir, str(tmp_path / "scored"), ModelOfStars())
+    assert result.rows.count() == len(stars)
+    reports = {"labels": sentiment.label_shares, "labels_by_bank": sentiment.labels_by_bank}
+    for name, report_on in reports.items():
+        assert result.reports[name].dtypes == report_on(result.rows).dtypes
+        assert_same_rows(result.reports[name].collect(), report_on(result.rows).collect())
+    assert not result.reports["labels"].inputFiles()
+
+
 def test_cleaning_writes_text_once_and_counts_a_retried_task_once(
     spark, space, checkpointed, monkeypatch, tmp_path
 ):
